@@ -57,6 +57,9 @@ def elements(value: Column | str, path: str = "$") -> Column:
 def field(value: Column | str, schema: StructType, path: str) -> Column:
     """The field at a dotted ``path``; null unless it has the type that ``schema`` declares."""
     declared = _declared_type(schema, path)
+    if declared == "STRING":
+        # Of all JSON values only a string converts to bytes, which spares asking for the type.
+        return F.try_variant_get(value, f"$.{path}", "binary").cast("string")
     found = F.try_variant_get(value, f"$.{path}", declared)
     return F.when(_actual_type(value, path) == declared, found)
 

@@ -13,15 +13,16 @@ from tasktally.functions.arrays import array_literal
 from tasktally.functions.text import distinct_words
 from tasktally.models.vocabulary import with_word_vector, word_numbers
 from tasktally.operators.activity import owner_counts
-from tasktally.operators.joins import lookup_join, salted_join
-from tasktally.session import in_parallel, materialize, output_root
+from tasktally.operators.joins import salted_join
+from tasktally.operators.skew import find_hot_keys
+from tasktally.session import cached, in_parallel, materialize, output_root
 from tasktally.sinks.files import save_table
 from tasktally.sources.tables import read_todos, read_users
 
 HOLD_OUT_ONE_IN = 5
 
-# Whose record of completed todos counts: the owner's, their company's and their city's.
-_CIRCLES = ("user_id", "company_name", "city")
+# Besides the owner's own record, that of the other users who share these columns counts.
+_PEERS = {"colleague_odds": "company_name", "neighbour_odds": "city"}
 
 # A word gets a weight if its todos' completion is this many standard errors from the overall rate.
 _WORD_EVIDENCE = 3.5
@@ -34,10 +35,10 @@ _LOG_ODDS_LIMIT = 15.0
 
 @dataclass(frozen=True)
 class CompletionModel:
-    """Weights in log odds, and the ``records`` of each known owner and their circles."""
+    """Weights in log odds, and the ``records`` of the known owners."""
 
     intercept: float
-    circle_weights: dict[str, float]
+    owner_weights: dict[str, float]
     word_weights: dict[str, float]
     records: DataFrame
 
@@ -56,16 +57,17 @@ class CompletionModel:
 
         # A todo's own flag is taken out of its owner's record, or the record would give it away.
         label = F.col("completed").cast("int")
-        odds = {f"{circle}_odds": _log_odds(circle, label, 1 - label) for circle in _CIRCLES}
+        odds = _owner_features(label, 1 - label)
         described = _describe(examples, records, words).withColumns({"label": label, **odds})
         assembler = VectorAssembler(inputCols=[*odds, "word_vector"], outputCol="features")
-        regression = LogisticRegression(regParam=2 / rows, standardization=False, tol=1e-4)
-        fitted = regression.fit(assembler.transform(described).select("label", "features"))
+        regression = LogisticRegression(regParam=2 / rows, standardization=False, tol=2e-3)
+        with cached(assembler.transform(described).select("label", "features")) as training:
+            fitted = regression.fit(training)
         weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
         return cls(
             round(fitted.intercept, _WEIGHT_DECIMALS),
-            dict(zip(_CIRCLES, weights)),
-            dict(zip(words, weights[len(_CIRCLES) :])),
+            dict(zip(odds, weights)),
+            dict(zip(words, weights[len(odds) :])),
             records,
         )
 
@@ -73,8 +75,8 @@ class CompletionModel:
         """Add ``probability``, which is strictly between 0 and 1 for any title and owner."""
         weights = array_literal(self.word_weights.values(), "double")
         log_odds = F.aggregate(word_numbers(), F.lit(self.intercept), lambda x, n: x + weights[n])
-        for circle, weight in self.circle_weights.items():
-            log_odds += weight * _log_odds(circle)
+        for name, feature in _owner_features().items():
+            log_odds += self.owner_weights.get(name, 0.0) * feature
         log_odds = F.greatest(F.least(log_odds, F.lit(_LOG_ODDS_LIMIT)), F.lit(-_LOG_ODDS_LIMIT))
         probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
         described = _describe(todos, self.records, list(self.word_weights))
@@ -83,7 +85,7 @@ class CompletionModel:
     def save(self, path: str) -> None:
         """Store the model as two Parquet tables under ``path``."""
         spark = self.records.sparkSession
-        weights = json.dumps([self.intercept, self.circle_weights, self.word_weights])
+        weights = json.dumps([self.intercept, self.owner_weights, self.word_weights])
         one_row = spark.range(0, 1, numPartitions=1).select(F.lit(weights).alias("weights"))
         save_table(self.records, f"{path}/records")
         save_table(one_row, f"{path}/weights")
@@ -110,16 +112,18 @@ def completion_likelihood(
 
 
 def _records(examples: DataFrame, users: DataFrame) -> DataFrame:
-    """For every user and every owner, the done and open examples in each of their circles."""
-    done, still_open = F.col("completed_todos"), F.col("todo_rows") - F.col("completed_todos")
-    own = owner_counts(examples).join(users.select(*_CIRCLES), "user_id", "full")
-    records = own.select(*_CIRCLES, done.alias("user_id_done"), still_open.alias("user_id_open"))
-    for circle in _CIRCLES[1:]:
-        members = own.where(F.col(circle).isNotNull()).groupBy(circle)
-        totals = members.agg(
-            F.sum(done).alias(f"{circle}_done"), F.sum(still_open).alias(f"{circle}_open")
-        )
-        records = lookup_join(records, totals, [circle]).drop(circle)
+    """For every user and owner: their done and open examples, and the odds of those around them."""
+    done = F.coalesce("completed_todos", F.lit(0))
+    still_open = F.coalesce("todo_rows", F.lit(0)) - done
+    own = owner_counts(examples).join(users, "user_id", "full")
+    own = own.select("user_id", *_PEERS.values(), done.alias("done"), still_open.alias("open"))
+    records = own = materialize(own)
+    for feature, shared in _PEERS.items():
+        circles = own.where(F.col(shared).isNotNull()).groupBy(shared)
+        totals = circles.agg(F.sum("done").alias("all_done"), F.sum("open").alias("all_open"))
+        others = _log_odds(F.col("all_done") - F.col("done"), F.col("all_open") - F.col("open"))
+        records = salted_join(records, totals, [shared], ["user_id"], hot=find_hot_keys(own, [shared]))
+        records = records.withColumn(feature, others).drop(*totals.columns)
     return records
 
 
@@ -140,7 +144,12 @@ def _describe(todos: DataFrame, records: DataFrame, words: list[str]) -> DataFra
     return with_word_vector(salted_join(todos, records, ["user_id"], ["request_id"]), words)
 
 
-def _log_odds(circle: str, less_done: Column | int = 0, less_open: Column | int = 0) -> Column:
-    """A circle's log odds of completing, as if it had one more todo of each kind; 0 if unknown."""
-    done, still_open = F.col(f"{circle}_done") - less_done, F.col(f"{circle}_open") - less_open
-    return F.coalesce(F.log((done + 1) / (still_open + 1)), F.lit(0.0))
+def _owner_features(less_done: Column | int = 0, less_open: Column | int = 0) -> dict[str, Column]:
+    """The log odds of completing of the owner and of their peers; 0 where nothing is known."""
+    own = _log_odds(F.col("done") - less_done, F.col("open") - less_open)
+    features = {"own_odds": own, **{feature: F.col(feature) for feature in _PEERS}}
+    return {name: F.coalesce(value, F.lit(0.0)) for name, value in features.items()}
+
+
+def _log_odds(done: Column, still_open: Column) -> Column:
+    return F.log((done + 1) / (still_open + 1))

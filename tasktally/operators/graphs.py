@@ -3,43 +3,47 @@
 Each pass is stored in the shared folder, so plans stay small and a lost executor costs one pass.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasktally.operators.joins import lookup_join
+from tasktally.operators.joins import salted_join
+from tasktally.operators.skew import find_hot_keys
 from tasktally.operators.stacking import stack
-from tasktally.session import materialize, materialize_counting
+from tasktally.session import scratch_table
+
+_BATCHES_PER_CHUNK = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges from ``a`` to ``b``, a ``component``: one of its members.
 
     Randomized contraction (Bögeholz, Brand and Todor, 2020): every node merges into the node with
-    the lowest hash among itself and its neighbours, and the edges between the merged nodes go on
+    the lowest hash that it is seen to be connected to, and the edges between the merged nodes go on
     to the next pass. A fixed share of nodes disappears each time, even along a chain of rising ids.
     """
-    links = _both_ways(edges).distinct()
-    merges = []
-    for step in count():
-        links, remaining = materialize_counting(links)
-        if not remaining:
-            break
-        own, other = (F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("id")) for end in "ab")
-        merged = links.groupBy(F.col("a").alias("node"))
-        merged = materialize(merged.agg(F.min(F.least(own, other))["id"].alias("component")))
-        merges.append(merged)
+    links, passes = scratch_table(edges.select("a", "b").distinct()), []
+    while size := links.count():
+        seen = _lowest_in_chunk(links, seed=len(passes)).groupBy("node")
+        merged = scratch_table(seen.agg(F.min_by("component", "hash").alias("component")))
+        passes.append((merged, find_hot_keys(merged, ["component"], at_most=2 * size)))
+        hubs = {end: find_hot_keys(links, [end], at_most=size) for end in "ab"}
         for end in "ab":
-            links = lookup_join(links, merged.withColumnRenamed("node", end), [end], "inner")
-            links = links.withColumn(end, F.col("component")).drop("component")
-        links = links.where(F.col("a") != F.col("b")).distinct()
+            renamed = merged.toDF(end, f"merged_{end}")
+            links = salted_join(links, renamed, [end], ["a", "b"], "inner", hubs[end])
+        ends = ("merged_a", "merged_b")
+        links = links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        links = scratch_table(links.where(F.col("a") != F.col("b")).distinct())
 
-    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
-    for merged in reversed(merges):
+    labels = links.toDF("node", "component").limit(0)
+    for merged, large in reversed(passes):
         onward = labels.toDF("component", "final")
-        final = F.coalesce("final", "component").alias("component")
-        labels = lookup_join(merged, onward, ["component"]).select("node", final)
+        labels = salted_join(merged, onward, ["component"], ["node"], hot=large)
+        labels = labels.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
@@ -49,26 +53,47 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Both are null for a path that never ends. Each pass doubles the distance covered. Any path that
     ends has a tail short enough to end in the next pass, so once a pass ends none, the rest loop.
     """
-    paths = pointers.select("node", "target", F.lit(1).cast("long").alias("hops"))
-    paths, walking = materialize_counting(paths.withColumn("ended", F.lit(False)))
-    finished = []
-    while walking:
+    start = {"hops": F.lit(1).cast("long"), "ended": F.lit(False)}
+    paths = scratch_table(pointers.select("node", "target").withColumns(start))
+    finished, before = [], None
+    while (walking := paths.where("not ended").count()) not in (0, before):
         onward = stack([paths, *finished]).toDF("target", "beyond", "more_hops", "ends_there")
         finished.append(paths.where("ended"))
-        paths = lookup_join(paths.where("not ended"), onward, ["target"]).select(
+        walkers = paths.where("not ended")
+        popular = find_hot_keys(walkers, ["target"], at_most=walking)
+        advanced = salted_join(walkers, onward, ["target"], ["node"], hot=popular).select(
             "node",
             F.coalesce("beyond", "target").alias("target"),
             (F.col("hops") + F.coalesce("more_hops", F.lit(0))).alias("hops"),
             F.coalesce("ends_there", F.lit(True)).alias("ended"),
         )
-        before = walking
-        paths, walking = materialize_counting(paths, ~F.col("ended"))
-        if walking == before:
-            break
+        paths, before = scratch_table(advanced), walking
     ended = F.col("ended")
     root, hops = F.when(ended, F.col("target")), F.when(ended, F.col("hops"))
     return stack([paths, *finished]).select("node", root.alias("root"), hops.alias("hops"))
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
+def _lowest_in_chunk(links: DataFrame, seed: int) -> DataFrame:
+    """Within each bounded chunk of edges, every node's connected node of lowest ``hash``.
+
+    This sees at least a node's neighbours, and whole chains where their edges lie together.
+    """
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            a, b, hash_a, hash_b = (each.to_numpy() for each in pa.Table.from_batches(chunk))
+            # Hashing a 64-bit id is one-to-one, so distinct hashes are distinct nodes.
+            both = np.append(hash_a, hash_b)
+            hashes, first, ends = np.unique(both, return_index=True, return_inverse=True)
+            nodes, lowest = np.append(a, b)[first], np.arange(len(hashes))
+            ends = ends.reshape(2, -1)
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+                while (lowest[lowest] != lowest).any():
+                    lowest = lowest[lowest]
+                ends = lowest[ends]
+            found = {"node": nodes, "component": nodes[lowest], "hash": hashes[lowest]}
+            yield pa.RecordBatch.from_pydict(found)
+
+    hashed = links.select("a", "b", *[F.xxhash64(F.lit(seed), end) for end in "ab"])
+    return hashed.mapInArrow(connect, "node bigint, component bigint, hash bigint")

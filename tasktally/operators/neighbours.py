@@ -16,7 +16,7 @@ from tasktally.functions.geo import AXES, EARTH_RADIUS_KM, surface_km
 from tasktally.operators.joins import lookup_join
 from tasktally.operators.latest import first_per
 from tasktally.operators.stacking import stack
-from tasktally.session import materialize, materialize_counting
+from tasktally.session import scratch_table
 
 TIE_KM = 1e-6
 FEW_POINTS = 128
@@ -37,16 +37,16 @@ def nearest_neighbours(
     are left out.
     """
     points = candidates.groupBy(_point().alias("point")).agg(F.min("id").alias("neighbour_id"))
-    points = materialize(points)
+    points = scratch_table(points)
     reach = (max_km + _ROUNDING_KM) / EARTH_RADIUS_KM
     frontier = _cubes_in_reach(seekers.select(_point().alias("seeker")).distinct(), reach)
     pairs = []
     for level in count():
         placed = points.withColumn("cube", _cube(F.col("point"), 2 * reach / _SPLIT**level))
         crowded = (F.col("points") > few_points) & F.lit(level < _LAST_LEVEL)
-        cubes, undecided = materialize_counting(_promising(frontier, placed, level, max_km), crowded)
+        cubes = scratch_table(_promising(frontier, placed, level, max_km))
         pairs.append(lookup_join(cubes.where(~crowded), placed, ["cube"], "inner"))
-        if not undecided:
+        if cubes.where(crowded).isEmpty():
             break
         frontier = cubes.where(crowded).select("seeker", F.col("cube").alias("parent"), "known_km")
 

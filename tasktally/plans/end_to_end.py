@@ -11,14 +11,16 @@ from tasktally.functions.rates import sums
 from tasktally.operators.activity import owner_activity
 from tasktally.operators.cleaning import USER_COLUMNS
 from tasktally.plans.ingest.live import fetch_live, response_log
-from tasktally.plans.ingest.raw_layer import RawLayer, ingest, read_fetch_log
+from tasktally.plans.ingest.raw_layer import RawLayer, ingest
 from tasktally.plans.ingest.runs import DEFAULT_CONCURRENCY, DEFAULT_MAX_RETRIES, parameter_fault
 from tasktally.plans.processed.tables import write_processed
 from tasktally.plans.reports.grouped import USER_SUMMARY
 from tasktally.plans.reports.publish import PublishedReports, publish_all
 from tasktally.schemas import TABLES
 from tasktally.session import in_parallel, materialize, output_root
+from tasktally.sources.folders import read_sound_folder
 from tasktally.sources.service import Service
+from tasktally.sources.tables import read_fetch_log
 
 _log = logging.getLogger(__name__)
 
@@ -32,7 +34,7 @@ _USER_SUMMARY_SCHEMA = (
 class JobResult:
     """What a job saved per run and, unless it ``stopped_at`` an empty stage, what it published."""
 
-    saved: DataFrame
+    saved: DataFrame | None = None
     stopped_at: str | None = None
     merged: DataFrame | None = None
     reports: PublishedReports | None = None
@@ -54,8 +56,7 @@ def run_stages(
     totals = saved.agg(F.count("*"), *sums("todos_saved", "users_saved")).first()
     for stage, total in zip(("no_valid_runs", "no_todos", "no_users"), totals):
         if total == 0:
-            _log.warning("The job stopped at %s and left the older outputs as they were", stage)
-            return JobResult(saved, stopped_at=stage)
+            return _stop(stage, saved)
 
     todos, users = in_parallel(
         spark,
@@ -90,9 +91,29 @@ def run_live(
     return run_stages(run, *fetch_live(run, service, root), root)
 
 
+def run_folder(spark: SparkSession, folder: str, output_dir: str) -> JobResult:
+    """Clean and report on one raw layer that is kept as a folder of JSON files.
+
+    Without todos or without users, the other table is still written and the job stops there.
+    """
+    root = output_root(spark, output_dir)
+    todos, users = read_sound_folder(spark, folder)
+    # A todo's file is named after its request, and settles ties in the same way.
+    merged = write_processed(todos.withColumnRenamed("file_path", "request_id"), users, root)
+    for stage, rows in (("no_todos", todos), ("no_users", users)):
+        if rows.isEmpty():
+            return _stop(stage)
+    return JobResult(merged=merged, reports=publish_all(owner_activity(todos, users), root))
+
+
 def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest all recorded runs, clean, join and publish; return the final user summary."""
     result = run_stages(*read_fetch_log(spark, data_dir), output_root(spark, output_dir))
     if result.stopped_at:
         return spark.createDataFrame([], _USER_SUMMARY_SCHEMA)
     return result.reports.tables[USER_SUMMARY.name].drop("row_no")
+
+
+def _stop(stage: str, saved: DataFrame | None = None) -> JobResult:
+    _log.warning("The job stopped at %s and left the older reports as they were", stage)
+    return JobResult(saved, stopped_at=stage)

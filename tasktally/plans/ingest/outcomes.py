@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasktally.plans.ingest.fetch import saved_collections, saved_todos
-from tasktally.plans.ingest.raw_layer import read_fetch_log
 from tasktally.plans.ingest.runs import parameter_fault
 from tasktally.sources.records import with_repeat_check
+from tasktally.sources.tables import read_fetch_log
 
 
 def judge_runs(runs: DataFrame, todo_responses: DataFrame, user_responses: DataFrame) -> DataFrame:

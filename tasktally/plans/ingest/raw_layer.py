@@ -10,7 +10,7 @@ from tasktally.plans.ingest.runs import valid_runs
 from tasktally.session import in_parallel, materialize, output_root
 from tasktally.sinks.ledger import Ledger
 from tasktally.sources.records import todo_columns, todo_payloads, unnest_users, user_collections
-from tasktally.sources.tables import read_table
+from tasktally.sources.tables import read_fetch_log, read_table
 
 # new_run marks the first body stored for a requested id and run, so runs can be counted by a sum.
 _TODO_SCHEMA = "request_id bigint, run_id bigint, attempt int, body string, new_run boolean"
@@ -110,12 +110,6 @@ def ingest(
     )
 
 
-def read_fetch_log(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The runs, the answers about todos and the answers about users."""
-    names = ("fetch_runs", "todo_responses", "user_responses")
-    return [read_table(spark, data_dir, name) for name in names]
-
-
 def ingest_raw_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring both sources of every valid run into the raw layer, and count what each run saved."""
     return ingest(RawLayer(spark, output_root(spark, output_dir)), *read_fetch_log(spark, data_dir))

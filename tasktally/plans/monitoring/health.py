@@ -1,30 +1,20 @@
 """Failures, retries, response times and requests in flight."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasktally.functions.answers import has_status_class, succeeded
 from tasktally.functions.dates import MICROS_PER_MILLISECOND, utc_date
 from tasktally.functions.rates import sums
 from tasktally.operators.quantiles import percentile, with_cumulative_counts
-from tasktally.operators.stacking import stack
 from tasktally.operators.timeline import Timeline
 from tasktally.plans.ingest.runs import with_defaults
-from tasktally.sources.tables import read_table
+from tasktally.sources.tables import read_attempts, read_table
 
-_SOURCES = {"todos": "todo_responses", "users": "user_responses"}
 _REQUEST = ("source_name", "run_id", "request_id")
 _RESULTS = ("successes", "client_errors", "server_errors", "timeouts", "other_failures")
 
 
-def read_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both response logs as one, told apart by ``source_name``. Copied log rows stay."""
-    return stack(
-        read_table(spark, data_dir, table).withColumn("source_name", F.lit(source))
-        for source, table in _SOURCES.items()
-    )
-
-
 def fetch_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and UTC day: attempts by result, retries, runs, and exact response times."""
     result = (

@@ -8,16 +8,23 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+_DEFAULTS = {
+    "spark.app.name": "tasktally",
+    "spark.ui.enabled": "false",
+    # Spark removes a checkpoint once no DataFrame needs it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site costs several trips to the JVM for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Sizing is left to ``spark-submit`` or to ``settings``."""
-    defaults = {"spark.app.name": "tasktally", "spark.ui.enabled": "false"}
-    return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,11 +56,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counting(rows: DataFrame, which: Column | None = None) -> tuple[DataFrame, int]:
-    """``materialize``, counting on the way all rows or those for ``which`` a condition holds."""
-    seen = Observation()
-    counter = F.count("*") if which is None else F.count_if(which)
-    return materialize(rows.observe(seen, counter.alias("rows"))), seen.get["rows"]
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table: unordered, and of a size that Spark knows.
+
+    Loops need this. A checkpoint inherits its plan's size estimate, which each join multiplies.
+    """
+    path = output_root(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

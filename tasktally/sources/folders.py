@@ -1,7 +1,8 @@
 """Raw layers kept as files: one JSON todo per ``todos/*.json``, and ``users/users.json``.
 
 Files are handled as rows of ``folder_id``, ``file_path`` and ``file_text``, whether they come
-from the table ``raw_files`` or straight from a file system.
+from the table ``raw_files`` or straight from a file system. There Spark passes over files of no
+bytes, and names that start with a dot or an underscore.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +10,26 @@ from pyspark.sql import functions as F
 
 from tasktally.functions.json_fields import elements, opens_object, with_json
 from tasktally.schemas import TABLES, TODO_FIELDS
+from tasktally.session import materialize
 from tasktally.sources.paths import matching_paths
-from tasktally.sources.records import todo_columns
+from tasktally.sources.records import todo_columns, unnest_users
 
 USERS_FILE = "users/users.json"
 
 
+class MalformedFileError(ValueError):
+    """A raw folder has a todo or users file that isn't one JSON object."""
+
+
+def read_sound_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The todos and the flat users of one raw folder; raises if a file cannot be read."""
+    decoded = materialize(decode_files(read_folder(spark, folder)))
+    if examples := decoded.where("malformed").select("file_path").take(3):
+        raise MalformedFileError(f"cannot read {[path for (path,) in examples]} in {folder}")
+    todos = decoded.where(is_todo_file()).select("file_path", *TODO_FIELDS)
+    return todos, unnest_users(decoded).drop("user_no")
+
+
 def read_folder(spark: SparkSession, folder: str, folder_id: int = 0) -> DataFrame:
     """The JSON files of one raw folder. A missing folder has none."""
     return _read_files(spark, folder, F.lit(folder_id))
@@ -67,7 +82,7 @@ def users_files(files: DataFrame) -> DataFrame:
 def _read_files(spark: SparkSession, folders: str, folder_id: Column) -> DataFrame:
     # The pattern names directories rather than files, so that Spark lists them in parallel.
     pattern = f"{folders}/{{todos,users}}"
-    if next(matching_paths(spark, pattern), None) is None:
+    if not any(matching_paths(spark, pattern)):
         return spark.createDataFrame([], TABLES["raw_files"])
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(pattern)
     # Bytes that aren't UTF-8 become empty text, which makes the file count as malformed.

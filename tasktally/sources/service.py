@@ -33,6 +33,7 @@ USERS_PATH = "/users"
 TIMEOUT_SECONDS = 10.0
 FIRST_WAIT_SECONDS = 1.0
 
+_PROTOCOLS = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
 _LANES_AT_ONCE_PER_TASK = 128
 _ROWS_PER_BATCH = 256
 
@@ -66,9 +67,8 @@ class HttpConnection:
 
     def __init__(self, base_url: str, timeout: float):
         address = urlsplit(base_url)
-        kinds = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
         self._prefix = address.path.rstrip("/")
-        self._http = kinds[address.scheme](address.netloc, timeout=timeout)
+        self._http = _PROTOCOLS[address.scheme](address.netloc, timeout=timeout)
 
     def get(self, path: str) -> Answer:
         """Make one attempt. After a failure the next one connects anew."""
@@ -100,6 +100,11 @@ class Service:
     connect: Callable[[str, float], Connection] = HttpConnection
     sleep: Callable[[float], None] = time.sleep
 
+    def __post_init__(self) -> None:
+        address = urlsplit(self.base_url)
+        if address.scheme not in _PROTOCOLS or not address.netloc:
+            raise ValueError(f"{self.base_url!r} is not an http:// or https:// address")
+
     def work_lane(self, lane: dict) -> Iterator[dict]:
         """Make a lane's requests one after another, giving a log row for each attempt."""
         if lane["first_id"] is None:
@@ -146,7 +151,7 @@ def request_lanes(lanes: DataFrame, service: Service) -> DataFrame:
                 while rows := list(islice(log, _ROWS_PER_BATCH)):
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    # This is the only Python that executors run. Sending it along spares installing the package.
+    # Sending this module along spares installing the package on the executors.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     tasks = int(lanes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return lanes.repartition(tasks, "run_id", "first_id").mapInArrow(work, schema)

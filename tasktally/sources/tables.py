@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from tasktally.operators.activity import owner_activity
 from tasktally.operators.cleaning import flatten_users
+from tasktally.operators.stacking import stack
 from tasktally.schemas import TABLES
+from tasktally.sources.paths import matching_paths
 
 BATCH_SIZE_SETTING = "spark.tasktally.streamBatchBytes"
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
+_SOURCES = {"todos": "todo_responses", "users": "user_responses"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, under its declared schema."""
@@ -18,10 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream of its files. A backlog is taken in batches of bounded size."""
+    # The file source refuses the path of a single file, but takes a pattern that matches it.
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    if not any(matching_paths(spark, pattern)):
+        raise FileNotFoundError(f"there is no {name}.parquet in {data_dir}")
     batch_bytes = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_BYTES))
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(pattern)
 
 
 def read_todos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +51,17 @@ def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per owner of stored todos, with their counts and their directory entry."""
     return owner_activity(read_todos(spark, data_dir), read_users(spark, data_dir))
+
+
+def read_fetch_log(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The runs, the answers about todos and the answers about users."""
+    names = ("fetch_runs", "todo_responses", "user_responses")
+    return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both response logs as one, told apart by ``source_name``. Copied log rows stay."""
+    return stack(
+        read_table(spark, data_dir, table).withColumn("source_name", F.lit(source))
+        for source, table in _SOURCES.items()
+    )
