@@ -10,7 +10,7 @@ from tasktally.plans.end_to_end import JobResult, run_folder, run_live
 from tasktally.plans.ingest.runs import DEFAULT_CONCURRENCY, DEFAULT_MAX_RETRIES
 from tasktally.plans.reports.previews import PREVIEW_ROWS
 from tasktally.session import build_session
-from tasktally.sinks.files import save_table
+from tasktally.sinks.editions import publish_table
 from tasktally.sources.service import Service
 
 
@@ -67,7 +67,7 @@ def _job(options: argparse.Namespace) -> int:
     job = jobs()[options.name]
     stores = "output_dir" in inspect.signature(job).parameters
     result = job(build_session(), options.data_dir, *([options.output_dir] if stores else []))
-    save_table(result, f"{options.output_dir}/results/{options.name}").show(PREVIEW_ROWS)
+    publish_table(result, f"{options.output_dir}/results/{options.name}").show(PREVIEW_ROWS)
     return 0
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The retry policy: successes and all client errors (408 and 429 too) end a request. Of the
-# attempts that got no answer, only these kinds are worth repeating.
+# attempts that got no answer, only these kinds are worth repeating. Waits double each time.
 FINAL_STATUS_CLASSES = (2, 4)
 RETRYABLE_FAILURES = ("timeout", "network")
+FIRST_WAIT_SECONDS = 1.0
 
 
 def has_status_class(*classes: int) -> Column:

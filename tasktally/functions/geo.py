@@ -38,7 +38,6 @@ def squared_length(offsets: Sequence[Column]) -> Column:
     return sum(others, first)
 
 
-def surface_km(offsets: Sequence[Column]) -> Column:
-    """Distance along the Earth between two unit vectors that differ by ``offsets``."""
-    half_chord = F.sqrt(squared_length(offsets)) / 2
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(half_chord, F.lit(1.0)))
+def surface_km(line: Column) -> Column:
+    """Distance along the Earth between two unit vectors that are a straight ``line`` apart."""
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(line / 2, F.lit(1.0)))

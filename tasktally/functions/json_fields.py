@@ -23,14 +23,16 @@ def with_json(rows: DataFrame, text: str) -> DataFrame:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after one value. Parsing "[text,seal]" shows whether anything follows
     # it, and the seal is the text's own hash so that no text can imitate it.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    value = F.when(whole, F.try_variant_get("_sealed", "$[0]", "variant"))
+    seal, is_flat = F.xxhash64(text), _ends_at_first_brace(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    parsed = F.try_parse_json(F.when(is_flat, F.col(text)).otherwise(sealed))
+    seal_holds = F.try_variant_get("_parsed", "$[1]", "bigint") == seal
+    unsealed = F.try_variant_get("_parsed", "$[0]", "variant")
+    value = F.when(is_flat, F.col("_parsed")).when(seal_holds, unsealed)
     return (
-        rows.withColumn("_sealed", evaluated_once(sealed))
+        rows.withColumn("_parsed", evaluated_once(parsed))
         .withColumn("json", evaluated_once(value))
-        .drop("_sealed")
+        .drop("_parsed")
     )
 
 
@@ -89,6 +91,12 @@ def json_type(value: Column | str) -> Column:
     return F.coalesce(F.try_element_at(lookup, kind), F.lit("number"))
 
 
+def _ends_at_first_brace(text: str) -> Column:
+    """True for the usual flat object, after which there is no room for anything else."""
+    before_brace = F.octet_length(F.substring_index(text, "}", 1))
+    return F.col(text).startswith("{") & (before_brace == F.octet_length(text) - 1)
+
+
 def _actual_type(value: Column | str, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(value, f"$.{path}", "variant"))
 

@@ -9,7 +9,8 @@ _MOST_STEPS = 100
 def find_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` centres: the best of several seeded k-means++ runs."""
     chance = np.random.default_rng(0)
-    tries = [_settle(points, weights, _seed(points, weights, count, chance)) for _ in range(_RESTARTS)]
+    starts = [_seed(points, weights, count, chance) for _ in range(_RESTARTS)]
+    tries = [_settle(points, weights, start) for start in starts]
     return min(tries, key=lambda centres: weights @ squared_distances(points, centres).min(axis=1))
 
 

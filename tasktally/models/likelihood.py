@@ -16,6 +16,7 @@ from tasktally.operators.activity import owner_counts
 from tasktally.operators.joins import salted_join
 from tasktally.operators.skew import find_hot_keys
 from tasktally.session import cached, in_parallel, materialize, output_root
+from tasktally.sinks.editions import next_edition, publish_table, published_table
 from tasktally.sinks.files import save_table
 from tasktally.sources.tables import read_todos, read_users
 
@@ -85,16 +86,19 @@ class CompletionModel:
     def save(self, path: str) -> None:
         """Store the model as two Parquet tables under ``path``."""
         spark = self.records.sparkSession
-        weights = json.dumps([self.intercept, self.owner_weights, self.word_weights])
+        records_folder = next_edition(spark, f"{path}/records")
+        save_table(self.records, records_folder)
+        # The weights come last and name their records, so a stop cannot mix up two models.
+        edition = records_folder.removeprefix(path)
+        weights = json.dumps([self.intercept, self.owner_weights, self.word_weights, edition])
         one_row = spark.range(0, 1, numPartitions=1).select(F.lit(weights).alias("weights"))
-        save_table(self.records, f"{path}/records")
-        save_table(one_row, f"{path}/weights")
+        publish_table(one_row, f"{path}/weights")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CompletionModel":
         """Read a model that ``save`` stored."""
-        weights = spark.read.schema("weights string").parquet(f"{path}/weights").first()[0]
-        return cls(*json.loads(weights), spark.read.parquet(f"{path}/records"))
+        *weights, edition = json.loads(published_table(spark, f"{path}/weights").first()[0])
+        return cls(*weights, spark.read.parquet(path + edition))
 
 
 def completion_likelihood(
@@ -122,7 +126,8 @@ def _records(examples: DataFrame, users: DataFrame) -> DataFrame:
         circles = own.where(F.col(shared).isNotNull()).groupBy(shared)
         totals = circles.agg(F.sum("done").alias("all_done"), F.sum("open").alias("all_open"))
         others = _log_odds(F.col("all_done") - F.col("done"), F.col("all_open") - F.col("open"))
-        records = salted_join(records, totals, [shared], ["user_id"], hot=find_hot_keys(own, [shared]))
+        large = find_hot_keys(own, [shared])
+        records = salted_join(records, totals, [shared], ["user_id"], hot=large)
         records = records.withColumn(feature, others).drop(*totals.columns)
     return records
 
@@ -141,7 +146,8 @@ def _telling_words(examples: DataFrame, overall_rate: float) -> list[str]:
 
 
 def _describe(todos: DataFrame, records: DataFrame, words: list[str]) -> DataFrame:
-    return with_word_vector(salted_join(todos, records, ["user_id"], ["request_id"]), words)
+    owned = salted_join(todos, records, ["user_id"], ["request_id"], nulls_match=True)
+    return with_word_vector(owned, words)
 
 
 def _owner_features(less_done: Column | int = 0, less_open: Column | int = 0) -> dict[str, Column]:

@@ -73,7 +73,7 @@ def _summarize(points: DataFrame, group: Column) -> list[np.ndarray]:
     exact_sums = [F.sum(F.floor(F.col(axis) * _FIXED_POINT).cast("decimal(28,0)")) for axis in AXES]
     mean = F.array(*[total.cast("double") / _FIXED_POINT / F.count("*") for total in exact_sums])
     mean = F.when(F.min(point) == F.max(point), F.min(point)).otherwise(mean)
-    groups = points.groupBy(group.alias("group")).agg(F.count("*"), mean, F.min(point), F.max(point))
+    groups = points.groupBy(group).agg(F.count("*"), mean, F.min(point), F.max(point))
     _, *figures = zip(*sorted(groups.collect()))
     return [np.array(values, dtype=float) for values in figures]
 

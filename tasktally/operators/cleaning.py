@@ -37,4 +37,4 @@ def merge_todos_with_users(
     Without any users there is nothing to report on, and the result is empty. User ids must be
     unique; see ``require_unique``. A heavy owner's todos are spread out by ``salt_by``.
     """
-    return salted_join(unless_empty(todos, users), users, ["user_id"], salt_by)
+    return salted_join(unless_empty(todos, users), users, ["user_id"], salt_by, nulls_match=True)

@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hubs = {end: find_hot_keys(links, [end], at_most=size) for end in "ab"}
         for end in "ab":
             renamed = merged.toDF(end, f"merged_{end}")
-            links = salted_join(links, renamed, [end], ["a", "b"], "inner", hubs[end])
+            links = salted_join(links, renamed, [end], ["a", "b"], "inner", hot=hubs[end])
         ends = ("merged_a", "merged_b")
         links = links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         links = scratch_table(links.where(F.col("a") != F.col("b")).distinct())

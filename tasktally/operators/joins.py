@@ -45,18 +45,25 @@ def salted_join(
     keys: Sequence[str],
     salt_by: Sequence[str],
     how: str = "left",
+    *,
     hot: HotKeys | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """A ``lookup_join`` that spreads each hot key over many tasks.
+    """A many-to-one join that spreads each hot key of ``rows`` over many tasks.
 
-    ``salt_by`` names columns that tell apart the rows of one key. Only the lookup rows of hot
-    keys are copied. Pass ``hot``, found on any of ``keys``, where ``rows`` are costly to scan.
+    ``salt_by`` names columns that tell apart the rows of one key. Only the lookup rows of hot keys
+    are copied, and without hot keys this is a plain join. Pass ``hot``, found on a cheaper table or
+    on some of ``keys``, where ``rows`` are costly to scan.
     """
     if hot is None:
         hot = find_hot_keys(rows, keys)
-    if not hot:
+    if hot:
+        pieces = hot.pieces_of_row()
+        spread = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), pieces))
+        copies = lookup if nulls_match else lookup.dropna(subset=list(keys))
+        copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return lookup_join(spread, copies, [*keys, "_salt"], how).drop("_salt")
+    if nulls_match:
         return lookup_join(rows, lookup, keys, how)
-    pieces = hot.pieces_of_row()
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), pieces))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return lookup_join(spread, copies, [*keys, "_salt"], how).drop("_salt")
+    added = [name for name in lookup.columns if name not in keys]
+    return rows.join(lookup, list(keys), how).select(*rows.columns, *added)

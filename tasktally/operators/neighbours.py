@@ -4,6 +4,8 @@ Space is divided into cubes, and crowded cubes into smaller ones, level by level
 only the cubes whose bounding box is no further away than some point that it already knows, and is
 compared with single points only in cubes that hold few of them. A city of millions thus costs a
 few more levels, where a fixed grid would pair everyone in it.
+
+The search measures straight lines on the unit sphere, which rank points as surface distances do.
 """
 
 from collections.abc import Callable
@@ -12,19 +14,20 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasktally.functions.geo import AXES, EARTH_RADIUS_KM, surface_km
+from tasktally.functions.geo import AXES, EARTH_RADIUS_KM, squared_length, surface_km
 from tasktally.operators.joins import lookup_join
 from tasktally.operators.latest import first_per
 from tasktally.operators.stacking import stack
 from tasktally.session import scratch_table
 
 TIE_KM = 1e-6
-FEW_POINTS = 128
+FEW_POINTS = 512
 
+# The search keeps whatever is this close to the best: all ties, with room for rounding.
+_SLACK = 2 * TIE_KM / EARTH_RADIUS_KM
 # Each level has cubes of an eighth of the edge. The last level's are far smaller than a tie.
 _SPLIT = 8
 _LAST_LEVEL = 11
-_ROUNDING_KM = 1e-9
 
 
 def nearest_neighbours(
@@ -38,60 +41,74 @@ def nearest_neighbours(
     """
     points = candidates.groupBy(_point().alias("point")).agg(F.min("id").alias("neighbour_id"))
     points = scratch_table(points)
-    reach = (max_km + _ROUNDING_KM) / EARTH_RADIUS_KM
+    reach = max_km / EARTH_RADIUS_KM + _SLACK
     frontier = _cubes_in_reach(seekers.select(_point().alias("seeker")).distinct(), reach)
-    pairs = []
+    finalists = []
     for level in count():
         placed = points.withColumn("cube", _cube(F.col("point"), 2 * reach / _SPLIT**level))
+        cubes = scratch_table(_promising(frontier, placed, _SPLIT if level else 1))
         crowded = (F.col("points") > few_points) & F.lit(level < _LAST_LEVEL)
-        cubes = scratch_table(_promising(frontier, placed, level, max_km))
-        pairs.append(lookup_join(cubes.where(~crowded), placed, ["cube"], "inner"))
+        finalists.append(_nearest_in_each_cube(cubes.where(~crowded), placed))
         if cubes.where(crowded).isEmpty():
             break
-        frontier = cubes.where(crowded).select("seeker", F.col("cube").alias("parent"), "known_km")
-
-    distance = F.col("distance_km")
-    near = stack(pairs).withColumn("distance_km", _km_to(F.col("point"))).where(distance <= max_km)
-    near = near.where(distance <= F.col("known_km") + TIE_KM)
-    near = near.withColumn("least_km", F.min(distance).over(Window.partitionBy("seeker")))
-    tied = near.where(distance <= F.col("least_km") + TIE_KM)
-    nearest = first_per(tied.select("seeker", "neighbour_id", distance), ["seeker"], ["neighbour_id"])
-    return nearest.select("seeker.*", "neighbour_id", distance)
+        frontier = cubes.where(crowded).select("seeker", F.col("cube").alias("parent"), "known")
+
+    km = F.col("distance_km")
+    tied = (
+        stack(finalists)
+        .where(km <= max_km)
+        .withColumn("least_km", F.min(km).over(Window.partitionBy("seeker")))
+        .where(km <= F.col("least_km") + TIE_KM)
+    )
+    return first_per(tied, ["seeker"], ["neighbour_id"]).select("seeker.*", "neighbour_id", km)
 
 
 def _cubes_in_reach(seekers: DataFrame, reach: float) -> DataFrame:
     """The top-level cubes around each seeker: two along each axis, as their edge is twice reach."""
     for axis in AXES:
-        low, high = (F.floor((F.col("seeker")[axis] + side) / (2 * reach)) for side in (-reach, reach))
+        position = F.col("seeker")[axis]
+        low, high = (F.floor((position + side) / (2 * reach)) for side in (-reach, reach))
         seekers = seekers.withColumn(axis, F.explode(F.sequence(low, high)))
-    unknown = F.lit(None).cast("double")
-    return seekers.select("seeker", _point().alias("parent"), unknown.alias("known_km"))
+    return seekers.select("seeker", _point().alias("parent"), F.lit(reach).alias("known"))
 
 
-def _promising(frontier: DataFrame, placed: DataFrame, level: int, max_km: float) -> DataFrame:
+def _promising(frontier: DataFrame, placed: DataFrame, split: int) -> DataFrame:
     """Of the cubes inside each seeker's frontier, those that may hold its nearest point."""
-    point, cube, seeker = F.col("point"), F.col("cube"), F.col("seeker")
-    parent = _per_axis(lambda axis: F.floor(cube[axis] / _SPLIT)) if level else cube
+    point, seeker = F.col("point"), F.col("seeker")
     cubes = placed.groupBy("cube").agg(
-        F.count("*").alias("points"),
-        F.min(point).alias("example"),
+        _per_axis(lambda axis: F.floor(F.col("cube")[axis] / split)).alias("parent"),
         _per_axis(lambda axis: F.min(point[axis])).alias("low"),
         _per_axis(lambda axis: F.max(point[axis])).alias("high"),
+        F.count("*").alias("points"),
+        F.min(point).alias("example"),
     )
     closest_in_box = _per_axis(
         lambda axis: F.greatest(F.col("low")[axis], F.least(seeker[axis], F.col("high")[axis]))
     )
-    known_km = F.min(F.least("known_km", _km_to(F.col("example"))))
+    best_known = F.min(F.least("known", _line_to(F.col("example"))))
+    may_be_nearest = F.col("to_box") <= F.col("known") + _SLACK
     return (
-        lookup_join(frontier, cubes.withColumn("parent", parent), ["parent"], "inner")
-        .withColumn("box_km", _km_to(closest_in_box) - _ROUNDING_KM)
-        .where(F.col("box_km") <= F.least(F.lit(max_km), F.col("known_km") + TIE_KM))
-        .withColumn("known_km", known_km.over(Window.partitionBy("seeker")))
-        .where(F.col("box_km") <= F.col("known_km") + TIE_KM)
-        .select("seeker", "cube", "points", "known_km")
+        lookup_join(frontier, cubes, ["parent"], "inner")
+        .withColumn("to_box", _line_to(closest_in_box))
+        .where(may_be_nearest)
+        .withColumn("known", best_known.over(Window.partitionBy("seeker")))
+        .where(may_be_nearest)
+        .select("seeker", "cube", "points", "known")
     )
 
 
+def _nearest_in_each_cube(cubes: DataFrame, placed: DataFrame) -> DataFrame:
+    """The nearest point of each seeker's cubes, and its ties.
+
+    Comparing twice, for the least distance and then for who has it, means that no pair is shuffled.
+    """
+    line = _line_to(F.col("point"))
+    compared = lookup_join(cubes, placed, ["cube"], "inner")
+    least = compared.groupBy("seeker", "cube").agg(F.min(line).alias("least"))
+    nearest = lookup_join(least, placed, ["cube"], "inner").where(line <= F.col("least") + _SLACK)
+    return nearest.select("seeker", "neighbour_id", surface_km(line).alias("distance_km"))
+
+
 def _per_axis(value: Callable[[str], Column]) -> Column:
     return F.struct(*[value(axis).alias(axis) for axis in AXES])
 
@@ -104,5 +121,5 @@ def _cube(point: Column, edge: float) -> Column:
     return _per_axis(lambda axis: F.floor(point[axis] / edge))
 
 
-def _km_to(point: Column) -> Column:
-    return surface_km([point[axis] - F.col("seeker")[axis] for axis in AXES])
+def _line_to(point: Column) -> Column:
+    return F.sqrt(squared_length([point[axis] - F.col("seeker")[axis] for axis in AXES]))

@@ -10,7 +10,7 @@ from tasktally.functions.sketches import distinct_estimate, distinct_sketch, mer
 from tasktally.operators.cleaning import unless_empty
 from tasktally.operators.stacking import stack
 from tasktally.session import output_root
-from tasktally.sinks.files import save_table
+from tasktally.sinks.editions import publish_table
 from tasktally.sources.records import distinct_payloads
 from tasktally.sources.tables import read_table, read_todos, read_users
 
@@ -64,7 +64,7 @@ def approx_rolling_owners(
 
     The daily sketches are stored in ``sketches/daily_owners`` for use with ``owners_between``.
     """
-    daily = save_table(
+    daily = publish_table(
         daily_owner_sketches(read_table(spark, data_dir, "todo_responses")),
         f"{output_root(spark, output_dir)}/sketches/daily_owners",
     )
@@ -85,7 +85,8 @@ def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who own 0.2% of all todos or more, from one pass with a frequent-items sketch."""
     most_heavy = int(1 / HEAVY_SHARE) + 1
     tracked = f"approx_top_k_accumulate(user_id, {_TRACKED_OWNERS})"
-    leaders = f"approx_top_k_estimate(approx_top_k_combine(owners, {_TRACKED_OWNERS}), {most_heavy})"
+    combined = f"approx_top_k_combine(owners, {_TRACKED_OWNERS})"
+    leaders = f"approx_top_k_estimate({combined}, {most_heavy})"
     return (
         read_todos(spark, data_dir)
         .where(F.col("user_id").isNotNull() & F.col("todo_id").isNotNull())

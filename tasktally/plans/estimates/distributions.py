@@ -51,7 +51,8 @@ def sampled_completion_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     ticket = F.xxhash64("request_id") / 2.0**64 + 0.5
     draw = Window.partitionBy("city").orderBy("ticket", "request_id")
     return (
-        salted_join(todos.withColumn("ticket", ticket), owners, ["user_id"], ["request_id"], "inner")
+        salted_join(todos, owners, ["user_id"], ["request_id"], "inner")
+        .withColumn("ticket", ticket)
         .where(F.col("ticket") * F.col("todo_rows") <= _EXPECTED_ENTRANTS)
         .withColumn("place", F.row_number().over(draw))
         .where(F.col("place") <= CITY_SAMPLE_ROWS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tasktally.session import in_parallel, materialize, output_root
-from tasktally.sinks.files import save_table
+from tasktally.sinks.editions import publish_table
 from tasktally.sources.folders import todo_files, users_files
 from tasktally.sources.records import unnest_users
 from tasktally.sources.tables import read_table
@@ -40,7 +40,7 @@ def _save(records: DataFrame, decoded: DataFrame, root: str, name: str) -> DataF
     malformed = decoded.where("malformed").select("folder_id", "file_path")
     table, _ = in_parallel(
         records.sparkSession,
-        lambda: save_table(records, f"{root}/imported/{name}"),
-        lambda: save_table(malformed, f"{root}/quarantine/{name}_files"),
+        lambda: publish_table(records, f"{root}/imported/{name}"),
+        lambda: publish_table(malformed, f"{root}/quarantine/{name}_files"),
     )
     return table

@@ -16,7 +16,7 @@ from tasktally.operators.skew import find_hot_keys
 from tasktally.plans.processed.tables import MERGED_FOLDER, TODOS_FOLDER, USERS_FOLDER
 from tasktally.plans.reports.summary import nest_leaders, summarize
 from tasktally.session import in_parallel, materialize, output_root
-from tasktally.sinks.editions import publish_csv_groups, publish_json_groups
+from tasktally.sinks.editions import publish_csv, publish_json
 from tasktally.sources.folders import decode_files, is_todo_file, is_users_file
 from tasktally.sources.records import unnest_users, with_repeat_check
 from tasktally.sources.tables import read_table
@@ -63,21 +63,24 @@ def process_folders(files: DataFrame, root: str) -> DataFrame:
     sound = check_folders(decoded).where(~F.col("outcome").isin(*FAILURES))
     sound = materialize(sound.select("folder_id", "outcome"))
     large = find_hot_keys(files, ["folder_id"])
-    todos = describe_todos(decoded.where(is_todo_file()).drop("users"))
-    todos = salted_join(todos, sound, ["folder_id"], ["file_path"], "inner", large)
-    users = _users_of(decoded, sound)
-    joinable = todos.where(F.col("outcome") == "merged")
-    merged = salted_join(joinable, users, ["folder_id", "user_id"], ["file_path"], hot=large)
-
-    todo_order = [F.asc_nulls_last("todo_id"), "file_path"]
+    users = materialize(_users_of(decoded, sound))
+    todos = decoded.where(is_todo_file()).drop("malformed", "users")
+    todos = salted_join(todos, sound, ["folder_id"], ["file_path"], "inner", hot=large)
+    owner = ["folder_id", "user_id"]
+    owned = salted_join(todos, users, owner, ["file_path"], hot=large, nulls_match=True)
+    owned = describe_todos(materialize(owned))
+    merged = owned.where(F.col("outcome") == "merged")
+
+    todo_order = ["folder_id", F.asc_nulls_last("todo_id"), "file_path"]
     outputs = [
-        (todos, TODOS_FOLDER, TODO_COLUMNS, todo_order),
-        (users, USERS_FOLDER, USER_COLUMNS, [F.asc_nulls_last("user_id"), "user_no"]),
-        (merged, MERGED_FOLDER, MERGED_COLUMNS, todo_order),
+        (owned, TODOS_FOLDER, todo_order, TODO_COLUMNS),
+        (users, USERS_FOLDER, ["folder_id", F.asc_nulls_last("user_id"), "user_no"], USER_COLUMNS),
+        (merged, MERGED_FOLDER, todo_order, MERGED_COLUMNS),
     ]
+    publish = partial(publish_csv, by_group="folder_id")
     writes = [
-        partial(publish_csv_groups, rows, f"{root}/folders/{name}", "folder_id", columns, order)
-        for rows, name, columns, order in outputs
+        partial(publish, rows, f"{root}/folders/{name}", order, ["folder_id", *columns])
+        for rows, name, order, columns in outputs
     ]
     in_parallel(files.sparkSession, *writes)
     return merged.select("folder_id", *MERGED_COLUMNS)
@@ -92,7 +95,7 @@ def summarize_folders(files: DataFrame, root: str) -> DataFrame:
     summaries = summarize(activity, by=["folder_id"]).join(merging, "folder_id", "left_semi")
     summaries = materialize(summaries)
     path = f"{root}/folders/reports/summary_report"
-    publish_json_groups(nest_leaders(summaries), path, "folder_id")
+    publish_json(nest_leaders(summaries), path, by_group="folder_id")
     return summaries
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tasktally.functions.dates import MICROS_PER_HOUR
 from tasktally.functions.rates import one_if
-from tasktally.operators.joins import lookup_join, salted_join
+from tasktally.operators.joins import salted_join
 from tasktally.operators.latest import FETCH_ORDER
 from tasktally.operators.quantiles import median, with_cumulative_counts
 from tasktally.operators.skew import find_hot_keys
@@ -89,7 +89,7 @@ def deleted_upstream_todos(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_table(spark, data_dir, "todo_responses")
     fetch = F.struct(*FETCH_ORDER)
     last_seen = todo_payloads(responses).groupBy("request_id").agg(F.max(fetch).alias("last_seen"))
-    not_found = responses.where(F.col("status") == 404).select("request_id", *FETCH_ORDER, "sent_at")
+    not_found = responses.where("status = 404").select("request_id", *FETCH_ORDER, "sent_at")
     hot = find_hot_keys(not_found, ["request_id"])
     missing = (
         salted_join(not_found.distinct(), last_seen, ["request_id"], FETCH_ORDER, hot=hot)

@@ -55,7 +55,8 @@ def daily_backlog_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     fetched = fetched.select("request_id", day, "sent_at", *FETCH_ORDER, _after())
     fetched = latest_per(fetched, ["request_id", "day"], ["sent_at", *FETCH_ORDER])
     fetched = materialize(fetched.select("request_id", "day", "after"))
-    days = array_literal(sorted(row.day for row in fetched.select("day").distinct().collect()), "int")
+    calendar = fetched.select("day").distinct().collect()
+    days = array_literal(sorted(row.day for row in calendar), "int")
 
     # Stored todos have a null day, which sorts before all others.
     states = stack([fetched, read_todos(spark, data_dir).select("request_id", _after())])

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasktally.operators.activity import OWNER_LABELS
-from tasktally.operators.joins import salted_join
+from tasktally.operators.joins import lookup_join, salted_join
 from tasktally.operators.latest import FETCH_ORDER, first_per
 from tasktally.operators.skew import find_hot_keys
 from tasktally.operators.stacking import stack
@@ -13,6 +13,8 @@ from tasktally.session import materialize
 from tasktally.sources.records import distinct_payloads, unnest_users, user_collections
 from tasktally.sources.tables import read_table
 
+_RUN = ["site_id", "run_id"]
+
 
 def collection_members(responses: DataFrame, *columns: str) -> DataFrame:
     """The first element with each id, null included, of every collection, stored for reuse."""
@@ -64,33 +66,36 @@ def todos_with_owner_as_of_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The as-of match is made once per run, not per todo. Todos then find their owner by equality.
     """
-    todo_responses = read_table(spark, data_dir, "todo_responses")
+    responses = read_table(spark, data_dir, "todo_responses")
     members = collection_members(read_table(spark, data_dir, "user_responses"), *OWNER_LABELS)
-    run = ["site_id", "run_id"]
-    arrivals = _collections(members).select(*run, _fetch().alias("arrived"))
-    runs = stack([todo_responses.select(*run), arrivals]).groupBy(*run)
-    runs = materialize(runs.agg(F.max("arrived").alias("arrived")))
-    by_site = Timeline.of(runs, ["site_id"], ["run_id"])
-    snapshots = by_site.with_running_max(runs, snapshot=F.col("arrived")).select(
-        *run,
-        F.col("snapshot.run_id").alias("users_run_id"),
-        F.col("snapshot.attempt").alias("users_attempt"),
-    )
-
-    busy_sites = find_hot_keys(todo_responses, ["site_id"])
     payload = ["request_id", *FETCH_ORDER]
-    todos = distinct_payloads(todo_responses, "site_id", "user_id", "completed")
-    todos = salted_join(todos, snapshots, run, payload, hot=find_hot_keys(todo_responses, run))
+    todos = distinct_payloads(responses, "site_id", "user_id", "completed")
+    snapshots = _snapshot_of_each_run(responses, _collections(members))
     owners = members.withColumnsRenamed({"run_id": "users_run_id", "attempt": "users_attempt"})
     owner = ["site_id", "users_run_id", "users_attempt", "user_id"]
-    # Only within a busy site can one owner be hot, and only then is it worth looking for them.
-    if busy_sites:
-        todos = materialize(todos)
-    heavy_owners = busy_sites and find_hot_keys(todos, owner)
-    owned = salted_join(todos, owners, owner, payload, hot=heavy_owners)
+    # A run or an owner can be hot only within a hot site, which shows without decoding any body.
+    if find_hot_keys(responses, ["site_id"]):
+        large_runs = find_hot_keys(responses, _RUN)
+        todos = materialize(salted_join(todos, snapshots, _RUN, payload, hot=large_runs))
+        owned = salted_join(todos, owners, owner, payload, nulls_match=True)
+    else:
+        owned = lookup_join(todos.join(snapshots, _RUN, "left"), owners, owner)
     return owned.select(*payload, "user_id", "completed", "users_run_id", *OWNER_LABELS)
 
 
+def _snapshot_of_each_run(responses: DataFrame, collections: DataFrame) -> DataFrame:
+    """For every site and run, the latest collection up to that run; null before the first."""
+    arrivals = collections.select(*_RUN, _fetch().alias("arrived"))
+    runs = stack([responses.select(*_RUN), arrivals])
+    by_site = Timeline.of(runs, ["site_id"], ["run_id"])
+    runs = runs.groupBy(*_RUN).agg(F.max("arrived").alias("arrived"))
+    return by_site.with_running_max(runs, snapshot=F.col("arrived")).select(
+        *_RUN,
+        F.col("snapshot.run_id").alias("users_run_id"),
+        F.col("snapshot.attempt").alias("users_attempt"),
+    )
+
+
 def _collections(members: DataFrame) -> DataFrame:
     return members.where(F.col("user_no") == 1).select("site_id", *FETCH_ORDER)
 

@@ -17,11 +17,13 @@ def contact_links(users: DataFrame) -> DataFrame:
     Each user is tied to the contact's lowest user only, so a switchboard number that ``n`` users
     share gives ``n - 1`` edges and not all their pairs.
     """
-    keys = F.array(email_key("email"), phone_key("phone"))
-    contacts = users.select(F.col("user_id").alias("a"), F.posexplode(keys).alias("kind", "contact"))
-    contacts = contacts.where(F.col("contact") != "")
-    shared = contacts.groupBy("kind", "contact").agg(F.min("a").alias("b"), F.max("a").alias("last"))
-    shared = shared.where(F.col("b") < F.col("last"))
+    keys = F.posexplode(F.array(email_key("email"), phone_key("phone"))).alias("kind", "contact")
+    contacts = users.select(F.col("user_id").alias("a"), keys).where(F.col("contact") != "")
+    shared = (
+        contacts.groupBy("kind", "contact")
+        .agg(F.min("a").alias("b"), F.count("*").alias("users"))
+        .where(F.col("users") > 1)
+    )
     links = salted_join(contacts, shared, ["kind", "contact"], ["a"], "inner")
     return links.where(F.col("a") != F.col("b")).select("a", "b")
 

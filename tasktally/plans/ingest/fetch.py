@@ -10,16 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasktally.functions.answers import calls_for_retry
+from tasktally.functions.answers import FIRST_WAIT_SECONDS, calls_for_retry
 from tasktally.functions.json_fields import with_json
 from tasktally.operators.joins import salted_join
 from tasktally.operators.latest import first_per
 from tasktally.operators.ranges import expand_ranges
 from tasktally.plans.ingest.runs import valid_runs
 from tasktally.session import output_root
-from tasktally.sinks.files import save_table
+from tasktally.sinks.editions import publish_table
 from tasktally.sources.records import is_payload, todo_payloads, unnest_users, user_collections
-from tasktally.sources.service import FIRST_WAIT_SECONDS
 from tasktally.sources.tables import read_table
 
 
@@ -63,7 +62,7 @@ def fetch_todos(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Store how every id in each run's range fared: attempts, waiting time, outcome and body."""
     runs = read_table(spark, data_dir, "fetch_runs")
     results = todo_request_results(runs, read_table(spark, data_dir, "todo_responses"))
-    return save_table(results, f"{output_root(spark, output_dir)}/fetched/todo_requests")
+    return publish_table(results, f"{output_root(spark, output_dir)}/fetched/todo_requests")
 
 
 def fetch_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +82,5 @@ def _with_run(runs: DataFrame, responses: DataFrame, salt_by: Sequence[str]) ->
 def _deciding(answers: DataFrame, request: Sequence[str]) -> DataFrame:
     attempt, last = F.col("attempt"), F.col("max_retries")
     ends = attempt.between(1, last) & (~calls_for_retry() | (attempt == last))
-    endings = answers.where(ends).select(*request, "site_id", "attempt", "status", "failure", "body")
-    return first_per(endings, request, ["attempt"])
+    kept = [*request, "site_id", "attempt", "status", "failure", "body"]
+    return first_per(answers.where(ends).select(*kept), request, ["attempt"])

@@ -66,7 +66,8 @@ def _pending(runs: DataFrame, log: DataFrame) -> DataFrame:
         F.bool_or(F.col("request_id").isNull()).alias("has_users"),
     )
     reached = F.col("reached")
-    next_id = F.when(reached.isNull(), F.col("start_id")).when(reached < F.col("end_id"), reached + 1)
+    next_id = F.when(reached.isNull(), F.col("start_id"))
+    next_id = next_id.when(reached < F.col("end_id"), reached + 1)
     needs_users = ~F.coalesce("has_users", F.lit(False))
     return (
         runs.join(progress, "run_id", "left")

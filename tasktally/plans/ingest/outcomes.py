@@ -12,7 +12,7 @@ from tasktally.sources.tables import read_fetch_log
 def judge_runs(runs: DataFrame, todo_responses: DataFrame, user_responses: DataFrame) -> DataFrame:
     """Each run with the first gate that it fails on its own data, or ``completed``."""
     todos = saved_todos(runs, todo_responses).groupBy("run_id").agg(F.count("*").alias("todos"))
-    users = with_repeat_check(saved_collections(runs, user_responses)).select("run_id", "ids_repeat")
+    users = with_repeat_check(saved_collections(runs, user_responses))
     data_gate = (
         F.when(F.col("todos").isNull(), "no_todos")
         .when(F.col("ids_repeat").isNull(), "no_users")
@@ -21,7 +21,7 @@ def judge_runs(runs: DataFrame, todo_responses: DataFrame, user_responses: DataF
     )
     return (
         runs.join(todos, "run_id", "left")
-        .join(users, "run_id", "left")
+        .join(users.select("run_id", "ids_repeat"), "run_id", "left")
         .select("run_id", "site_id", F.coalesce(parameter_fault(), data_gate).alias("outcome"))
     )
 

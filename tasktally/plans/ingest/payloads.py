@@ -10,7 +10,7 @@ from tasktally.functions import json_fields
 from tasktally.functions.answers import succeeded
 from tasktally.schemas import TODO, TODO_FIELDS
 from tasktally.session import materialize, output_root
-from tasktally.sinks.files import save_table
+from tasktally.sinks.editions import publish_table
 from tasktally.sources.records import todo_columns
 from tasktally.sources.tables import read_table
 
@@ -43,5 +43,5 @@ def parse_todo_payloads(
     """Decode successful todo responses, and quarantine the empty, broken and mistyped bodies."""
     judged = materialize(judge_bodies(read_table(spark, data_dir, "todo_responses")))
     suspect = judged.where(F.col("verdict") != "ok").drop(*TODO_FIELDS)
-    save_table(suspect, f"{output_root(spark, output_dir)}/quarantine/todo_bodies")
+    publish_table(suspect, f"{output_root(spark, output_dir)}/quarantine/todo_bodies")
     return judged.drop("body")

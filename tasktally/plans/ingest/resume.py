@@ -9,7 +9,7 @@ from tasktally.operators.timeline import Timeline
 from tasktally.plans.ingest.runs import valid_runs
 from tasktally.schemas import TABLES
 from tasktally.session import output_root
-from tasktally.sinks.files import save_table
+from tasktally.sinks.editions import publish_table
 from tasktally.sources.records import todo_payloads
 from tasktally.sources.tables import read_table
 
@@ -21,7 +21,7 @@ def unsettled_ranges(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """The valid runs, cut down to their stretches of ids that still lack a definite answer.
 
     An id is settled by a todo or a 404 in the same run or a later one. The stretches are the gaps
-    between settled ids, so ids that were never requested are not listed one by one.
+    between settled ids, so ids that were never answered are not shuffled.
     """
     runs = valid_runs(runs).drop("started_at")
     request = ["run_id", "request_id"]
@@ -41,7 +41,9 @@ def unsettled_ranges(runs: DataFrame, responses: DataFrame) -> DataFrame:
         .select(*runs.columns, "request_id", F.lit(False).alias("is_end"))
         .union(runs.select("*", "end_id", F.lit(True)))
     )
-    marks = Timeline.of(responses, ["run_id"], ["request_id", "is_end"]).with_previous(marks)
+    # Later runs settle ids too, so it is a run's range and not its log that says how large it is.
+    every_id = expand_ranges(runs, "start_id", "end_id", "request_id")
+    marks = Timeline.of(every_id, ["run_id"], ["request_id", "is_end"]).with_previous(marks)
     after_previous = F.try_add("previous.request_id", F.lit(1))
     before_mark = F.try_subtract("request_id", F.lit(1))
     gap = {
@@ -65,15 +67,15 @@ def as_new_runs(ranges: DataFrame, last_run_id: int) -> DataFrame:
 def resume_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the id ranges that each run still has to fetch, and write them as new runs.
 
-    They go to ``resume/fetch_runs.parquet``, which the ingest jobs read like any table of runs.
+    They go to ``resume/fetch_runs``, which ``fetch_live`` and ``ingest`` take like any other runs.
     """
     runs = read_table(spark, data_dir, "fetch_runs")
     responses = read_table(spark, data_dir, "todo_responses")
     used_ids = runs.select("run_id").union(responses.select("run_id"))
     last_run_id = used_ids.agg(F.max("run_id")).first()[0] or 0
-    written = save_table(
+    written = publish_table(
         as_new_runs(unsettled_ranges(runs, responses), last_run_id),
-        f"{output_root(spark, output_dir)}/resume/fetch_runs.parquet",
+        f"{output_root(spark, output_dir)}/resume/fetch_runs",
     )
     id_count = (F.col("end_id") - F.col("start_id") + 1).alias("id_count")
     resumed = F.col("resumes_run_id").alias("run_id")

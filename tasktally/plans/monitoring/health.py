@@ -78,12 +78,13 @@ def run_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     start = F.unix_micros("sent_at")
     end = start + F.col("elapsed_ms").cast("long") * MICROS_PER_MILLISECOND
+    start_and_end = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("instant", "step")
     flights = read_table(spark, data_dir, "todo_responses").where(F.col("elapsed_ms") > 0)
     by_time = Timeline.of(flights.withColumn("instant", start), ["run_id"], ["instant"])
     steps = (
         flights.select("run_id", "request_id", "attempt", "sent_at", "elapsed_ms")
         .distinct()
-        .select("run_id", F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("instant", "step"))
+        .select("run_id", start_and_end)
         .groupBy("run_id", "instant")
         .agg(*sums("step"))
     )

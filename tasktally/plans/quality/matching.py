@@ -56,6 +56,9 @@ def duplicate_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         unnest_users(faulty, *collection)
         .groupBy(*collection, "user_id")
-        .agg(F.count_distinct("user_no").alias("occurrences"), F.min("user_no").alias("first_user_no"))
+        .agg(
+            F.count_distinct("user_no").alias("occurrences"),
+            F.min("user_no").alias("first_user_no"),
+        )
         .where(F.col("occurrences") > 1)
     )

@@ -51,10 +51,10 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     responses = read_table(spark, data_dir, "todo_responses")
     responses = responses.select("request_id", *FETCH_ORDER, "site_id", "sent_at", "status", "body")
-    members = F.explode_outer(F.col("json").cast("map<string, variant>")).alias("field_name", "value")
+    members = F.explode_outer(F.col("json").cast("map<string, variant>"))
     return (
         todo_payloads(responses.distinct())
-        .select("site_id", "sent_at", members)
+        .select("site_id", "sent_at", members.alias("field_name", "value"))
         .groupBy("field_name", json_type("value").alias("json_type"))
         .agg(
             F.count("*").alias("payloads"),

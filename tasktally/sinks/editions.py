@@ -1,59 +1,80 @@
-"""Published files that hold many independent groups, such as the outputs of many raw folders.
+"""Publishing outputs that each run replaces as a whole.
 
-A run replaces the groups that it has rows for and carries the others over. The result goes to a
-new numbered edition, so a stop cannot lose the carried rows, and a million groups still share a
-few large files.
+An output's folder holds numbered editions, and the newest finished one is the output. An empty
+CSV or JSON result makes no edition, so the older one stays current.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tasktally.operators.joins import lookup_join
 from tasktally.sinks import files
-from tasktally.sinks.ledger import SNAPSHOT, commits, new_commit_path
+from tasktally.sinks.commits import SNAPSHOT, commits, last_commit_number, new_commit_path
 
 
 def current_edition(spark: SparkSession, path: str) -> str | None:
-    """The folder with the newest complete edition under ``path``, if there is one."""
+    """The folder with the files of the output at ``path``, if it was ever published."""
     return next((commit.path for commit in commits(spark, path)), None)
 
 
-def publish_csv_groups(
-    rows: DataFrame, path: str, group: str, columns: Sequence[str], order: Sequence[Column | str]
+def next_edition(spark: SparkSession, path: str) -> str:
+    """A new folder that becomes the output at ``path`` as soon as a write to it finishes."""
+    return new_commit_path(path, last_commit_number(spark, path) + 1, SNAPSHOT)
+
+
+def publish_csv(
+    rows: DataFrame,
+    path: str,
+    order: Sequence[Column | str] = (),
+    columns: Sequence[str] = ("*",),
+    by_group: str | None = None,
 ) -> bool:
-    """Publish ``group`` and ``columns`` as CSV, each group in ``order``. Says if it wrote."""
+    """Replace an output with ``columns`` of ``rows`` in ``order``. Returns whether it wrote.
 
-    def load(folder: str) -> DataFrame:
-        return files.load_csv(rows.sparkSession, folder, rows.select(group, *columns).schema)
+    With ``by_group``, only the groups that ``rows`` has are replaced and the others are carried
+    over. Unlike a folder per group, that keeps a million groups in a few large files.
+    """
+    if rows.isEmpty():
+        return False
+    if by_group:
+        schema = rows.select(*columns).schema
+        rows = _with_other_groups(rows, path, by_group, files.load_csv, schema)
+    ordered = rows.orderBy(*order) if order else rows
+    files.save_csv(ordered.select(*columns), next_edition(rows.sparkSession, path))
+    return True
 
-    def save(edition: DataFrame, folder: str) -> None:
-        files.save_csv(edition.orderBy(group, *order).select(group, *columns), folder)
 
-    return _publish(rows, path, group, load, save)
+def publish_json(rows: DataFrame, path: str, by_group: str | None = None) -> bool:
+    """Replace an output with JSON records, as ``publish_csv`` does. Returns whether it wrote."""
+    if rows.isEmpty():
+        return False
+    if by_group:
+        rows = _with_other_groups(rows, path, by_group, files.load_json, rows.schema)
+    files.save_json(rows, next_edition(rows.sparkSession, path))
+    return True
 
 
-def publish_json_groups(rows: DataFrame, path: str, group: str) -> bool:
-    """Publish ``rows`` as JSON records. Says if it wrote."""
+def publish_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace an output with a Parquet table, even an empty one, and return it as read back."""
+    return files.save_table(rows, next_edition(rows.sparkSession, path))
 
-    def load(folder: str) -> DataFrame:
-        return files.load_json(rows.sparkSession, folder, rows.schema)
 
-    return _publish(rows, path, group, load, files.save_json)
+def published_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read what ``publish_table`` wrote last."""
+    folder = current_edition(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"nothing has been published at {path}")
+    return spark.read.parquet(folder)
 
 
-def _publish(
-    rows: DataFrame,
-    path: str,
-    group: str,
-    load: Callable[[str], DataFrame],
-    save: Callable[[DataFrame, str], None],
-) -> bool:
-    if rows.isEmpty():
-        return False
-    older = next(commits(rows.sparkSession, path), None)
-    if older:
-        carried = lookup_join(load(older.path), rows.select(group).distinct(), [group], "left_anti")
-        rows = rows.unionByName(carried, allowMissingColumns=True)
-    save(rows, new_commit_path(path, older.number + 1 if older else 0, SNAPSHOT))
-    return True
+def _with_other_groups(
+    rows: DataFrame, path: str, group: str, load: Callable[..., DataFrame], schema: StructType
+) -> DataFrame:
+    folder = current_edition(rows.sparkSession, path)
+    if folder is None:
+        return rows
+    older = load(rows.sparkSession, folder, schema)
+    carried = lookup_join(older, rows.select(group).distinct(), [group], "left_anti")
+    return rows.unionByName(carried, allowMissingColumns=True)

@@ -1,9 +1,10 @@
-"""Published outputs: CSV for spreadsheets, JSON records and plain Parquet tables.
+"""File formats: CSV for spreadsheets, JSON records and plain Parquet tables.
 
-Each output is a folder of part files. Sorted rows stay sorted when the parts are read by name.
+Each write makes a folder of part files. Sorted rows stay sorted if the parts are read by name.
 """
 
-from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,22 +23,6 @@ _CSV_DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, order: Sequence[Column | str] = ()) -> bool:
-    """Replace the CSV at ``path``, unless ``rows`` is empty. Returns whether it wrote."""
-    if rows.isEmpty():
-        return False
-    save_csv(rows.orderBy(*order) if order else rows, path)
-    return True
-
-
-def write_json(rows: DataFrame, path: str) -> bool:
-    """Replace the JSON at ``path``, unless ``rows`` is empty. Returns whether it wrote."""
-    if rows.isEmpty():
-        return False
-    save_json(rows, path)
-    return True
-
-
 def save_csv(rows: DataFrame, path: str) -> None:
     """Write CSV in which every file starts with a byte order mark and the header."""
     first, *others = rows.columns
@@ -72,9 +57,9 @@ def csv_record(schema: StructType) -> Column:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that leaves ``_SUCCESS`` behind, whatever the cluster's default."""
+    """A writer to a new folder that leaves ``_SUCCESS`` behind, whatever the cluster's default."""
     marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-    return rows.write.mode("overwrite").option(marker, True)
+    return rows.write.option(marker, True)
 
 
 def _cell(field: StructField) -> Column:
@@ -92,4 +77,5 @@ def _quoted_cell(field: StructField) -> Column:
     if field.dataType != StringType():
         return cell
     quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(cell.rlike('[,"\r\n]'), quoted).otherwise(cell)
+    needs_quotes = reduce(or_, [cell.contains(character) for character in ',"\r\n'])
+    return F.when(needs_quotes, quoted).otherwise(cell)

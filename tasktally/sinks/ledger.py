@@ -1,48 +1,24 @@
-"""Stored tables that change from run to run without ever rewriting a file.
+"""Tables that accumulate from run to run, at a cost in proportion to each change."""
 
-Each change goes to a new numbered folder, which counts only once Spark has put ``_SUCCESS`` in
-it. A job that stops halfway therefore leaves the table as it was. A table has one writer at a
-time.
-"""
-
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tasktally.operators.latest import FETCH_ORDER, latest_per
+from tasktally.sinks.commits import (
+    DELTA,
+    SNAPSHOT,
+    Commit,
+    commits,
+    last_commit_number,
+    new_commit_path,
+)
 from tasktally.sinks.files import save_table
-from tasktally.sources.paths import matching_paths
-
-DELTA, SNAPSHOT = "delta", "snapshot"
-DELTAS_PER_SNAPSHOT = 32
-
-
-@dataclass(frozen=True)
-class Commit:
-    """A finished folder: a ``delta`` adds to what came before, a ``snapshot`` replaces it."""
-
-    number: int
-    kind: str
-    path: str
-
-
-def commits(spark: SparkSession, path: str) -> Iterator[Commit]:
-    """The finished commits under ``path``, newest first. A replayed one is given once."""
-    seen = set()
-    for marker in matching_paths(spark, f"{path}/*-*-*/_SUCCESS"):
-        folder = marker.removesuffix("/_SUCCESS")
-        number, kind, _ = folder.rpartition("/")[2].split("-")
-        if (number, kind) not in seen:
-            seen.add((number, kind))
-            yield Commit(int(number), kind, folder)
-
 
-def new_commit_path(path: str, number: int, kind: str) -> str:
-    """An unused folder for a commit, distinct from those of earlier, abandoned tries."""
-    return f"{path}/{number:012d}-{kind}-{uuid.uuid4().hex}"
+FEWEST_DELTAS_TO_FOLD = 32
+MOST_DELTAS_TO_READ = 1024
 
 
 @dataclass(frozen=True)
@@ -72,7 +48,7 @@ class Ledger:
 
     def last_number(self) -> int:
         """The number of the newest commit, or -1 for a table that was never written."""
-        return next((commit.number for commit in commits(self.spark, self.path)), -1)
+        return last_commit_number(self.spark, self.path)
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -101,7 +77,9 @@ class Ledger:
         """
         number = self.last_number() + 1 if number is None else number
         stored = self._write(rows, number, DELTA)
-        if self.resolve and len(self._live()) > DELTAS_PER_SNAPSHOT:
+        # Waiting longer as the table ages keeps the rewriting in proportion to what is added.
+        patience = max(FEWEST_DELTAS_TO_FOLD, number // 3) if self.resolve else MOST_DELTAS_TO_READ
+        if len(self._live()) > min(patience, MOST_DELTAS_TO_READ):
             self._write(self.read(), number, SNAPSHOT)
         return stored
 

@@ -10,5 +10,6 @@ def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     found = file_system.globStatus(path) or []
+    # Hadoop sorts the matches by name. Each is fetched from the JVM only when it is asked for.
     for index in reversed(range(len(found))):
         yield found[index].getPath().toString()

@@ -24,14 +24,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tasktally.functions.answers import FINAL_STATUS_CLASSES, RETRYABLE_FAILURES
+from tasktally.functions.answers import FINAL_STATUS_CLASSES, FIRST_WAIT_SECONDS, RETRYABLE_FAILURES
 from tasktally.schemas import TABLES
 
-# The service's endpoints, the time allowed for an answer, and the wait before a second attempt.
+# The service's endpoints, and how long it may keep a request waiting.
 TODO_PATH = "/todos/{request_id}"
 USERS_PATH = "/users"
 TIMEOUT_SECONDS = 10.0
-FIRST_WAIT_SECONDS = 1.0
 
 _PROTOCOLS = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
 _LANES_AT_ONCE_PER_TASK = 128

@@ -17,7 +17,7 @@ from tasktally.session import cached, output_root
 from tasktally.sinks.ledger import Ledger
 from tasktally.sources.records import todo_payloads
 from tasktally.sources.tables import read_users, stream_table
-from tasktally.streaming.runner import finish, start
+from tasktally.streaming.runner import run_stream
 
 _PAYLOAD = ("request_id", *FETCH_ORDER)
 _REPORT_SCHEMA = "user_id bigint, user_name string, " + ", ".join(f"{n} bigint" for n in COUNTS)
@@ -52,7 +52,7 @@ def stream_completion_by_user(
         newer = newer.where(F.col("counted").isNull() | (fetch > F.col("counted")))
         report.append(count_changes(newer).join(names, "user_id"), number)
 
-    finish(start(states, report, store))
+    run_stream(states, report, store)
     return RATE_BY_USER.build(report.read().where(F.col("todo_rows") > 0))
 
 
@@ -72,7 +72,7 @@ def stream_completion_changes(
         with cached(known):
             changes.append(_revisions(arrived, known).withColumn("batch_no", F.lit(number)), number)
 
-    finish(start(flags.where(F.col("completed").isNotNull()), changes, store))
+    run_stream(flags.where(F.col("completed").isNotNull()), changes, store)
     return changes.read().where(F.col("change_kind").isNotNull()).drop("batch_no")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tasktally.functions.answers import calls_for_retry, succeeded
 from tasktally.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE, period_number
-from tasktally.functions.rates import one_if
+from tasktally.functions.rates import one_if, sums
 from tasktally.operators.joins import lookup_join
 from tasktally.operators.latest import FETCH_ORDER, drop_copies
 from tasktally.operators.stacking import stack
@@ -14,13 +14,17 @@ from tasktally.schemas import TABLES
 from tasktally.session import output_root
 from tasktally.sinks.ledger import Ledger
 from tasktally.sources.tables import stream_table
-from tasktally.streaming.runner import finish, start, start_totals
+from tasktally.streaming.runner import first_arrivals, run_stream
 
 LATE_AFTER_MICROS = MICROS_PER_HOUR
 BURST_GAP_MICROS = MICROS_PER_MINUTE
 SMALLEST_BURST = 3
 
 _ATTEMPT = ("request_id", *FETCH_ORDER)
+_WINDOW_SCHEMA = (
+    "window_start timestamp, attempts bigint, failures bigint, failure_share double, "
+    "max_elapsed_ms int"
+)
 _BURST_SCHEMA = (
     "site_id bigint, first_at timestamp, last_at timestamp, failures bigint, requests bigint"
 )
@@ -29,7 +33,7 @@ _BURST_SCHEMA = (
 def late_responses(spark: SparkSession, root: str) -> Ledger:
     """The log rows that ``stream_fetch_error_windows`` set aside, without their bodies."""
     columns = StructType([field for field in TABLES["todo_responses"] if field.name != "body"])
-    return Ledger(spark, f"{root}/streams/late_responses", columns, drop_copies)
+    return Ledger(spark, f"{root}/streams/late_responses", columns)
 
 
 def stream_fetch_error_windows(
@@ -43,21 +47,23 @@ def stream_fetch_error_windows(
     root = output_root(spark, output_dir)
     log = stream_table(spark, data_dir, "todo_responses").drop("body")
     is_late = _micros_between("sent_at", "logged_at") > LATE_AFTER_MICROS
-    windows = (
-        log.where(~is_late)
-        .dropDuplicates(list(_ATTEMPT))
-        .groupBy(F.window("sent_at", "1 hour", "15 minutes")["start"].alias("window_start"))
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(~succeeded()).alias("failures"),
-            (F.count_if(~succeeded()) / F.count("*")).alias("failure_share"),
-            F.max("elapsed_ms").alias("max_elapsed_ms"),
-        )
-    )
+    seen = Ledger(spark, f"{root}/streams/error_windows/seen", log.schema)
+    windows = Ledger(spark, f"{root}/streams/error_windows/totals", _WINDOW_SCHEMA, _per_window)
     late = late_responses(spark, root)
-    counting, read = start_totals(windows, f"{root}/streams/error_windows", ["window_start"])
-    finish(counting, start(log.where(is_late), late, lambda rows, n: late.append(rows.distinct(), n)))
-    return read()
+
+    def store(batch: DataFrame, number: int) -> None:
+        new = seen.append(first_arrivals(batch, seen, number, _ATTEMPT), number)
+        late.append(new.where(is_late), number)
+        entries = new.where(~is_late).select(
+            F.window("sent_at", "1 hour", "15 minutes")["start"].alias("window_start"),
+            F.lit(1).alias("attempts"),
+            one_if(~succeeded()).alias("failures"),
+            F.col("elapsed_ms").alias("max_elapsed_ms"),
+        )
+        windows.append(_per_window(entries), number)
+
+    run_stream(log, windows, store)
+    return windows.read()
 
 
 def stream_failure_bursts(
@@ -79,10 +85,18 @@ def stream_failure_bursts(
         touched = _touched_bursts(arrived, bursts.entries(before=number))
         bursts.append(_recount(touched, failures.entries()), number)
 
-    finish(start(retryable, bursts, store))
+    run_stream(retryable, bursts, store)
     return bursts.read().where(F.col("failures") >= SMALLEST_BURST)
 
 
+def _per_window(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("window_start").agg(
+        *sums("attempts", "failures"),
+        (F.sum("failures") / F.sum("attempts")).alias("failure_share"),
+        F.max("max_elapsed_ms").alias("max_elapsed_ms"),
+    )
+
+
 def _touched_bursts(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The extent of every burst with a new failure in it, after joining up with stored bursts.
 

@@ -1,15 +1,25 @@
 """How far fetching has come: runs that are ready for cleaning, and files that have landed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasktally.functions.json_fields import with_json
-from tasktally.functions.rates import todo_counts
-from tasktally.session import output_root
+from tasktally.functions.rates import sums, todo_counts
+from tasktally.operators.stacking import stack
+from tasktally.session import cached, output_root
+from tasktally.sinks.ledger import Ledger
 from tasktally.sources.folders import todo_files
 from tasktally.sources.records import is_collection, is_payload
 from tasktally.sources.tables import stream_table
-from tasktally.streaming.runner import finish, start_totals
+from tasktally.streaming.runner import first_arrivals, run_stream
+
+_READINESS_SCHEMA = (
+    "run_id bigint, todos_received bigint, first_todo_at timestamp, first_users_at timestamp"
+)
+_FILE_TOTALS_SCHEMA = (
+    "folder_id bigint, todo_files bigint, malformed_files bigint, total_todos bigint, "
+    "completed_todos bigint, batch_no bigint"
+)
 
 
 def stream_run_readiness(
@@ -20,41 +30,37 @@ def stream_run_readiness(
     The two streams meet in one aggregation. Unlike a stream-stream join, that holds no pairs and
     can show a run that has been heard of on one side only.
     """
+    root = f"{output_root(spark, output_dir)}/streams/run_readiness"
+    todos = with_json(stream_table(spark, data_dir, "todo_responses"), "body").select(
+        "run_id", "request_id", F.when(is_payload(), F.col("logged_at")).alias("first_todo_at")
+    )
+    users = with_json(stream_table(spark, data_dir, "user_responses"), "body").select(
+        "run_id", F.when(is_collection(), F.col("logged_at")).alias("first_users_at")
+    )
+    received = Ledger(spark, f"{root}/received", "run_id bigint, request_id bigint")
+    runs = Ledger(spark, f"{root}/runs", _READINESS_SCHEMA, _per_run)
 
-    def facts(table: str, usable: Column, **values: Column) -> DataFrame:
-        """One row per named value of a response. The value is null if the response is of no use."""
-        responses = with_json(stream_table(spark, data_dir, table), "body")
-        stated = responses.withColumns({name: F.when(usable, values[name]) for name in values})
-        return stated.unpivot("run_id", list(values), "fact", "value")
-
-    def value_of(fact: str) -> Column:
-        return F.when(F.col("fact") == fact, F.col("value"))
+    def store(batch: DataFrame, number: int) -> None:
+        request = ["run_id", "request_id"]
+        with cached(batch):
+            answered = batch.where(F.col("first_todo_at").isNotNull()).select(*request)
+            new = received.append(first_arrivals(answered, received, number, request), number)
+            entries = stack([batch, new.withColumn("todos_received", F.lit(1))])
+            runs.append(_per_run(entries), number)
 
-    logged = F.unix_micros("logged_at")
-    todos = facts("todo_responses", is_payload(), todo=F.col("request_id"), todo_at=logged)
-    users = facts("user_responses", is_collection(), users_at=logged)
-    totals = (
-        todos.union(users)
-        .distinct()
-        .groupBy("run_id")
-        .agg(
-            F.count(value_of("todo")).alias("todos_received"),
-            F.timestamp_micros(F.min(value_of("todo_at"))).alias("first_todo_at"),
-            F.timestamp_micros(F.min(value_of("users_at"))).alias("first_users_at"),
-        )
-    )
+    run_stream(stack([todos, users]), runs, store)
     has_both = F.col("first_todo_at").isNotNull() & F.col("first_users_at").isNotNull()
     ready_at = F.when(has_both, F.greatest("first_todo_at", "first_users_at"))
-    path = f"{output_root(spark, output_dir)}/streams/run_readiness"
-    query, read = start_totals(totals.withColumn("ready_at", ready_at), path, ["run_id"])
-    finish(query)
-    return read()
+    return runs.read().withColumn("ready_at", ready_at)
 
 
 def stream_todo_file_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Per folder, running totals of todo files, unreadable ones, todos and completed todos."""
+    """Per folder, running totals of todo files, unreadable ones, todos and completed todos.
+
+    Spark keeps the totals as state, and each batch writes only the folders that it changed.
+    """
     folders = todo_files(stream_table(spark, data_dir, "raw_files")).groupBy("folder_id")
     totals = folders.agg(
         F.count("*").alias("todo_files"),
@@ -62,6 +68,15 @@ def stream_todo_file_totals(
         *todo_counts(),
     )
     path = f"{output_root(spark, output_dir)}/streams/todo_file_totals"
-    query, read = start_totals(totals, path, ["folder_id"])
-    finish(query)
-    return read()
+    table = Ledger.keyed(spark, path, _FILE_TOTALS_SCHEMA, ["folder_id"], ["batch_no"])
+
+    def store(changed: DataFrame, number: int) -> None:
+        table.append(changed.withColumn("batch_no", F.lit(number)), number)
+
+    run_stream(totals, table, store)
+    return table.read().drop("batch_no")
+
+
+def _per_run(entries: DataFrame) -> DataFrame:
+    earliest = [F.min(name).alias(name) for name in ("first_todo_at", "first_users_at")]
+    return entries.groupBy("run_id").agg(*sums("todos_received"), *earliest)

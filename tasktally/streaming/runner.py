@@ -1,12 +1,12 @@
-"""Starting and finishing streaming queries in one way."""
+"""Running a stream into stored tables, and letting each log row in only once."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from tasktally.session import materialize
 from tasktally.sinks.ledger import Ledger
 
 INTERVAL_SETTING = "spark.tasktally.streamInterval"
@@ -17,51 +17,40 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def start(
-    stream: DataFrame, table: Ledger, store: Callable[[DataFrame, int], object]
-) -> StreamingQuery:
+def run_stream(stream: DataFrame, table: Ledger, store: Callable[[DataFrame, int], None]) -> None:
     """Call ``store`` with each micro-batch's new or changed rows and its number.
 
-    Progress is kept inside ``table``, so the two cannot be mixed up with those of another run.
-    The query ends once it has caught up, unless the session sets an interval at which to go on.
+    Progress is kept inside ``table``, so that the two stay together. The stream ends once it has
+    caught up, unless the session sets an interval at which to go on.
     """
     spark = stream.sparkSession
     interval = spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store)
     with _state_on_disk(spark):
-        return writer.option("checkpointLocation", f"{table.path}/_progress").start()
-
-
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for the queries to end. If one fails, stop the others and raise."""
+        query = writer.option("checkpointLocation", f"{table.path}/_progress").start()
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
-def start_totals(
-    totals: DataFrame, path: str, keys: Sequence[str]
-) -> tuple[StreamingQuery, Callable[[], DataFrame]]:
-    """Keep a streaming aggregation in a table, writing only the groups that each batch changes.
+def first_arrivals(batch: DataFrame, seen: Ledger, number: int, key: Sequence[str]) -> DataFrame:
+    """The rows of batch ``number``, once each, whose ``key`` no earlier batch has put in ``seen``.
 
-    Returns the query and a function that reads the current totals.
+    A streaming ``dropDuplicates`` would keep every key in its state for good, and would send all
+    copies of a row to one task. Here copies collapse before the shuffle, and since old files hold
+    only old runs, Parquet's statistics let the lookup skip most of the table.
     """
-
-    def numbered(rows: DataFrame, number: int) -> DataFrame:
-        return rows.withColumn("batch_no", F.lit(number).cast("long"))
-
-    schema = numbered(totals, 0).schema
-    table = Ledger.keyed(totals.sparkSession, path, schema, keys, ["batch_no"])
-    query = start(totals, table, lambda rows, number: table.append(numbered(rows, number), number))
-    return query, lambda: table.read().drop("batch_no")
+    if number == 0:
+        return batch.distinct()
+    arrived = materialize(batch.distinct())
+    oldest_run = arrived.agg(F.min("run_id")).first()[0]
+    recent = seen.entries(before=number).where(F.col("run_id") >= oldest_run)
+    return arrived.join(recent, list(key), "left_anti")
 
 
 @contextmanager

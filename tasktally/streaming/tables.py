@@ -1,6 +1,7 @@
 """Current todos, current users and enriched todos, kept up to date from the response streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tasktally.functions.json_fields import elements, with_json
 from tasktally.operators.activity import OWNER_LABELS
@@ -8,7 +9,7 @@ from tasktally.operators.cleaning import describe_todos
 from tasktally.operators.joins import lookup_join, require_unique, salted_join
 from tasktally.operators.latest import FETCH_ORDER, latest_per
 from tasktally.schemas import TODO_FIELDS
-from tasktally.session import cached, output_root
+from tasktally.session import cached, materialize, output_root
 from tasktally.sinks.ledger import Ledger
 from tasktally.sources.records import (
     todo_payloads,
@@ -17,7 +18,7 @@ from tasktally.sources.records import (
     with_repeat_check,
 )
 from tasktally.sources.tables import read_users, stream_table
-from tasktally.streaming.runner import finish, start
+from tasktally.streaming.runner import first_arrivals, run_stream
 
 _PAYLOAD = ("request_id", *FETCH_ORDER)
 _COLLECTION_SCHEMA = "site_id bigint, run_id bigint, attempt int, body string"
@@ -39,7 +40,7 @@ def stream_raw_todo_upsert(
     def store(batch: DataFrame, number: int) -> None:
         table.append(latest_per(batch, ["request_id"]), number)
 
-    finish(start(todos, table, store))
+    run_stream(todos, table, store)
     return table.read().drop("attempt")
 
 
@@ -61,15 +62,17 @@ def stream_user_snapshots(
     refused = refused_collections(spark, root)
 
     def store(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            current.append(latest_per(batch.where("not ids_repeat"), ["site_id"]), number)
-            refused.append(batch.where("ids_repeat").distinct(), number)
+        # One pass keeps each site's newest sound collection and one copy of every refused one.
+        refusal = F.when(F.col("ids_repeat"), F.struct(*FETCH_ORDER))
+        kept = materialize(latest_per(batch.withColumn("refusal", refusal), ["site_id", "refusal"]))
+        current.append(kept.where("not ids_repeat"), number)
+        refused.append(kept.where("ids_repeat"), number)
 
     checked = with_repeat_check(user_collections(stream_table(spark, data_dir, "user_responses")))
-    finish(start(checked.select("site_id", *FETCH_ORDER, "body", "ids_repeat"), current, store))
+    run_stream(checked.select("site_id", *FETCH_ORDER, "body", "ids_repeat"), current, store)
     collections = with_json(current.read(), "body").withColumn("users", elements("json"))
-    users = unnest_users(collections, "site_id", "run_id")
-    return users.select("site_id", "user_id", "run_id", "user_name", "email", "city", "company_name")
+    columns = ("site_id", "user_id", "run_id", "user_name", "email", "city", "company_name")
+    return unnest_users(collections, "site_id", "run_id").select(*columns)
 
 
 def stream_enrich_todos(
@@ -79,14 +82,14 @@ def stream_enrich_todos(
     users = read_users(spark, data_dir).select("user_id", *OWNER_LABELS)
     require_unique(users, ["user_id"])
     payloads = todo_payloads(stream_table(spark, data_dir, "todo_responses"))
-    todos = payloads.select(*_PAYLOAD, "sent_at", *TODO_FIELDS).dropDuplicates(list(_PAYLOAD))
+    todos = payloads.select(*_PAYLOAD, "sent_at", *TODO_FIELDS)
     schema = lookup_join(todos, users, ["user_id"]).schema
     table = Ledger(spark, f"{output_root(spark, output_dir)}/streams/enriched_todos", schema)
 
     def store(batch: DataFrame, number: int) -> None:
         # Joining per batch, not on the stream, lets the batch's heavy owners be found and spread.
-        with cached(batch):
-            table.append(salted_join(batch, users, ["user_id"], _PAYLOAD), number)
+        with cached(first_arrivals(batch, table, number, _PAYLOAD)) as new:
+            table.append(salted_join(new, users, ["user_id"], _PAYLOAD), number)
 
-    finish(start(todos, table, store))
+    run_stream(todos, table, store)
     return table.read()

@@ -41,8 +41,9 @@ def assert_same_rows(result, expected):
 
 
 def parts(folder):
-    """The text of each part file, in order, with line ends untouched."""
-    return [path.read_bytes().decode() for path in sorted(Path(folder).glob("part-*"))]
+    """The text of each file of an output's newest edition, in order, with line ends untouched."""
+    edition = max(Path(folder).glob("*/_SUCCESS")).parent
+    return [path.read_bytes().decode() for path in sorted(edition.glob("part-*"))]
 
 
 def csv_text(folder):

@@ -4,6 +4,7 @@ import pytest
 
 from tasktally.__main__ import main
 from tasktally.catalog import jobs
+from tasktally.sinks.editions import published_table
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -16,7 +17,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_a_job_stores_its_result_beside_its_own_outputs(spark, data_root, out, name, folders):
     data = str(data_root / "sf0.001")
     assert main(["job", name, "--data-dir", data, "--output-dir", str(out)]) == 0
-    assert spark.read.parquet(f"{out}/results/{name}").count() > 0
+    assert published_table(spark, f"{out}/results/{name}").count() > 0
     assert len(list(out.iterdir())) == folders
 
 

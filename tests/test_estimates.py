@@ -15,6 +15,7 @@ from tasktally.plans.estimates.distributions import (
     approx_latency_percentiles,
     sampled_completion_by_city,
 )
+from tasktally.sinks.editions import published_table
 from tasktally.statements import statement
 from tests.support.results import query, rows_of
 from tests.support.tables import answer, todo, todo_body, user, write_tables
@@ -69,7 +70,8 @@ def test_rolling_owners_and_their_stored_sketches(spark, data, out):
         (day, len(seen[day]), owners(day, day), owners(day - timedelta(6), day)) for day in seen
     ]
     span = (date(2025, 3, 2), date(2025, 3, 20))
-    assert owners_between(spark.read.parquet(f"{out}/sketches/daily_owners"), *span) == owners(*span)
+    sketches = published_table(spark, f"{out}/sketches/daily_owners")
+    assert owners_between(sketches, *span) == owners(*span)
 
 
 def test_latency_percentiles(spark, data):

@@ -10,7 +10,7 @@ from tasktally.plans.folders.processing import (
     folder_summary_reports,
     process_folders,
 )
-from tasktally.sinks.editions import current_edition
+from tasktally.sinks.editions import published_table
 from tasktally.sources.folders import MalformedFileError, read_folders
 from tasktally.statements import statement
 from tests.support.results import assert_same_rows, csv_rows, json_records, query, rows_of
@@ -26,10 +26,6 @@ def lay_out(parent, files):
         path.write_bytes(file["file_text"].encode())
 
 
-def edition(spark, root, name):
-    return current_edition(spark, f"{root}/folders/{name}").removeprefix("file:")
-
-
 @pytest.mark.parametrize("source", ["sample_dir", "awkward_dir"])
 def test_real_files_give_the_same_rows_as_the_table_of_files(request, spark, tmp_path, out, source):
     data = request.getfixturevalue(source)
@@ -40,12 +36,13 @@ def test_real_files_give_the_same_rows_as_the_table_of_files(request, spark, tmp
 
 def test_imports_write_one_table_and_list_malformed_files(spark, tables, out):
     broken_users = {"folder_id": 2, "file_path": "users/users.json", "file_text": CUT_OFF}
-    data = tables(raw_files=[*folder_files(1, [todo_body(7), CUT_OFF, "{}"], [user(3)]), broken_users])
+    files = folder_files(1, [todo_body(7), CUT_OFF, "{}"], [user(3)])
+    data = tables(raw_files=[*files, broken_users])
     import_todo_files(spark, data, out)
     import_user_files(spark, data, out)
 
     def stored(name, *columns):
-        return rows_of(spark.read.parquet(f"{out}/{name}"), *columns)
+        return rows_of(published_table(spark, f"{out}/{name}"), *columns)
 
     assert stored("imported/todos", "todo_id") == [(7,), (None,)]
     assert stored("imported/users", "user_id", "zipcode") == [(3, "0042")]
@@ -68,11 +65,11 @@ def test_a_folder_that_fails_or_is_empty_keeps_its_older_output(spark, tables, o
         folder_summary_reports(spark, tables(raw_files=files), out)
 
     def titles(name):
-        return [row[3] for row in csv_rows(edition(spark, out, f"processed/{name}"))]
+        return [row[3] for row in csv_rows(out / "folders/processed" / name)]
 
     assert titles("todos_cleaned") == ["new", old_title, old_title, "new"]
     assert titles("todo_user_merged") == ["new", old_title, old_title, old_title]
-    summaries = json_records(edition(spark, out, "reports/summary_report"))
+    summaries = json_records(out / "folders/reports/summary_report")
     done = {summary["folder_id"]: summary["completed_todos"] for summary in summaries}
     assert done == {0: 1, 1: 0, 2: 0, 3: 0} and len(summaries) == 4
     assert summaries[-1]["top_city_by_todo_count"] == {"city": "Arden", "todo_count": 1}
@@ -82,7 +79,7 @@ def test_one_folder_from_the_command_line(spark, tmp_path, out, capsys):
     todos = [todo_body(number, completed=number > 1) for number in (1, 2, 3)]
     lay_out(tmp_path, folder_files("raw", todos, [user(1), user(2)]))
     assert main(["folder", str(tmp_path / "raw"), "--output-dir", str(out)]) == 0
-    assert csv_rows(out / "reports" / "completion_rate_by_company") == [["Mill", "3", "2", "0.6667"]]
+    assert csv_rows(out / "reports/completion_rate_by_company") == [["Mill", "3", "2", "0.6667"]]
     assert "0.6667" in capsys.readouterr().out
 
 

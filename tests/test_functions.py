@@ -27,7 +27,7 @@ def test_both_rates_are_exact_for_small_totals_and_for_every_half(spark):
 
 def test_a_rate_without_any_todo_id_is_null(spark):
     counts = spark.createDataFrame([(2, 0)], "completed_todos long, total_todos long")
-    assert tuple(counts.select(completion_rate(), overall_completion_rate()).first()) == (None, None)
+    assert counts.select(completion_rate(), overall_completion_rate()).first() == (None, None)
 
 
 def test_title_length_counts_code_points(spark):

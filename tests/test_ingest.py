@@ -17,7 +17,8 @@ from tasktally.plans.ingest.raw_layer import (
 )
 from tasktally.plans.ingest.resume import resume_ranges
 from tasktally.plans.ingest.runs import valid_runs
-from tasktally.sources.tables import read_fetch_log, read_table
+from tasktally.sinks.editions import published_table
+from tasktally.sources.tables import read_fetch_log
 from tasktally.statements import statement
 from tests.support.awkward import awkward_tables
 from tests.support.results import assert_same_rows, parts, query, rows_of
@@ -108,7 +109,7 @@ def test_unsettled_ranges_become_valid_new_runs(spark, tables, out):
     runs = [run(5, 1, 1_000_000, max_retries=7), run(6, top - 1, top)]
     log = [answer(9, 3, "{}", 404), answer(4, 9, todo_body(9)), answer(6, top, todo_body(1))]
     resume_ranges(spark, tables(fetch_runs=runs, todo_responses=log), out)
-    resumed = valid_runs(read_table(spark, f"{out}/resume", "fetch_runs"))
+    resumed = valid_runs(published_table(spark, f"{out}/resume/fetch_runs"))
     assert rows_of(resumed, "run_id", "start_id", "end_id", "max_retries") == [
         (10, 1, 2, 7),
         (11, 4, 1_000_000, 7),

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tasktally.plans.ingest.payloads import judge_bodies, parse_todo_payloads
 from tasktally.plans.quality.profiles import payload_schema_drift
 from tasktally.schemas import TABLES
+from tasktally.sinks.editions import published_table
 from tasktally.sources.records import unnest_users, user_collections
 from tests.support.awkward import ODD_BODIES
 from tests.support.results import rows_of
@@ -27,8 +28,8 @@ MEMBERS = st.lists(st.tuples(st.sampled_from([*FIELD_TYPES, "Id", ""]), VALUES),
 @st.composite
 def bodies(draw):
     """An object whose keys may repeat, sometimes with a piece cut out or put in."""
-    escaped = draw(st.booleans())
-    members = [f'"{key}": {json.dumps(value, ensure_ascii=escaped)}' for key, value in draw(MEMBERS)]
+    escaped, pairs = draw(st.booleans()), draw(MEMBERS)
+    members = [f'"{key}": {json.dumps(value, ensure_ascii=escaped)}' for key, value in pairs]
     text = "{" + ", ".join(members) + "}"
     place = draw(st.integers(0, len(text)))
     extra = draw(st.sampled_from(["", "", "", "", ",", "]", "}", '"', "\\", "\n", "0", "\f"]))
@@ -84,7 +85,7 @@ def test_generated_bodies(spark, texts):
 
 @pytest.mark.parametrize("parent", ['""', "[]", "0", "false", "null", "{}", '[{"name": "x"}]'])
 def test_children_of_anything_but_an_object_are_null(spark, parent):
-    body = f'[{{"id": 1, "company": {parent}, "address": {{"city": "A", "geo": {parent}}}}}, {parent}]'
+    body = '[{"id": 1, "company": ?, "address": {"city": "A", "geo": ?}}, ?]'.replace("?", parent)
     log = spark.createDataFrame([answer(1, None, body)], TABLES["user_responses"])
     users = unnest_users(user_collections(log))
     assert rows_of(users, "user_no", "user_id", "company_name", "city", "geo_lat") == [
@@ -105,5 +106,5 @@ def test_a_repeated_key_drifts_once_by_its_last_value(spark, tables):
 def test_bodies_that_are_not_ok_are_quarantined_verbatim(spark, tables, out):
     log = [answer(1, 1, todo_body(1)), answer(1, 2, '{"id": "2" }'), answer(1, 3, "{", status=500)]
     parse_todo_payloads(spark, tables(todo_responses=log + log), out)
-    quarantine = spark.read.parquet(f"{out}/quarantine/todo_bodies")
+    quarantine = published_table(spark, f"{out}/quarantine/todo_bodies")
     assert rows_of(quarantine, "request_id", "verdict", "body") == [(2, "mistyped", '{"id": "2" }')]

@@ -38,8 +38,8 @@ def assert_good_regions(spark, data, regions):
 
 def test_regions_of_the_sample_users(spark, strained_spark, sample_dir):
     assert_good_regions(spark, sample_dir, 8)
-    first, second = (rows_of(user_geo_clusters(each, sample_dir)) for each in (spark, strained_spark))
-    assert first == second
+    first, second = (user_geo_clusters(each, sample_dir) for each in (spark, strained_spark))
+    assert rows_of(first) == rows_of(second)
 
 
 @pytest.mark.parametrize(
@@ -107,7 +107,8 @@ def test_titles_improve_on_owner_rates_and_the_saved_model_agrees(spark, sample_
     assert gain_over_owner_rates(spark, sample_dir, scores) > 0.05
     model = CompletionModel.load(spark, f"{out}/models/completion")
     columns = ("request_id", "probability")
-    assert rows_of(model.score(read_todos(spark, sample_dir)), *columns) == rows_of(scores, *columns)
+    rescored = model.score(read_todos(spark, sample_dir))
+    assert rows_of(rescored, *columns) == rows_of(scores, *columns)
 
 
 @pytest.mark.parametrize(("owners", "evenness"), [(1, 1), (12, 0.3), (400, 0.1), (3000, 0.5)])

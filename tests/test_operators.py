@@ -45,10 +45,11 @@ def test_only_outsized_keys_are_hot(lopsided):
     assert not find_hot_keys(lopsided, ["id"])
 
 
-def test_a_salted_join_gives_the_same_rows_in_even_tasks(lopsided):
+@pytest.mark.parametrize(("nulls_match", "condition"), [(True, "key <=> k"), (False, "key = k")])
+def test_a_salted_join_gives_the_same_rows_in_even_tasks(lopsided, nulls_match, condition):
     lookup = lopsided.where("id < 3000").groupBy("key").count()
-    plain = lookup_join(lopsided, lookup, ["key"])
-    salted = salted_join(lopsided, lookup, ["key"], ["id"])
+    plain = lopsided.join(lookup.toDF("k", "count"), F.expr(condition), "left").drop("k")
+    salted = salted_join(lopsided, lookup, ["key"], ["id"], nulls_match=nulls_match)
     assert rows_of(salted) == rows_of(plain)
     assert largest_task_share(salted) < 0.22 and largest_task_share(plain) > 0.33
 
@@ -150,7 +151,8 @@ def test_nearest_neighbours_equal_comparing_all_pairs(spark):
     seekers, candidates = list(scattered_points(chance, 300)), list(scattered_points(chance, 1500))
     expected = {}
     for seeker in seekers:
-        km = 2 * 6371 * np.arcsin(np.minimum(np.linalg.norm(np.subtract(candidates, seeker), axis=1) / 2, 1))
+        lines = np.linalg.norm(np.subtract(candidates, seeker), axis=1)
+        km = 2 * 6371 * np.arcsin(np.minimum(lines / 2, 1))
         if km.min() <= 50:
             winner = np.flatnonzero(km <= min(km.min() + 1e-6, 50))[0]
             expected[seeker] = (winner, pytest.approx(km[winner], abs=1e-9))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tasktally.session import in_parallel, materialize, output_root, shared_dir
 from tasktally.sinks import ledger
-from tasktally.sinks.files import csv_record, load_csv, write_csv, write_json
+from tasktally.sinks.editions import current_edition, publish_csv, publish_json
+from tasktally.sinks.files import csv_record, load_csv
 from tasktally.sinks.ledger import Ledger
 from tests.support.results import csv_text, parts, rows_of
 
@@ -21,9 +22,10 @@ TEXTS = [
 
 
 def test_csv_spells_flags_rates_and_gaps_for_spreadsheets(spark, out):
-    rows = [(1, True, 0.0001, ""), (2, False, 1.0, None), (3, None, 0.55, "x"), (4, True, None, "y")]
+    rows = [(1, True, 0.0001, ""), (2, False, 1.0, None), (3, None, 0.55, "x")]
+    rows.append((4, True, None, "y"))
     table = spark.createDataFrame(rows, "n long, flag boolean, rate double, text string")
-    assert write_csv(table, str(out), [F.desc("n")])
+    assert publish_csv(table, str(out), [F.desc("n")])
     records = "4,True,,y\n3,,0.55,x\n2,False,1.0,\n1,True,0.0001,\n"
     assert csv_text(out) == ("n,flag,rate,text", records)
 
@@ -31,19 +33,22 @@ def test_csv_spells_flags_rates_and_gaps_for_spreadsheets(spark, out):
 def test_csv_keeps_every_character_and_csv_record_is_what_is_written(spark, out):
     rows = [(n, text, text) for n, text in enumerate(TEXTS)]
     table = spark.createDataFrame(rows, "n long, middle string, last string")
-    write_csv(table, str(out))
+    publish_csv(table, str(out))
     _, written = csv_text(out)
     assert len(parts(out)) > 1
-    assert written == "".join(f"{line}\n" for (line,) in table.select(csv_record(table.schema)).collect())
+    records = table.select(csv_record(table.schema)).collect()
+    assert written == "".join(f"{record}\n" for (record,) in records)
     assert [row[2] for row in csv.reader(io.StringIO(written, newline=""))] == TEXTS
-    assert rows_of(load_csv(spark, str(out), table.schema)) == rows
+    assert rows_of(load_csv(spark, current_edition(spark, str(out)), table.schema)) == rows
 
 
-@pytest.mark.parametrize("write", [write_csv, write_json])
-def test_a_rerun_replaces_an_output_unless_it_is_empty(spark, out, write):
+@pytest.mark.parametrize("write", [publish_csv, publish_json])
+def test_a_rerun_replaces_an_output_unless_it_is_empty_or_fails(spark, out, write):
     write(spark.range(70, 80), str(out))
     write(spark.range(5, 6, numPartitions=1), str(out))
     assert not write(spark.range(0), str(out))
+    with pytest.raises(PySparkException):
+        write(spark.range(8).selectExpr("1 div (id - 7) AS id"), str(out))
     (text,) = parts(out)
     assert "5" in text
 
@@ -64,7 +69,7 @@ def test_a_failed_or_replayed_commit_leaves_no_trace(spark, out):
 
 
 def test_upserts_survive_being_folded_into_snapshots(spark, out, monkeypatch):
-    monkeypatch.setattr(ledger, "DELTAS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(ledger, "FEWEST_DELTAS_TO_FOLD", 2)
     table = Ledger.keyed(spark, str(out), "key long, version long", ["key"], ["version"])
     for row in [(1, 5), (1, 9), (2, 1), (1, 7)]:
         table.append(versions(spark, row))

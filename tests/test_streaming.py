@@ -18,7 +18,11 @@ from tasktally.streaming.failures import (
     stream_failure_bursts,
     stream_fetch_error_windows,
 )
-from tasktally.streaming.tables import refused_collections, stream_enrich_todos, stream_user_snapshots
+from tasktally.streaming.tables import (
+    refused_collections,
+    stream_enrich_todos,
+    stream_user_snapshots,
+)
 from tests.support.awkward import awkward_tables
 from tests.support.results import assert_same_rows, query, rows_of
 from tests.support.tables import add_file, answer, at, todo_body, user
@@ -51,7 +55,7 @@ def test_shuffled_batches_with_a_stop_after_a_write(subtests, spark, tables, tmp
         assert_same_rows(jobs()[name](session, data, tmp_path / name), query(data, statement(name)))
 
     monkeypatch.setattr(Ledger, "append", append_and_stop_once)
-    monkeypatch.setattr(ledger, "DELTAS_PER_SNAPSHOT", 1)
+    monkeypatch.setattr(ledger, "FEWEST_DELTAS_TO_FOLD", 1)
     first_third = rows | {table: rows[table][::3] for table in STREAMED_TABLES}
     names = [name for name in jobs() if name.startswith("stream_")]
     with ThreadPoolExecutor(5) as pool:
