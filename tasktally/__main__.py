@@ -83,7 +83,8 @@ def _show(result: JobResult) -> int:
     if result.stopped_at:
         print(f"stopped at {result.stopped_at}", file=sys.stderr)
         return 1
-    for name, rows in result.reports.tables.items():
+    merged = result.merged.orderBy(result.merged["todo_id"].asc_nulls_last())
+    for name, rows in {"merged": merged, **result.reports.tables}.items():
         print(name)
         rows.show(PREVIEW_ROWS)
     result.reports.summary.show(vertical=True, truncate=False)

@@ -1,4 +1,4 @@
-"""One row per key. These are aggregations, so a hot key shrinks before it is shuffled."""
+"""Choosing among the fetches of a key. Aggregation shrinks a hot key before it is shuffled."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Of two answers to the same request, the later run and then the later attempt is the newer.
 FETCH_ORDER = ("run_id", "attempt")
+# Rows of the todo log that agree in these columns are copies of one attempt.
+TODO_ATTEMPT = ("request_id", *FETCH_ORDER)
 
 
 def latest_per(
@@ -26,6 +28,14 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
+def since_first_run_of(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``stored`` rows that could belong to a run in ``new``.
+
+    Old files hold only old runs, so Parquet's statistics let the scan skip most of a long history.
+    """
+    return stored.where(F.col("run_id") >= new.agg(F.min("run_id")).scalar())
+
+
 def _pick(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., Column]
 ) -> DataFrame:

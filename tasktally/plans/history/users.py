@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tasktally.operators.activity import OWNER_LABELS
 from tasktally.operators.joins import lookup_join, salted_join
-from tasktally.operators.latest import FETCH_ORDER, first_per
+from tasktally.operators.latest import FETCH_ORDER, TODO_ATTEMPT, first_per
 from tasktally.operators.skew import find_hot_keys
 from tasktally.operators.stacking import stack
 from tasktally.operators.timeline import Timeline
@@ -68,7 +68,6 @@ def todos_with_owner_as_of_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     responses = read_table(spark, data_dir, "todo_responses")
     members = collection_members(read_table(spark, data_dir, "user_responses"), *OWNER_LABELS)
-    payload = ["request_id", *FETCH_ORDER]
     todos = distinct_payloads(responses, "site_id", "user_id", "completed")
     snapshots = _snapshot_of_each_run(responses, _collections(members))
     owners = members.withColumnsRenamed({"run_id": "users_run_id", "attempt": "users_attempt"})
@@ -76,11 +75,11 @@ def todos_with_owner_as_of_run(spark: SparkSession, data_dir: str) -> DataFrame:
     # A run or an owner can be hot only within a hot site, which shows without decoding any body.
     if find_hot_keys(responses, ["site_id"]):
         large_runs = find_hot_keys(responses, _RUN)
-        todos = materialize(salted_join(todos, snapshots, _RUN, payload, hot=large_runs))
-        owned = salted_join(todos, owners, owner, payload, nulls_match=True)
+        todos = materialize(salted_join(todos, snapshots, _RUN, TODO_ATTEMPT, hot=large_runs))
+        owned = salted_join(todos, owners, owner, TODO_ATTEMPT, nulls_match=True)
     else:
         owned = lookup_join(todos.join(snapshots, _RUN, "left"), owners, owner)
-    return owned.select(*payload, "user_id", "completed", "users_run_id", *OWNER_LABELS)
+    return owned.select(*TODO_ATTEMPT, "user_id", "completed", "users_run_id", *OWNER_LABELS)
 
 
 def _snapshot_of_each_run(responses: DataFrame, collections: DataFrame) -> DataFrame:

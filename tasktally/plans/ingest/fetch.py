@@ -15,6 +15,7 @@ from tasktally.functions.json_fields import with_json
 from tasktally.operators.joins import salted_join
 from tasktally.operators.latest import first_per
 from tasktally.operators.ranges import expand_ranges
+from tasktally.operators.skew import find_hot_keys
 from tasktally.plans.ingest.runs import valid_runs
 from tasktally.session import output_root
 from tasktally.sinks.editions import publish_table
@@ -76,7 +77,12 @@ def fetch_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_run(runs: DataFrame, responses: DataFrame, salt_by: Sequence[str]) -> DataFrame:
     """The answers to valid runs, with the run's settings and the run's own site."""
-    return salted_join(responses.drop("site_id"), valid_runs(runs), ["run_id"], salt_by, "inner")
+    answers = responses.drop("site_id", "sent_at", "logged_at", "elapsed_ms")
+    large_runs = find_hot_keys(answers, ["run_id"])
+    if large_runs:
+        # A run may be large through copies of one row, which no salt would tell apart.
+        answers = answers.distinct()
+    return salted_join(answers, valid_runs(runs), ["run_id"], salt_by, "inner", hot=large_runs)
 
 
 def _deciding(answers: DataFrame, request: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ raw layer to the monitoring jobs, is the same for live and for recorded answers.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasktally.operators.latest import since_first_run_of
 from tasktally.operators.ranges import expand_ranges
 from tasktally.operators.stacking import stack
 from tasktally.plans.ingest.raw_layer import RawLayer, ingest
@@ -32,7 +33,7 @@ def fetch_live(
     if spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
         raise ValueError("turn spark.speculation off: duplicate tasks would exceed the run's limit")
     log = response_log(spark, root)
-    pending = materialize(_pending(valid_runs(runs), log.read()))
+    pending = materialize(_pending(valid_runs(runs), since_first_run_of(log.read(), runs)))
     wave_size = F.col("concurrency").cast("long") * ids_per_lane
     while not pending.isEmpty():
         left = F.col("end_id") - F.col("next_id")
@@ -40,7 +41,7 @@ def fetch_live(
         log.append(request_lanes(_lanes(wave), service))
         progress = {"next_id": F.col("last_id") + 1, "needs_users": F.lit(False)}
         pending = materialize(wave.where("last_id < end_id").withColumns(progress).drop("last_id"))
-    answers = log.read()
+    answers = since_first_run_of(log.read(), runs)
     about_users = F.col("request_id").isNull()
     return answers.where(~about_users), answers.where(about_users).drop("request_id")
 

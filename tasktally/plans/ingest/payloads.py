@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tasktally.functions import json_fields
 from tasktally.functions.answers import succeeded
+from tasktally.operators.latest import TODO_ATTEMPT
 from tasktally.schemas import TODO, TODO_FIELDS
 from tasktally.session import materialize, output_root
 from tasktally.sinks.editions import publish_table
@@ -32,7 +33,7 @@ def judge_bodies(responses: DataFrame) -> DataFrame:
         json_fields.with_json(responses.where(succeeded()), "body")
         .withColumns({"verdict": verdict, **todo_columns()})
         .withColumn("body", F.when(F.col("verdict") != "ok", F.col("body")))
-        .select("request_id", "run_id", "attempt", "verdict", *TODO_FIELDS, "body")
+        .select(*TODO_ATTEMPT, "verdict", *TODO_FIELDS, "body")
         .distinct()
     )
 

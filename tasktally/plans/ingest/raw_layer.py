@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasktally.functions.json_fields import elements, with_json
-from tasktally.operators.latest import FETCH_ORDER, latest_per
+from tasktally.operators.latest import FETCH_ORDER, latest_per, since_first_run_of
 from tasktally.plans.ingest.fetch import saved_collections, saved_todos
 from tasktally.plans.ingest.runs import valid_runs
 from tasktally.session import in_parallel, materialize, output_root
@@ -28,10 +28,11 @@ class RawLayer:
         self._todos = Ledger(spark, f"{root}/raw/todos", _TODO_SCHEMA)
         self._users = Ledger.keyed(spark, f"{root}/raw/users", _USERS_SCHEMA, ["site_id"])
 
-    def save_todos(self, payloads: DataFrame) -> None:
-        """Add todo bodies, of which there may be one per run and requested id."""
+    def save_todos(self, payloads: DataFrame, runs: DataFrame) -> None:
+        """Add todo bodies, at most one per run and requested id, from the runs in ``runs``."""
         request = ["run_id", "request_id"]
-        stored = self._todos.read().groupBy(*request).agg(F.max("attempt").alias("stored"))
+        recent = since_first_run_of(self._todos.read(), runs)
+        stored = recent.groupBy(*request).agg(F.max("attempt").alias("stored"))
         self._todos.append(
             payloads.join(stored, request, "left")
             .withColumn("new_run", F.col("stored").isNull())
@@ -59,9 +60,10 @@ class RawLayer:
             F.count_if("new_run").alias("runs_saved"),
         ).select("request_id", "newest.*", "first_run_id", "runs_saved")
 
-    def todos_saved_per_run(self) -> DataFrame:
-        """How many todos each run has saved."""
-        return self._todos.read().groupBy("run_id").agg(F.count_if("new_run").alias("todos_saved"))
+    def todos_saved_per_run(self, runs: DataFrame) -> DataFrame:
+        """How many todos each run has saved, from the first of ``runs`` on."""
+        recent = since_first_run_of(self._todos.read(), runs)
+        return recent.groupBy("run_id").agg(F.count_if("new_run").alias("todos_saved"))
 
     def todos(self) -> DataFrame:
         """The current todo of every id that was ever fetched."""
@@ -89,8 +91,8 @@ def ingest(
     """
 
     def ingest_todos() -> DataFrame:
-        layer.save_todos(saved_todos(runs, todo_responses))
-        return layer.todos_saved_per_run()
+        layer.save_todos(saved_todos(runs, todo_responses), runs)
+        return layer.todos_saved_per_run(runs)
 
     def ingest_users() -> DataFrame:
         size = F.size("users").cast("long").alias("users_saved")
@@ -118,9 +120,9 @@ def ingest_raw_data(spark: SparkSession, data_dir: str, output_dir: str | None =
 def raw_todo_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load every logged todo body into the raw layer, where the newest per requested id wins."""
     layer = RawLayer(spark, output_root(spark, output_dir))
-    payloads = todo_payloads(read_table(spark, data_dir, "todo_responses"))
-    bodies = payloads.select("request_id", *FETCH_ORDER, "body")
-    layer.save_todos(latest_per(bodies, ["run_id", "request_id"]))
+    responses = read_table(spark, data_dir, "todo_responses")
+    bodies = todo_payloads(responses).select("request_id", *FETCH_ORDER, "body")
+    layer.save_todos(latest_per(bodies, ["run_id", "request_id"]), runs=responses)
     return layer.todo_bodies()
 
 

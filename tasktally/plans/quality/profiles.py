@@ -10,7 +10,7 @@ from tasktally.functions.json_fields import json_type
 from tasktally.functions.rates import sums
 from tasktally.operators.activity import owner_activity
 from tasktally.operators.cleaning import TODO_COLUMNS, USER_COLUMNS, describe_todos, unless_empty
-from tasktally.operators.latest import FETCH_ORDER
+from tasktally.operators.latest import TODO_ATTEMPT
 from tasktally.operators.stacking import stack
 from tasktally.schemas import TODO
 from tasktally.sources.records import todo_payloads
@@ -50,7 +50,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ``listed`` is false for the fields that cleaning drops without a word.
     """
     responses = read_table(spark, data_dir, "todo_responses")
-    responses = responses.select("request_id", *FETCH_ORDER, "site_id", "sent_at", "status", "body")
+    responses = responses.select(*TODO_ATTEMPT, "site_id", "sent_at", "status", "body")
     members = F.explode_outer(F.col("json").cast("map<string, variant>"))
     return (
         todo_payloads(responses.distinct())

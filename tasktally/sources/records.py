@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tasktally.functions import json_fields
 from tasktally.functions.answers import succeeded
 from tasktally.functions.arrays import evaluated_once, has_repeats
+from tasktally.operators.latest import TODO_ATTEMPT
 from tasktally.schemas import TODO, TODO_FIELDS, USER, USER_FIELDS
 
 
@@ -31,7 +32,7 @@ def todo_payloads(responses: DataFrame) -> DataFrame:
 
 def distinct_payloads(responses: DataFrame, *columns: str) -> DataFrame:
     """Each payload once, as its key and ``columns``. Bodies are decoded before the shuffle."""
-    return todo_payloads(responses).select("request_id", "run_id", "attempt", *columns).distinct()
+    return todo_payloads(responses).select(*TODO_ATTEMPT, *columns).distinct()
 
 
 def user_collections(responses: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tasktally.functions.rates import sums
 from tasktally.operators.activity import COUNTS, count_changes, todo_state
-from tasktally.operators.latest import FETCH_ORDER, drop_copies, latest_per
+from tasktally.operators.latest import FETCH_ORDER, TODO_ATTEMPT, drop_copies, latest_per
 from tasktally.operators.stacking import stack
 from tasktally.operators.timeline import Timeline
 from tasktally.plans.reports.grouped import RATE_BY_USER
@@ -19,7 +19,6 @@ from tasktally.sources.records import todo_payloads
 from tasktally.sources.tables import read_users, stream_table
 from tasktally.streaming.runner import run_stream
 
-_PAYLOAD = ("request_id", *FETCH_ORDER)
 _REPORT_SCHEMA = "user_id bigint, user_name string, " + ", ".join(f"{n} bigint" for n in COUNTS)
 _CHANGES_SCHEMA = (
     "request_id bigint, run_id bigint, attempt int, change_kind string, sent_at timestamp, "
@@ -34,7 +33,7 @@ def stream_completion_by_user(
     root = f"{output_root(spark, output_dir)}/streams/completion_by_user"
     names = read_users(spark, data_dir).where(RATE_BY_USER.has_keys()).select(*RATE_BY_USER.keys)
     payloads = todo_payloads(stream_table(spark, data_dir, "todo_responses"))
-    states = payloads.select(*_PAYLOAD, todo_state().alias("after"))
+    states = payloads.select(*TODO_ATTEMPT, todo_state().alias("after"))
 
     def add_up(entries: DataFrame) -> DataFrame:
         return entries.groupBy(*RATE_BY_USER.keys).agg(*sums(*COUNTS))
@@ -62,9 +61,9 @@ def stream_completion_changes(
     """Keep a table of the fetches at which a todo turned out ``completed`` or ``reopened``."""
     root = f"{output_root(spark, output_dir)}/streams/completion_changes"
     payloads = todo_payloads(stream_table(spark, data_dir, "todo_responses"))
-    flags = payloads.select(*_PAYLOAD, "sent_at", "user_id", "completed")
+    flags = payloads.select(*TODO_ATTEMPT, "sent_at", "user_id", "completed")
     sightings = Ledger(spark, f"{root}/sightings", flags.schema, drop_copies)
-    changes = Ledger.keyed(spark, f"{root}/changes", _CHANGES_SCHEMA, _PAYLOAD, ["batch_no"])
+    changes = Ledger.keyed(spark, f"{root}/changes", _CHANGES_SCHEMA, TODO_ATTEMPT, ["batch_no"])
 
     def store(batch: DataFrame, number: int) -> None:
         arrived = sightings.append(batch.distinct(), number)

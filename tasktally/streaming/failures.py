@@ -8,7 +8,7 @@ from tasktally.functions.answers import calls_for_retry, succeeded
 from tasktally.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE, period_number
 from tasktally.functions.rates import one_if, sums
 from tasktally.operators.joins import lookup_join
-from tasktally.operators.latest import FETCH_ORDER, drop_copies
+from tasktally.operators.latest import TODO_ATTEMPT, drop_copies
 from tasktally.operators.stacking import stack
 from tasktally.schemas import TABLES
 from tasktally.session import output_root
@@ -20,7 +20,6 @@ LATE_AFTER_MICROS = MICROS_PER_HOUR
 BURST_GAP_MICROS = MICROS_PER_MINUTE
 SMALLEST_BURST = 3
 
-_ATTEMPT = ("request_id", *FETCH_ORDER)
 _WINDOW_SCHEMA = (
     "window_start timestamp, attempts bigint, failures bigint, failure_share double, "
     "max_elapsed_ms int"
@@ -52,7 +51,7 @@ def stream_fetch_error_windows(
     late = late_responses(spark, root)
 
     def store(batch: DataFrame, number: int) -> None:
-        new = seen.append(first_arrivals(batch, seen, number, _ATTEMPT), number)
+        new = seen.append(first_arrivals(batch, seen, number, TODO_ATTEMPT), number)
         late.append(new.where(is_late), number)
         entries = new.where(~is_late).select(
             F.window("sent_at", "1 hour", "15 minutes")["start"].alias("window_start"),
@@ -76,7 +75,7 @@ def stream_failure_bursts(
     """
     root = f"{output_root(spark, output_dir)}/streams/failure_bursts"
     log = stream_table(spark, data_dir, "todo_responses")
-    retryable = log.where(calls_for_retry()).select("site_id", "sent_at", *_ATTEMPT)
+    retryable = log.where(calls_for_retry()).select("site_id", "sent_at", *TODO_ATTEMPT)
     failures = Ledger(spark, f"{root}/failures", retryable.schema, drop_copies)
     bursts = Ledger(spark, f"{root}/bursts", _BURST_SCHEMA, _outermost)
 
@@ -126,7 +125,7 @@ def _recount(bursts: DataFrame, failures: DataFrame) -> DataFrame:
     burst = ["site_id", "first_at", "last_at"]
     return (
         lookup_join(failures, slots, ["site_id", "slot"], "inner")
-        .select(*burst, *_ATTEMPT)
+        .select(*burst, *TODO_ATTEMPT)
         .distinct()
         .groupBy(*burst)
         .agg(F.count("*").alias("failures"), F.count_distinct("request_id").alias("requests"))

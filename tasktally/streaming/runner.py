@@ -4,8 +4,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tasktally.operators.latest import since_first_run_of
 from tasktally.session import materialize
 from tasktally.sinks.ledger import Ledger
 
@@ -42,14 +42,13 @@ def first_arrivals(batch: DataFrame, seen: Ledger, number: int, key: Sequence[st
     """The rows of batch ``number``, once each, whose ``key`` no earlier batch has put in ``seen``.
 
     A streaming ``dropDuplicates`` would keep every key in its state for good, and would send all
-    copies of a row to one task. Here copies collapse before the shuffle, and since old files hold
-    only old runs, Parquet's statistics let the lookup skip most of the table.
+    copies of a row to one task. Here copies collapse before the shuffle, and only the stored keys
+    of recent runs are looked at.
     """
     if number == 0:
         return batch.distinct()
     arrived = materialize(batch.distinct())
-    oldest_run = arrived.agg(F.min("run_id")).first()[0]
-    recent = seen.entries(before=number).where(F.col("run_id") >= oldest_run)
+    recent = since_first_run_of(seen.entries(before=number), arrived)
     return arrived.join(recent, list(key), "left_anti")
 
 

@@ -7,7 +7,7 @@ from tasktally.functions.json_fields import elements, with_json
 from tasktally.operators.activity import OWNER_LABELS
 from tasktally.operators.cleaning import describe_todos
 from tasktally.operators.joins import lookup_join, require_unique, salted_join
-from tasktally.operators.latest import FETCH_ORDER, latest_per
+from tasktally.operators.latest import FETCH_ORDER, TODO_ATTEMPT, latest_per
 from tasktally.schemas import TODO_FIELDS
 from tasktally.session import cached, materialize, output_root
 from tasktally.sinks.ledger import Ledger
@@ -20,7 +20,6 @@ from tasktally.sources.records import (
 from tasktally.sources.tables import read_users, stream_table
 from tasktally.streaming.runner import first_arrivals, run_stream
 
-_PAYLOAD = ("request_id", *FETCH_ORDER)
 _COLLECTION_SCHEMA = "site_id bigint, run_id bigint, attempt int, body string"
 
 
@@ -33,7 +32,7 @@ def stream_raw_todo_upsert(
     same however many todos are stored.
     """
     payloads = todo_payloads(stream_table(spark, data_dir, "todo_responses"))
-    todos = describe_todos(payloads.select(*_PAYLOAD, *TODO_FIELDS))
+    todos = describe_todos(payloads.select(*TODO_ATTEMPT, *TODO_FIELDS))
     path = f"{output_root(spark, output_dir)}/streams/current_todos"
     table = Ledger.keyed(spark, path, todos.schema, ["request_id"])
 
@@ -82,14 +81,14 @@ def stream_enrich_todos(
     users = read_users(spark, data_dir).select("user_id", *OWNER_LABELS)
     require_unique(users, ["user_id"])
     payloads = todo_payloads(stream_table(spark, data_dir, "todo_responses"))
-    todos = payloads.select(*_PAYLOAD, "sent_at", *TODO_FIELDS)
+    todos = payloads.select(*TODO_ATTEMPT, "sent_at", *TODO_FIELDS)
     schema = lookup_join(todos, users, ["user_id"]).schema
     table = Ledger(spark, f"{output_root(spark, output_dir)}/streams/enriched_todos", schema)
 
     def store(batch: DataFrame, number: int) -> None:
         # Joining per batch, not on the stream, lets the batch's heavy owners be found and spread.
-        with cached(first_arrivals(batch, table, number, _PAYLOAD)) as new:
-            table.append(salted_join(new, users, ["user_id"], _PAYLOAD), number)
+        with cached(first_arrivals(batch, table, number, TODO_ATTEMPT)) as new:
+            table.append(salted_join(new, users, ["user_id"], TODO_ATTEMPT), number)
 
     run_stream(todos, table, store)
     return table.read()

@@ -27,7 +27,9 @@ def add_file(folder, name, rows):
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
-    pq.write_table(content, table / f"{uuid.uuid4().hex}.parquet")
+    # Spark ignores the first name, so a running stream never sees half a file.
+    pq.write_table(content, table / "_arriving")
+    (table / "_arriving").rename(table / f"{uuid.uuid4().hex}.parquet")
 
 
 def todo(request_id, userid=1, completed=False, title="task", **fields):

@@ -8,9 +8,10 @@ from unittest.mock import MagicMock, patch
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.errors import PythonException
 
 from tasktally.plans.end_to_end import run_live
-from tasktally.plans.ingest.live import fetch_live
+from tasktally.plans.ingest.live import fetch_live, response_log
 from tasktally.plans.monitoring.health import run_peak_concurrency
 from tasktally.sinks.ledger import Ledger
 from tasktally.sources.service import Answer, HttpConnection, Service
@@ -116,6 +117,13 @@ def test_a_restart_continues_after_the_last_stored_wave(spark, tables, out):
         assert users_log.count() == 1
 
 
+def test_a_fault_in_a_lane_fails_the_job_instead_of_losing_its_ids(spark, out):
+    broken = Service("http://{unknown}.invalid", connect=SlowSite)
+    with pytest.raises(PythonException, match="unknown"):
+        run_live(spark, broken, out, start_id=1, end_id=20)
+    assert not response_log(spark, out).exists()
+
+
 def test_live_reports_cover_every_id_ever_fetched(spark, out):
     run_live(spark, SLOW_SERVICE, out, start_id=1, end_id=5)
     result = run_live(spark, SLOW_SERVICE, out, start_id=4, end_id=6)

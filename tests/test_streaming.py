@@ -1,5 +1,6 @@
 """Streams reach the same result however their rows are ordered, batched and interrupted."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -18,9 +19,11 @@ from tasktally.streaming.failures import (
     stream_failure_bursts,
     stream_fetch_error_windows,
 )
+from tasktally.streaming.runner import INTERVAL_SETTING
 from tasktally.streaming.tables import (
     refused_collections,
     stream_enrich_todos,
+    stream_raw_todo_upsert,
     stream_user_snapshots,
 )
 from tests.support.awkward import awkward_tables
@@ -102,3 +105,22 @@ def test_enrichment_does_not_start_with_repeated_users(spark, tables, out):
     with pytest.raises(DuplicateKeyError):
         stream_enrich_todos(spark, tables(raw_users=[user(1), user(1)]), out)
     assert not out.exists()
+
+
+def test_with_an_interval_a_stream_goes_on_until_it_is_stopped(spark, tables, out):
+    session = spark.newSession()
+    session.conf.set(INTERVAL_SETTING, "100 milliseconds")
+    data = tables(todo_responses=[answer(1, 1, todo_body(1))])
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(stream_raw_todo_upsert, session, data, out)
+        while not session.streams.active and not outcome.done():
+            time.sleep(0.1)
+        (running,) = session.streams.active
+        try:
+            running.processAllAvailable()
+            add_file(data, "todo_responses", [answer(2, 1, todo_body(1, completed=True))])
+            while running.lastProgress.batchId < 1:
+                running.processAllAvailable()
+        finally:
+            running.stop()
+    assert rows_of(outcome.result(), "run_id", "completed_text") == [(2, "done")]
