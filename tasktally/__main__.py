@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -17,6 +18,8 @@ from tasktally.sources.service import Service
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The status is 1 if the job stopped early or refused its input."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tasktally").setLevel(logging.INFO)
     try:
         return options.command(options)
     except (ValueError, FileNotFoundError) as refusal:

@@ -3,10 +3,11 @@
 Each pass is stored in the shared folder, so plans stay small and a lost executor costs one pass.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +51,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """For each ``node`` with one ``target``: the ``root`` that has no pointer, and the ``hops``.
 
-    Both are null for a path that never ends. Each pass doubles the distance covered. Any path that
-    ends has a tail short enough to end in the next pass, so once a pass ends none, the rest loop.
+    Both are null for a path that never ends. Each pass doubles the distance covered. The walker
+    nearest to a root always ends in the next pass, so once a pass ends none, all the rest loop.
     """
-    start = {"hops": F.lit(1).cast("long"), "ended": F.lit(False)}
-    paths = scratch_table(pointers.select("node", "target").withColumns(start))
+    paths = scratch_table(_walk_in_chunk(pointers).withColumn("ended", F.lit(False)))
     finished, before = [], None
     while (walking := paths.where("not ended").count()) not in (0, before):
         onward = stack([paths, *finished]).toDF("target", "beyond", "more_hops", "ends_there")
@@ -74,26 +74,49 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 
 
 def _lowest_in_chunk(links: DataFrame, seed: int) -> DataFrame:
-    """Within each bounded chunk of edges, every node's connected node of lowest ``hash``.
+    """Within each chunk of edges, every node's connected node of lowest ``hash``.
 
     This sees at least a node's neighbours, and whole chains where their edges lie together.
     """
 
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-            a, b, hash_a, hash_b = (each.to_numpy() for each in pa.Table.from_batches(chunk))
-            # Hashing a 64-bit id is one-to-one, so distinct hashes are distinct nodes.
-            both = np.append(hash_a, hash_b)
-            hashes, first, ends = np.unique(both, return_index=True, return_inverse=True)
-            nodes, lowest = np.append(a, b)[first], np.arange(len(hashes))
-            ends = ends.reshape(2, -1)
-            while (ends[0] != ends[1]).any():
-                np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
-                while (lowest[lowest] != lowest).any():
-                    lowest = lowest[lowest]
-                ends = lowest[ends]
-            found = {"node": nodes, "component": nodes[lowest], "hash": hashes[lowest]}
-            yield pa.RecordBatch.from_pydict(found)
+    def connect(a: np.ndarray, b: np.ndarray, hash_a: np.ndarray, hash_b: np.ndarray) -> dict:
+        both = np.append(hash_a, hash_b)
+        # Hashing a 64-bit id is one-to-one, so distinct hashes are distinct nodes.
+        hashes, first, ends = np.unique(both, return_index=True, return_inverse=True)
+        nodes, lowest, ends = np.append(a, b)[first], np.arange(len(hashes)), ends.reshape(2, -1)
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+            while (lowest[lowest] != lowest).any():
+                lowest = lowest[lowest]
+            ends = lowest[ends]
+        return {"node": nodes, "component": nodes[lowest], "hash": hashes[lowest]}
 
     hashed = links.select("a", "b", *[F.xxhash64(F.lit(seed), end) for end in "ab"])
-    return hashed.mapInArrow(connect, "node bigint, component bigint, hash bigint")
+    return _map_chunks(hashed, connect, "node bigint, component bigint, hash bigint")
+
+
+def _walk_in_chunk(pointers: DataFrame) -> DataFrame:
+    """Follow each pointer as far as its own chunk goes, which needs no shuffle."""
+
+    def walk(node: np.ndarray, target: np.ndarray) -> dict:
+        onward, hops = pd.Index(node).get_indexer(target), np.ones_like(node)
+        for _ in range(len(node).bit_length()):
+            here = onward >= 0
+            hops = hops + np.where(here, hops[onward], 0)
+            target = np.where(here, target[onward], target)
+            onward = np.where(here, onward[onward], -1)
+        return {"node": node, "target": target, "hops": hops}
+
+    schema = "node bigint, target bigint, hops bigint"
+    return _map_chunks(pointers.select("node", "target"), walk, schema)
+
+
+def _map_chunks(rows: DataFrame, function: Callable[..., dict], schema: str) -> DataFrame:
+    """Apply a function of NumPy columns to each partition, a bounded number of rows at a time."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(chunk)]
+            yield pa.RecordBatch.from_pydict(function(*columns))
+
+    return rows.mapInArrow(apply, schema)

@@ -11,7 +11,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tasktally.operators.joins import lookup_join
 from tasktally.operators.skew import HotKeys, find_hot_keys
 from tasktally.session import materialize
 
@@ -111,13 +110,17 @@ class Timeline:
             return rows.withColumns({n: function.in_block(values[n], window) for n in values})
         blocks = materialize(self._with_block(rows))
         carried = self._carried(blocks, function, values)
-        window = Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
+        window = Window.partitionBy("_piece").orderBy(*self.order)
         results = {
             name: function.combine(function.in_block(value, window), F.col(f"_carried.{name}"))
             for name, value in values.items()
         }
-        joined = lookup_join(blocks, carried, [*self.keys, "_block"])
-        return joined.withColumns(results).drop("_block", "_carried")
+        joined = blocks.withColumn("_piece", self._piece()).join(carried, "_piece", "left")
+        return joined.withColumns(results).drop("_piece", "_block", "_carried")
+
+    def _piece(self) -> Column:
+        """Group and block as one value: nulls match, and the join and window share a shuffle."""
+        return F.struct(*self.keys, "_block").alias("_piece")
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
         """Add ``_block``, which rises with the order in a hot group and is null in the others."""
@@ -137,4 +140,4 @@ class Timeline:
         )
         others = function.other_blocks(Window.partitionBy(*self.keys))
         carried = [function.summary(F.col(name)).over(others).alias(name) for name in values]
-        return summaries.select(*self.keys, "_block", F.struct(*carried).alias("_carried"))
+        return summaries.select(self._piece(), F.struct(*carried).alias("_carried"))

@@ -12,7 +12,12 @@ from tasktally.operators.activity import owner_activity
 from tasktally.operators.cleaning import USER_COLUMNS
 from tasktally.plans.ingest.live import fetch_live, response_log
 from tasktally.plans.ingest.raw_layer import RawLayer, ingest
-from tasktally.plans.ingest.runs import DEFAULT_CONCURRENCY, DEFAULT_MAX_RETRIES, parameter_fault
+from tasktally.plans.ingest.runs import (
+    DEFAULT_CONCURRENCY,
+    DEFAULT_MAX_RETRIES,
+    highest_run_id,
+    parameter_fault,
+)
 from tasktally.plans.processed.tables import write_processed
 from tasktally.plans.reports.grouped import USER_SUMMARY
 from tasktally.plans.reports.publish import PublishedReports, publish_all
@@ -82,7 +87,7 @@ def run_live(
     Bad parameters raise ``ValueError`` before any request.
     """
     root = output_root(spark, output_dir)
-    last_run_id = response_log(spark, root).read().agg(F.max("run_id")).first()[0] or 0
+    last_run_id = highest_run_id(response_log(spark, root).read(), RawLayer(spark, root).run_ids())
     started_at = datetime.now(timezone.utc)
     settings = (last_run_id + 1, site_id, started_at, start_id, end_id, concurrency, max_retries)
     run = spark.createDataFrame([settings], TABLES["fetch_runs"])

@@ -50,6 +50,10 @@ class RawLayer:
             .withColumn("document", F.concat(F.lit('{"users": '), "body", F.lit("}")))
         )
 
+    def run_ids(self) -> DataFrame:
+        """The run of everything that is stored."""
+        return self._todos.entries().select("run_id").union(self._users.entries().select("run_id"))
+
     def todo_bodies(self) -> DataFrame:
         """Each requested id's newest body, with the first run and the number that saved it."""
         newest = F.max_by(F.struct(*FETCH_ORDER, "body"), F.struct(*FETCH_ORDER))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tasktally.operators.numbering import number_rows
 from tasktally.operators.ranges import expand_ranges
 from tasktally.operators.timeline import Timeline
-from tasktally.plans.ingest.runs import valid_runs
+from tasktally.plans.ingest.runs import highest_run_id, valid_runs
 from tasktally.schemas import TABLES
 from tasktally.session import output_root
 from tasktally.sinks.editions import publish_table
@@ -71,10 +71,8 @@ def resume_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     runs = read_table(spark, data_dir, "fetch_runs")
     responses = read_table(spark, data_dir, "todo_responses")
-    used_ids = runs.select("run_id").union(responses.select("run_id"))
-    last_run_id = used_ids.agg(F.max("run_id")).first()[0] or 0
     written = publish_table(
-        as_new_runs(unsettled_ranges(runs, responses), last_run_id),
+        as_new_runs(unsettled_ranges(runs, responses), highest_run_id(runs, responses)),
         f"{output_root(spark, output_dir)}/resume/fetch_runs",
     )
     id_count = (F.col("end_id") - F.col("start_id") + 1).alias("id_count")

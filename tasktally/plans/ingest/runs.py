@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tasktally.operators.stacking import stack
+
 # What a run means when it leaves a setting open. max_retries includes the first attempt.
 DEFAULT_CONCURRENCY = 5
 DEFAULT_MAX_RETRIES = 3
@@ -22,6 +24,11 @@ def parameter_fault() -> Column:
     )
 
 
+def highest_run_id(*tables: DataFrame) -> int:
+    """The highest ``run_id`` in any of the tables, or 0. A new run must exceed it to be newer."""
+    return stack(table.select("run_id") for table in tables).agg(F.max("run_id")).first()[0] or 0
+
+
 def valid_runs(runs: DataFrame) -> DataFrame:
     """The runs that may make requests, with all their settings."""
     return with_defaults(runs).where(parameter_fault().isNull())

@@ -4,6 +4,7 @@ An output's folder holds numbered editions, and the newest finished one is the o
 CSV or JSON result makes no edition, so the older one stays current.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tasktally.operators.joins import lookup_join
 from tasktally.sinks import files
 from tasktally.sinks.commits import SNAPSHOT, commits, last_commit_number, new_commit_path
 
+_log = logging.getLogger(__name__)
+
 
 def current_edition(spark: SparkSession, path: str) -> str | None:
     """The folder with the files of the output at ``path``, if it was ever published."""
@@ -37,6 +40,7 @@ def publish_csv(
     over. Unlike a folder per group, that keeps a million groups in a few large files.
     """
     if rows.isEmpty():
+        _log.warning("There are no rows for %s, so it stays as it was", path)
         return False
     if by_group:
         schema = rows.select(*columns).schema
@@ -49,6 +53,7 @@ def publish_csv(
 def publish_json(rows: DataFrame, path: str, by_group: str | None = None) -> bool:
     """Replace an output with JSON records, as ``publish_csv`` does. Returns whether it wrote."""
     if rows.isEmpty():
+        _log.warning("There are no rows for %s, so it stays as it was", path)
         return False
     if by_group:
         rows = _with_other_groups(rows, path, by_group, files.load_json, rows.schema)

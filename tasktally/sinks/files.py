@@ -3,6 +3,7 @@
 Each write makes a folder of part files. Sorted rows stay sorted if the parts are read by name.
 """
 
+import logging
 from functools import reduce
 from operator import or_
 
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
+_log = logging.getLogger(__name__)
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Quotes are doubled, white space is kept, and null and empty text are both an empty field.
@@ -28,16 +31,19 @@ def save_csv(rows: DataFrame, path: str) -> None:
     first, *others = rows.columns
     cells = rows.select(*map(_cell, rows.schema)).toDF(BYTE_ORDER_MARK + first, *others)
     _writer(cells).options(**_CSV_DIALECT).csv(path)
+    _log.info("Wrote %s", path)
 
 
 def save_json(rows: DataFrame, path: str) -> None:
     """Write one UTF-8 JSON record per line, with null fields spelled out."""
     _writer(rows).option("ignoreNullFields", False).json(path)
+    _log.info("Wrote %s", path)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as read back, so that nothing is computed twice."""
     _writer(rows).parquet(path)
+    _log.info("Wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

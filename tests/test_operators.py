@@ -127,11 +127,12 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(strained_spark):
     assert all(component in nodes for component, nodes in found)
 
 
-def test_pointers_end_or_loop_at_any_distance(spark):
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_pointers_end_or_loop_at_any_distance(spark, partitions):
     chain = {n: n + 1 for n in range(257)}
     loop_with_tail = {1000 + n: 1001 + n for n in range(40)} | {1040: 1025, 2000: 2000}
     pointers = spark.createDataFrame([*(chain | loop_with_tail).items()], "node long, target long")
-    assert rows_of(follow_pointers(pointers)) == [
+    assert rows_of(follow_pointers(pointers.repartition(partitions, "node"))) == [
         *[(node, 257, 257 - node) for node in chain],
         *[(node, None, None) for node in loop_with_tail],
     ]

@@ -12,12 +12,13 @@ from pyspark.errors import PythonException
 
 from tasktally.plans.end_to_end import run_live
 from tasktally.plans.ingest.live import fetch_live, response_log
+from tasktally.plans.ingest.raw_layer import raw_todo_upsert
 from tasktally.plans.monitoring.health import run_peak_concurrency
 from tasktally.sinks.ledger import Ledger
 from tasktally.sources.service import Answer, HttpConnection, Service
 from tasktally.sources.tables import read_table
 from tests.support.results import rows_of
-from tests.support.tables import add_file, run, todo_body, user
+from tests.support.tables import add_file, answer, run, todo_body, user
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -124,6 +125,13 @@ def test_a_fault_in_a_lane_fails_the_job_instead_of_losing_its_ids(spark, out):
     assert not response_log(spark, out).exists()
 
 
+def test_a_live_run_is_newer_than_the_recorded_runs_before_it(spark, tables, out):
+    raw_todo_upsert(spark, tables(todo_responses=[answer(700, 1, todo_body(1))]), out)
+    result = run_live(spark, SLOW_SERVICE, out, start_id=1, end_id=1)
+    assert rows_of(result.saved, "run_id") == [(701,)]
+    assert rows_of(result.merged, "completed_text") == [("done",)]
+
+
 def test_live_reports_cover_every_id_ever_fetched(spark, out):
     run_live(spark, SLOW_SERVICE, out, start_id=1, end_id=5)
     result = run_live(spark, SLOW_SERVICE, out, start_id=4, end_id=6)
