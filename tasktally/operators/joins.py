@@ -39,6 +39,11 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def sharing_a_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``others``, where it may be hot on either side."""
+    return lookup_join(rows, others.select(key).distinct(), [key], "left_semi")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tasktally.functions.rates import sums
 from tasktally.operators.activity import owner_activity
 from tasktally.operators.cleaning import USER_COLUMNS
+from tasktally.operators.stacking import no_rows
 from tasktally.plans.ingest.live import fetch_live, response_log
 from tasktally.plans.ingest.raw_layer import RawLayer, ingest
 from tasktally.plans.ingest.runs import (
@@ -115,7 +116,7 @@ def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Ingest all recorded runs, clean, join and publish; return the final user summary."""
     result = run_stages(*read_fetch_log(spark, data_dir), output_root(spark, output_dir))
     if result.stopped_at:
-        return spark.createDataFrame([], _USER_SUMMARY_SCHEMA)
+        return no_rows(spark, _USER_SUMMARY_SCHEMA)
     return result.reports.tables[USER_SUMMARY.name].drop("row_no")
 
 

@@ -34,6 +34,7 @@ def unsettled_ranges(runs: DataFrame, responses: DataFrame) -> DataFrame:
     )
     # Spark's size estimate ignores the expansion, and might otherwise broadcast it.
     blocks = expand_ranges(spans, "low", "high", "block").hint("merge")
+    # A gap ends before each settled id of a run, and a last one at the end of its range.
     marks = (
         blocks.join(settled.withColumn("block", F.shiftright("request_id", _BLOCK_BITS)), "block")
         .where(F.col("request_id").between(F.col("start_id"), F.col("end_id")))

@@ -19,8 +19,8 @@ PREVIEW_ROWS = 5
 def preview(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
     """The first few rows in ``order``, labelled ``name`` and numbered from 1."""
     head = rows.orderBy(*order).limit(PREVIEW_ROWS).withColumn("preview", F.lit(name))
-    row_no = F.row_number().over(Window.partitionBy("preview").orderBy(*order))
-    return head.withColumn("row_no", row_no)
+    # Spark warns that this window has no partitions, but it sees only the rows within the limit.
+    return head.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
 
 
 def report_previews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tasktally.operators.latest import FETCH_ORDER, latest_per
+from tasktally.operators.stacking import no_rows
 from tasktally.sinks.commits import (
     DELTA,
     SNAPSHOT,
@@ -97,9 +98,10 @@ class Ledger:
         return live
 
     def _load(self, chosen: Sequence[Commit]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*[each.path for each in chosen])
-        # A limit of 0 lets the optimizer drop the joins against a table that is still empty.
-        return rows if chosen else rows.limit(0)
+        if not chosen:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[each.path for each in chosen])
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
-        return save_table(rows.to(self._load([]).schema), new_commit_path(self.path, number, kind))
+        fitted = rows.to(no_rows(self.spark, self.schema).schema)
+        return save_table(fitted, new_commit_path(self.path, number, kind))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasktally.functions.json_fields import elements, opens_object, with_json
+from tasktally.operators.stacking import no_rows
 from tasktally.schemas import TABLES, TODO_FIELDS
 from tasktally.session import materialize
 from tasktally.sources.paths import matching_paths
@@ -83,7 +84,7 @@ def _read_files(spark: SparkSession, folders: str, folder_id: Column) -> DataFra
     # The pattern names directories rather than files, so that Spark lists them in parallel.
     pattern = f"{folders}/{{todos,users}}"
     if not any(matching_paths(spark, pattern)):
-        return spark.createDataFrame([], TABLES["raw_files"])
+        return no_rows(spark, TABLES["raw_files"])
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(pattern)
     # Bytes that aren't UTF-8 become empty text, which makes the file count as malformed.
     text = F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit(""))

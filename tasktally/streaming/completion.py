@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tasktally.functions.rates import sums
 from tasktally.operators.activity import COUNTS, count_changes, todo_state
+from tasktally.operators.joins import sharing_a_key
 from tasktally.operators.latest import FETCH_ORDER, TODO_ATTEMPT, drop_copies, latest_per
 from tasktally.operators.stacking import stack
 from tasktally.operators.timeline import Timeline
@@ -44,7 +45,7 @@ def stream_completion_by_user(
     def store(batch: DataFrame, number: int) -> None:
         fetch = F.struct(*FETCH_ORDER)
         arrived = todos.append(latest_per(batch, ["request_id"]), number)
-        known = todos.entries(before=number).join(arrived, "request_id", "left_semi")
+        known = sharing_a_key(todos.entries(before=number), arrived, "request_id")
         known = latest_per(known, ["request_id"])
         known = known.select("request_id", fetch.alias("counted"), F.col("after").alias("before"))
         newer = arrived.join(known, "request_id", "left")
@@ -67,7 +68,7 @@ def stream_completion_changes(
 
     def store(batch: DataFrame, number: int) -> None:
         arrived = sightings.append(batch.distinct(), number)
-        known = sightings.entries(before=number).join(arrived, "request_id", "left_semi")
+        known = sharing_a_key(sightings.entries(before=number), arrived, "request_id")
         with cached(known):
             changes.append(_revisions(arrived, known).withColumn("batch_no", F.lit(number)), number)
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tasktally.functions.answers import calls_for_retry, succeeded
 from tasktally.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE, period_number
 from tasktally.functions.rates import one_if, sums
-from tasktally.operators.joins import lookup_join
+from tasktally.operators.joins import lookup_join, sharing_a_key
 from tasktally.operators.latest import TODO_ATTEMPT, drop_copies
 from tasktally.operators.stacking import stack
 from tasktally.schemas import TABLES
@@ -104,7 +104,7 @@ def _touched_bursts(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """
     extent = [F.min("sent_at").alias("first_at"), F.max("sent_at").alias("last_at")]
     new_spans = arrived.groupBy("site_id", _slot("sent_at").alias("new_slot")).agg(*extent)
-    spans = stack([new_spans, stored.join(arrived, "site_id", "left_semi")])
+    spans = stack([new_spans, sharing_a_key(stored, arrived, "site_id")])
     starts_burst = one_if(_micros_between(_reached(), "first_at") > BURST_GAP_MICROS)
     return (
         spans.withColumn("starts_burst", starts_burst)
@@ -120,6 +120,7 @@ def _touched_bursts(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _recount(bursts: DataFrame, failures: DataFrame) -> DataFrame:
+    """Count each burst's failures. No slot belongs to two bursts, so equal slots are enough."""
     slots = bursts.withColumn("slot", F.explode(F.sequence(_slot("first_at"), _slot("last_at"))))
     failures = failures.withColumn("slot", _slot("sent_at"))
     burst = ["site_id", "first_at", "last_at"]
