@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from tasktally.catalog import jobs
 from tasktally.plans.end_to_end import JobResult, run_folder, run_live
+from tasktally.plans.ingest.adoption import adopt_folder
 from tasktally.plans.ingest.runs import DEFAULT_CONCURRENCY, DEFAULT_MAX_RETRIES
 from tasktally.plans.reports.previews import PREVIEW_ROWS
 from tasktally.session import build_session
@@ -46,6 +47,11 @@ def _parser() -> argparse.ArgumentParser:
     folder.add_argument("folder", help="holds todos/*.json and users/users.json")
     folder.set_defaults(command=_folder)
 
+    adopt = commands.add_parser("adopt", parents=[output], help="let fetches build on a raw folder")
+    adopt.add_argument("folder", help="holds todos/todo_ID.json and users/users.json")
+    adopt.add_argument("--site-id", type=int, default=0)
+    adopt.set_defaults(command=_adopt)
+
     job = commands.add_parser("job", parents=[output], help="run one job on the input tables")
     job.add_argument("name", choices=list(jobs()), metavar="name", help="see the list command")
     job.add_argument("--data-dir", required=True, help="folder with the input tables")
@@ -66,6 +72,13 @@ def _folder(options: argparse.Namespace) -> int:
     return _show(run_folder(build_session(), options.folder, options.output_dir))
 
 
+def _adopt(options: argparse.Namespace) -> int:
+    left_out = adopt_folder(build_session(), options.folder, options.output_dir, options.site_id)
+    print(f"files left out: {left_out.count()}")
+    left_out.show(truncate=False)
+    return 0
+
+
 def _job(options: argparse.Namespace) -> int:
     job = jobs()[options.name]
     stores = "output_dir" in inspect.signature(job).parameters

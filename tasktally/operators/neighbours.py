@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasktally.functions.geo import AXES, EARTH_RADIUS_KM, squared_length, surface_km
-from tasktally.operators.joins import lookup_join
+from tasktally.operators.joins import salted_join
 from tasktally.operators.latest import first_per
+from tasktally.operators.skew import find_hot_keys
 from tasktally.operators.stacking import stack
 from tasktally.session import scratch_table
 
@@ -88,7 +89,7 @@ def _promising(frontier: DataFrame, placed: DataFrame, split: int) -> DataFrame:
     best_known = F.min(F.least("known", _line_to(F.col("example"))))
     may_be_nearest = F.col("to_box") <= F.col("known") + _SLACK
     return (
-        lookup_join(frontier, cubes, ["parent"], "inner")
+        salted_join(frontier, cubes, ["parent"], ["seeker"], "inner")
         .withColumn("to_box", _line_to(closest_in_box))
         .where(may_be_nearest)
         .withColumn("known", best_known.over(Window.partitionBy("seeker")))
@@ -103,9 +104,13 @@ def _nearest_in_each_cube(cubes: DataFrame, placed: DataFrame) -> DataFrame:
     Comparing twice, for the least distance and then for who has it, means that no pair is shuffled.
     """
     line = _line_to(F.col("point"))
-    compared = lookup_join(cubes, placed, ["cube"], "inner")
-    least = compared.groupBy("seeker", "cube").agg(F.min(line).alias("least"))
-    nearest = lookup_join(least, placed, ["cube"], "inner").where(line <= F.col("least") + _SLACK)
+    sought_after = find_hot_keys(cubes, ["cube"])
+
+    def with_points(seekers: DataFrame) -> DataFrame:
+        return salted_join(seekers, placed, ["cube"], ["seeker"], "inner", hot=sought_after)
+
+    least = with_points(cubes).groupBy("seeker", "cube").agg(F.min(line).alias("least"))
+    nearest = with_points(least).where(line <= F.col("least") + _SLACK)
     return nearest.select("seeker", "neighbour_id", surface_km(line).alias("distance_km"))
 
 

@@ -7,7 +7,7 @@ from tasktally.functions.arrays import evaluated_once
 from tasktally.functions.rates import sums
 from tasktally.functions.text import folded
 from tasktally.operators.activity import owner_counts
-from tasktally.operators.joins import lookup_join, salted_join
+from tasktally.operators.joins import salted_join
 from tasktally.operators.stacking import stack
 from tasktally.session import materialize
 from tasktally.sources.tables import read_todos, read_users
@@ -62,7 +62,7 @@ def group_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(usual.alias("usual_spelling"), F.count("*").alias("spellings"))
         .where(F.col("spellings") > 1)
     )
-    variants = lookup_join(spellings, split_forms, ["field_name", "form"], "inner")
+    variants = salted_join(spellings, split_forms, ["field_name", "form"], ["spelling"], "inner")
     return variants.select("field_name", "spelling", "usual_spelling", "user_count", "todo_count")
 
 

@@ -81,11 +81,12 @@ def users_files(files: DataFrame) -> DataFrame:
 
 
 def _read_files(spark: SparkSession, folders: str, folder_id: Column) -> DataFrame:
-    # The pattern names directories rather than files, so that Spark lists them in parallel.
-    pattern = f"{folders}/{{todos,users}}"
-    if not any(matching_paths(spark, pattern)):
+    # The patterns name directories rather than files, so that Spark lists them in parallel.
+    patterns = [f"{folders}/todos", f"{folders}/users"]
+    present = [pattern for pattern in patterns if any(matching_paths(spark, pattern))]
+    if not present:
         return no_rows(spark, TABLES["raw_files"])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(pattern)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(present)
     # Bytes that aren't UTF-8 become empty text, which makes the file count as malformed.
     text = F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit(""))
     return files.select(

@@ -27,6 +27,7 @@ def test_a_job_stores_its_result_beside_its_own_outputs(spark, data_root, out, n
         ("fetch --base-url http://todos.invalid --start-id 5 --end-id 1", "bad_range"),
         ("fetch --base-url todos.invalid --start-id 1 --end-id 5", "http://"),
         ("job stream_todo_file_totals --data-dir /nowhere", "no raw_files.parquet"),
+        ("adopt /nowhere", "no todo or users files"),
     ],
 )
 def test_mistakes_are_reported_before_any_work(spark, out, capsys, command, complaint):

@@ -10,11 +10,13 @@ from tasktally.plans.folders.processing import (
     folder_summary_reports,
     process_folders,
 )
+from tasktally.plans.ingest.adoption import adopt_folder
+from tasktally.plans.ingest.raw_layer import RawLayer, raw_todo_upsert
 from tasktally.sinks.editions import published_table
 from tasktally.sources.folders import MalformedFileError, read_folders
 from tasktally.statements import statement
 from tests.support.results import assert_same_rows, csv_rows, json_records, query, rows_of
-from tests.support.tables import folder_files, todo_body, user
+from tests.support.tables import answer, folder_files, todo_body, user
 
 CUT_OFF = '{\n  "id": 1'
 
@@ -83,6 +85,17 @@ def test_one_folder_from_the_command_line(spark, tmp_path, out, capsys):
     assert "0.6667" in capsys.readouterr().out
 
 
+def test_later_runs_add_to_an_adopted_folder(spark, tmp_path, tables, out):
+    texts = [todo_body(70, title="old"), todo_body(71, title="old"), CUT_OFF]
+    lay_out(tmp_path, folder_files("raw", texts, [user(1, "Zoë", lat="1.50")]))
+    for _ in range(2):
+        assert rows_of(adopt_folder(spark, str(tmp_path / "raw"), out)) == [("todos/todo_2.json",)]
+    raw_todo_upsert(spark, tables(todo_responses=[answer(1, 1, todo_body(71, title="new"))]), out)
+    layer = RawLayer(spark, str(out))
+    assert rows_of(layer.todos(), "request_id", "title") == [(0, "old"), (1, "new")]
+    assert rows_of(layer.users(), "user_name", "geo_lat") == [("Zoë", "1.50")]
+
+
 def test_a_missing_folder_stops_and_a_malformed_one_fails(spark, tmp_path, out):
     assert run_folder(spark, str(tmp_path / "raw"), out).stopped_at == "no_todos"
     lay_out(tmp_path, folder_files("raw", [todo_body(1), CUT_OFF], [user(1)]))

@@ -148,6 +148,8 @@ def scattered_points(chance, count):
 
 
 def test_nearest_neighbours_equal_comparing_all_pairs(spark):
+    spark = spark.newSession()
+    spark.conf.set(HOT_KEY_SETTING, "20")
     chance = random.Random(0)
     seekers, candidates = list(scattered_points(chance, 300)), list(scattered_points(chance, 1500))
     expected = {}
