@@ -3,8 +3,8 @@
 Each pass is stored in the shared folder, so plans stay small and a lost executor costs one pass.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasktally.operators.joins import salted_join
-from tasktally.operators.skew import find_hot_keys
+from tasktally.operators.skew import find_hot_keys, hot_key_rows
 from tasktally.operators.stacking import stack
-from tasktally.session import scratch_table
+from tasktally.session import scratch_table, ship_library
 
-_BATCHES_PER_CHUNK = 100
+_HOT_KEYS_PER_CHUNK = 10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,9 +28,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     to the next pass. A fixed share of nodes disappears each time, even along a chain of rising ids.
     """
     links, passes = scratch_table(edges.select("a", "b").distinct()), []
+    labels = links.toDF("node", "component").limit(0)
     while size := links.count():
-        seen = _lowest_in_chunk(links, seed=len(passes)).groupBy("node")
-        merged = scratch_table(seen.agg(F.min_by("component", "hash").alias("component")))
+        chunks = math.ceil(size / _chunk_rows(links))
+        seen = _lowest_in_chunk(links.coalesce(chunks), seed=len(passes))
+        if chunks == 1:
+            labels = scratch_table(seen.select("node", "component"))
+            break
+        lowest = F.min_by("component", "hash").alias("component")
+        merged = scratch_table(seen.groupBy("node").agg(lowest))
         passes.append((merged, find_hot_keys(merged, ["component"], at_most=2 * size)))
         hubs = {end: find_hot_keys(links, [end], at_most=size) for end in "ab"}
         for end in "ab":
@@ -40,7 +46,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         links = scratch_table(links.where(F.col("a") != F.col("b")).distinct())
 
-    labels = links.toDF("node", "component").limit(0)
     for merged, large in reversed(passes):
         onward = labels.toDF("component", "final")
         labels = salted_join(merged, onward, ["component"], ["node"], hot=large)
@@ -51,10 +56,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """For each ``node`` with one ``target``: the ``root`` that has no pointer, and the ``hops``.
 
-    Both are null for a path that never ends. Each pass doubles the distance covered. The walker
-    nearest to a root always ends in the next pass, so once a pass ends none, all the rest loop.
+    Both are null for a path that never ends.
+    """
+    return follow_paths(_walk_in_chunk(pointers))
+
+
+def follow_paths(begun: DataFrame) -> DataFrame:
+    """As ``follow_pointers``, with joins alone, where each ``target`` is some ``hops`` away.
+
+    Each pass doubles the distance covered. The walker nearest to a root always ends in the next
+    pass, so once a pass ends none, all the rest loop.
     """
-    paths = scratch_table(_walk_in_chunk(pointers).withColumn("ended", F.lit(False)))
+    paths = scratch_table(begun.select("node", "target", "hops", F.lit(False).alias("ended")))
     finished, before = [], None
     while (walking := paths.where("not ended").count()) not in (0, before):
         onward = stack([paths, *finished]).toDF("target", "beyond", "more_hops", "ends_there")
@@ -73,6 +86,17 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     return stack([paths, *finished]).select("node", root.alias("root"), hops.alias("hops"))
 
 
+def lowest_connected(size: int, ends: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``size`` - 1, the lowest that each reaches. ``ends`` has two rows."""
+    lowest = np.arange(size)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+        ends = lowest[ends]
+    return lowest
+
+
 def _lowest_in_chunk(links: DataFrame, seed: int) -> DataFrame:
     """Within each chunk of edges, every node's connected node of lowest ``hash``.
 
@@ -83,12 +107,7 @@ def _lowest_in_chunk(links: DataFrame, seed: int) -> DataFrame:
         both = np.append(hash_a, hash_b)
         # Hashing a 64-bit id is one-to-one, so distinct hashes are distinct nodes.
         hashes, first, ends = np.unique(both, return_index=True, return_inverse=True)
-        nodes, lowest, ends = np.append(a, b)[first], np.arange(len(hashes)), ends.reshape(2, -1)
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
-            while (lowest[lowest] != lowest).any():
-                lowest = lowest[lowest]
-            ends = lowest[ends]
+        nodes, lowest = np.append(a, b)[first], lowest_connected(len(hashes), ends.reshape(2, -1))
         return {"node": nodes, "component": nodes[lowest], "hash": hashes[lowest]}
 
     hashed = links.select("a", "b", *[F.xxhash64(F.lit(seed), end) for end in "ab"])
@@ -111,12 +130,28 @@ def _walk_in_chunk(pointers: DataFrame) -> DataFrame:
     return _map_chunks(pointers.select("node", "target"), walk, schema)
 
 
+def _chunk_rows(rows: DataFrame) -> int:
+    return _HOT_KEYS_PER_CHUNK * hot_key_rows(rows.sparkSession)
+
+
 def _map_chunks(rows: DataFrame, function: Callable[..., dict], schema: str) -> DataFrame:
     """Apply a function of NumPy columns to each partition, a bounded number of rows at a time."""
+    enough = _chunk_rows(rows)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-            columns = [column.to_numpy() for column in pa.Table.from_batches(chunk)]
-            yield pa.RecordBatch.from_pydict(function(*columns))
+    def result(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        columns = [column.to_numpy() for column in pa.Table.from_batches(chunk)]
+        return pa.RecordBatch.from_pydict(function(*columns))
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size = [], 0
+        for batch in batches:
+            chunk.append(batch)
+            size += batch.num_rows
+            if size >= enough:
+                yield result(chunk)
+                chunk, size = [], 0
+        if size:
+            yield result(chunk)
+
+    ship_library(rows.sparkSession)
     return rows.mapInArrow(apply, schema)

@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasktally.functions.arrays import array_literal
@@ -45,12 +45,17 @@ class HotKeys:
         return F.when(self.holds_row(), lookup[F.xxhash64(*self.keys)]).otherwise(1)
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which one key may be too large for one task."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> HotKeys:
     """Scan the key columns once and name the values that hold an outsized share of ``rows``.
 
     A caller who knows that there are ``at_most`` so many rows may spare the scan.
     """
-    fewest_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    fewest_rows = hot_key_rows(rows.sparkSession)
     if at_most < fewest_rows:
         return HotKeys(tuple(keys), {}, fewest_rows)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / fewest_rows)

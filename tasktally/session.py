@@ -1,15 +1,21 @@
 """Session set-up, the cluster's shared folder, and running independent Spark jobs side by side."""
 
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tasktally.sources.paths import write_small_file
+
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
 _DEFAULTS = {
@@ -21,6 +27,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_shipped_to = weakref.WeakSet()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Sizing is left to ``spark-submit`` or to ``settings``."""
@@ -50,6 +58,22 @@ def output_root(spark: SparkSession, output_dir: str | None) -> str:
     return f"{shared_dir(spark)}/tasktally-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this library, whether or not it is installed on their machines."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    # A library that runs from an archive was given to spark-submit, which ships it.
+    if context in _shipped_to or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    location = f"{output_root(spark, None)}.zip"
+    write_small_file(spark, location, content.getvalue())
+    context.addPyFile(location)
+    _shipped_to.add(context)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their order and cutting the lineage."""
     shared_dir(rows.sparkSession)
@@ -66,6 +90,19 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. The lineage stays, so lost parts are recomputed."""

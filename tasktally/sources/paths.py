@@ -1,4 +1,4 @@
-"""Listing folders on whatever file system Spark reads them from."""
+"""Listing folders and writing small files on whatever file system Spark uses for a path."""
 
 from collections.abc import Iterator
 
@@ -7,9 +7,29 @@ from pyspark.sql import SparkSession
 
 def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The full paths that match a Hadoop glob pattern, last name first."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = _locate(spark, pattern)
     found = file_system.globStatus(path) or []
     # Hadoop sorts the matches by name. Each is fetched from the JVM only when it is asked for.
     for index in reversed(range(len(found))):
         yield found[index].getPath().toString()
+
+
+def full_path(spark: SparkSession, location: str) -> str:
+    """``location`` as a URI with its scheme, which means the same on every machine."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def write_small_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write ``content`` as the one file ``location``."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.create(path)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def _locate(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
