@@ -5,17 +5,17 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasktally.functions.arrays import array_literal
 from tasktally.functions.text import distinct_words
-from tasktally.models.vocabulary import with_word_vector, word_numbers
+from tasktally.models.vocabulary import known_words
 from tasktally.operators.activity import owner_counts
 from tasktally.operators.joins import salted_join
 from tasktally.operators.skew import find_hot_keys
-from tasktally.session import cached, in_parallel, materialize, output_root
+from tasktally.session import cached, in_parallel, materialize, output_root, scratch_table
 from tasktally.sinks.editions import next_edition, publish_table, published_table
 from tasktally.sinks.files import save_table
 from tasktally.sources.tables import read_todos, read_users
@@ -27,7 +27,9 @@ _PEERS = {"colleague_odds": "company_name", "neighbour_odds": "city"}
 
 # A word gets a weight if its todos' completion is this many standard errors from the overall rate.
 _WORD_EVIDENCE = 3.5
-_MOST_WORDS = 4096
+# All such words are learned from. They are hashed into slots, and those in one share a weight.
+_SLOTS_PER_WORD = 64
+_MOST_SLOTS = 1 << 20
 
 # Weights are rounded so that the order in which tasks add up gradients leaves no trace in them.
 _WEIGHT_DECIMALS = 4
@@ -36,11 +38,11 @@ _LOG_ODDS_LIMIT = 15.0
 
 @dataclass(frozen=True)
 class CompletionModel:
-    """Weights in log odds, and the ``records`` of the known owners."""
+    """Weights in log odds, a table of ``words`` with theirs, and the known owners' ``records``."""
 
     intercept: float
     owner_weights: dict[str, float]
-    word_weights: dict[str, float]
+    words: DataFrame
     records: DataFrame
 
     @classmethod
@@ -51,54 +53,65 @@ class CompletionModel:
         records, words = in_parallel(
             todos.sparkSession,
             lambda: materialize(_records(examples, users)),
-            lambda: _telling_words(examples, (done + 1) / (rows + 2)),
+            lambda: scratch_table(_telling_words(examples, (done + 1) / (rows + 2))),
         )
         if done in (0, rows):
-            return cls(math.log((done + 1) / (rows - done + 1)), {}, {}, records)
+            weightless = words.withColumn("weight", F.lit(0.0))
+            return cls(math.log((done + 1) / (rows - done + 1)), {}, weightless, records)
 
         # A todo's own flag is taken out of its owner's record, or the record would give it away.
         label = F.col("completed").cast("int")
         odds = _owner_features(label, 1 - label)
-        described = _describe(examples, records, words).withColumns({"label": label, **odds})
+        slots = min(_MOST_SLOTS, _SLOTS_PER_WORD * words.count() + 1)
+        hashing = HashingTF(numFeatures=slots, inputCol="words", outputCol="word_vector")
+        listed = known_words(examples, words).groupBy("request_id").agg(F.collect_list("word").alias("words"))
+        described = _with_owner(examples, records).join(listed, "request_id", "left")
+        filled = {"words": F.coalesce("words", F.array()), "label": label, **odds}
+        described = hashing.transform(described.withColumns(filled))
         assembler = VectorAssembler(inputCols=[*odds, "word_vector"], outputCol="features")
         regression = LogisticRegression(regParam=2 / rows, standardization=False, tol=2e-3)
         with cached(assembler.transform(described).select("label", "features")) as training:
             fitted = regression.fit(training)
         weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
+        slot = F.unwrap_udt("word_vector")["indices"][0]
+        weight = array_literal(weights[len(odds) :], "double")[slot].alias("weight")
+        hashed = hashing.transform(words.withColumn("words", F.array("word")))
         return cls(
             round(fitted.intercept, _WEIGHT_DECIMALS),
             dict(zip(odds, weights)),
-            dict(zip(words, weights[len(odds) :])),
+            scratch_table(hashed.select("word", weight)),
             records,
         )
 
     def score(self, todos: DataFrame) -> DataFrame:
         """Add ``probability``, which is strictly between 0 and 1 for any title and owner."""
-        weights = array_literal(self.word_weights.values(), "double")
-        log_odds = F.aggregate(word_numbers(), F.lit(self.intercept), lambda x, n: x + weights[n])
+        total = F.round(F.sum("weight"), _WEIGHT_DECIMALS).alias("word_odds")
+        by_words = known_words(todos, self.words).groupBy("request_id").agg(total)
+        log_odds = self.intercept + F.coalesce("word_odds", F.lit(0.0))
         for name, feature in _owner_features().items():
             log_odds += self.owner_weights.get(name, 0.0) * feature
         log_odds = F.greatest(F.least(log_odds, F.lit(_LOG_ODDS_LIMIT)), F.lit(-_LOG_ODDS_LIMIT))
         probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
-        described = _describe(todos, self.records, list(self.word_weights))
+        described = _with_owner(todos, self.records).join(by_words, "request_id", "left")
         return described.select(*todos.columns, probability)
 
     def save(self, path: str) -> None:
-        """Store the model as two Parquet tables under ``path``."""
-        spark = self.records.sparkSession
-        records_folder = next_edition(spark, f"{path}/records")
-        save_table(self.records, records_folder)
-        # The weights come last and name their records, so a stop cannot mix up two models.
-        edition = records_folder.removeprefix(path)
-        weights = json.dumps([self.intercept, self.owner_weights, self.word_weights, edition])
+        """Store the model as three Parquet tables under ``path``."""
+        spark, editions = self.records.sparkSession, []
+        for name, table in (("words", self.words), ("records", self.records)):
+            folder = next_edition(spark, f"{path}/{name}")
+            save_table(table, folder)
+            editions.append(folder.removeprefix(path))
+        # The weights come last and name their tables, so a stop cannot mix up two models.
+        weights = json.dumps([self.intercept, self.owner_weights, editions])
         one_row = spark.range(0, 1, numPartitions=1).select(F.lit(weights).alias("weights"))
         publish_table(one_row, f"{path}/weights")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CompletionModel":
         """Read a model that ``save`` stored."""
-        *weights, edition = json.loads(published_table(spark, f"{path}/weights").first()[0])
-        return cls(*weights, spark.read.parquet(path + edition))
+        *weights, editions = json.loads(published_table(spark, f"{path}/weights").first()[0])
+        return cls(*weights, *[spark.read.parquet(path + edition) for edition in editions])
 
 
 def completion_likelihood(
@@ -132,22 +145,20 @@ def _records(examples: DataFrame, users: DataFrame) -> DataFrame:
     return records
 
 
-def _telling_words(examples: DataFrame, overall_rate: float) -> list[str]:
+def _telling_words(examples: DataFrame, overall_rate: float) -> DataFrame:
     expected = F.count("*") * overall_rate
     evidence = F.abs(F.count_if("completed") - expected) / F.sqrt(expected * (1 - overall_rate) + 1)
-    strongest = (
+    return (
         examples.select("completed", F.explode(distinct_words("title")).alias("word"))
         .groupBy("word")
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") >= _WORD_EVIDENCE)
-        .orderBy(F.desc("evidence"), "word")
+        .select("word")
     )
-    return [row.word for row in strongest.take(_MOST_WORDS)]
 
 
-def _describe(todos: DataFrame, records: DataFrame, words: list[str]) -> DataFrame:
-    owned = salted_join(todos, records, ["user_id"], ["request_id"], nulls_match=True)
-    return with_word_vector(owned, words)
+def _with_owner(todos: DataFrame, records: DataFrame) -> DataFrame:
+    return salted_join(todos, records, ["user_id"], ["request_id"], nulls_match=True)
 
 
 def _owner_features(less_done: Column | int = 0, less_open: Column | int = 0) -> dict[str, Column]:

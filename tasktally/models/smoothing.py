@@ -7,6 +7,7 @@ is then the posterior mean: the typical rate for a new user, their own for a bus
 import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ PRIOR_RANGE = (0.01, 1000.0)
 
 _COARSE_STEPS = 12
 _REFINEMENTS = 12
+_STIRLING_FROM = 16
 
 
 def fit_prior(counts: DataFrame) -> tuple[float, float]:
@@ -29,11 +31,12 @@ def fit_prior(counts: DataFrame) -> tuple[float, float]:
     parts = ["done_rows", "open_rows", "todo_rows"]
     numbers = counts.withColumn("open_rows", F.col("todo_rows") - F.col("done_rows"))
     numbers = numbers.unpivot([], parts, "part", "rows").groupBy("part", "rows").count().collect()
-    tallies = {name: sorted(row[1:] for row in numbers if row.part == name) for name in parts}
+    listed = {name: sorted(row[1:] for row in numbers if row.part == name) for name in parts}
+    tallies = {name: np.array(rows, float).reshape(-1, 2).T for name, rows in listed.items()}
 
     def log_rising(part: str, start: float) -> float:
-        base = math.lgamma(start)
-        return sum(users * (math.lgamma(start + rows) - base) for rows, users in tallies[part])
+        rows, users = tallies[part]
+        return float(users @ (_log_gamma(start + rows) - math.lgamma(start)))
 
     def best_beta(alpha: float) -> tuple[float, float]:
         return _maximize(lambda b: log_rising("open_rows", b) - log_rising("todo_rows", alpha + b))
@@ -54,6 +57,15 @@ def smoothed_user_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _log_gamma(values: np.ndarray) -> np.ndarray:
+    """Stirling's series, which is exact to 1e-11 for all but the few smallest values."""
+    series = 1 / (12 * values) - 1 / (360 * values**3) + 1 / (1260 * values**5)
+    result = (values - 0.5) * np.log(values) - values + math.log(math.tau) / 2 + series
+    small = values < _STIRLING_FROM
+    result[small] = [math.lgamma(value) for value in values[small]]
+    return result
+
+
 def _maximize(score: Callable[[float], float]) -> tuple[float, float]:
     """The best score in ``PRIOR_RANGE`` and where it is: a geometric grid, then halving steps."""
     low, high = PRIOR_RANGE

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tasktally.models.likelihood import CompletionModel, completion_likelihood
 from tasktally.models.regions import user_geo_clusters
@@ -151,12 +152,33 @@ def test_topics_are_recovered_on_held_out_titles(spark):
     rows = [(n % 5 == 0, kind, title(kind)) for n, kind in enumerate(kinds)]
     rows += [(True, "none", None), (True, "none", "never seen")]
     todos = spark.createDataFrame(rows, "held_out boolean, kind string, title string")
+    todos = todos.withColumn("request_id", F.monotonically_increasing_id())
     model = TopicModel.fit(todos.where("not held_out"), topics=3)
     found = rows_of(model.assign(todos.where("held_out")).select("topic_no", "kind").distinct())
     assert [number for number, _ in found] == [0, 1, 2, 3]
     assert found[:2] == [(0, "none"), (1, "garden")]
 
 
+def test_kinds_with_thousands_of_words_are_recovered(spark, tables):
+    chance = random.Random(0)
+
+    def title(kind):
+        return " ".join(f"k{kind}w{chance.randrange(1500)}" for _ in range(chance.randint(2, 4)))
+
+    todos = read_todos(spark, tables(raw_todos=[todo(n, n % 3, title=title(n % 3)) for n in range(40_000)]))
+    model = TopicModel.fit(todos.where("request_id % 5 > 0"), topics=3)
+    counts = model.assign(todos.where("request_id % 5 = 0")).groupBy("user_id", "topic_no").count()
+    largest = rows_of(counts, "count", "user_id", "topic_no")[-3:]
+    assert sum(count for count, _, _ in largest) >= 0.99 * 8000
+    assert {number for _, _, number in largest} == {1, 2, 3} and model.words.count() == 4500
+
+
+def test_every_telling_word_gets_a_weight_however_many_there_are(spark, tables):
+    todos = [todo(n, 1, n % 5002 % 2 == 0, f"w{n % 5002}") for n in range(5002 * 25)]
+    scores = completion_likelihood(spark, tables(raw_todos=todos)).where("held_out")
+    assert scores.where("abs(probability - int(completed)) < 0.3").count() > 0.98 * 5002 * 5
+
+
 @pytest.mark.parametrize("source", ["sample_dir", "awkward_dir"])
 def test_a_company_s_topics_add_up_to_its_report(request, spark, source):
     data = request.getfixturevalue(source)
