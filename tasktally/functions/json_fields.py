@@ -13,12 +13,16 @@ from pyspark.sql.types import DataType, StructType
 
 from tasktally.functions.arrays import evaluated_once
 
+# A variant holds 128 MiB, and can take several times the bytes of its text.
+_SURELY_FITS_BYTES = 8 << 20
+
 
 def with_json(rows: DataFrame, text: str) -> DataFrame:
     """Add the variant column ``json``, null unless ``text`` is exactly one JSON value.
 
     Of a repeated key the last value counts. Spark offers that only as a session setting, which
-    this function turns on.
+    this function turns on. A well-formed array or object that is too large for Spark to decode
+    fails the job, rather than passing for broken text.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after one value. Parsing "[text,seal]" shows whether anything follows
@@ -29,6 +33,13 @@ def with_json(rows: DataFrame, text: str) -> DataFrame:
     seal_holds = F.try_variant_get("_parsed", "$[1]", "bigint") == seal
     unsealed = F.try_variant_get("_parsed", "$[0]", "variant")
     value = F.when(is_flat, F.col("_parsed")).when(seal_holds, unsealed)
+    is_too_large = (
+        (F.octet_length(text) > _SURELY_FITS_BYTES)
+        & F.col("_parsed").isNull()
+        & F.json_array_length(sealed).eqNullSafe(2)
+    )
+    complaint = F.format_string("a JSON text of %d bytes is too large to decode", F.octet_length(text))
+    value = F.when(is_too_large, F.raise_error(complaint)).otherwise(value)
     return (
         rows.withColumn("_parsed", evaluated_once(parsed))
         .withColumn("json", evaluated_once(value))

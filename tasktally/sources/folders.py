@@ -1,22 +1,28 @@
 """Raw layers kept as files: one JSON todo per ``todos/*.json``, and ``users/users.json``.
 
 Files are handled as rows of ``folder_id``, ``file_path`` and ``file_text``, whether they come
-from the table ``raw_files`` or straight from a file system. There Spark passes over files of no
-bytes, and names that start with a dot or an underscore.
+from the table ``raw_files`` or straight from a file system. Spark's own file scan would pass over
+files of no bytes and names that start with a dot or an underscore, so tasks list and read them.
 """
 
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasktally.functions.json_fields import elements, opens_object, with_json
-from tasktally.operators.stacking import no_rows
-from tasktally.schemas import TABLES, TODO_FIELDS
-from tasktally.session import materialize
-from tasktally.sources.paths import matching_paths
+from tasktally.schemas import TODO_FIELDS
+from tasktally.session import materialize, ship_library
+from tasktally.sources.paths import full_path, worker_file_system
 from tasktally.sources.records import todo_columns, unnest_users
 
 USERS_FILE = "users/users.json"
 
+_FILES_PER_BATCH = 256
+
 
 class MalformedFileError(ValueError):
     """A raw folder has a todo or users file that isn't one JSON object."""
@@ -33,14 +39,18 @@ def read_sound_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
 
 def read_folder(spark: SparkSession, folder: str, folder_id: int = 0) -> DataFrame:
     """The JSON files of one raw folder. A missing folder has none."""
-    return _read_files(spark, folder, F.lit(folder_id))
+    return _read_files(_top(spark), full_path(spark, folder), F.lit(folder_id))
 
 
 def read_folders(spark: SparkSession, parent: str) -> DataFrame:
     """The JSON files of all raw folders in ``parent``, each of which is named by its number."""
-    name = F.element_at(F.split("path", "/"), -3)
-    files = _read_files(spark, f"{parent}/*", name)
-    return files.where(F.col("folder_id").isNotNull())
+
+    def subfolders(system: FileSystem, path: str) -> list[str]:
+        return [f"{entry.base_name}/" for entry in _entries(system, path) if not entry.is_file]
+
+    root, number = full_path(spark, parent), F.substring_index("path", "/", 1).try_cast("long")
+    folders = _visit(_top(spark), root, subfolders).select(F.col("found").alias("path"))
+    return _read_files(folders.where(number.isNotNull()), root, number)
 
 
 def is_todo_file() -> Column:
@@ -80,17 +90,51 @@ def users_files(files: DataFrame) -> DataFrame:
     return decode_files(files.where(is_users_file())).drop(*TODO_FIELDS)
 
 
-def _read_files(spark: SparkSession, folders: str, folder_id: Column) -> DataFrame:
-    # The patterns name directories rather than files, so that Spark lists them in parallel.
-    patterns = [f"{folders}/todos", f"{folders}/users"]
-    present = [pattern for pattern in patterns if any(matching_paths(spark, pattern))]
-    if not present:
-        return no_rows(spark, TABLES["raw_files"])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(present)
-    # Bytes that aren't UTF-8 become empty text, which makes the file count as malformed.
-    text = F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit(""))
-    return files.select(
-        folder_id.try_cast("long").alias("folder_id"),
+def _read_files(folders: DataFrame, root: str, folder_id: Column) -> DataFrame:
+    def json_files(system: FileSystem, folder: str) -> Iterator[str]:
+        for kind in ("todos", "users"):
+            for entry in _entries(system, folder + kind):
+                if entry.is_file and entry.base_name.endswith(".json"):
+                    yield f"{kind}/{entry.base_name}"
+
+    def text(system: FileSystem, file: str) -> list[str]:
+        with system.open_input_stream(file, compression=None) as stream:
+            try:
+                return [stream.read().decode()]
+            except UnicodeDecodeError:
+                # Empty text makes the file count as malformed.
+                return [""]
+
+    files = _visit(folders, root, json_files).select(F.concat("path", "found").alias("path"))
+    return _visit(files, root, text).select(
+        folder_id.cast("long").alias("folder_id"),
         F.substring_index("path", "/", -2).alias("file_path"),
-        text.alias("file_text"),
+        F.col("found").alias("file_text"),
     )
+
+
+def _top(spark: SparkSession) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+
+
+def _entries(system: FileSystem, folder: str) -> list[FileInfo]:
+    if system.get_file_info(folder).is_file:
+        return []
+    return system.get_file_info(FileSelector(folder, allow_not_found=True))
+
+
+def _visit(
+    paths: DataFrame, root: str, look: Callable[[FileSystem, str], Iterable[str]]
+) -> DataFrame:
+    """Deal out each ``path`` below ``root`` to a task, and list what ``look`` has ``found`` there."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = worker_file_system(root)
+        names = (path for batch in batches for path in batch["path"].to_pylist())
+        rows = ({"path": name, "found": each} for name in names for each in look(system, f"{top}/{name}"))
+        while some := list(islice(rows, _FILES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    ship_library(paths.sparkSession)
+    tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return paths.repartition(tasks, "path").mapInArrow(work, "path string, found string")

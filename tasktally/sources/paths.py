@@ -1,7 +1,9 @@
 """Listing folders and writing small files on whatever file system Spark uses for a path."""
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,30 @@ def full_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def worker_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system through which a Python worker reaches a ``full_path``, and the path in it."""
+    file_system, path = FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+    return file_system, path.rstrip("/")
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder, unless it is there."""
+    file_system, path = _locate(spark, location)
+    file_system.mkdirs(path)
+
+
+def read_small_file(spark: SparkSession, location: str, limit: int = 4096) -> bytes | None:
+    """Up to ``limit`` bytes of the one file ``location``, or None if there is no such file."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return None
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readNBytes(limit))
+    finally:
+        stream.close()
+
+
 def write_small_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Write ``content`` as the one file ``location``."""
     file_system, path = _locate(spark, location)

@@ -102,3 +102,21 @@ def test_a_missing_folder_stops_and_a_malformed_one_fails(spark, tmp_path, out):
     with pytest.raises(MalformedFileError, match="todo_1.json"):
         run_folder(spark, str(tmp_path / "raw"), out)
     assert not out.exists()
+
+
+def test_no_file_is_passed_over_for_its_name_or_size(spark, tmp_path, out):
+    folder = tmp_path / "raw [1] 100%"
+    lay_out(tmp_path, folder_files(folder.name, [todo_body(1)], [user(1)]))
+    for name in ("_3.json", ".4.json", "a:b c.json"):
+        (folder / "todos" / name).write_text(todo_body(2))
+    assert run_folder(spark, str(folder), out).merged.count() == 4
+    (folder / "todos" / "todo_2.json").touch()
+    with pytest.raises(MalformedFileError, match="todo_2.json"):
+        run_folder(spark, str(folder), out)
+
+
+def test_user_ids_are_checked_only_where_there_are_todos_to_join(spark, tables, out):
+    twins = [user(1), user(1)]
+    files = [*folder_files(1, [], twins), *folder_files(2, [todo_body(1)], twins)]
+    clean_and_merge_folders(spark, tables(raw_files=files), out)
+    assert [row[:2] for row in csv_rows(out / "folders/processed/users_cleaned")] == [["1", "1"]] * 2
