@@ -2,14 +2,15 @@
 
 An ordinary group goes through a plain window. A hot group is cut into consecutive blocks: each
 block gets its own window, and a one-row summary per block carries the result across the cuts.
+Only the rows of hot groups are stored on the way.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tasktally.operators.skew import HotKeys, find_hot_keys
 from tasktally.session import materialize
@@ -57,24 +58,18 @@ _GROUP_SUM = _Function(
 
 @dataclass(frozen=True)
 class Timeline:
-    """Groups of rows by ``keys``, each ordered by ``order``, which starts with a number."""
+    """Groups of rows by ``keys``, each ordered by ``order``. ``block`` cuts the hot ones."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     hot: HotKeys
-    cuts: tuple[float, ...]
+    block: Column | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Choose where to cut, from ``rows`` or any cheaper table that is distributed like them."""
         hot = find_hot_keys(rows, keys)
-        cuts = set()
-        if hot:
-            # About one position per piece, and the number of pieces is bounded.
-            positions = rows.where(hot.holds_row()).select(F.col(order[0]).cast("double")).dropna()
-            picked = positions.sample(min(1.0, 1 / hot.rows_per_piece), seed=0).collect()
-            cuts = {position for (position,) in picked}
-        return cls(tuple(keys), tuple(order), hot, tuple(sorted(cuts)))
+        return cls(tuple(keys), tuple(order), hot, _block(rows, order, hot) if hot else None)
 
     def per(self, *keys: str) -> "Timeline":
         """The same order and cuts, with each group divided further by ``keys``."""
@@ -105,10 +100,12 @@ class Timeline:
         return self._add(rows, _GROUP_SUM, values)
 
     def _add(self, rows: DataFrame, function: _Function, values: dict[str, Column]) -> DataFrame:
-        if not self.cuts:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return rows.withColumns({n: function.in_block(values[n], window) for n in values})
-        blocks = materialize(self._with_block(rows))
+        whole = Window.partitionBy(*self.keys).orderBy(*self.order)
+        plain = {name: function.in_block(value, whole) for name, value in values.items()}
+        if self.block is None:
+            return rows.withColumns(plain)
+        is_hot = self.hot.holds_row()
+        blocks = materialize(rows.where(is_hot).withColumn("_block", self.block))
         carried = self._carried(blocks, function, values)
         window = Window.partitionBy("_piece").orderBy(*self.order)
         results = {
@@ -116,28 +113,37 @@ class Timeline:
             for name, value in values.items()
         }
         joined = blocks.withColumn("_piece", self._piece()).join(carried, "_piece", "left")
-        return joined.withColumns(results).drop("_piece", "_block", "_carried")
+        hot = joined.withColumns(results).drop("_piece", "_block", "_carried")
+        # Stating both filters lets the optimizer give the next step each half by itself.
+        return rows.where(~is_hot).withColumns(plain).unionByName(hot.where(is_hot))
 
     def _piece(self) -> Column:
         """Group and block as one value: nulls match, and the join and window share a shuffle."""
         return F.struct(*self.keys, "_block").alias("_piece")
 
-    def _with_block(self, rows: DataFrame) -> DataFrame:
-        """Add ``_block``, which rises with the order in a hot group and is null in the others."""
-        splits = [float("-inf"), *self.cuts, float("inf")]
-        bucketizer = Bucketizer(splits=splits, inputCol=self.order[0], outputCol="_block")
-        block = F.coalesce(F.col("_block").cast("int"), F.lit(-1))
-        return bucketizer.transform(rows).withColumn("_block", F.when(self.hot.holds_row(), block))
-
     def _carried(
         self, blocks: DataFrame, function: _Function, values: dict[str, Column]
     ) -> DataFrame:
         """For each block of a hot group, what the group's other blocks contribute to it."""
-        summaries = (
-            blocks.where(F.col("_block").isNotNull())
-            .groupBy(*self.keys, "_block")
-            .agg(*[function.summary(value).alias(name) for name, value in values.items()])
+        summaries = blocks.groupBy(*self.keys, "_block").agg(
+            *[function.summary(value).alias(name) for name, value in values.items()]
         )
         others = function.other_blocks(Window.partitionBy(*self.keys))
         carried = [function.summary(F.col(name)).over(others).alias(name) for name in values]
         return summaries.select(self._piece(), F.struct(*carried).alias("_carried"))
+
+
+def _block(rows: DataFrame, order: Sequence[str], hot: HotKeys) -> Column:
+    """How many sampled positions lie at or before a row's, found by binary search."""
+    position = F.struct(*order)
+    positions = rows.where(hot.holds_row()).select(*order)
+    # About one position per piece, and the number of pieces is bounded.
+    picked = positions.sample(min(1.0, 1 / hot.rows_per_piece), seed=0).select(F.to_json(position))
+    texts = sorted({text for (text,) in picked.collect()})
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(positions.schema)))
+
+    def narrowed(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    steps = [1 << bit for bit in range(len(texts).bit_length(), -1, -1)]
+    return F.aggregate(F.lit(steps), F.lit(0), narrowed)

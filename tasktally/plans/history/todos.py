@@ -53,7 +53,7 @@ def open_spells(responses: DataFrame) -> DataFrame:
         .distinct()
     )
     order = ["sent", *FETCH_ORDER]
-    fetches = Timeline.of(responses.select("request_id", _sent_micros()), ["request_id"], order)
+    fetches = Timeline.of(responses.select("*", _sent_micros()), ["request_id"], order)
     opening = F.when(~F.col("completed"), F.struct(*order, "user_id"))
     closing = F.when(F.col("completed"), F.col("sent") - F.col("opened.sent"))
     return (

@@ -7,12 +7,11 @@ is the last one allowed, and one aggregation finds it for all requests at once.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasktally.functions.answers import FIRST_WAIT_SECONDS, calls_for_retry
 from tasktally.functions.json_fields import with_json
-from tasktally.operators.joins import salted_join
 from tasktally.operators.latest import first_per
 from tasktally.operators.ranges import expand_ranges
 from tasktally.operators.skew import find_hot_keys
@@ -25,9 +24,8 @@ from tasktally.sources.tables import read_table
 
 def deciding_todo_answers(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """The answer that ended each todo request of a valid run, where one was logged."""
-    answers = _with_run(runs, responses, salt_by=["request_id"])
-    asked = answers.where(F.col("request_id").between(F.col("start_id"), F.col("end_id")))
-    return _deciding(asked, ["run_id", "request_id"])
+    was_asked = F.col("request_id").between(F.col("start_id"), F.col("end_id"))
+    return _deciding(runs, responses, ["run_id", "request_id"], was_asked)
 
 
 def saved_todos(runs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -37,7 +35,7 @@ def saved_todos(runs: DataFrame, responses: DataFrame) -> DataFrame:
 
 def saved_collections(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """The users collections that valid runs saved: at most one per run."""
-    return user_collections(_deciding(_with_run(runs, responses, salt_by=["attempt"]), ["run_id"]))
+    return user_collections(_deciding(runs, responses, ["run_id"], F.lit(True)))
 
 
 def todo_request_results(runs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -75,18 +73,26 @@ def fetch_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.select("run_id", "user_no", *others).withColumnRenamed("attempt", "attempts")
 
 
-def _with_run(runs: DataFrame, responses: DataFrame, salt_by: Sequence[str]) -> DataFrame:
-    """The answers to valid runs, with the run's settings and the run's own site."""
-    answers = responses.drop("site_id", "sent_at", "logged_at", "elapsed_ms")
-    large_runs = find_hot_keys(answers, ["run_id"])
-    if large_runs:
-        # A run may be large through copies of one row, which no salt would tell apart.
-        answers = answers.distinct()
-    return salted_join(answers, valid_runs(runs), ["run_id"], salt_by, "inner", hot=large_runs)
-
+def _deciding(
+    runs: DataFrame, responses: DataFrame, request: Sequence[str], was_asked: Column
+) -> DataFrame:
+    """Each request's last answer, with the run's own site. Every body is shuffled once.
 
-def _deciding(answers: DataFrame, request: Sequence[str]) -> DataFrame:
+    An ordinary run's answers meet its settings in one task, and are reduced there. The few hot
+    runs' settings are broadcast instead, and their answers are shuffled by request.
+    """
+    answers, runs = responses.drop("site_id", "sent_at", "logged_at", "elapsed_ms"), valid_runs(runs)
     attempt, last = F.col("attempt"), F.col("max_retries")
-    ends = attempt.between(1, last) & (~calls_for_retry() | (attempt == last))
+    ends = was_asked & attempt.between(1, last) & (~calls_for_retry() | (attempt == last))
     kept = [*request, "site_id", "attempt", "status", "failure", "body"]
-    return first_per(answers.where(ends).select(*kept), request, ["attempt"])
+
+    def decided(rows: DataFrame, settings: DataFrame) -> DataFrame:
+        ending = rows.join(settings, "run_id").where(ends)
+        return first_per(ending.select(*kept), request, ["attempt"])
+
+    large_runs = find_hot_keys(answers, ["run_id"])
+    if not large_runs:
+        return decided(answers, runs)
+    is_hot = large_runs.holds_row()
+    hot = decided(answers.where(is_hot), F.broadcast(runs.where(is_hot)))
+    return decided(answers.where(~is_hot), runs).union(hot)

@@ -15,6 +15,7 @@ from tasktally.operators.numbering import number_rows
 from tasktally.operators.ranges import expand_ranges
 from tasktally.operators.skew import HOT_KEY_SETTING, find_hot_keys
 from tasktally.operators.timeline import Timeline
+from tasktally.session import materialize
 from tests.support.results import rows_of
 
 
@@ -84,6 +85,21 @@ def test_a_timeline_equals_plain_windows_in_even_tasks(lopsided):
     assert largest_task_share(found) < 0.25
 
 
+def test_a_hot_group_is_cut_on_its_whole_order_and_only_it_is_stored(lopsided, monkeypatch):
+    stored = []
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("tasktally.operators.timeline.materialize", store)
+    rows = lopsided.withColumn("step", F.lit(1))
+    found = Timeline.of(rows, ["key"], ["step", "id"]).with_previous(rows)
+    blocks = stored[0].groupBy("key", "_block").count().collect()
+    assert {block.key for block in blocks} == {7, None} and found.count() == 60_000
+    assert max(block["count"] for block in blocks) < 2000
+
+
 def test_uniqueness_covers_unused_and_null_keys(spark):
     require_unique(spark.createDataFrame([(1,), (None,)], "key long"), ["key"])
     for repeated in (5, None):
