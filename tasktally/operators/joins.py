@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasktally.operators.ranges import covering_ranges, in_ranges
 from tasktally.operators.skew import HotKeys, find_hot_keys
 
 
@@ -40,8 +41,14 @@ def lookup_join(
 
 
 def sharing_a_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` occurs in ``others``, where it may be hot on either side."""
-    return lookup_join(rows, others.select(key).distinct(), [key], "left_semi")
+    """The ``rows`` whose integer ``key`` occurs in ``others``, where it may be hot on either side.
+
+    Only the ranges of keys that ``others`` covers are scanned, so a small batch reads little of a
+    long history that is stored in the order of its key.
+    """
+    near = rows.where(in_ranges(key, covering_ranges(others, key, key)))
+    wanted = others.select(key).distinct()
+    return salted_join(near, wanted, [key], rows.columns, "left_semi", nulls_match=True)
 
 
 def salted_join(

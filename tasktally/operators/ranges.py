@@ -1,10 +1,15 @@
-"""Turning inclusive integer ranges into rows."""
+"""Turning inclusive integer ranges into rows, and rows into a few ranges that cover them."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PIECE_SIZE = 4096
 _MOST_SPANS = 16_384
+_GRID_BITS = 12
+_MOST_COVERING_RANGES = 32
 
 
 def expand_ranges(ranges: DataFrame, first: str, last: str, name: str) -> DataFrame:
@@ -26,3 +31,26 @@ def expand_ranges(ranges: DataFrame, first: str, last: str, name: str) -> DataFr
         .withColumn(name, F.explode(F.sequence(piece, piece_end)))
         .drop("_span", "_piece")
     )
+
+
+def covering_ranges(rows: DataFrame, first: str, last: str) -> list[tuple[int, int]]:
+    """A few inclusive ranges that hold all of each row's numbers from ``first`` to ``last``.
+
+    The rows are reduced to a grid of fixed size, of whose gaps the widest are left out.
+    """
+    low, high = rows.agg(F.min(first), F.max(last)).first()
+    if low is None:
+        return []
+    cell = F.shiftright(first, max((high - low).bit_length() - _GRID_BITS, 0))
+    gaps, reached = [], low
+    for _, start, end in sorted(rows.groupBy(cell).agg(F.min(first), F.max(last)).collect()):
+        gaps += [(reached, start)] * (start > reached + 1)
+        reached = max(reached, end)
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_COVERING_RANGES - 1]
+    edges = [low, *(edge for gap in sorted(widest) for edge in gap), high]
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def in_ranges(column: str, ranges: list[tuple[int, int]]) -> Column:
+    """Whether a column is in one of the ranges, in a form that lets a scan skip the rest."""
+    return reduce(or_, [F.col(column).between(*each) for each in ranges], F.lit(False))

@@ -10,7 +10,7 @@ from tasktally.functions.sketches import distinct_estimate, distinct_sketch, mer
 from tasktally.operators.cleaning import unless_empty
 from tasktally.operators.stacking import stack
 from tasktally.session import output_root
-from tasktally.sinks.editions import publish_table
+from tasktally.sinks.editions import current_edition, publish_table, published_table
 from tasktally.sources.records import distinct_payloads
 from tasktally.sources.tables import read_table, read_todos, read_users
 
@@ -62,12 +62,16 @@ def approx_rolling_owners(
 ) -> DataFrame:
     """Estimate the owners of each day's fetched todos, and of the week ending that day.
 
-    The daily sketches are stored in ``sketches/daily_owners`` for use with ``owners_between``.
+    The daily sketches are stored in ``sketches/daily_owners`` for use with ``owners_between``. They
+    accumulate over loads. A day that several loads hold has the owners of all, and the payloads of
+    the fullest, so a load can be repeated.
     """
-    daily = publish_table(
-        daily_owner_sketches(read_table(spark, data_dir, "todo_responses")),
-        f"{output_root(spark, output_dir)}/sketches/daily_owners",
-    )
+    path = f"{output_root(spark, output_dir)}/sketches/daily_owners"
+    daily = daily_owner_sketches(read_table(spark, data_dir, "todo_responses"))
+    if current_edition(spark, path):
+        by_day = daily.unionByName(published_table(spark, path)).groupBy("sent_date")
+        daily = by_day.agg(F.max("payloads"), F.hll_union_agg("owners")).toDF(*daily.columns)
+    daily = publish_table(daily, path)
     same_day = F.col("days_later") == 0
     return (
         daily.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(WEEK_DAYS - 1))))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tasktally.functions.json_fields import elements, with_json
 from tasktally.operators.latest import FETCH_ORDER, latest_per, since_first_run_of
+from tasktally.operators.stacking import stack
 from tasktally.plans.ingest.fetch import saved_collections, saved_todos
 from tasktally.plans.ingest.runs import valid_runs
 from tasktally.session import in_parallel, materialize, output_root
@@ -22,16 +23,17 @@ class RawLayer:
 
     Only successful fetches are ever added, and the newest wins, so a failure leaves the older
     record in place. What is already stored is not stored again, so a load can be repeated.
+    When loads are folded together, bodies that were replaced are let go and only their keys stay.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._todos = Ledger(spark, f"{root}/raw/todos", _TODO_SCHEMA)
+        self._todos = Ledger(spark, f"{root}/raw/todos", _TODO_SCHEMA, _folded, "run_id")
         self._users = Ledger.keyed(spark, f"{root}/raw/users", _USERS_SCHEMA, ["site_id"])
 
     def save_todos(self, payloads: DataFrame, runs: DataFrame) -> None:
         """Add todo bodies, at most one per run and requested id, from the runs in ``runs``."""
         request = ["run_id", "request_id"]
-        recent = since_first_run_of(self._todos.read(), runs)
+        recent = since_first_run_of(self._todos.entries(), runs)
         stored = recent.groupBy(*request).agg(F.max("attempt").alias("stored"))
         self._todos.append(
             payloads.join(stored, request, "left")
@@ -56,8 +58,9 @@ class RawLayer:
 
     def todo_bodies(self) -> DataFrame:
         """Each requested id's newest body, with the first run and the number that saved it."""
-        newest = F.max_by(F.struct(*FETCH_ORDER, "body"), F.struct(*FETCH_ORDER))
-        per_request = self._todos.read().groupBy("request_id")
+        version = F.when(F.col("body").isNotNull(), F.struct(*FETCH_ORDER))
+        newest = F.max_by(F.struct(*FETCH_ORDER, "body"), version)
+        per_request = self._todos.entries().groupBy("request_id")
         return per_request.agg(
             newest.alias("newest"),
             F.min("run_id").alias("first_run_id"),
@@ -66,13 +69,13 @@ class RawLayer:
 
     def todos_saved_per_run(self, runs: DataFrame) -> DataFrame:
         """How many todos each run has saved, from the first of ``runs`` on."""
-        recent = since_first_run_of(self._todos.read(), runs)
+        recent = since_first_run_of(self._todos.entries(), runs)
         return recent.groupBy("run_id").agg(F.count_if("new_run").alias("todos_saved"))
 
     def todos(self) -> DataFrame:
         """The current todo of every id that was ever fetched."""
         fields = todo_columns()
-        decoded = with_json(self.todo_bodies(), "body").withColumns(fields)
+        decoded = with_json(_current(self._todos.entries()), "body").withColumns(fields)
         return decoded.select("request_id", *fields)
 
     def user_documents(self) -> DataFrame:
@@ -138,3 +141,15 @@ def raw_user_snapshot_replace(
     layer.save_users(user_collections(read_table(spark, data_dir, "user_responses")))
     columns = ("site_id", "user_no", "run_id", "user_id", "user_name", "city", "company_name")
     return layer.users().select(*columns)
+
+
+def _current(entries: DataFrame) -> DataFrame:
+    return latest_per(entries.where(F.col("body").isNotNull()).drop("new_run"), ["request_id"])
+
+
+def _folded(entries: DataFrame) -> DataFrame:
+    """Each id's newest body and, in files of their own, the keys of all that were ever saved."""
+    saves = entries.groupBy("request_id", "run_id").agg(
+        F.max("attempt").alias("attempt"), F.bool_or("new_run").alias("new_run")
+    )
+    return stack([_current(entries), saves])

@@ -27,13 +27,15 @@ class Ledger:
     """A Parquet table made of commits.
 
     ``resolve`` reduces the rows of several commits to the table's content, and must accept its
-    own output. Without it the table is simply all rows ever appended.
+    own output. Without it the table is simply all rows ever appended. Each file is ordered by the
+    column ``sorted_by``, so that a scan for some of its values can skip the rest.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     resolve: Callable[[DataFrame], DataFrame] | None = None
+    sorted_by: str | None = None
 
     @classmethod
     def keyed(
@@ -45,7 +47,7 @@ class Ledger:
         order: Sequence[str] = FETCH_ORDER,
     ) -> "Ledger":
         """A table where appending is an upsert: per key, the row last in ``order`` wins."""
-        return cls(spark, path, schema, lambda rows: latest_per(rows, keys, order))
+        return cls(spark, path, schema, lambda rows: latest_per(rows, keys, order), keys[0])
 
     def last_number(self) -> int:
         """The number of the newest commit, or -1 for a table that was never written."""
@@ -104,4 +106,5 @@ class Ledger:
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
         fitted = rows.to(no_rows(self.spark, self.schema).schema)
+        fitted = fitted.sortWithinPartitions(self.sorted_by) if self.sorted_by else fitted
         return save_table(fitted, new_commit_path(self.path, number, kind))

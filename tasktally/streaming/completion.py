@@ -63,7 +63,7 @@ def stream_completion_changes(
     root = f"{output_root(spark, output_dir)}/streams/completion_changes"
     payloads = todo_payloads(stream_table(spark, data_dir, "todo_responses"))
     flags = payloads.select(*TODO_ATTEMPT, "sent_at", "user_id", "completed")
-    sightings = Ledger(spark, f"{root}/sightings", flags.schema, drop_copies)
+    sightings = Ledger(spark, f"{root}/sightings", flags.schema, drop_copies, "request_id")
     changes = Ledger.keyed(spark, f"{root}/changes", _CHANGES_SCHEMA, TODO_ATTEMPT, ["batch_no"])
 
     def store(batch: DataFrame, number: int) -> None:

@@ -2,16 +2,16 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tasktally.functions.answers import calls_for_retry, succeeded
-from tasktally.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE, period_number
+from tasktally.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE
 from tasktally.functions.rates import one_if, sums
-from tasktally.operators.joins import lookup_join, sharing_a_key
+from tasktally.operators.joins import salted_join, sharing_a_key
 from tasktally.operators.latest import TODO_ATTEMPT, drop_copies
+from tasktally.operators.ranges import covering_ranges, in_ranges
 from tasktally.operators.stacking import stack
 from tasktally.schemas import TABLES
-from tasktally.session import output_root
+from tasktally.session import materialize, output_root
 from tasktally.sinks.ledger import Ledger
 from tasktally.sources.tables import stream_table
 from tasktally.streaming.runner import first_arrivals, run_stream
@@ -24,15 +24,14 @@ _WINDOW_SCHEMA = (
     "window_start timestamp, attempts bigint, failures bigint, failure_share double, "
     "max_elapsed_ms int"
 )
-_BURST_SCHEMA = (
-    "site_id bigint, first_at timestamp, last_at timestamp, failures bigint, requests bigint"
-)
+# Times are stored as microseconds. Spark writes timestamps without the statistics that let a scan
+# skip them.
+_BURST_SCHEMA = "site_id bigint, first_at bigint, last_at bigint, failures bigint, requests bigint"
 
 
 def late_responses(spark: SparkSession, root: str) -> Ledger:
-    """The log rows that ``stream_fetch_error_windows`` set aside, without their bodies."""
-    columns = StructType([field for field in TABLES["todo_responses"] if field.name != "body"])
-    return Ledger(spark, f"{root}/streams/late_responses", columns)
+    """The log rows that ``stream_fetch_error_windows`` set aside, whole, ready to be replayed."""
+    return Ledger(spark, f"{root}/streams/late_responses", TABLES["todo_responses"])
 
 
 def stream_fetch_error_windows(
@@ -44,8 +43,9 @@ def stream_fetch_error_windows(
     depends on the row alone, not on when the stream sees it, so a replay gives the same windows.
     """
     root = output_root(spark, output_dir)
-    log = stream_table(spark, data_dir, "todo_responses").drop("body")
-    is_late = _micros_between("sent_at", "logged_at") > LATE_AFTER_MICROS
+    is_late = F.unix_micros("logged_at") - F.unix_micros("sent_at") > LATE_AFTER_MICROS
+    log = stream_table(spark, data_dir, "todo_responses")
+    log = log.withColumn("body", F.when(is_late, F.col("body")))
     seen = Ledger(spark, f"{root}/streams/error_windows/seen", log.schema)
     windows = Ledger(spark, f"{root}/streams/error_windows/totals", _WINDOW_SCHEMA, _per_window)
     late = late_responses(spark, root)
@@ -70,22 +70,26 @@ def stream_failure_bursts(
 ) -> DataFrame:
     """Each site's bursts of at least three retryable failures, no more than a minute apart.
 
-    Bursts of any size are stored, since a late failure can enlarge or join them. A batch recounts
-    only the bursts that it touches.
+    Bursts of any size are stored, since a late failure can enlarge or join them. A batch reads
+    only the stretches of time that it touches, and recounts only the bursts there.
     """
     root = f"{output_root(spark, output_dir)}/streams/failure_bursts"
     log = stream_table(spark, data_dir, "todo_responses")
-    retryable = log.where(calls_for_retry()).select("site_id", "sent_at", *TODO_ATTEMPT)
-    failures = Ledger(spark, f"{root}/failures", retryable.schema, drop_copies)
-    bursts = Ledger(spark, f"{root}/bursts", _BURST_SCHEMA, _outermost)
+    sent_at = F.unix_micros("sent_at").alias("sent_at")
+    retryable = log.where(calls_for_retry()).select("site_id", sent_at, *TODO_ATTEMPT)
+    failures = Ledger(spark, f"{root}/failures", retryable.schema, drop_copies, "sent_at")
+    bursts = Ledger(spark, f"{root}/bursts", _BURST_SCHEMA, _outermost, "last_at")
 
     def store(batch: DataFrame, number: int) -> None:
         arrived = failures.append(batch.distinct(), number)
-        touched = _touched_bursts(arrived, bursts.entries(before=number))
-        bursts.append(_recount(touched, failures.entries()), number)
+        touched = materialize(_touched_bursts(arrived, bursts.entries(before=number)))
+        times = covering_ranges(touched, "first_at", "last_at")
+        within = failures.entries().where(in_ranges("sent_at", times))
+        bursts.append(_recount(touched, within), number)
 
     run_stream(retryable, bursts, store)
-    return bursts.read().where(F.col("failures") >= SMALLEST_BURST)
+    instants = {name: F.timestamp_micros(name) for name in ("first_at", "last_at")}
+    return bursts.read().where(F.col("failures") >= SMALLEST_BURST).withColumns(instants)
 
 
 def _per_window(entries: DataFrame) -> DataFrame:
@@ -104,8 +108,10 @@ def _touched_bursts(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """
     extent = [F.min("sent_at").alias("first_at"), F.max("sent_at").alias("last_at")]
     new_spans = arrived.groupBy("site_id", _slot("sent_at").alias("new_slot")).agg(*extent)
-    spans = stack([new_spans, sharing_a_key(stored, arrived, "site_id")])
-    starts_burst = one_if(_micros_between(_reached(), "first_at") > BURST_GAP_MICROS)
+    earliest = arrived.agg(F.min("sent_at") - BURST_GAP_MICROS).first()[0]
+    recent = stored.where(F.col("last_at") >= F.lit(earliest))
+    spans = stack([new_spans, sharing_a_key(recent, arrived, "site_id")])
+    starts_burst = one_if(F.col("first_at") - _reached() > BURST_GAP_MICROS)
     return (
         spans.withColumn("starts_burst", starts_burst)
         .withColumn("burst_no", F.sum("starts_burst").over(_widest_first()))
@@ -121,11 +127,12 @@ def _touched_bursts(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _recount(bursts: DataFrame, failures: DataFrame) -> DataFrame:
     """Count each burst's failures. No slot belongs to two bursts, so equal slots are enough."""
-    slots = bursts.withColumn("slot", F.explode(F.sequence(_slot("first_at"), _slot("last_at"))))
+    spanned = F.sequence(_slot("first_at"), _slot("last_at"), F.lit(BURST_GAP_MICROS))
+    slots = bursts.withColumn("slot", F.explode(spanned))
     failures = failures.withColumn("slot", _slot("sent_at"))
     burst = ["site_id", "first_at", "last_at"]
     return (
-        lookup_join(failures, slots, ["site_id", "slot"], "inner")
+        salted_join(failures, slots, ["site_id", "slot"], TODO_ATTEMPT, "inner")
         .select(*burst, *TODO_ATTEMPT)
         .distinct()
         .groupBy(*burst)
@@ -149,9 +156,5 @@ def _reached() -> Column:
     return F.max("last_at").over(_widest_first().rowsBetween(Window.unboundedPreceding, -1))
 
 
-def _slot(instant: str) -> Column:
-    return period_number(instant, BURST_GAP_MICROS)
-
-
-def _micros_between(earlier: Column | str, later: Column | str) -> Column:
-    return F.unix_micros(later) - F.unix_micros(earlier)
+def _slot(micros: str) -> Column:
+    return F.col(micros) - F.pmod(micros, F.lit(BURST_GAP_MICROS))

@@ -110,3 +110,11 @@ def test_sampled_shares_do_not_depend_on_partitioning(spark, strained_spark, dat
         for city, rows, share in rows_of(query(data, exact))
     ]
     assert rows_of(sampled_completion_by_city(strained_spark, data)) == found
+
+
+def test_daily_sketches_accumulate_over_loads(spark, tables, out):
+    first_day = [answer(1, number, todo_body(number, number)) for number in (1, 2)]
+    second_day = [answer(2, 3, todo_body(3, 3), second=86_400)]
+    for load in (first_day, second_day, second_day):
+        rolling = approx_rolling_owners(spark, tables(todo_responses=load), out)
+    assert [row[1:] for row in rows_of(rolling)] == [(2, 2, 2), (1, 1, 3)]

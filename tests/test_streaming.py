@@ -88,10 +88,10 @@ def test_a_late_failure_joins_two_bursts(spark, tables, out):
 
 
 def test_late_rows_are_set_aside_once(spark, tables, out):
-    log = [answer(1, 1, None, logged_at=at(3600)), answer(1, 2, None, logged_at=at(3601))]
+    log = [answer(1, 1, None, logged_at=at(3600)), answer(1, 2, "{ }", logged_at=at(3601))]
     windows = stream_fetch_error_windows(spark, tables(todo_responses=log + log), out)
     assert rows_of(windows, "attempts") == [(1,)] * 4
-    assert rows_of(late_responses(spark, out).read(), "request_id") == [(2,)]
+    assert rows_of(late_responses(spark, out).read(), "request_id", "body") == [(2, "{ }")]
 
 
 def test_a_refused_collection_is_listed_and_replaces_nothing(spark, tables, out):
