@@ -5,10 +5,13 @@ import re
 import pytest
 
 from tasktally.catalog import jobs
+from tasktally.plans.ingest.fetch import deciding_todo_answers
+from tasktally.plans.processed.tables import clean_and_merge
 from tasktally.plans.reports.grouped import COUNT_BY_CITY
 from tasktally.plans.reports.summary import summarize
 from tasktally.sources.records import todo_payloads
 from tasktally.sources.tables import read_activity, read_table
+from tests.support.tables import answer, run, todo_body
 
 
 @pytest.fixture
@@ -60,3 +63,25 @@ def test_previews_sort_no_table_in_full(spark, sample_dir, plan_of):
 @pytest.mark.parametrize("name", ["retry_payoff", "run_peak_concurrency", "retry_policy_audit"])
 def test_monitoring_reads_no_bodies(spark, sample_dir, plan_of, name):
     assert "body" not in plan_of(jobs()[name](spark, sample_dir))
+
+
+def test_bodies_cross_one_exchange_even_with_a_hot_run(strained_spark, tables, plan_of):
+    log = [answer(1, number, todo_body(number)) for number in range(99)] + [answer(2, 1, "{}")]
+    data = tables(fetch_runs=[run(1, 0, 99), run(2, 1, 1)], todo_responses=log)
+    inputs = [read_table(strained_spark, data, name) for name in ("fetch_runs", "todo_responses")]
+    plan = plan_of(deciding_todo_answers(*inputs))
+    shuffles = re.findall(r"\) Exchange\nInput.*(?:body|valueWithExtremumOrdering).*\n.*?\((.*)\)", plan)
+    keys = [re.findall(r"(\w+)#", shuffle) for shuffle in shuffles]
+    assert keys == [["run_id"], ["run_id", "request_id"]] and steps(plan)[-2] == "Union"
+
+
+def test_the_processed_todos_are_sorted_once(spark, sample_dir, monkeypatch):
+    frame, sorted_tables = type(spark.range(0)), []
+
+    def recording(rows, *order, sort=frame.orderBy):
+        sorted_tables.append(rows.columns)
+        return sort(rows, *order)
+
+    monkeypatch.setattr(frame, "orderBy", recording)
+    assert not clean_and_merge(spark, sample_dir).inputFiles()
+    assert sum("todo_id" in columns for columns in sorted_tables) == 1
