@@ -2,17 +2,24 @@
 
 An output's folder holds numbered editions, and the newest finished one is the output. An empty
 CSV or JSON result makes no edition, so the older one stays current.
+
+Beside the folder ``NAME`` lies a pointer at the fixed path ``NAME.csv`` or ``NAME.json``. It is one
+line that names the current edition, relative to itself, and is rewritten once an edition is whole.
 """
 
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tasktally.operators.joins import lookup_join
+from tasktally.operators.joins import salted_join
 from tasktally.sinks import files
 from tasktally.sinks.commits import SNAPSHOT, commits, last_commit_number, new_commit_path
+from tasktally.sources.paths import read_small_file, write_small_file
+
+_POINTER = re.compile(rf"[^/\n]+/[0-9]+-{SNAPSHOT}-[0-9a-f]+\n".encode())
 
 _log = logging.getLogger(__name__)
 
@@ -22,6 +29,16 @@ def current_edition(spark: SparkSession, path: str) -> str | None:
     return next((commit.path for commit in commits(spark, path)), None)
 
 
+def follow_pointer(spark: SparkSession, pointer: str) -> str | None:
+    """The folder that a fixed path such as ``out/reports/summary_report.json`` leads to, if any."""
+    content = read_small_file(spark, pointer)
+    if not content:
+        return None
+    if not _POINTER.fullmatch(content):
+        raise FileExistsError(f"{pointer} holds something other than a pointer to an edition")
+    return pointer[: pointer.rfind("/") + 1] + content.decode().rstrip("\n")
+
+
 def next_edition(spark: SparkSession, path: str) -> str:
     """A new folder that becomes the output at ``path`` as soon as a write to it finishes."""
     return new_commit_path(path, last_commit_number(spark, path) + 1, SNAPSHOT)
@@ -46,7 +63,7 @@ def publish_csv(
         schema = rows.select(*columns).schema
         rows = _with_other_groups(rows, path, by_group, files.load_csv, schema)
     ordered = rows.orderBy(*order) if order else rows
-    files.save_csv(ordered.select(*columns), next_edition(rows.sparkSession, path))
+    _publish(ordered.select(*columns), path, "csv", files.save_csv)
     return True
 
 
@@ -57,7 +74,7 @@ def publish_json(rows: DataFrame, path: str, by_group: str | None = None) -> boo
         return False
     if by_group:
         rows = _with_other_groups(rows, path, by_group, files.load_json, rows.schema)
-    files.save_json(rows, next_edition(rows.sparkSession, path))
+    _publish(rows, path, "json", files.save_json)
     return True
 
 
@@ -74,6 +91,15 @@ def published_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def _publish(rows: DataFrame, path: str, suffix: str, save: Callable[[DataFrame, str], None]) -> None:
+    spark, pointer = rows.sparkSession, f"{path}.{suffix}"
+    # This raises if someone's own file lies there, which is then left as it is.
+    follow_pointer(spark, pointer)
+    folder = next_edition(spark, path)
+    save(rows, folder)
+    write_small_file(spark, pointer, "/".join(folder.split("/")[-2:]).encode() + b"\n")
+
+
 def _with_other_groups(
     rows: DataFrame, path: str, group: str, load: Callable[..., DataFrame], schema: StructType
 ) -> DataFrame:
@@ -81,5 +107,6 @@ def _with_other_groups(
     if folder is None:
         return rows
     older = load(rows.sparkSession, folder, schema)
-    carried = lookup_join(older, rows.select(group).distinct(), [group], "left_anti")
+    replaced = rows.select(group).distinct()
+    carried = salted_join(older, replaced, [group], older.columns, "left_anti", nulls_match=True)
     return rows.unionByName(carried, allowMissingColumns=True)

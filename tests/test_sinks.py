@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tasktally.session import in_parallel, materialize, output_root, shared_dir
 from tasktally.sinks import ledger
-from tasktally.sinks.editions import current_edition, publish_csv, publish_json
+from tasktally.sinks.editions import current_edition, follow_pointer, publish_csv, publish_json
 from tasktally.sinks.files import csv_record, load_csv
 from tasktally.sinks.ledger import Ledger
 from tests.support.results import csv_text, parts, rows_of
@@ -53,6 +53,23 @@ def test_a_rerun_replaces_an_output_unless_it_is_empty_or_fails(spark, out, writ
     assert "5" in text
 
 
+def test_a_fixed_path_always_leads_to_the_last_whole_edition(spark, out):
+    assert follow_pointer(spark, f"{out}.csv") is None
+    for size in (3, 2, 0):
+        publish_csv(spark.range(size), str(out))
+    with pytest.raises(PySparkException):
+        publish_csv(spark.range(8).selectExpr("1 div (id - 7) AS id"), str(out))
+    assert rows_of(load_csv(spark, follow_pointer(spark, f"{out}.csv"), "id long")) == [(0,), (1,)]
+    assert (out.parent / out.with_suffix(".csv").read_text().strip() / "_SUCCESS").exists()
+
+
+def test_someone_s_own_file_at_a_fixed_path_is_not_overwritten(spark, out):
+    out.with_suffix(".csv").write_text("id\n1\n")
+    with pytest.raises(FileExistsError):
+        publish_csv(spark.range(3), str(out))
+    assert out.with_suffix(".csv").read_text() == "id\n1\n"
+
+
 def versions(spark, *rows):
     return spark.createDataFrame(rows, "key long, version long")
 

@@ -48,6 +48,7 @@ def test_todos_without_any_users(subtests, spark, tables):
         "publish_reports",
         "report_previews",
         "report_reconciliation",
+        "republish_outputs",
         "summary_report",
         "unmatched_user_ids",
     ]
