@@ -7,7 +7,7 @@ import sys
 from collections.abc import Sequence
 
 from tasktally.catalog import jobs
-from tasktally.plans.end_to_end import JobResult, run_folder, run_live
+from tasktally.plans.end_to_end import JobResult, run_folder, run_listed, run_live
 from tasktally.plans.ingest.adoption import adopt_folder
 from tasktally.plans.ingest.runs import DEFAULT_CONCURRENCY, DEFAULT_MAX_RETRIES
 from tasktally.plans.reports.previews import PREVIEW_ROWS
@@ -23,7 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tasktally").setLevel(logging.INFO)
     try:
         return options.command(options)
-    except (ValueError, FileNotFoundError) as refusal:
+    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1
 
@@ -43,6 +43,11 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--site-id", type=int, default=0)
     fetch.set_defaults(command=_fetch)
 
+    runs = commands.add_parser("runs", parents=[output], help="fetch a table of runs and report")
+    runs.add_argument("--data-dir", required=True, help="holds fetch_runs, as resume_ranges writes")
+    runs.add_argument("--base-url", help="the service, unless the folder holds site_addresses")
+    runs.set_defaults(command=_runs)
+
     folder = commands.add_parser("folder", parents=[output], help="report on a raw JSON folder")
     folder.add_argument("folder", help="holds todos/*.json and users/users.json")
     folder.set_defaults(command=_folder)
@@ -68,6 +73,11 @@ def _fetch(options: argparse.Namespace) -> int:
     return _show(run_live(build_session(), service, options.output_dir, **settings))
 
 
+def _runs(options: argparse.Namespace) -> int:
+    service = Service(options.base_url)
+    return _show(run_listed(build_session(), service, options.data_dir, options.output_dir))
+
+
 def _folder(options: argparse.Namespace) -> int:
     return _show(run_folder(build_session(), options.folder, options.output_dir))
 

@@ -11,7 +11,7 @@ from tasktally.functions.rates import sums
 from tasktally.operators.activity import owner_activity
 from tasktally.operators.cleaning import USER_COLUMNS
 from tasktally.operators.stacking import no_rows
-from tasktally.plans.ingest.live import fetch_live, response_log
+from tasktally.plans.ingest.live import fetch_live, response_log, runs_to_fetch
 from tasktally.plans.ingest.raw_layer import RawLayer, ingest
 from tasktally.plans.ingest.runs import (
     DEFAULT_CONCURRENCY,
@@ -97,6 +97,15 @@ def run_live(
     return run_stages(run, *fetch_live(run, service, root), root)
 
 
+def run_listed(spark: SparkSession, service: Service, data_dir: str, output_dir: str) -> JobResult:
+    """Fetch what is left of the runs in ``data_dir``, and bring all outputs up to date.
+
+    The folder that ``resume_ranges`` writes is such a ``data_dir``.
+    """
+    root, runs = output_root(spark, output_dir), runs_to_fetch(spark, data_dir, service)
+    return run_stages(runs, *fetch_live(runs, service, root), root)
+
+
 def run_folder(spark: SparkSession, folder: str, output_dir: str) -> JobResult:
     """Clean and report on one raw layer that is kept as a folder of JSON files.
 

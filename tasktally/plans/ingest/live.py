@@ -4,48 +4,63 @@ The log has the shape of ``todo_responses`` and ``user_responses``. Everything a
 raw layer to the monitoring jobs, is the same for live and for recorded answers.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tasktally.operators.latest import since_first_run_of
+from tasktally.operators.joins import lookup_join, salted_join
+from tasktally.operators.latest import first_per, since_first_run_of
 from tasktally.operators.ranges import expand_ranges
-from tasktally.operators.stacking import stack
+from tasktally.operators.stacking import no_rows, stack
 from tasktally.plans.ingest.raw_layer import RawLayer, ingest
 from tasktally.plans.ingest.runs import valid_runs
-from tasktally.schemas import TABLES
-from tasktally.session import materialize, output_root
+from tasktally.schemas import RESUMABLE_RUN, TABLES
+from tasktally.session import output_root, scratch_table
 from tasktally.sinks.ledger import Ledger
 from tasktally.sources.service import Service, request_lanes
 from tasktally.sources.tables import read_table
 
 IDS_PER_LANE = 10_000
+WAVE_SECONDS = 300.0
+
+_STINTS_PER_LANE = 10_000
 
 
 def fetch_live(
-    runs: DataFrame, service: Service, root: str, ids_per_lane: int = IDS_PER_LANE
+    runs: DataFrame,
+    service: Service,
+    root: str,
+    ids_per_lane: int = IDS_PER_LANE,
+    wave_seconds: float = WAVE_SECONDS,
 ) -> tuple[DataFrame, DataFrame]:
     """Make the valid runs' requests that aren't logged yet; return the todo and the users log.
 
-    Work is committed in waves of ``ids_per_lane`` ids per lane. A lost executor or a stopped job
-    repeats requests of one wave at most.
+    Work is committed in waves, which end after ``wave_seconds`` or ``ids_per_lane`` ids of each of
+    a lane's runs. Every lane goes on from its own last id, so a dead site holds up no other, and a
+    lost executor or a stopped job repeats requests of one wave at most. Runs with the same
+    ``resumes_run_id`` share that run's lanes, and one request for the users.
     """
     spark = runs.sparkSession
     if spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
         raise ValueError("turn spark.speculation off: duplicate tasks would exceed the run's limit")
     log = response_log(spark, root)
-    pending = materialize(_pending(valid_runs(runs), since_first_run_of(log.read(), runs)))
-    wave_size = F.col("concurrency").cast("long") * ids_per_lane
+    pending = _left_of(_stints(valid_runs(runs)), since_first_run_of(log.read(), runs))
+    left, most = F.col("end_id") - F.col("first_id"), F.col("step") * (ids_per_lane - 1)
     while not pending.isEmpty():
-        left = F.col("end_id") - F.col("next_id")
-        wave = pending.withColumn("last_id", F.col("next_id") + F.least(left, wave_size - 1))
-        log.append(request_lanes(_lanes(wave), service))
-        progress = {"next_id": F.col("last_id") + 1, "needs_users": F.lit(False)}
-        pending = materialize(wave.where("last_id < end_id").withColumns(progress).drop("last_id"))
+        wave = _lanes(pending.withColumn("last_id", F.col("first_id") + F.least(left, most)))
+        pending = _left_of(pending, log.append(request_lanes(wave, service, wave_seconds)))
     answers = since_first_run_of(log.read(), runs)
     about_users = F.col("request_id").isNull()
     return answers.where(~about_users), answers.where(about_users).drop("request_id")
 
 
+def runs_to_fetch(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:
+    """The runs in ``data_dir``, each with its site's address unless the service has one for all."""
+    runs = read_table(spark, data_dir, "fetch_runs", RESUMABLE_RUN)
+    if service.base_url:
+        return runs
+    return salted_join(runs, read_table(spark, data_dir, "site_addresses"), ["site_id"], ["run_id"])
+
+
 def response_log(spark: SparkSession, root: str) -> Ledger:
     """Every attempt made under an output folder. Those for users have no ``request_id``."""
     return Ledger(spark, f"{root}/fetched/responses", TABLES["todo_responses"])
@@ -56,34 +71,44 @@ def live_service_ingest(
 ) -> DataFrame:
     """Fetch every valid run from the live service into the raw layer, and count what it saved."""
     root = output_root(spark, output_dir)
-    runs = read_table(spark, data_dir, "fetch_runs")
+    runs = runs_to_fetch(spark, data_dir, service)
     return ingest(RawLayer(spark, root), runs, *fetch_live(runs, service, root))
 
 
-def _pending(runs: DataFrame, log: DataFrame) -> DataFrame:
-    """Runs with work left: todos from ``next_id`` on (null if none), users if ``needs_users``."""
-    progress = log.groupBy("run_id").agg(
-        F.max("request_id").alias("reached"),
-        F.bool_or(F.col("request_id").isNull()).alias("has_users"),
-    )
-    reached = F.col("reached")
-    next_id = F.when(reached.isNull(), F.col("start_id"))
-    next_id = next_id.when(reached < F.col("end_id"), reached + 1)
-    needs_users = ~F.coalesce("has_users", F.lit(False))
-    return (
-        runs.join(progress, "run_id", "left")
-        .select(*runs.columns, next_id.alias("next_id"), needs_users.alias("needs_users"))
-        .where(F.col("next_id").isNotNull() | F.col("needs_users"))
+def _stints(runs: DataFrame) -> DataFrame:
+    """Each run's share of work for each ``lane``: every ``step``-th id, or in a null lane the users."""
+    runs = stack([runs, no_rows(runs.sparkSession, "resumes_run_id bigint, base_url string")]).select(
+        *("run_id", "site_id", "base_url", "max_retries", "start_id", "end_id"),
+        F.coalesce("resumes_run_id", "run_id").alias("origin"),
+        F.col("concurrency").cast("long").alias("step"),
     )
+    further = F.least(F.col("end_id") - F.col("start_id"), F.col("step") - 1)
+    starts = runs.withColumn("last_start", F.col("start_id") + further)
+    todos = expand_ranges(starts, "start_id", "last_start", "first_id").drop("last_start")
+    todos = todos.withColumn("lane", F.pmod("first_id", "step"))
+    return stack([todos, first_per(runs, ["origin"], ["run_id"])])
 
 
-def _lanes(wave: DataFrame) -> DataFrame:
-    """Up to ``concurrency`` lanes for each run's todos, and one more for its users."""
-    settings = ["run_id", "site_id", "max_retries"]
-    further_lanes = F.least(F.col("last_id") - F.col("next_id"), F.col("concurrency") - 1)
-    starts = wave.where(F.col("next_id").isNotNull())
-    starts = starts.withColumn("last_start", F.col("next_id") + further_lanes)
-    todo_lanes = expand_ranges(starts, "next_id", "last_start", "first_id").select(
-        *settings, "first_id", "last_id", F.col("concurrency").alias("step")
+def _left_of(stints: DataFrame, log: DataFrame) -> DataFrame:
+    """The stints that ``log`` does not finish, each starting after its last logged id."""
+    steps = stints.select("run_id", "step").distinct()
+    progress = (
+        salted_join(log.select("run_id", "request_id"), steps, ["run_id"], ["request_id"], "inner")
+        .groupBy("run_id", F.pmod("request_id", "step").alias("lane"))
+        .agg(F.max("request_id").alias("reached"), F.count("*").alias("attempts"))
     )
-    return stack([todo_lanes, wave.where("needs_users").select(*settings)])
+    next_id = F.try_add("reached", "step")
+    return scratch_table(
+        lookup_join(stints, progress, ["run_id", "lane"])
+        .where(F.col("attempts").isNull() | (next_id <= F.col("end_id")))
+        .withColumn("first_id", F.coalesce(next_id, "first_id"))
+        .select(*stints.columns)
+    )
+
+
+def _lanes(stints: DataFrame) -> DataFrame:
+    """Each lane with its next ``stints``. Any beyond these wait for a later wave."""
+    turn = F.row_number().over(Window.partitionBy("origin", "lane").orderBy("run_id"))
+    due = stints.select(turn.alias("turn"), "*").where(F.col("turn") <= _STINTS_PER_LANE)
+    listed = F.sort_array(F.collect_list(F.struct("*"))).alias("stints")
+    return due.groupBy("origin", "lane").agg(listed).select("stints")

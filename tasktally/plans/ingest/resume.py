@@ -1,20 +1,25 @@
 """What is left to fetch after runs that stopped or partly failed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasktally.functions.arrays import array_literal
+from tasktally.operators.joins import salted_join
 from tasktally.operators.numbering import number_rows
-from tasktally.operators.ranges import expand_ranges
+from tasktally.operators.skew import find_hot_keys
 from tasktally.operators.timeline import Timeline
 from tasktally.plans.ingest.runs import highest_run_id, valid_runs
-from tasktally.schemas import TABLES
-from tasktally.session import output_root
+from tasktally.schemas import RESUMABLE_RUN
+from tasktally.session import materialize, output_root
 from tasktally.sinks.editions import publish_table
+from tasktally.sources.paths import make_folder
 from tasktally.sources.records import todo_payloads
 from tasktally.sources.tables import read_table
 
-# Runs meet the ids in their range through blocks of 2 ** _BLOCK_BITS consecutive ids.
-_BLOCK_BITS = 7
+# Runs meet the ids in their range through blocks of 2 ** bits consecutive ids. A longer range takes
+# coarser blocks, so that none has more than about 2 ** _BITS_PER_LEVEL of them.
+_FINEST_BITS = 7
+_BITS_PER_LEVEL = 10
 
 
 def unsettled_ranges(runs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -29,22 +34,28 @@ def unsettled_ranges(runs: DataFrame, responses: DataFrame) -> DataFrame:
     definite = definite.union(responses.where(F.col("status") == 404).select(*request))
     settled = definite.groupBy("request_id").agg(F.max("run_id").alias("settled_in"))
 
-    spans = runs.withColumns(
-        {"low": F.shiftright("start_id", _BLOCK_BITS), "high": F.shiftright("end_id", _BLOCK_BITS)}
-    )
-    # Spark's size estimate ignores the expansion, and might otherwise broadcast it.
-    blocks = expand_ranges(spans, "low", "high", "block").hint("merge")
-    # A gap ends before each settled id of a run, and a last one at the end of its range.
-    marks = (
-        blocks.join(settled.withColumn("block", F.shiftright("request_id", _BLOCK_BITS)), "block")
+    # Halving both ends keeps the widest range from overflowing.
+    size_bits = F.length(F.bin(F.shiftright("end_id", 1) - F.shiftright("start_id", 1)))
+    level = F.greatest(F.floor((size_bits - _FINEST_BITS) / _BITS_PER_LEVEL), F.lit(0))
+    spans = runs.withColumn("bits", (_FINEST_BITS + _BITS_PER_LEVEL * level).cast("int"))
+    levels = array_literal([bits for (bits,) in spans.select("bits").distinct().collect()], "int")
+    blocks = spans.withColumn("block", F.explode(F.sequence(_block("start_id"), _block("end_id"))))
+
+    def placed(ids: DataFrame) -> DataFrame:
+        return ids.withColumn("bits", F.explode(levels)).withColumn("block", _block("request_id"))
+
+    block = ["bits", "block"]
+    crowded = find_hot_keys(placed(responses), block)
+    # A gap ends before each settled id of a run, and a last one at the end of its range. Spark's
+    # size estimate ignores the expansion into blocks, and without the hint might broadcast it.
+    marks = materialize(
+        salted_join(placed(settled), blocks.hint("merge"), block, ["request_id"], "inner", hot=crowded)
         .where(F.col("request_id").between(F.col("start_id"), F.col("end_id")))
         .where(F.col("settled_in") >= F.col("run_id"))
         .select(*runs.columns, "request_id", F.lit(False).alias("is_end"))
         .union(runs.select("*", "end_id", F.lit(True)))
     )
-    # Later runs settle ids too, so it is a run's range and not its log that says how large it is.
-    every_id = expand_ranges(runs, "start_id", "end_id", "request_id")
-    marks = Timeline.of(every_id, ["run_id"], ["request_id", "is_end"]).with_previous(marks)
+    marks = Timeline.of(marks, ["run_id"], ["request_id", "is_end"]).with_previous(marks)
     after_previous = F.try_add("previous.request_id", F.lit(1))
     before_mark = F.try_subtract("request_id", F.lit(1))
     gap = {
@@ -62,20 +73,28 @@ def as_new_runs(ranges: DataFrame, last_run_id: int) -> DataFrame:
         "run_id": F.col("row_no") + last_run_id,
         "started_at": F.current_timestamp(),
     }
-    return numbered.withColumns(new_run).select(*TABLES["fetch_runs"].names, "resumes_run_id")
+    return numbered.withColumns(new_run).select(*RESUMABLE_RUN.names)
 
 
 def resume_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the id ranges that each run still has to fetch, and write them as new runs.
 
-    They go to ``resume/fetch_runs``, which ``fetch_live`` and ``ingest`` take like any other runs.
+    The folder ``resume`` is then a ``data_dir`` for the ingest jobs: it holds these runs, and two
+    response logs that are still empty.
     """
     runs = read_table(spark, data_dir, "fetch_runs")
     responses = read_table(spark, data_dir, "todo_responses")
+    folder = f"{output_root(spark, output_dir)}/resume"
     written = publish_table(
         as_new_runs(unsettled_ranges(runs, responses), highest_run_id(runs, responses)),
-        f"{output_root(spark, output_dir)}/resume/fetch_runs",
+        f"{folder}/fetch_runs.parquet",
     )
+    for log in ("todo_responses", "user_responses"):
+        make_folder(spark, f"{folder}/{log}.parquet")
     id_count = (F.col("end_id") - F.col("start_id") + 1).alias("id_count")
     resumed = F.col("resumes_run_id").alias("run_id")
     return written.select(resumed, "site_id", "start_id", "end_id", id_count)
+
+
+def _block(number: str) -> Column:
+    return F.expr(f"shiftright({number}, bits)")

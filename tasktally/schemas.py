@@ -84,4 +84,8 @@ TABLES = {
     "todo_responses": _struct(request_id=LongType(), **_RESPONSE),
     "user_responses": _struct(**_RESPONSE),
     "raw_files": _struct(folder_id=LongType(), file_path=StringType(), file_text=StringType()),
+    "site_addresses": _struct(site_id=LongType(), base_url=StringType()),
 }
+
+# A run may also name the earlier run whose gap it fills.
+RESUMABLE_RUN = StructType([*TABLES["fetch_runs"], StructField("resumes_run_id", LongType())])

@@ -5,8 +5,13 @@ dealt to as many *lanes* as the limit allows, and a lane makes one request at a
 becomes a log row, failures included, so Spark's task retries never multiply the request retries.
 """
 
+import base64
 import http.client
+import math
 import queue
+import random
+import re
+import ssl
 import sys
 import threading
 import time
@@ -15,13 +20,15 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from itertools import islice
+from itertools import count, islice
 from typing import NamedTuple, Protocol
-from urllib.parse import urlsplit
+from urllib.parse import SplitResult, unquote, urlsplit
+from urllib.request import getproxies, proxy_bypass
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tasktally.functions.answers import FINAL_STATUS_CLASSES, FIRST_WAIT_SECONDS, RETRYABLE_FAILURES
@@ -33,6 +40,7 @@ USERS_PATH = "/users"
 TIMEOUT_SECONDS = 10.0
 
 _PROTOCOLS = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
+_ADDRESS = re.compile(r"(?ia)https?://(\[[0-9a-f:]+\]|[\w{}.-]+)(:(\d|\{site_id\})+)?(/[!-~]*)?")
 _LANES_AT_ONCE_PER_TASK = 128
 _ROWS_PER_BATCH = 256
 
@@ -62,18 +70,28 @@ class Connection(Protocol):
 
 
 class HttpConnection:
-    """A kept-alive HTTP or HTTPS connection that follows no redirects."""
+    """A kept-alive HTTP or HTTPS connection that follows no redirects.
+
+    It goes through the proxy that the executor's ``HTTP_PROXY``, ``HTTPS_PROXY`` or ``ALL_PROXY``
+    names, unless ``NO_PROXY`` lists the host.
+    """
 
     def __init__(self, base_url: str, timeout: float):
         address = urlsplit(base_url)
-        self._prefix = address.path.rstrip("/")
-        self._http = _PROTOCOLS[address.scheme](address.netloc, timeout=timeout)
+        self._prefix, self._headers = address.path.rstrip("/"), {"Accept": "application/json"}
+        proxy = _proxy_for(address)
+        peer = (proxy.hostname, proxy.port or 80) if proxy else (address.netloc,)
+        self._http = _PROTOCOLS[address.scheme](*peer, timeout=timeout)
+        if proxy and address.scheme == "https":
+            self._http.set_tunnel(address.netloc, headers=_credentials(proxy))
+        elif proxy:
+            self._prefix = f"http://{address.netloc}{self._prefix}"
+            self._headers |= _credentials(proxy)
 
     def get(self, path: str) -> Answer:
         """Make one attempt. After a failure the next one connects anew."""
         try:
-            self._http.request("GET", self._prefix + path, headers={"Accept": "application/json"})
-            response = self._http.getresponse()
+            response = self._ask(path)
             return Answer(response.status, _as_text(response.read()))
         except TimeoutError:
             failure = "timeout"
@@ -88,34 +106,63 @@ class HttpConnection:
         """Close the socket, if it is open."""
         self._http.close()
 
+    def _ask(self, path: str) -> http.client.HTTPResponse:
+        """A server may close an idle socket at any time. Finding that out is not an attempt."""
+        is_reused = self._http.sock is not None
+        try:
+            self._http.request("GET", self._prefix + path, headers=self._headers)
+            return self._http.getresponse()
+        except (ConnectionError, ssl.SSLEOFError):
+            if not is_reused:
+                raise
+        self.close()
+        return self._ask(path)
+
+
+class NoAddress:
+    """The link to a site whose address is missing or unusable. Asking again would not help."""
+
+    def get(self, path: str) -> Answer:
+        """Fail at once."""
+        return Answer(failure="protocol")
+
+    def close(self) -> None:
+        """There is nothing to release."""
+
 
 @dataclass(frozen=True)
 class Service:
-    """Where and how to ask. ``base_url`` may contain ``{site_id}``."""
+    """Where and how to ask. ``base_url`` may contain ``{site_id}``; without it sites have their own."""
 
-    base_url: str
+    base_url: str | None = None
     timeout: float = TIMEOUT_SECONDS
     first_wait: float = FIRST_WAIT_SECONDS
     connect: Callable[[str, float], Connection] = HttpConnection
     sleep: Callable[[float], None] = time.sleep
 
     def __post_init__(self) -> None:
-        address = urlsplit(self.base_url)
-        if address.scheme not in _PROTOCOLS or not address.netloc:
+        if self.base_url is not None and not _is_address(self.base_url):
             raise ValueError(f"{self.base_url!r} is not an http:// or https:// address")
 
-    def work_lane(self, lane: dict) -> Iterator[dict]:
-        """Make a lane's requests one after another, giving a log row for each attempt."""
+    def work_lane(self, lane: dict, until: float = math.inf) -> Iterator[dict]:
+        """Make a lane's requests for one run in turn, giving a log row for each attempt.
+
+        It stops after the request during which the monotonic clock passes ``until``.
+        """
         if lane["first_id"] is None:
             request_ids = [None]
         else:
             request_ids = range(lane["first_id"], lane["last_id"] + 1, lane["step"])
         origin = {"run_id": lane["run_id"], "site_id": lane["site_id"]}
-        with closing(self.connect(self.base_url.format(**origin), self.timeout)) as connection:
+        address = self.base_url.format(**origin) if self.base_url else lane["base_url"]
+        link = self.connect(address, self.timeout) if _is_address(address) else NoAddress()
+        with closing(link) as connection:
             for request_id in request_ids:
                 path = USERS_PATH if request_id is None else TODO_PATH.format(request_id=request_id)
                 for attempt in self._attempts(connection, path, lane["max_retries"]):
                     yield {"request_id": request_id, **origin, **attempt}
+                if time.monotonic() >= until:
+                    return
 
     def _attempts(self, connection: Connection, path: str, allowed: int) -> Iterator[dict]:
         for made in range(allowed):
@@ -134,26 +181,37 @@ class Service:
                 return
 
 
-def request_lanes(lanes: DataFrame, service: Service) -> DataFrame:
+def request_lanes(lanes: DataFrame, service: Service, seconds: float) -> DataFrame:
     """The log of working all lanes. Every action on it asks the service again, so write it once.
 
-    A lane has a ``run_id``, ``site_id`` and ``max_retries``, and asks for every ``step``-th todo
-    from ``first_id`` to ``last_id``. With a null ``first_id`` it asks for the users, and its log
-    rows have a null ``request_id``.
+    A lane is a list of ``stints``. Each has a ``run_id``, ``site_id``, ``base_url`` and
+    ``max_retries``, and asks for every ``step``-th todo from ``first_id`` to ``last_id``. With a
+    null ``first_id`` it asks for the users, and its log rows have a null ``request_id``.
+
+    A task starts no request after so many ``seconds``, but for the first of its first lanes. The
+    order of lanes is drawn anew each time, so slow ones cannot keep the same others waiting.
     """
     schema = TABLES["todo_responses"]
     arrow_schema = to_arrow_schema(schema)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        until, places = time.monotonic() + seconds, count()
+
+        def work_stints(stints: list[dict], place: int) -> Iterator[dict]:
+            for number, stint in enumerate(stints):
+                if time.monotonic() < until or (number == 0 and place < _LANES_AT_ONCE_PER_TASK):
+                    yield from service.work_lane(stint, until)
+
         for batch in batches:
-            with closing(_interleaved(map(service.work_lane, batch.to_pylist()))) as log:
+            with closing(_interleaved(map(work_stints, batch["stints"].tolist(), places))) as log:
                 while rows := list(islice(log, _ROWS_PER_BATCH)):
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     # Sending this module along spares installing the package on the executors.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     tasks = int(lanes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return lanes.repartition(tasks, "run_id", "first_id").mapInArrow(work, schema)
+    lot = F.xxhash64(F.lit(random.getrandbits(31)), "stints")
+    return lanes.repartition(tasks, lot).sortWithinPartitions(lot).mapInArrow(work, schema)
 
 
 def _interleaved(lanes: Iterable[Iterator[dict]]) -> Iterator[dict]:
@@ -183,6 +241,28 @@ def _interleaved(lanes: Iterable[Iterator[dict]]) -> Iterator[dict]:
         future.result()
 
 
+def _is_address(base_url: str | None) -> bool:
+    return bool(base_url and _ADDRESS.fullmatch(base_url))
+
+
+def _proxy_for(address: SplitResult) -> SplitResult | None:
+    proxies = getproxies()
+    proxy = proxies.get(address.scheme) or proxies.get("all")
+    if not proxy or proxy_bypass(address.netloc):
+        return None
+    parts = urlsplit(proxy if "://" in proxy else f"http://{proxy}")
+    if parts.scheme != "http":
+        raise ValueError(f"only http:// proxies are supported, not {parts.scheme}://")
+    return parts
+
+
+def _credentials(proxy: SplitResult) -> dict[str, str]:
+    if proxy.username is None:
+        return {}
+    pair = unquote(f"{proxy.username}:{proxy.password or ''}")
+    return {"Proxy-Authorization": f"Basic {base64.b64encode(pair.encode()).decode()}"}
+
+
 def _as_text(content: bytes) -> str | None:
     """JSON is UTF-8. Other bytes count as no body rather than being saved with letters lost."""
     try:

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tasktally.operators.activity import owner_activity
 from tasktally.operators.cleaning import flatten_users
 from tasktally.operators.stacking import stack
 from tasktally.schemas import TABLES
+from tasktally.sinks.editions import current_edition
 from tasktally.sources.paths import matching_paths
 
 BATCH_SIZE_SETTING = "spark.tasktally.streamBatchBytes"
@@ -15,9 +17,12 @@ DEFAULT_BATCH_BYTES = 256 * 2**30
 _SOURCES = {"todos": "todo_responses", "users": "user_responses"}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """One input table, under its declared schema. Of one that a job published, the last edition."""
+    path = f"{data_dir}/{name}.parquet"
+    return spark.read.schema(schema or TABLES[name]).parquet(current_edition(spark, path) or path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

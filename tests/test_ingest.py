@@ -4,6 +4,7 @@ import json
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tasktally.operators.joins import DuplicateKeyError
 from tasktally.plans.end_to_end import end_to_end_run, run_stages
@@ -33,7 +34,7 @@ FIRST_RUN = {
 
 def published(root):
     folders = [*root.glob("processed/*"), *root.glob("reports/*")]
-    return {folder.name: "".join(parts(folder)) for folder in folders}
+    return {folder.name: "".join(parts(folder)) for folder in folders if folder.is_dir()}
 
 
 def test_how_requests_end(spark, tables):
@@ -104,12 +105,39 @@ def test_merging_again_keeps_the_records(spark, tables, out):
     assert [row[-1] for row in second] == ["kept", "unchanged", "unchanged"]
 
 
+def test_a_late_older_run_changes_no_merged_record(spark, tables, out):
+    for run_id in (9, 2):
+        log = [answer(run_id, 1, todo_body(1, title=f"run {run_id}"))]
+        merged = merge_fetched_todos(spark, tables(todo_responses=log), out)
+    assert rows_of(merged, "title", "merge_action") == [("run 9", "unchanged")]
+
+
+def test_a_body_too_large_to_decode_fails_the_load_unless_it_is_broken(spark, tables, out):
+    body = "[" + "1e1," * 11_000_000 + "{}]"
+    cut_short = tables(user_responses=[answer(1, None, body[:9_000_000])])
+    assert raw_user_snapshot_replace(spark, cut_short, out).isEmpty()
+    with pytest.raises(PySparkException, match="too large to decode"):
+        raw_user_snapshot_replace(spark, tables(user_responses=[answer(1, None, body)]), out)
+
+
+def test_vast_ranges_are_resumed_without_listing_their_ids(spark, tables, out):
+    runs = [run(1, 1, 10**12), run(2, -(2**61), 2**61)]
+    log = [answer(1, 7, todo_body(7)), answer(2, 10**12, "{}", 404)]
+    assert rows_of(resume_ranges(spark, tables(fetch_runs=runs, todo_responses=log), out)) == [
+        (1, 1, 1, 6, 6),
+        (1, 1, 8, 10**12 - 1, 10**12 - 8),
+        (2, 1, -(2**61), 10**12 - 1, 2**61 + 10**12),
+        (2, 1, 10**12 + 1, 2**61, 2**61 - 10**12),
+    ]
+    assert rows_of(ingest_raw_data(spark, f"{out}/resume", out), "run_id") == [(3,), (4,), (5,), (6,)]
+
+
 def test_unsettled_ranges_become_valid_new_runs(spark, tables, out):
     top = 2**63 - 1
     runs = [run(5, 1, 1_000_000, max_retries=7), run(6, top - 1, top)]
     log = [answer(9, 3, "{}", 404), answer(4, 9, todo_body(9)), answer(6, top, todo_body(1))]
     resume_ranges(spark, tables(fetch_runs=runs, todo_responses=log), out)
-    resumed = valid_runs(published_table(spark, f"{out}/resume/fetch_runs"))
+    resumed = valid_runs(published_table(spark, f"{out}/resume/fetch_runs.parquet"))
     assert rows_of(resumed, "run_id", "start_id", "end_id", "max_retries") == [
         (10, 1, 2, 7),
         (11, 4, 1_000_000, 7),

@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import sys
 import time
 from unittest.mock import MagicMock, patch
@@ -10,9 +11,11 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
+from tasktally.__main__ import main
 from tasktally.plans.end_to_end import run_live
-from tasktally.plans.ingest.live import fetch_live, response_log
+from tasktally.plans.ingest.live import fetch_live, live_service_ingest, response_log
 from tasktally.plans.ingest.raw_layer import raw_todo_upsert
+from tasktally.plans.ingest.resume import resume_ranges
 from tasktally.plans.monitoring.health import run_peak_concurrency
 from tasktally.sinks.ledger import Ledger
 from tasktally.sources.service import Answer, HttpConnection, Service
@@ -24,12 +27,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class SlowSite:
-    """Has one user and all todos but every fifth, and takes a moment to answer."""
+    """Has one user and all todos but every fifth, and takes a moment to answer. Site 13 is dead."""
 
     def __init__(self, base_url, timeout):
-        pass
+        self.is_dead = "site-13." in base_url
 
     def get(self, path):
+        if self.is_dead:
+            time.sleep(1)
+            return Answer(failure="timeout")
         time.sleep(0.03)
         if path == "/users":
             return Answer(200, json.dumps([user(1)]))
@@ -41,6 +47,13 @@ class SlowSite:
 
 
 SLOW_SERVICE = Service("http://site-{site_id}.invalid", connect=SlowSite)
+EMPTY_ANSWER = b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\n{}"
+
+
+@pytest.fixture(autouse=True)
+def no_proxies(monkeypatch):
+    for name in [name for name in os.environ if name.lower().endswith("_proxy")]:
+        monkeypatch.delenv(name)
 
 
 @pytest.mark.parametrize(
@@ -108,7 +121,7 @@ def test_a_restart_continues_after_the_last_stored_wave(spark, tables, out):
     def append_once(log, rows):
         if log.exists():
             raise OSError
-        append(log, rows)
+        return append(log, rows)
 
     with patch.object(Ledger, "append", append_once), pytest.raises(OSError):
         fetch_live(runs, SLOW_SERVICE, str(out), ids_per_lane=2)
@@ -147,3 +160,64 @@ def test_bad_parameters_are_refused_before_any_request(spark, out, settings, fau
     with pytest.raises(ValueError, match=fault):
         run_live(spark, SLOW_SERVICE, out, *settings)
     assert not out.exists()
+
+
+def test_a_kept_alive_socket_that_the_server_closed_costs_no_attempt():
+    def socket_for_one_answer(*_):
+        return MagicMock(**{"makefile.side_effect": [io.BytesIO(EMPTY_ANSWER), io.BytesIO()]})
+
+    with patch("socket.create_connection", side_effect=socket_for_one_answer) as dial:
+        connection = HttpConnection("http://todos.invalid", 10.0)
+        assert [connection.get("/users") for _ in range(4)] == [Answer(200, "{}")] * 4
+    assert dial.call_count == 4
+
+
+@pytest.mark.parametrize(
+    ("base_url", "peer", "request_line"),
+    [
+        ("http://todos.invalid/v1", ("gate.invalid", 3128), b"GET http://todos.invalid/v1/users "),
+        ("https://todos.invalid", ("gate.invalid", 3128), b"CONNECT todos.invalid:443 "),
+        ("http://near.invalid", ("near.invalid", 80), b"GET /users "),
+    ],
+)
+def test_proxy_settings_are_honoured(monkeypatch, base_url, peer, request_line):
+    # The proxy's user and password are made up for the test.
+    monkeypatch.setenv("ALL_PROXY", "http://a:b@gate.invalid:3128")
+    monkeypatch.setenv("NO_PROXY", "near.invalid")
+    with patch("socket.create_connection") as dial:
+        dial.return_value.makefile.return_value = io.BytesIO(b"HTTP/1.1 502 No\r\n\r\n")
+        HttpConnection(base_url, 10.0).get("/users")
+    sent = dial.return_value.sendall.call_args.args[0]
+    assert dial.call_args.args[0] == peer and sent.startswith(request_line)
+    assert (b"Proxy-Authorization: Basic YTpi" in sent) == (peer[0] == "gate.invalid")
+
+
+def test_a_dead_site_holds_up_no_other_and_loses_no_id(spark, tables, out):
+    runs = [run(1, 1, 3, 13, concurrency=1, max_retries=1), run(2, 1, 4, concurrency=2)]
+    listed = read_table(spark, tables(fetch_runs=runs), "fetch_runs")
+    todo_log, _ = fetch_live(listed, SLOW_SERVICE, str(out), wave_seconds=0.9)
+    first_wave = response_log(spark, out).entries(before=1).dropna(subset=["request_id"])
+    assert rows_of(first_wave, "run_id", "request_id") == [(1, 1), (2, 1), (2, 2), (2, 3), (2, 4)]
+    assert rows_of(todo_log.where("run_id = 1"), "request_id") == [(1,), (2,), (3,)]
+
+
+def test_the_gaps_of_a_resumed_run_share_its_limit_and_its_users_request(spark, tables, out):
+    log = [answer(1, number, todo_body(number)) for number in range(2, 81, 2)]
+    resume_ranges(spark, tables(fetch_runs=[run(1, 1, 80, concurrency=1)], todo_responses=log), out)
+    with patch("tasktally.__main__.Service", return_value=SLOW_SERVICE):
+        assert main(["runs", "--data-dir", f"{out}/resume", "--output-dir", str(out)]) == 0
+    made = response_log(spark, out).read()
+    assert rows_of(made, "request_id") == [(number,) for number in [*range(1, 80, 2), None]]
+    flights = rows_of(made.dropna(subset=["request_id"]), "sent_at", "logged_at")
+    assert all(ended <= began for (_, ended), (began, _) in zip(flights, flights[1:]))
+
+
+def test_sites_can_have_addresses_of_their_own(spark, tables, out):
+    addresses = {1: "https://a.invalid:8443/V1/", 2: "a.invalid", 3: "", 4: None}
+    data = tables(
+        fetch_runs=[run(site_id, 1, 2, site_id) for site_id in range(1, 6)],
+        site_addresses=[{"site_id": key, "base_url": url} for key, url in addresses.items()],
+    )
+    saved = live_service_ingest(spark, data, Service(connect=SlowSite), out)
+    assert rows_of(saved, "site_id", "todos_saved") == [(1, 2), (2, 0), (3, 0), (4, 0), (5, 0)]
+    assert response_log(spark, out).read().where("failure = 'protocol'").count() == 12
