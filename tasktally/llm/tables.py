@@ -10,7 +10,5 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def severity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two flags of ``labels`` as a ``grade``: 0 harmless, 1 toxic, 2 toxic and of low quality."""
-    toxic, worthless = F.col("toxic") > 0, F.col("quality").eqNullSafe(0)
-    grade = F.when(toxic & worthless, 2).otherwise(toxic.cast("int"))
-    return corpus_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    """The column ``toxic`` of ``labels``, which may hold flags or grades, as ``grade``."""
+    return corpus_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))

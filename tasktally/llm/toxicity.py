@@ -2,8 +2,9 @@
 
 A text has one score: a weighted sum over its words. The chance that its grade lies above the k-th
 is the logistic function of that score less the k-th threshold. All thresholds share the weights,
-so these chances never contradict each other. An L1 penalty leaves all but the telling words at
-zero, which keeps the harmless words of a long text from adding up to a verdict.
+so these chances never contradict each other. An L1 penalty, which is lighter the surer it is that
+a word is commoner in toxic texts (after Wang and Manning, 2012), leaves all but the telling words
+at zero. So the harmless words of a long text neither add up to a verdict nor cancel one.
 """
 
 from dataclasses import dataclass
@@ -22,6 +23,9 @@ from tasktally.operators.stacking import stack
 _MOST_GRADES = 32
 _FIRST_WORKING_SET = 256
 _NARROWEST_GAP = 1e-6
+_STANDARD_ERRORS = 2
+# A word counts for less in a text with more distinct words, within these limits.
+_SHORT_TEXT, _USUAL_TEXT, _LONG_TEXT = 50, 200, 800
 
 
 @dataclass(frozen=True)
@@ -49,14 +53,21 @@ class SeverityModel:
 
 
 def fit_severity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 4000, penalty: float = 0.5
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 4000,
+    penalty: float = 0.5,
+    flag_grades: int = 3,
 ) -> SeverityModel:
     """Learn from the ``docs`` to whose ``doc_id`` the ``labels`` give a whole ``grade`` from 0 up.
 
     It uses at most ``max_rows`` whole texts: the same number of each grade, picked by a hash of
-    their id and weighted back to the grade's true share. Every word of them is a feature.
+    their id. Every word of them is a feature. Harmless and toxic texts weigh the same in all, and
     ``penalty`` is the L1 cost of a unit of weight, in units of one text's log-likelihood.
 
+    Labels that are only 0 and 1 are flags. The flagged texts are then divided evenly into so many
+    ``flag_grades``, by how thickly they hold the words that tell them from the others.
+
     Labels with a null id or grade, or a negative grade, are passed over. A document with several
     has the highest, and copies of a text count once. With one grade the model always gives that
     grade, and with none it gives 0.
@@ -97,13 +108,8 @@ def fit_severity(
         .toArrow()
         .sort_by([("grade", "ascending"), ("digest", "ascending")])
     )
-    grades, rank, taken = np.unique(sample["grade"], return_inverse=True, return_counts=True)
-    share = np.array([sizes[grade] for grade in grades]) / sum(sizes.values())
     words, values = (Ragged.of_lists(sample[name].combine_chunks()) for name in ("words", "values"))
-    columns, vocabulary = pd.factorize(words.values.view(np.uint64))
-    matrix = Sparse(words.row_of_value(), columns, values.values, (len(rank), len(vocabulary)))
-    weights, thresholds = fit_cumulative_link(matrix, rank, (share / taken * len(rank))[rank], penalty)
-    return SeverityModel(grades, thresholds, pd.Series(weights, vocabulary)[weights != 0])
+    return _fit_sample(words, values.values, sample["grade"].to_numpy(), penalty, flag_grades)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -147,6 +153,32 @@ def fit_cumulative_link(
         )
 
 
+def _fit_sample(
+    words: Ragged, values: np.ndarray, grade: np.ndarray, penalty: float, flag_grades: int
+) -> SeverityModel:
+    rows, is_toxic = words.row_of_value(), grade > grade.min()
+    columns, vocabulary = pd.factorize(words.values.view(np.uint64))
+    evidence = _evidence(columns, is_toxic[rows])
+    matrix = Sparse(rows, columns, values * evidence[columns], (len(grade), len(vocabulary)))
+    balance = len(grade) / 2 / np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
+    if grade.max() == 1 and flag_grades > 1:
+        score = matrix.times(fit_cumulative_link(matrix, grade, balance, penalty)[0])
+        cuts = np.quantile(score[is_toxic], np.arange(1, flag_grades) / flag_grades)
+        grade = is_toxic * (1 + np.searchsorted(cuts, score))
+    grades, rank = np.unique(grade, return_inverse=True)
+    weights, thresholds = fit_cumulative_link(matrix, rank, balance, penalty)
+    return SeverityModel(grades, thresholds, pd.Series(weights * evidence, vocabulary)[weights != 0])
+
+
+def _evidence(columns: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
+    """The log odds by which each word at least leans to toxic texts, by Wilson's interval."""
+    usual, spread = (in_toxic.sum() + 1) / (len(in_toxic) + 2), _STANDARD_ERRORS**2
+    toxic, texts = np.bincount(columns, in_toxic) + usual, np.bincount(columns) + 1
+    margin = _STANDARD_ERRORS * np.sqrt(toxic * (texts - toxic) / texts + spread / 4)
+    least = (toxic + spread / 2 - margin) / (texts + spread)
+    return np.log(np.maximum(least / (1 - least) * (1 - usual) / usual, 1))
+
+
 def _fit_working_set(
     features: Sparse,
     weights: np.ndarray,
@@ -190,9 +222,10 @@ def _likelihood(
 
 
 def _features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """Each text's distinct words, and for each the logarithm of one more than its count."""
+    """Each text's distinct words, valued by the logarithm of their count and by its length."""
     words, counts = plain_words(texts).tally()
-    return words, np.log2(1 + counts).astype(np.float32)
+    scale = np.sqrt(_USUAL_TEXT / np.clip(words.counts, _SHORT_TEXT, _LONG_TEXT))
+    return words, (np.log2(1 + counts) * np.repeat(scale, words.counts)).astype(np.float32)
 
 
 def _severity(spark: SparkSession, model: SeverityModel) -> Column:
