@@ -74,8 +74,8 @@ def scan_licenses(
     Rows that share an id, a null one too, count as one document. Templates with a null are passed
     over. No documents or no templates give no rows.
     """
-    if not 0.6 <= containment <= 1 or not 0 < miss_rate < 1:
-        raise ValueError("containment must be from 0.6 to 1, and the miss rate between 0 and 1")
+    if not 0.7 <= containment <= 1 or not 0 < miss_rate < 1:
+        raise ValueError("containment must be from 0.7 to 1, and the miss rate between 0 and 1")
     templates = standard_templates(docs.sparkSession) if templates is None else templates
     notices = (
         templates.select("license", _words(F.col("text")).alias("words"))
@@ -103,9 +103,12 @@ def scan_licenses(
         .distinct()
     )
 
-    wanted = notices.select("template", "license", "length", _shingles("words").alias("wanted"))
+    wanted = notices.withColumn("wanted", _shingles("words"))
     share = F.size(F.array_intersect("wanted", _shingles("stretch"))) / F.size("wanted")
-    match = F.struct(share.alias("containment"), "length", (-F.col("word")).alias("earliness"))
+    from_word = F.slice("stretch", F.least("word", slack) + 1, F.col("length"))
+    in_place = F.size(F.array_compact(F.zip_with("words", from_word, lambda a, b: F.when(a == b, 1))))
+    earliness = (-F.col("word")).alias("earliness")
+    match = F.struct(share.alias("containment"), "length", in_place.alias("in_place"), earliness)
     verified = (
         retrieved.join(F.broadcast(wanted), "template")
         .groupBy("doc_id", "license")

@@ -18,7 +18,6 @@ import secrets
 from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ from tasktally.llm.words import GOLDEN, mix
 from tasktally.operators.joins import lookup_join
 from tasktally.operators.timeline import Timeline
 from tasktally.session import output_root, ship_library
-from tasktally.sources.paths import full_path
+from tasktally.sources.paths import full_path, worker_file_system
 
 SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<i8"), ("attempt", "<i8"), ("offset", "<u4"), ("n_tokens", "<u4")])
 
@@ -268,8 +267,8 @@ def _with_part(keyed: DataFrame, parts: int) -> DataFrame:
 
 
 def _file(folder: str, kind: str, number: int, attempt: int) -> tuple[FileSystem, str]:
-    file_system, root = FileSystem.from_uri(quote(folder, safe=":/@"))
-    return file_system, f"{root.rstrip('/')}/{kind}/{number:013d}-{attempt:016x}.bin"
+    file_system, root = worker_file_system(folder)
+    return file_system, f"{root}/{kind}/{number:013d}-{attempt:016x}.bin"
 
 
 def _open(folder: str, kind: str, number: int, attempt: int) -> pa.NativeFile:
