@@ -64,7 +64,8 @@ class SeedIndex:
             # Only words under a seed can be under a tile. One marked word stands for each gap.
             seeded = np.unique(places[np.isin(entries, shared), None] + np.arange(self._min_match))
             gaps = np.flatnonzero(np.diff(seeded) > 1) + 1
-            text, origin = np.insert(document[seeded], gaps, MARKED_IN_TEXT), np.insert(seeded, gaps, 0)
+            text = np.insert(document[seeded], gaps, MARKED_IN_TEXT)
+            origin = np.insert(seeded, gaps, 0)
             pattern = self._words.values[self._item_starts[item] : self._item_starts[item + 1]]
             tiles = sorted(greedy_tiles(pattern, text, self._min_match))
             coverage = sum(tile.length for tile in tiles) / len(pattern)
@@ -141,5 +142,6 @@ def _with_leaks(
         .groupBy("digest")
         .agg(F.sort_array(F.collect_set("leak"), asc=False).alias("leaks"))
     )
-    joined = salted_join(docs.select(row.alias("row"), digest), found, ["digest"], ["row"])
+    keyed = docs.select(row.alias("row"), "doc_id", digest)
+    joined = salted_join(keyed, found, ["digest"], ["doc_id"])
     return joined.select("row", F.coalesce("leaks", F.array()).alias("leaks"))

@@ -117,7 +117,8 @@ def near_duplicate_vectors(
         F.coalesce("leader", "first").alias("leader"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
     )
-    found = salted_join(rows.select("vec_id", "name"), groups, ["name"], ["vec_id"], nulls_match=True)
+    named = rows.select("vec_id", "name")
+    found = salted_join(named, groups, ["name"], ["vec_id"], nulls_match=True)
     component = F.coalesce("leader", "vec_id")
     return found.select(
         "vec_id",

@@ -225,4 +225,5 @@ def _overlaps(
     node: np.ndarray, other: np.ndarray, bucket: np.ndarray | None, weight: np.ndarray
 ) -> pa.Table:
     bucket = pa.nulls(len(node), pa.int64()) if bucket is None else bucket
-    return pa.table([node, other.view(np.int64), bucket, weight], ["node", "other", "bucket", "weight"])
+    columns = [node, other.view(np.int64), bucket, weight]
+    return pa.table(columns, ["node", "other", "bucket", "weight"])

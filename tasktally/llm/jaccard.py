@@ -125,20 +125,18 @@ def _is_enough(overlap, size, other_size, share: Fraction):
 
 
 def _profiles(sets: DataFrame, overlaps: DataFrame, share: Fraction) -> DataFrame:
-    """Each set with its ``crowds``, their ``weights``, their total as ``crowded``, and a ``prefix``.
+    """Each set with its ``crowds``, their ``weights``, which total ``crowded``, and a ``prefix``.
 
     The prefix lists the buckets of so many of the set's smallest crowds that the others weigh too
     little for a link. Two sets that are linked by crowds alone share a bucket of their prefixes.
     """
     from_largest = Window.partitionBy("node").orderBy(F.desc("bucket"))
+    listed = F.sort_array(F.collect_list(F.struct("other", "weight", "bucket", "onward")))
     crowds = (
         overlaps.where(F.col("bucket").isNotNull())
         .withColumn("onward", F.sum("weight").over(from_largest))
         .groupBy("node")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("other", "weight", "bucket", "onward"))).alias("all"),
-            F.sum("weight").alias("crowded"),
-        )
+        .agg(listed.alias("all"), F.sum("weight").alias("crowded"))
     )
     needed = F.col("size") * share.numerator
     prefix = F.filter("all", lambda crowd: crowd["onward"] * share.denominator >= needed)
@@ -186,11 +184,12 @@ def _crowd_links(profiles: DataFrame, share: Fraction) -> DataFrame:
     def similar(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
         crowds = (Ragged.of_lists(side["crowds"]) for side in (left, right))
         overlap = shared_weight(*crowds, Ragged.of_lists(left["weights"]).values)
-        return _is_enough(overlap, left["size"].to_numpy()[:, None], right["size"].to_numpy(), share)
+        size, other_size = (side["size"].to_numpy() for side in (left, right))
+        return _is_enough(overlap, size[:, None], other_size, share)
 
-    likeness = F.struct(F.xxhash64("size", "crowds").alias("hash"), F.col("crowds")[0].alias("crowd"))
+    likeness = F.struct(F.xxhash64("size", "crowds"), F.col("crowds")[0])
     dense = profiles.where(F.size("prefix") > 0).withColumn("likeness", likeness)
-    alike = [F.first(name).alias(name) for name in ("size", "crowded", "crowds", "weights", "prefix")]
+    alike = [F.first(name).alias(name) for name in ("size", "crowds", "weights", "prefix")]
     twins = scratch_table(
         dense.groupBy("likeness").agg(
             F.min("node").alias("node"), F.sum("copies").alias("copies"), *alike

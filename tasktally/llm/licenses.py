@@ -99,14 +99,15 @@ def scan_licenses(
     retrieved = (
         _bands(windows)
         .join(F.broadcast(index), "band")
-        .select("doc_id", "template", F.greatest(word, F.lit(0)).alias("word"), stretch.alias("stretch"))
+        .withColumns({"word": F.greatest(word, F.lit(0)), "stretch": stretch})
+        .select("doc_id", "template", "word", "stretch")
         .distinct()
     )
 
     wanted = notices.withColumn("wanted", _shingles("words"))
     share = F.size(F.array_intersect("wanted", _shingles("stretch"))) / F.size("wanted")
     from_word = F.slice("stretch", F.least("word", slack) + 1, F.col("length"))
-    in_place = F.size(F.array_compact(F.zip_with("words", from_word, lambda a, b: F.when(a == b, 1))))
+    in_place = F.size(F.array_remove(F.zip_with("words", from_word, F.equal_null), False))
     earliness = (-F.col("word")).alias("earliness")
     match = F.struct(share.alias("containment"), "length", in_place.alias("in_place"), earliness)
     verified = (
@@ -122,10 +123,10 @@ def scan_licenses(
 def _scales(notices: DataFrame, containment: float, miss_rate: float) -> dict[int, Scale]:
     """The scale of the templates of each length. Those of one width get the most bands of any."""
     words, lengths = notices.agg(F.sum("length"), F.collect_set("length")).first()
-    if lengths and (words > _MOST_TEMPLATE_WORDS or min(lengths) < _SHORTEST_TEMPLATE):
-        raise ValueError(
-            f"templates need {_SHORTEST_TEMPLATE} words each, and {_MOST_TEMPLATE_WORDS} in all at most"
-        )
+    if lengths and min(lengths) < _SHORTEST_TEMPLATE:
+        raise ValueError(f"a template needs at least {_SHORTEST_TEMPLATE} words")
+    if lengths and words > _MOST_TEMPLATE_WORDS:
+        raise ValueError(f"the templates have more than {_MOST_TEMPLATE_WORDS} words in all")
     needed = {length: scale_for(length - 1, containment, miss_rate) for length in lengths}
     by_width = {scale.width: scale for scale in sorted(needed.values())}
     return {length: by_width[scale.width] for length, scale in needed.items()}
@@ -157,7 +158,9 @@ def _bands(rows: DataFrame) -> DataFrame:
     starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, "scale.stride"))
     places = range(max(width for width, _ in _WINDOWS))
     hashed = [
-        F.when(place < width, F.xxhash64(F.get(words, start + place), F.get(words, start + place + 1)))
+        F.when(
+            place < width, F.xxhash64(F.get(words, start + place), F.get(words, start + place + 1))
+        )
         for place in places
     ]
     window = F.struct(*[shingle.alias(f"shingle_{place}") for place, shingle in enumerate(hashed)])

@@ -102,8 +102,8 @@ def pack_documents(
 def packed_pieces(sequences: DataFrame) -> DataFrame:
     """One row per piece of ``pack_documents``, with its ``sequence_id`` and its own ``ids``."""
     pieces = sequences.select(F.inline("pieces"), "sequence_id", "ids")
-    own = F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
-    return pieces.withColumn("ids", own)
+    skipped, size = (4 * F.col(name).cast("int") for name in ("offset", "length"))
+    return pieces.withColumn("ids", F.substring("ids", skipped + 1, size))
 
 
 def _encoded_groups(

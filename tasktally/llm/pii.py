@@ -8,6 +8,7 @@ neighbours, and so can find spans that no labeler knows.
 
 import re
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.9, 10
 _RELIABILITY_RANGE = (0.55, 0.99)
 _EM_PASSES = 100
 
-_SHAPES = [(re.compile(kind), mark) for kind, mark in (("[a-zß-ÿ]+", "a"), ("[A-ZÀ-Þ]+", "A"), (r"\d+", "0"))]
+_SHAPES = {"a": re.compile("[a-zß-ÿ]+"), "A": re.compile("[A-ZÀ-Þ]+"), "0": re.compile(r"\d+")}
 _NEXT_WORD = re.compile(r"\W{0,3}(\w{0,20})")
 
 _EXAMPLES = pa.list_(
@@ -58,7 +59,7 @@ class SpanModel:
         changed = [None] * len(texts)
         for position, text, spans in candidates(texts):
             parts, done = [], 0
-            for kind, start, end, _ in sorted(self._accepted(text, spans), key=lambda span: span[1]):
+            for kind, start, end, _ in sorted(self._accepted(text, spans), key=itemgetter(1)):
                 if start >= done:
                     parts += [text[done:start], f"<{kind.upper()}>"]
                 done = max(done, end)
@@ -95,7 +96,8 @@ def fit_span_model(docs: DataFrame, max_examples: int = 50_000) -> SpanModel:
         reliability[kind] = dict(zip(LABELERS, rates.tolist()))
         labels.update({(kind, *pattern.votes): chance for pattern, chance in zip(own, chances)})
     sample = examples.orderBy(F.xxhash64(*examples.columns)).take(max_examples)
-    return SpanModel(reliability, _train(sample, [labels[(row.kind, *row.votes)] for row in sample]))
+    weights = _train(sample, [labels[(row.kind, *row.votes)] for row in sample])
+    return SpanModel(reliability, weights)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -172,7 +174,7 @@ def _votes(text: str, span: Span) -> list[int]:
 def _surface(text: str, span: Span) -> list[int]:
     """What a span and its neighbours look like."""
     shape = found = text[span.start : span.end]
-    for characters, mark in _SHAPES:
+    for mark, characters in _SHAPES.items():
         shape = characters.sub(mark, shape)
     before = ["", "", *words_before(text, span)]
     described = {

@@ -12,12 +12,12 @@ _WORD = re.compile(r"[^\W\d_]+")
 # Strict forms: social security and North American phone numbers, keys and hashes, and so on.
 _PERSONAL_FORMS = {
     "number": r"\d{3}-\d{2}-\d{4}|(\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|0\d([ .]\d\d){4}",
-    "secret": r"[A-Z0-9]{20}|[a-z]{2,4}[_-]\w*[A-Z]\w{16,}|(?=\D*\d)(?=[^A-Z]*[A-Z])(?=[^a-z]*[a-z]).{20,}",
+    "secret": r"[A-Z0-9]{20}|(?=\D*\d)(?=[^A-Z]*[A-Z])(?=[^a-z]*[a-z]).{20,}",
     "spelled_email": r".*[\[(](?i:dot)[\])].*",
 }
 # Harmless things that look alike: dates, years, decimals, amounts, UUIDs and identifiers.
 _HARMLESS_FORMS = {
-    "number": r"\d{4}-\d\d-\d\d.*|\d\d?[.-]\d\d?[.-]\d{4}|[12]\d{3}([ -]+[12]\d{3})+|\d+\.\d+|.*000",
+    "number": r"\d{4}-\d\d-\d\d.*|(\d\d?[.-]){2}\d{4}|([12]\d{3}[ -]+)+[12]\d{3}|\d+\.\d+|.*000",
     "secret": r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|_*[A-Za-z]+([_-]+[A-Za-z]+\d{0,2})+_*",
     "address": r"(19|20)\d\d .*",
 }
@@ -68,7 +68,9 @@ _CUES = {
     "name": "dear dr frau herr madame mme monsieur mr mrs ms name patient prof señor señora sra",
 }
 _CUE_WORDS = {kind: frozenset(words.split()) for kind, words in _CUES.items()}
-_OTHER_CUES = frozenset("build checksum commit doi invoice isbn md order sha sku total version".split())
+_OTHER_CUES = frozenset(
+    "build checksum commit doi invoice isbn md order sha sku total version".split()
+)
 
 
 def pattern_vote(text: str, span: Span) -> int:

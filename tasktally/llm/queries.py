@@ -47,9 +47,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
+    def spelled(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
     def joined(spans: Column) -> Column:
-        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
-        return F.array_join(each, ",")
+        return F.array_join(F.transform(spans, spelled), ",")
 
     docs = corpus_table(spark, data_dir, "documents")
     return find_personal_data(docs, fit_span_model(docs)).select(
@@ -89,7 +91,8 @@ sizes AS (
     SELECT doc_id, count(shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 shared AS (
     SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n
-    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY 1, 2),
+    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY 1, 2),
 links AS (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * shared.n >= 85 * (x.n + y.n - shared.n)),
@@ -107,9 +110,9 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all documents as a token store, and give the place and checksum of each as read back."""
+    """Write all documents as a token store, and read back each one's place and checksum."""
     store = TokenStore.write(corpus_table(spark, data_dir, "documents"), output_dir, end_id=2)
-    return store.read(spark).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return store.read(spark).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +144,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 1,024 tokens, and give each piece's place and checksum."""
+    """Pack all documents into sequences of 1,024 ids, and give each piece's place and checksum."""
     pieces = packed_pieces(pack_documents(corpus_table(spark, data_dir, "documents")))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(

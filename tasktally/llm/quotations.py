@@ -129,14 +129,17 @@ def _passages(block: Column) -> Column:
         return F.struct(block["level"].alias("level"), key, size)
 
     text = F.lower(block["text"])
-    pieces = F.array_distinct(F.concat(F.array(text), F.split(text, "\n"), F.split(text, _SENTENCE_BREAK)))
+    pieces = F.array_distinct(
+        F.concat(F.array(text), F.split(text, "\n"), F.split(text, _SENTENCE_BREAK))
+    )
     plain = F.transform(pieces, lambda piece: F.regexp_replace(piece, r"[^\p{L}\p{N}]+", ""))
     return F.transform(F.array_except(plain, F.array(F.lit(""))), hashed)
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
     """For each ``node`` that replies to another, that ``parent``."""
-    passages = parsed.dropna(subset=["sent"]).select("node", "sent", "message_id", F.inline("passages"))
+    dated = parsed.where(F.col("sent").isNotNull())
+    passages = dated.select("node", "sent", "message_id", F.inline("passages"))
     originals = (
         passages.where(F.col("level") == 0)
         .groupBy("passage")

@@ -34,7 +34,12 @@ from tasktally.operators.timeline import Timeline
 from tasktally.session import output_root, ship_library
 from tasktally.sources.paths import full_path, worker_file_system
 
-SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<i8"), ("attempt", "<i8"), ("offset", "<u4"), ("n_tokens", "<u4")])
+SLOT = np.dtype(
+    {
+        "names": ["fingerprint", "shard", "attempt", "offset", "n_tokens"],
+        "formats": ["<u8", "<i8", "<i8", "<u4", "<u4"],
+    }
+)
 
 _PLACE = ["shard", "attempt", "offset", "n_tokens"]
 _LOCATED = "doc_id bigint, shard bigint, attempt bigint, offset bigint, n_tokens bigint"
@@ -125,7 +130,7 @@ class TokenStore:
         return self._with_ids(self._locate(keys))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Every stored row as in ``fetch``: through the index, and then those that it cannot name."""
+        """Every stored row as in ``fetch``: through the index, plus those that it cannot name."""
         documents = spark.read.schema(_LOCATED).parquet(f"{self.folder}/documents")
         firsts = _first_of_each_key(documents).select("shard", "offset")
         unnamed = documents.join(firsts, ["shard", "offset"], "left_anti")

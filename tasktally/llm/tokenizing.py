@@ -74,7 +74,8 @@ class Encoder:
         ids = []
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
-            ids += [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids += [each.ids for each in encoded]
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
         return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32, counts.sum()), counts)
 
@@ -108,10 +109,8 @@ class Encoder:
 
     def _cuts(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """Places where the byte-level split pattern surely cuts, whatever lies around them."""
-        raw = data.tobytes()
-        letter, stop, starts_word = (
-            np.frombuffer(raw.translate(kind), bool) for kind in (_LETTERS, _STOPS, self._word_starts)
-        )
+        raw, kinds = data.tobytes(), (_LETTERS, _STOPS, self._word_starts)
+        letter, stop, starts_word = (np.frombuffer(raw.translate(kind), bool) for kind in kinds)
         cut = np.zeros(len(data) + 1, bool)
         cut[:-2] = (data[:-1] == ord(" ")) & starts_word[1:]
         cut[1:-1] |= letter[:-1] & stop[1:]
@@ -120,15 +119,13 @@ class Encoder:
 
 
 def _keeps_words_apart(parts: dict) -> bool:
-    splitter = parts.get("pre_tokenizer") or {}
+    splitter, added = parts.get("pre_tokenizer") or {}, parts["added_tokens"]
     return (
         parts.get("normalizer") is None
         and not parts["model"].get("dropout")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or {*" .,\n"} & {*token["content"]}
-            for token in parts["added_tokens"]
-        )
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and all(set(token["content"]).isdisjoint(" .,\n") for token in added)
     )

@@ -88,13 +88,13 @@ def fit_severity(
 
     def listed(texts: pa.Array) -> pa.Array:
         words, values = _features(texts)
-        lists = [Ragged(each, words.counts).to_lists() for each in (words.values.view(np.int64), values)]
+        columns = (words.values.view(np.int64), values)
+        lists = [Ragged(column, words.counts).to_lists() for column in columns]
         return pa.StructArray.from_arrays(lists, ["words", "values"])
 
-    picked = stack(
-        graded.where(F.col("grade") == grade).orderBy(F.xxhash64("doc_id")).limit(max_rows // len(sizes))
-        for grade in sizes
-    )
+    quota = max_rows // len(sizes)
+    by_grade = (graded.where(F.col("grade") == grade) for grade in sizes)
+    picked = stack(rows.orderBy(F.xxhash64("doc_id")).limit(quota) for rows in by_grade)
     features = over_texts(spark, listed, "words array<bigint>, values array<float>")
     sample = (
         docs.select("doc_id", "text")
@@ -167,7 +167,8 @@ def _fit_sample(
         grade = is_toxic * (1 + np.searchsorted(cuts, score))
     grades, rank = np.unique(grade, return_inverse=True)
     weights, thresholds = fit_cumulative_link(matrix, rank, balance, penalty)
-    return SeverityModel(grades, thresholds, pd.Series(weights * evidence, vocabulary)[weights != 0])
+    by_word = pd.Series(weights * evidence, vocabulary)
+    return SeverityModel(grades, thresholds, by_word[weights != 0])
 
 
 def _evidence(columns: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
@@ -187,7 +188,7 @@ def _fit_working_set(
     row_weights: np.ndarray,
     penalty: float,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Thresholds are fitted as the first one and the logarithms of the gaps, so they stay ordered."""
+    """Thresholds are fitted as the first and the logarithms of the gaps, to keep their order."""
     size = len(weights)
 
     def unpacked(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -62,7 +62,7 @@ class RuleTrie:
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = "allow", block_bytes: int = 4 << 20
 ) -> DataFrame:
-    """For each row: ``page_id``, the ``host`` and ``path`` of its ``url``, ``rule`` and ``verdict``.
+    """Per row: ``page_id``, the ``host`` and ``path`` of its ``url``, ``rule`` and ``verdict``.
 
     ``rules`` have a ``host``, a ``path`` and a ``verdict``. A rule fits its host and all subdomains
     where the path starts with its own. The longest host wins, then the longest path, and in a tie

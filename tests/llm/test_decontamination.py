@@ -46,14 +46,18 @@ def test_tiles_are_the_greedy_ones(pattern, text, min_match):
 @pytest.mark.parametrize("block_bytes", [10**6, 200])
 def test_leaks_match_brute_force_in_one_block_or_many(hot_spark, block_bytes):
     items = [prose(f"item {number}", 8 + number, vocabulary=3) for number in range(12)]
-    texts = [prose(number % 50, number % 50, vocabulary=3) for number in range(60)] + [items[0]] * 30
+    texts = [
+        prose(number % 50, number % 50, vocabulary=3) for number in range(60)
+    ] + [items[0]] * 30
     expected = []
     for (doc_id, text), (item_id, item) in itertools.product(enumerate(texts), enumerate(items)):
         tiles = sorted(plain_tiles(item, text, 4))
         if (coverage := sum(length for *_, length in tiles) / len(item)) >= 0.5:
             expected.append((doc_id, coverage, item_id, tiles))
     docs, tests = (enumerate(map(" ".join, each)) for each in (texts, items))
-    found = find_leaks(documents(hot_spark, docs), benchmark(hot_spark, tests), block_bytes=block_bytes)
+    found = find_leaks(
+        documents(hot_spark, docs), benchmark(hot_spark, tests), block_bytes=block_bytes
+    )
     rows = found.collect()
     assert len(rows) == len(texts) and len(expected) > 50
     assert sorted((row.doc_id, *leak) for row in rows for leak in row.leaks) == sorted(expected)
@@ -62,11 +66,20 @@ def test_leaks_match_brute_force_in_one_block_or_many(hot_spark, block_bytes):
 def test_reordered_passages_go_and_odd_rows_stay(spark):
     item, filler = prose("item", 24), " ".join(prose("filler", 300_000))
     shuffled = ".\n".join(" ".join(item[start : start + 6]).upper() for start in (18, 6, 12, 0))
-    clean = [(1, None), (2, ""), (3, filler), (4, "yes no"), (4, "yes no"), (None, " ".join(item[:11]))]
+    clean = [
+        (1, None), (2, ""), (3, filler), (4, "yes no"), (4, "yes no"), (None, " ".join(item[:11]))
+    ]
     clean += [(5, " ".join(item[:6] * 10))]
     leaking = [(6, shuffled), (7, f"{filler} {shuffled}"), (None, " ".join(item[:12]))]
     leaking += [(8, "la " * 200_000)]
-    items = [(1, " ".join(item)), (1, " ".join(item)), (2, None), (3, ""), (4, "yes no"), (None, "la " * 50)]
+    items = [
+        (1, " ".join(item)),
+        (1, " ".join(item)),
+        (2, None),
+        (3, ""),
+        (4, "yes no"),
+        (None, "la " * 50),
+    ]
     docs = with_clashes(documents(spark, clean + leaking))
     kept = decontaminate(docs, with_clashes(benchmark(spark, items)))
     assert kept.dtypes == docs.dtypes

@@ -18,7 +18,9 @@ def turned(units, cosine, chance):
     """For each unit vector, another at exactly this cosine."""
     aside = chance.normal(size=units.shape)
     aside -= (aside * units).sum(axis=1, keepdims=True) * units
-    return cosine * units + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    return cosine * units + math.sqrt(
+        1 - cosine**2
+    ) * aside / np.linalg.norm(aside, axis=1)[:, None]
 
 
 def random_units(count, chance):
@@ -35,7 +37,9 @@ def test_links_match_brute_force(request, session):
     units = np.vstack([seeds, near, far, crowd, crowd[:30], np.repeat(seeds[2:3], 60, axis=0)])
     labels = np.arange(len(units)) % 2
     vectors = units * chance.choice([1, 4, 1e-3], (len(units), 1))
-    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    linked = (units @ units.T >= 0.98) & (
+        labels[:, None] == labels
+    ) & ~np.eye(len(units), dtype=bool)
     groups = components(len(units), np.argwhere(linked).tolist())
     expected = [(n, linked[n].sum(), min(group), min(group) == n) for n, group in enumerate(groups)]
 
@@ -54,14 +58,23 @@ def test_the_promised_recall_holds_at_any_size(vectors):
 
 
 def test_odd_rows(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
+    unusable = [
+        None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]
+    ]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 2)]
     rows += [(23, [1.0, 2.0, 0.0], 1), (24, [-1.0, -2.0], 1)]
-    group = [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e300, 2e300], 1), (None, [1e-300, 2e-300], 1)]
+    group = [
+        (30, [1.0, 2.0], 1),
+        (30, [1.0, 2.0], 1),
+        (31, [1e300, 2e300], 1),
+        (None, [1e-300, 2e-300], 1),
+    ]
     found = near_duplicate_vectors(with_clashes(embeddings(spark, rows + group)))
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
-    assert tuples(found) == in_order(alone + [(vec_id, 3, 30, vec_id == 30) for vec_id, _, _ in group])
+    assert tuples(found) == in_order(
+        alone + [(vec_id, 3, 30, vec_id == 30) for vec_id, _, _ in group]
+    )
 
 
 def test_a_cosine_right_at_the_threshold_links(spark):

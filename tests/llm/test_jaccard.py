@@ -23,7 +23,9 @@ def brute_force(rows, length, threshold):
     links = [
         (a, b)
         for a, b in itertools.combinations(range(len(rows)), 2)
-        if (shared := len(sets[a] & sets[b])) and Fraction(shared, len(sets[a] | sets[b])) >= threshold
+        if (
+            shared := len(sets[a] & sets[b])
+        ) and Fraction(shared, len(sets[a] | sets[b])) >= threshold
     ]
     degree = Counter(itertools.chain(*links))
     return in_order(
@@ -42,12 +44,16 @@ def tangled_corpus(seed):
             edited = list(chance.choice(members))
             for _ in range(chance.randint(0, 2)):
                 place = chance.randrange(len(edited))
-                edited[place : place + chance.randint(0, 2)] = prose(chance.random(), chance.randint(0, 2))
+                edited[place : place + chance.randint(0, 2)] = prose(
+                    chance.random(), chance.randint(0, 2)
+                )
             members.append(edited)
         texts += members
     texts += [prose("form", 60) + [f"field{number}"] for number in range(40)]
     texts += [prose("loose form", 28) + prose(f"own {number}", 4) for number in range(12)]
-    texts += [prose("loose form", 28), footer] + [footer + prose(number, number) for number in range(9)]
+    texts += [prose("loose form", 28), footer] + [
+        footer + prose(number, number) for number in range(9)
+    ]
     texts += [prose("chain", 200)[start : start + 50] for start in range(0, 120, 3)]
     texts += [prose(f"tiny {number}", chance.randint(0, 7), vocabulary=2) for number in range(40)]
     ids = chance.sample(range(-500, 500), len(texts))

@@ -37,7 +37,9 @@ def test_edited_copies_are_found_exactly_when_enough_is_left(spark):
 
 def test_each_standard_notice_gives_its_own_license_alone(spark):
     listed = [(name, text) for name, texts in NOTICES.items() for text in texts]
-    rows = [(number, f"Some words.\n# {text.upper()}\nMore.") for number, (_, text) in enumerate(listed)]
+    rows = [
+        (number, f"Some words.\n# {text.upper()}\nMore.") for number, (_, text) in enumerate(listed)
+    ]
     found = scan_licenses(documents(spark, rows)).drop("word")
     assert tuples(found) == [(number, name, 1.0) for number, (name, _) in enumerate(listed)]
 
@@ -45,18 +47,37 @@ def test_each_standard_notice_gives_its_own_license_alone(spark):
 def test_odd_rows(spark):
     long = " ".join(prose("long", 200_000))
     rows = [(1, None), (2, ""), (3, "all"), (4, f"all rights {long} rights reserved")]
-    rows += [(5, f"{long} the MIT License"), (None, "the MIT License"), (6, "CC BY 4.0"), (6, "CC BY 4.0")]
+    rows += [
+        (5, f"{long} the MIT License"),
+        (None, "the MIT License"),
+        (6, "CC BY 4.0"),
+        (6, "CC BY 4.0"),
+    ]
     rows += [(7, "Under the MIT License or the Apache License, Version 2.0")]
     found = scan_licenses(with_clashes(documents(spark, rows))).drop("containment")
     assert tuples(found) == in_order(
-        [(5, "MIT", 200_000), (None, "MIT", 0), (6, "CC-BY-4.0", 0), (7, "MIT", 1), (7, "Apache-2.0", 6)]
+        [
+            (5, "MIT", 200_000),
+            (None, "MIT", 0),
+            (6, "CC-BY-4.0", 0),
+            (7, "MIT", 1),
+            (7, "Apache-2.0", 6),
+        ]
     )
 
 
 def test_odd_templates_and_empty_tables(spark):
     docs = documents(spark, [(1, "free for all")])
-    tied = [("A", "free for all"), ("A", "free for all"), ("B", "Free, for all"), ("C", None), (None, "a b c")]
-    assert tuples(scan_licenses(docs, templates(spark, tied))) == [(1, "A", 1.0, 0), (1, "B", 1.0, 0)]
+    tied = [
+        ("A", "free for all"),
+        ("A", "free for all"),
+        ("B", "Free, for all"),
+        ("C", None),
+        (None, "a b c"),
+    ]
+    assert tuples(
+        scan_licenses(docs, templates(spark, tied))
+    ) == [(1, "A", 1.0, 0), (1, "B", 1.0, 0)]
     assert scan_licenses(docs, templates(spark, [])).count() == 0
     assert scan_licenses(documents(spark, [])).count() == 0
     for text in ("too short", "too long " * 60_000):

@@ -8,7 +8,12 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tasktally.llm.pii import estimate_reliability, find_personal_data, fit_span_model, mask_personal_data
+from tasktally.llm.pii import (
+    estimate_reliability,
+    find_personal_data,
+    fit_span_model,
+    mask_personal_data,
+)
 from tasktally.llm.pii_candidates import BASE_KINDS, candidates
 from tests.llm.corpus import documents, in_order, tuples, with_clashes
 
@@ -34,10 +39,14 @@ def plain_spans(text):
                 yield kind, *match.span()
 
 
-PARTS = [*"a_%@@..--+  ()01é🙂\n", "b.c", "255.", "256.", "0001.", "4111", "1111", "0000000", "+1 ", "٣"]
+PARTS = [
+    *"a_%@@..--+  ()01é🙂\n", "b.c", "255.", "256.", "0001.", "4111", "1111", "0000000", "+1 ", "٣"
+]
 
 
-@given(st.lists(st.lists(st.sampled_from(PARTS), max_size=40).map("".join), min_size=10, max_size=10))
+@given(
+    st.lists(st.lists(st.sampled_from(PARTS), max_size=40).map("".join), min_size=10, max_size=10)
+)
 @settings(deadline=None, max_examples=200)
 def test_base_spans_are_those_of_the_plain_patterns(texts):
     found = {position: spans for position, _, spans in candidates(pa.array(texts))}
@@ -97,10 +106,14 @@ def test_held_out_spans_are_told_from_their_look_alikes(spark):
 
 
 def test_the_classifier_finds_what_no_labeler_votes_on(spark):
-    surnames = ["".join(random.Random(number).choices("aeiklmnorst", k=6)).title() for number in range(300)]
+    surnames = [
+        "".join(random.Random(number).choices("aeiklmnorst", k=6)).title() for number in range(300)
+    ]
     texts = [f"signed by Maria {surname} today" for surname in surnames]
     model = fit_span_model(documents(spark, enumerate(texts + ["the band Loud Noise played"])))
-    assert model.masked(pa.array(["signed by Zorba Kliment today"])).to_pylist() == ["signed by <NAME> today"]
+    assert model.masked(
+        pa.array(["signed by Zorba Kliment today"])
+    ).to_pylist() == ["signed by <NAME> today"]
 
 
 def test_masking_and_odd_rows(spark):

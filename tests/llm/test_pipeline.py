@@ -28,7 +28,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     copies = [clean[0], (200, clean[1][1]), (201, f"{clean[2][1]} and more")]
     leaking = [(300, f"{text(300)} {text('item', 20)}")]
     private, masked = [(400, "ask ann@example.com")], [(400, "ask <EMAIL>")]
-    labels = [(number, 1, 0) for number in range(40)] + [(number, 1, 1) for number in range(100, 120)]
+    labels = [(number, 1, 0) for number in range(40)] + [
+        (number, 1, 1) for number in range(100, 120)
+    ]
     rows = clean + toxic + copies + leaking + private
     docs = write_corpus(spark, tmp_path, rows, labels, [(1, text("item", 20))])
 

@@ -66,14 +66,22 @@ def test_stored_tokens(spark, sample_dir):
     docs = texts_of(sample_dir, "documents")
     encoded = plain_ids(docs.values(), 2)
     starts = itertools.accumulate(map(len, encoded), initial=0)
-    expected = [(key, start, len(ids), checksum(ids)) for key, start, ids in zip(docs, starts, encoded)]
+    expected = [
+        (key, start, len(ids), checksum(ids)) for key, start, ids in zip(docs, starts, encoded)
+    ]
     assert tuples(queries.stored_tokens(spark, sample_dir)) == expected
 
 
 def test_packing_plan(spark, sample_dir):
     docs = texts_of(sample_dir, "documents")
     expected = [
-        (doc_id, start, len(ids[start : start + 1024]), checksum(ids[start : start + 1024]), len(ids))
+        (
+            doc_id,
+            start,
+            len(ids[start : start + 1024]),
+            checksum(ids[start : start + 1024]),
+            len(ids),
+        )
         for doc_id, ids in zip(docs, plain_ids(docs.values(), 0))
         for start in range(0, len(ids), 1024)
     ]

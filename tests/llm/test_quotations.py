@@ -18,9 +18,27 @@ def test_a_thread_with_nested_rewrapped_and_inline_quotes(spark):
     question = "Which day suits you? I can do any day but Friday."
     rows = [
         (10, "list", 1, "ann", question),
-        (11, "list", 2, "bob", "On Monday, Ann wrote:\n\n> WHICH day\r\n> suits you?\nTuesday, please."),
-        (12, "list", 4, "ann", "Done.\nBob wrote:\n>Ann wrote:\n> > Which day suits you?\n>Tuesday, please."),
-        (13, "list", 5, "cy", "> Which day suits you?\nNone.\n> I can do any day but Friday.\nA pity."),
+        (
+            11,
+            "list",
+            2,
+            "bob",
+            "On Monday, Ann wrote:\n\n> WHICH day\r\n> suits you?\nTuesday, please.",
+        ),
+        (
+            12,
+            "list",
+            4,
+            "ann",
+            "Done.\nBob wrote:\n>Ann wrote:\n> > Which day suits you?\n>Tuesday, please.",
+        ),
+        (
+            13,
+            "list",
+            5,
+            "cy",
+            "> Which day suits you?\nNone.\n> I can do any day but Friday.\nA pity.",
+        ),
         (14, "list", 6, "di", ">> Done.\n> This message was lost.\nAs Ann wrote:\nall is well"),
         (15, "other list", 7, "ed", "> Tuesday, please.\nWhat?"),
     ]
@@ -76,7 +94,11 @@ def test_odd_rows(spark):
             *[(3, 0, 3, None, 0, "said twice"), (4, 0, 4, None, 0, "said twice")],
             *[(3, 1, 5, 3, 1, "yes"), (3, 2, 5, 3, 1, "yes")],
             *[(6, 0, 6, None, 1, "no time"), (7, 0, 7, None, 1, "not later")],
-            *[(None, 0, None, None, 0, long), (None, 1, 8, None, 1, ""), (9, 0, 9, None, 50_000, "")],
+            *[
+                (None, 0, None, None, 0, long),
+                (None, 1, 8, None, 1, ""),
+                (9, 0, 9, None, 50_000, ""),
+            ],
         ]
     )
 

@@ -33,11 +33,24 @@ def test_the_trie_finds_the_longest_rule(listed, host, path):
 
 @pytest.mark.parametrize("block_bytes", [10**6, 40])
 def test_verdicts_in_one_block_or_many(spark, block_bytes):
-    listed = [("com", "/", "allow"), ("Example.com", "/en/", "block"), ("www.example.com", "/en/", "allow")]
-    listed += [("org", None, "allow"), ("org", "", "block"), (None, "/", "block"), ("net", "/", None)]
+    listed = [
+        ("com", "/", "allow"),
+        ("Example.com", "/en/", "block"),
+        ("www.example.com", "/en/", "allow"),
+    ]
+    listed += [
+        ("org", None, "allow"), ("org", "", "block"), (None, "/", "block"), ("net", "/", None)
+    ]
     long = "/en/" + "x/" * 200_000
     cases = [
-        (1, "https://WWW.Example.com/en/a?b#c", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        (
+            1,
+            "https://WWW.Example.com/en/a?b#c",
+            "www.example.com",
+            "/en/a",
+            "www.example.com/en/",
+            "allow",
+        ),
         (2, "http://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
         (2, "http://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
         (3, "http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),

@@ -29,7 +29,9 @@ def test_ngram_hashes_stand_for_their_words(texts, length):
 
 
 def test_plain_words_ignore_case_and_punctuation_in_any_script():
-    one, another = plain_words(pa.array(["“Ça VA—bien,\xa0merci!” 你好。", "ça va bien merci 你 好"])).rows()
+    one, another = plain_words(
+        pa.array(["“Ça VA—bien,\xa0merci!” 你好。", "ça va bien merci 你 好"])
+    ).rows()
     assert len(one) == 6 and one.tolist() == another.tolist()
 
 
