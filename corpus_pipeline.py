@@ -42,7 +42,8 @@ def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     masked, types = mask_personal_data(docs, fit_span_model(docs)), dict(docs.dtypes)
     if "n_chars" not in types:
         return masked
-    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast(types["n_chars"]), "n_chars"))
+    length = F.length("text").cast(types["n_chars"])
+    return masked.withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
