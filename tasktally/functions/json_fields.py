@@ -38,7 +38,7 @@ def with_json(rows: DataFrame, text: str) -> DataFrame:
         & F.col("_parsed").isNull()
         & F.json_array_length(sealed).eqNullSafe(2)
     )
-    complaint = F.format_string("a JSON text of %d bytes is too large to decode", F.octet_length(text))
+    complaint = F.format_string("JSON of %d bytes is too large to decode", F.octet_length(text))
     value = F.when(is_too_large, F.raise_error(complaint)).otherwise(value)
     return (
         rows.withColumn("_parsed", evaluated_once(parsed))

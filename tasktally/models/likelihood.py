@@ -64,7 +64,8 @@ class CompletionModel:
         odds = _owner_features(label, 1 - label)
         slots = min(_MOST_SLOTS, _SLOTS_PER_WORD * words.count() + 1)
         hashing = HashingTF(numFeatures=slots, inputCol="words", outputCol="word_vector")
-        listed = known_words(examples, words).groupBy("request_id").agg(F.collect_list("word").alias("words"))
+        by_todo = known_words(examples, words).groupBy("request_id")
+        listed = by_todo.agg(F.collect_list("word").alias("words"))
         described = _with_owner(examples, records).join(listed, "request_id", "left")
         filled = {"words": F.coalesce("words", F.array()), "label": label, **odds}
         described = hashing.transform(described.withColumns(filled))

@@ -81,7 +81,8 @@ def _deciding(
     An ordinary run's answers meet its settings in one task, and are reduced there. The few hot
     runs' settings are broadcast instead, and their answers are shuffled by request.
     """
-    answers, runs = responses.drop("site_id", "sent_at", "logged_at", "elapsed_ms"), valid_runs(runs)
+    runs = valid_runs(runs)
+    answers = responses.drop("site_id", "sent_at", "logged_at", "elapsed_ms")
     attempt, last = F.col("attempt"), F.col("max_retries")
     ends = was_asked & attempt.between(1, last) & (~calls_for_retry() | (attempt == last))
     kept = [*request, "site_id", "attempt", "status", "failure", "body"]

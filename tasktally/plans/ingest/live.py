@@ -76,8 +76,9 @@ def live_service_ingest(
 
 
 def _stints(runs: DataFrame) -> DataFrame:
-    """Each run's share of work for each ``lane``: every ``step``-th id, or in a null lane the users."""
-    runs = stack([runs, no_rows(runs.sparkSession, "resumes_run_id bigint, base_url string")]).select(
+    """Each run's work for each ``lane``: every ``step``-th id or, in a null lane, the users."""
+    optional = no_rows(runs.sparkSession, "resumes_run_id bigint, base_url string")
+    runs = stack([runs, optional]).select(
         *("run_id", "site_id", "base_url", "max_retries", "start_id", "end_id"),
         F.coalesce("resumes_run_id", "run_id").alias("origin"),
         F.col("concurrency").cast("long").alias("step"),

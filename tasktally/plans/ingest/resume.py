@@ -39,17 +39,18 @@ def unsettled_ranges(runs: DataFrame, responses: DataFrame) -> DataFrame:
     level = F.greatest(F.floor((size_bits - _FINEST_BITS) / _BITS_PER_LEVEL), F.lit(0))
     spans = runs.withColumn("bits", (_FINEST_BITS + _BITS_PER_LEVEL * level).cast("int"))
     levels = array_literal([bits for (bits,) in spans.select("bits").distinct().collect()], "int")
-    blocks = spans.withColumn("block", F.explode(F.sequence(_block("start_id"), _block("end_id"))))
+    each_block = F.explode(F.sequence(_block("start_id"), _block("end_id")))
+    # Spark's size estimate ignores the expansion, and might otherwise broadcast it.
+    blocks = spans.withColumn("block", each_block).hint("merge")
 
     def placed(ids: DataFrame) -> DataFrame:
         return ids.withColumn("bits", F.explode(levels)).withColumn("block", _block("request_id"))
 
     block = ["bits", "block"]
     crowded = find_hot_keys(placed(responses), block)
-    # A gap ends before each settled id of a run, and a last one at the end of its range. Spark's
-    # size estimate ignores the expansion into blocks, and without the hint might broadcast it.
+    # A gap ends before each settled id of a run, and a last one at the end of its range.
     marks = materialize(
-        salted_join(placed(settled), blocks.hint("merge"), block, ["request_id"], "inner", hot=crowded)
+        salted_join(placed(settled), blocks, block, ["request_id"], "inner", hot=crowded)
         .where(F.col("request_id").between(F.col("start_id"), F.col("end_id")))
         .where(F.col("settled_in") >= F.col("run_id"))
         .select(*runs.columns, "request_id", F.lit(False).alias("is_end"))

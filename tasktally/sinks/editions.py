@@ -91,7 +91,9 @@ def published_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def _publish(rows: DataFrame, path: str, suffix: str, save: Callable[[DataFrame, str], None]) -> None:
+def _publish(
+    rows: DataFrame, path: str, suffix: str, save: Callable[[DataFrame, str], None]
+) -> None:
     spark, pointer = rows.sparkSession, f"{path}.{suffix}"
     # This raises if someone's own file lies there, which is then left as it is.
     follow_pointer(spark, pointer)

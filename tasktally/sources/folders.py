@@ -126,14 +126,14 @@ def _entries(system: FileSystem, folder: str) -> list[FileInfo]:
 def _visit(
     paths: DataFrame, root: str, look: Callable[[FileSystem, str], Iterable[str]]
 ) -> DataFrame:
-    """Deal out each ``path`` below ``root`` to a task, and list what ``look`` has ``found`` there."""
+    """Deal each ``path`` below ``root`` to a task, and list what ``look`` has ``found`` there."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, top = worker_file_system(root)
         names = (path for batch in batches for path in batch["path"].to_pylist())
-        rows = ({"path": name, "found": each} for name in names for each in look(system, f"{top}/{name}"))
+        rows = ((name, found) for name in names for found in look(system, f"{top}/{name}"))
         while some := list(islice(rows, _FILES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some)
+            yield pa.record_batch([*map(pa.array, zip(*some))], ["path", "found"])
 
     ship_library(paths.sparkSession)
     tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))

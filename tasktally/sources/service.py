@@ -132,7 +132,7 @@ class NoAddress:
 
 @dataclass(frozen=True)
 class Service:
-    """Where and how to ask. ``base_url`` may contain ``{site_id}``; without it sites have their own."""
+    """Where and how to ask. ``base_url`` may hold ``{site_id}``, or be left to each site."""
 
     base_url: str | None = None
     timeout: float = TIMEOUT_SECONDS

@@ -119,4 +119,6 @@ def test_user_ids_are_checked_only_where_there_are_todos_to_join(spark, tables,
     twins = [user(1), user(1)]
     files = [*folder_files(1, [], twins), *folder_files(2, [todo_body(1)], twins)]
     clean_and_merge_folders(spark, tables(raw_files=files), out)
-    assert [row[:2] for row in csv_rows(out / "folders/processed/users_cleaned")] == [["1", "1"]] * 2
+    assert [
+        row[:2] for row in csv_rows(out / "folders/processed/users_cleaned")
+    ] == [["1", "1"]] * 2

@@ -23,7 +23,9 @@ def micros(seconds):
 def test_run_outcomes(result):
     runs = [run(1, 2, 1, concurrency=0), run(2, 1, 1, concurrency=0, max_retries=0)]
     runs += [run(3, 1, 1, max_retries=0), *[run(number, 1, 1) for number in range(4, 9)]]
-    todos = [answer(4, 1, "{}", 404), answer(4, 1, todo_body(1), attempt=2), answer(4, 2, todo_body(2))]
+    todos = [
+        answer(4, 1, "{}", 404), answer(4, 1, todo_body(1), attempt=2), answer(4, 2, todo_body(2))
+    ]
     todos += [answer(number, 1, todo_body(1), attempt=3) for number in (5, 6, 7)]
     todos += [answer(8, 1, todo_body(1), attempt=4)]
     users = [answer(5, None, []), answer(6, None, [{}, {"id": "1"}]), answer(7, None, [user(1)])]
@@ -87,7 +89,9 @@ def test_user_collection_changes_and_owners_as_of_each_run(result):
         (4, 1, 2, 1, "removed", "Arden", None, "Mill", None),
         (4, 1, 4, 1, "added", None, "Arden", None, "Mill"),
     ]
-    todos = [answer(number, 1, todo_body(1)) for number in (1, 3, 4)] + [answer(5, 1, todo_body(1, 2))]
+    todos = [
+        answer(number, 1, todo_body(1)) for number in (1, 3, 4)
+    ] + [answer(5, 1, todo_body(1, 2))]
     rows = {"todo_responses": todos, "user_responses": users}
     found = result("todos_with_owner_as_of_run", "run_id", "users_run_id", "city", **rows)
     assert found == [(1, None, None), (3, 2, "Arden"), (4, 4, "Brook"), (5, 4, None)]
@@ -205,7 +209,9 @@ def test_payload_verdicts_and_schema_drift(result):
         (3, "mistyped", "a"),
         (4, "ok", None),
     ]
-    assert result("payload_schema_drift", "field_name", "json_type", "listed", todo_responses=log) == [
+    assert result(
+        "payload_schema_drift", "field_name", "json_type", "listed", todo_responses=log
+    ) == [
         ("id", "null", True),
         ("id", "string", True),
         ("title", "string", True),
@@ -215,7 +221,9 @@ def test_payload_verdicts_and_schema_drift(result):
 
 def test_owners_compared_within_cities_and_companies(result):
     users = [user(1, lat="-0.5", lng="7"), user(2, lat="n/a", lng="7"), user(3, "Idle")]
-    todos = [todo(1, 1, True), todo(2, 1), todo(3, 1), todo(4, 2, True), todo(5, 9), todo(6, None, True)]
+    todos = [
+        todo(1, 1, True), todo(2, 1), todo(3, 1), todo(4, 2, True), todo(5, 9), todo(6, None, True)
+    ]
     expected = {
         "unmatched_user_ids": [
             (3, "no_todos", "Idle", 0, 0),
@@ -223,7 +231,9 @@ def test_owners_compared_within_cities_and_companies(result):
             (None, "no_user", None, 1, 1),
         ],
         "top_users_per_city": [("Arden", 1, 1, "Noor", 3, 0.75), ("Arden", 2, 2, "Noor", 1, 0.25)],
-        "user_standing_in_company": [(1, "Mill", 3, 1, 1 / 3, 1.0, 2), (2, "Mill", 1, 1, 1.0, 1 / 3, 1)],
+        "user_standing_in_company": [
+            (1, "Mill", 3, 1, 1 / 3, 1.0, 2), (2, "Mill", 1, 1, 1.0, 1 / 3, 1)
+        ],
         "company_workload_concentration": [("Mill", 3, 2, 2, 1.0, pytest.approx(2 / 3))],
         "completion_by_geo_cell": [(-1, 7, 1, 3, 1, 1 / 3), (None, None, 1, 1, 1, 1.0)],
         "completion_cube": [
@@ -238,7 +248,10 @@ def test_owners_compared_within_cities_and_companies(result):
 
 def test_spellings_and_linked_accounts(result):
     users = [user(1, city="New  Arden", email=" A@x.invalid"), user(4, phone="n/a")]
-    users += [user(2, city="new arden", email="a@x.invalid", phone="1-2"), user(3, city="new arden", phone="(12)")]
+    users += [
+        user(2, city="new arden", email="a@x.invalid", phone="1-2"),
+        user(3, city="new arden", phone="(12)"),
+    ]
     rows = {"raw_users": users, "raw_todos": [todo(1, 1), todo(2, 3), todo(3, 3, id=None)]}
     assert result("group_name_variants", **rows) == [
         ("city", "New  Arden", "new arden", 1, 1),
@@ -249,7 +262,9 @@ def test_spellings_and_linked_accounts(result):
 
 
 def test_titles(result):
-    todos = [todo(1, 1, True, "Pay  rent"), todo(2, 1, None, " pay rent "), todo(3, 2, False, "pay, pay")]
+    todos = [
+        todo(1, 1, True, "Pay  rent"), todo(2, 1, None, " pay rent "), todo(3, 2, False, "pay, pay")
+    ]
     todos.append(todo(4, title=None))
     assert result("repeated_todo_titles", raw_todos=todos) == [(1, "pay rent", 2, 1, 1)]
     by_word = [("pay", 3, 1, 2, 1 / 3), ("rent", 2, 1, 1, 0.5)]
@@ -260,7 +275,9 @@ def test_titles(result):
 
 def test_republish_outputs_keeps_what_a_load_leaves_empty(result):
     log = [answer(1, number, todo_body(None, 9, title="two\nlines")) for number in (1, 2)]
-    found = result("republish_outputs", raw_todos=[todo(1)], raw_users=[user(1)], todo_responses=log)
+    found = result(
+        "republish_outputs", raw_todos=[todo(1)], raw_users=[user(1)], todo_responses=log
+    )
     assert [row[2:] for row in found[:9]] == [(1, None)] * 3 + [(1, 1)] * 6
     assert found[9:] == [
         (2, "processed/todo_user_merged.csv", 2, None),

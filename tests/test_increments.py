@@ -5,7 +5,6 @@ from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tasktally.catalog import jobs
 from tasktally.operators.ranges import covering_ranges
@@ -52,7 +51,9 @@ def test_other_ids_and_times_are_not_touched(spark, tables, out, name):
     older, batch = stored_files(out), log(2, [1, 2, 3, 5000])
     add_file(data, "todo_responses", batch)
     with unreadable(older):
-        result = jobs()[name](spark, data if "stream" in name else tables(todo_responses=batch), out)
+        result = jobs()[name](
+            spark, data if "stream" in name else tables(todo_responses=batch), out
+        )
     assert sum(pq.read_metadata(file).num_rows for file in stored_files(out) - older) < 10
     columns = result.drop("merge_action").columns
     assert rows_of(result, *columns) == rows_of(query(data, statement(name)), *columns)
@@ -60,7 +61,9 @@ def test_other_ids_and_times_are_not_touched(spark, tables, out, name):
 
 def test_folding_the_raw_layer_lets_replaced_bodies_go(spark, tables, out, monkeypatch):
     monkeypatch.setattr(ledger, "FEWEST_DELTAS_TO_FOLD", 2)
-    loads = [[answer(run_id, n, todo_body(n, run_id)) for n in range(10)] for run_id in (2, 4, 3, 2, 1)]
+    loads = [
+        [answer(run_id, n, todo_body(n, run_id)) for n in range(10)] for run_id in (2, 4, 3, 2, 1)
+    ]
     for load in loads:
         stored = raw_todo_upsert(spark, tables(todo_responses=load), out)
     whole = tables(todo_responses=sum(loads, []))

@@ -165,7 +165,9 @@ def test_kinds_with_thousands_of_words_are_recovered(spark, tables):
     def title(kind):
         return " ".join(f"k{kind}w{chance.randrange(1500)}" for _ in range(chance.randint(2, 4)))
 
-    todos = read_todos(spark, tables(raw_todos=[todo(n, n % 3, title=title(n % 3)) for n in range(40_000)]))
+    todos = read_todos(
+        spark, tables(raw_todos=[todo(n, n % 3, title=title(n % 3)) for n in range(40_000)])
+    )
     model = TopicModel.fit(todos.where("request_id % 5 > 0"), topics=3)
     counts = model.assign(todos.where("request_id % 5 = 0")).groupBy("user_id", "topic_no").count()
     largest = rows_of(counts, "count", "user_id", "topic_no")[-3:]

@@ -70,7 +70,9 @@ def test_bodies_cross_one_exchange_even_with_a_hot_run(strained_spark, tables, p
     data = tables(fetch_runs=[run(1, 0, 99), run(2, 1, 1)], todo_responses=log)
     inputs = [read_table(strained_spark, data, name) for name in ("fetch_runs", "todo_responses")]
     plan = plan_of(deciding_todo_answers(*inputs))
-    shuffles = re.findall(r"\) Exchange\nInput.*(?:body|valueWithExtremumOrdering).*\n.*?\((.*)\)", plan)
+    shuffles = re.findall(
+        r"\) Exchange\nInput.*(?:body|valueWithExtremumOrdering).*\n.*?\((.*)\)", plan
+    )
     keys = [re.findall(r"(\w+)#", shuffle) for shuffle in shuffles]
     assert keys == [["run_id"], ["run_id", "request_id"]] and steps(plan)[-2] == "Union"
 
