@@ -5,17 +5,19 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tasktally.functions.arrays import array_literal
 from tasktally.functions.text import distinct_words
 from tasktally.models.vocabulary import known_words
 from tasktally.operators.activity import owner_counts
 from tasktally.operators.joins import salted_join
+from tasktally.operators.numbering import number_rows
 from tasktally.operators.skew import find_hot_keys
-from tasktally.session import cached, in_parallel, materialize, output_root, scratch_table
+from tasktally.session import in_parallel, materialize, output_root, scratch_table
 from tasktally.sinks.editions import next_edition, publish_table, published_table
 from tasktally.sinks.files import save_table
 from tasktally.sources.tables import read_todos, read_users
@@ -27,13 +29,13 @@ _PEERS = {"colleague_odds": "company_name", "neighbour_odds": "city"}
 
 # A word gets a weight if its todos' completion is this many standard errors from the overall rate.
 _WORD_EVIDENCE = 3.5
-# All such words are learned from. They are hashed into slots, and those in one share a weight.
-_SLOTS_PER_WORD = 64
+# All such words are learned from. If they outnumber the slots, those in one share a weight.
 _MOST_SLOTS = 1 << 20
 
 # Weights are rounded so that the order in which tasks add up gradients leaves no trace in them.
 _WEIGHT_DECIMALS = 4
 _LOG_ODDS_LIMIT = 15.0
+_ODDS_NOISE = 0.05
 
 
 @dataclass(frozen=True)
@@ -53,34 +55,29 @@ class CompletionModel:
         records, words = in_parallel(
             todos.sparkSession,
             lambda: materialize(_records(examples, users)),
-            lambda: scratch_table(_telling_words(examples, (done + 1) / (rows + 2))),
+            lambda: _telling_words(examples, (done + 1) / (rows + 2)),
         )
         if done in (0, rows):
-            weightless = words.withColumn("weight", F.lit(0.0))
+            weightless = words.select("word", F.lit(0.0).alias("weight"))
             return cls(math.log((done + 1) / (rows - done + 1)), {}, weightless, records)
 
         # A todo's own flag is taken out of its owner's record, or the record would give it away.
+        # A little noise hides the trace that this leaves where one owner has nearly all todos.
         label = F.col("completed").cast("int")
-        odds = _owner_features(label, 1 - label)
-        slots = min(_MOST_SLOTS, _SLOTS_PER_WORD * words.count() + 1)
-        hashing = HashingTF(numFeatures=slots, inputCol="words", outputCol="word_vector")
-        by_todo = known_words(examples, words).groupBy("request_id")
-        listed = by_todo.agg(F.collect_list("word").alias("words"))
+        noise = F.xxhash64("request_id") / 2.0**63 * _ODDS_NOISE
+        odds = {name: each + noise for name, each in _owner_features(label, 1 - label).items()}
+        slots = F.sort_array(F.collect_set(F.col("slot") + len(odds))).alias("slots")
+        listed = known_words(examples, words).groupBy("request_id").agg(slots)
         described = _with_owner(examples, records).join(listed, "request_id", "left")
-        filled = {"words": F.coalesce("words", F.array()), "label": label, **odds}
-        described = hashing.transform(described.withColumns(filled))
-        assembler = VectorAssembler(inputCols=[*odds, "word_vector"], outputCol="features")
+        width = len(odds) + min(words.count(), _MOST_SLOTS)
         regression = LogisticRegression(regParam=2 / rows, standardization=False, tol=2e-3)
-        with cached(assembler.transform(described).select("label", "features")) as training:
-            fitted = regression.fit(training)
+        fitted = regression.fit(_training_table(described, label, list(odds.values()), width))
         weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
-        slot = F.unwrap_udt("word_vector")["indices"][0]
-        weight = array_literal(weights[len(odds) :], "double")[slot].alias("weight")
-        hashed = hashing.transform(words.withColumn("words", F.array("word")))
+        weight = array_literal(weights[len(odds) :], "double")[F.col("slot")].alias("weight")
         return cls(
             round(fitted.intercept, _WEIGHT_DECIMALS),
             dict(zip(odds, weights)),
-            scratch_table(hashed.select("word", weight)),
+            scratch_table(words.select("word", weight)),
             records,
         )
 
@@ -149,13 +146,33 @@ def _records(examples: DataFrame, users: DataFrame) -> DataFrame:
 def _telling_words(examples: DataFrame, overall_rate: float) -> DataFrame:
     expected = F.count("*") * overall_rate
     evidence = F.abs(F.count_if("completed") - expected) / F.sqrt(expected * (1 - overall_rate) + 1)
-    return (
+    telling = (
         examples.select("completed", F.explode(distinct_words("title")).alias("word"))
         .groupBy("word")
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") >= _WORD_EVIDENCE)
-        .select("word")
     )
+    slot = ((F.col("row_no") - 1) % _MOST_SLOTS).cast("int").alias("slot")
+    return scratch_table(number_rows(telling, ["word"]).select("word", slot))
+
+
+def _training_table(rows: DataFrame, label: Column, odds: list[Column], width: int) -> DataFrame:
+    """Sparse vectors of the ``odds``, followed by a 1 in each of a row's ``slots``.
+
+    They are written as the structs in which vectors are stored, and read back as vectors. A
+    ``VectorAssembler`` would name every slot in the plan, which takes minutes for a wide vector.
+    """
+    slots = F.coalesce("slots", F.array())
+    vector = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(width).alias("size"),
+        F.concat(F.lit(list(range(len(odds)))), slots).alias("indices"),
+        F.concat(F.array(odds), F.array_repeat(F.lit(1.0), F.size(slots))).alias("values"),
+    )
+    path = output_root(rows.sparkSession, None)
+    rows.select(label.alias("label"), vector.alias("features")).write.parquet(path)
+    schema = StructType().add("label", "integer").add("features", VectorUDT())
+    return rows.sparkSession.read.schema(schema).parquet(path)
 
 
 def _with_owner(todos: DataFrame, records: DataFrame) -> DataFrame:
