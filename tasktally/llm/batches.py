@@ -14,6 +14,9 @@ from tasktally.session import ship_library
 # Small enough that the arrays made from one chunk stay in the processor's cache.
 CHUNK_BYTES = 1 << 19
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 class Ragged(NamedTuple):
     """Rows of differing length: all ``values`` end to end, and each row's count of them."""
@@ -117,6 +120,16 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]
         yield texts[piece].fill_null("")
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and have texts sent to Python in small batches unless a size is set.
+
+    Spark's own limit is 64 MiB, of which each task holds several copies outside the Java heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def over_texts(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str, text: str = "text"
 ) -> Column:
@@ -125,6 +138,6 @@ def over_texts(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for chunk in text_chunks(texts)])
 
-    ship_library(spark)
+    prepare_workers(spark)
     # The optimizer would otherwise repeat the call in each filter that uses its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(F.col(text).cast("string"))

@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasktally.llm.batches import Ragged, changes, ranges, runs, text_chunks
+from tasktally.llm.batches import Ragged, changes, prepare_workers, ranges, runs, text_chunks
 from tasktally.llm.words import mix, ngrams, spaced_words
 from tasktally.operators.skew import hot_key_rows
-from tasktally.session import scratch_table, settings_applied, ship_library
+from tasktally.session import scratch_table, settings_applied
 
 _SMALLEST_CROWD = 6
 _FRAGMENT_GRAMS = 1 << 20
@@ -75,7 +75,7 @@ def summed_overlaps(docs: DataFrame, shingler: Shingler, sets: int, grams: int)
     count the distinct sets of ``docs`` and their n-grams.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col("text").cast("string"))
     fragments = max(_FEWEST_FRAGMENTS, math.ceil(grams / _FRAGMENT_GRAMS))
     hot = spark.sparkContext.broadcast(_hot_grams(texts, shingler, sets))

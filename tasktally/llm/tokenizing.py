@@ -15,9 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tasktally.llm.batches import Ragged, ranges
+from tasktally.llm.batches import Ragged, prepare_workers, ranges
 from tasktally.llm.words import hash_spans
-from tasktally.session import ship_library
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -37,7 +36,7 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Br
     Without a path, it is the byte-level BPE vocabulary in the folder ``$TOKENIZER_DIR``.
     """
     path = tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(Encoder(Path(path).read_text(encoding="utf-8")))
 
 
