@@ -2,7 +2,9 @@
 
 Texts and templates are cut into overlapping windows of word pairs, or shingles. Each window has
 some bands of MinHashes, and a band in common names a template and where in the text it would lie.
-That stretch of the text is then checked for the exact share of the template's shingles.
+A band holds two: the first shingle in a random order, and the first in the reverse order (Ji et
+al., 2013), so one common phrase is not enough. The stretch of text that a band names is then
+checked for the exact share of the template's shingles.
 
 Templates have a window at every word, so a notice that is copied exactly always collides. The
 number of bands is computed so that one that is barely similar enough almost always does.
@@ -18,7 +20,6 @@ from pyspark.sql import functions as F
 from tasktally.functions.arrays import array_literal, evaluated_once
 from tasktally.llm.license_templates import NOTICES
 
-_HASHES_PER_BAND = 2
 # The width and stride of windows, in shingles. A template uses the widest that it holds two of.
 _WINDOWS = ((8, 4), (2, 1))
 _SHORTEST_TEMPLATE = 3
@@ -38,14 +39,14 @@ def scale_for(shingles: int, containment: float, miss_rate: float) -> Scale:
     """Windows and bands that find a template with at least 1 - ``miss_rate``.
 
     A copy in which the share ``containment`` of the shingles is intact holds some windows that do
-    not overlap. One of them has no more than its part of the changes, which bounds its Jaccard
-    similarity J to a window of the template. All bands miss it with (1 - J ** hashes) ** bands.
+    not overlap. One of them has no more than its part of the changes, which bounds what it shares
+    with a window of the template. A band collides if both ends of its order fall on shared ones.
     """
     for width, stride in _WINDOWS:
         if (whole := (shingles - stride + 1) // width) >= 2:
             break
     changed = (shingles - math.ceil(containment * shingles - 1e-9)) // whole
-    collides = ((width - changed) / (width + changed)) ** _HASHES_PER_BAND
+    collides = math.comb(width - changed, 2) / math.comb(width + changed, 2)
     return Scale(width, stride, math.ceil(math.log(miss_rate, 1 - collides)) if changed else 1)
 
 
@@ -164,15 +165,15 @@ def _bands(rows: DataFrame) -> DataFrame:
         for place in places
     ]
     window = F.struct(*[shingle.alias(f"shingle_{place}") for place, shingle in enumerate(hashed)])
-    # A narrow window repeats its first shingle, which changes no minimum.
+    # A narrow window repeats its first shingle, which changes no band.
     shingles = [F.coalesce(f"shingle_{place}", "shingle_0") for place in places]
-    seeds = [F.col("number") * _HASHES_PER_BAND + row for row in range(_HASHES_PER_BAND)]
-    minima = [F.least(*[F.xxhash64(each.bitwiseXOR(seed)) for each in shingles]) for seed in seeds]
+    ranks = [F.xxhash64(shingle.bitwiseXOR(F.col("number"))) for shingle in shingles]
+    band = F.xxhash64(width, "number", F.least(*ranks), F.greatest(*ranks))
     return (
         rows.withColumn("start", F.explode(starts))
         .select("*", F.inline(F.array(window)))
         .withColumn("number", F.explode(F.sequence(F.lit(1), "scale.bands")))
-        .select(*rows.columns, "start", F.xxhash64(width, "number", *minima).alias("band"))
+        .select(*rows.columns, "start", band.alias("band"))
     )
 
 
