@@ -79,7 +79,8 @@ def test_a_repeated_user_fails_before_anything_is_written(spark, tables, out):
 def test_without_users_only_the_todos_are_replaced(spark, data, tables, out):
     clean_and_merge(spark, data, out)
     assert clean_and_merge(spark, tables(raw_todos=TODOS[:1]), out).isEmpty()
-    sizes = {folder.name: len(csv_rows(folder)) for folder in (out / "processed").iterdir()}
+    folders = [path for path in (out / "processed").iterdir() if path.is_dir()]
+    sizes = {folder.name: len(csv_rows(folder)) for folder in folders}
     assert sizes == {"todos_cleaned": 1, "users_cleaned": 4, "todo_user_merged": 10}
 
 
