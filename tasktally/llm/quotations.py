@@ -5,6 +5,9 @@ it. A line's leading ``>`` marks give its quote level. Passages are hashed witho
 punctuation, so that quoted ones can be joined to the message that first wrote them.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +17,11 @@ from tasktally.operators.joins import salted_join
 from tasktally.operators.timeline import Timeline
 from tasktally.session import scratch_table
 
-_QUOTE_MARKS = r"^[ \t>]*> ?"
+_QUOTE_MARKS = " \t>"
 # How mail programs end the line that introduces a quote, in English, French, German and Spanish.
 _ATTRIBUTION = r"(?iU)\b(wrote|writes|a écrit|schrieb|escribió)\b[^:]{0,120}:\s*$"
-_SENTENCE_BREAK = r"[.!?]\s+|[。！？]|\n\n"
+_SENTENCE_ENDS = "!?。！？"
+_IGNORED = r"[^a-z.\n\p{L}\p{N}]+"
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -82,8 +86,10 @@ def _parsed(messages: DataFrame) -> DataFrame:
     lines = F.col("lines")
 
     def described(line: Column) -> Column:
-        marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
-        level, text = F.regexp_count(marks, F.lit(">")), F.regexp_replace(line, _QUOTE_MARKS, "")
+        bare = F.ltrim(line, F.lit(_QUOTE_MARKS))
+        marks = F.left(line, F.octet_length(line) - F.octet_length(bare))
+        level = F.when(line.contains(">"), F.length(F.translate(marks, " \t", ""))).otherwise(0)
+        text = F.when(level > 0, bare).otherwise(line)
         return F.struct(level.alias("level"), text.alias("text"))
 
     def is_said(line: Column, place: Column) -> Column:
@@ -99,7 +105,8 @@ def _parsed(messages: DataFrame) -> DataFrame:
         text = F.array_join(F.slice(lines, start + 1, end - start)["text"], "\n")
         return F.struct(F.get(lines, start)["level"].alias("level"), text.alias("text"))
 
-    split = F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), r"\r\n?|\n")
+    whole = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    split = F.split(_replaced(whole, ["\r\n", "\r"], "\n"), "\n")
     edges, count = F.filter(F.sequence(F.lit(0), F.size(lines)), begins_block), F.size("edges") - 1
     blocks = F.zip_with(F.slice("edges", 1, count), F.slice("edges", 2, count), block)
     unquoted = F.filter("blocks", lambda each: each["level"] == 0)["text"]
@@ -128,14 +135,21 @@ def _passages(block: Column) -> Column:
         key, size = F.xxhash64("channel", plain).alias("passage"), F.length(plain).alias("size")
         return F.struct(block["level"].alias("level"), key, size)
 
-    text = F.lower(block["text"])
-    pieces = F.array_distinct(
-        F.concat(F.array(text), F.split(text, "\n"), F.split(text, _SENTENCE_BREAK))
-    )
-    plain = F.transform(pieces, lambda piece: F.regexp_replace(piece, r"[^\p{L}\p{N}]+", ""))
+    def pieces(plain: Column) -> Column:
+        lines, sentences = _replaced(plain, ".", ""), _replaced(plain, "\n", "")
+        whole = F.array(_replaced(lines, "\n", ""))
+        return F.concat(whole, F.split(lines, "\n"), F.split(sentences, r"\."))
+
+    stopped = _replaced(_replaced(block["text"], " ,", ""), [*_SENTENCE_ENDS, "\n\n"], ".")
+    plain = F.transform(F.array(F.regexp_replace(F.lower(stopped), _IGNORED, "")), pieces)[0]
     return F.transform(F.array_except(plain, F.array(F.lit(""))), hashed)
 
 
+def _replaced(text: Column, marks: Iterable[str], by: str) -> Column:
+    """Plain replacements work on bytes, and are far cheaper than a pattern."""
+    return reduce(lambda so_far, mark: F.replace(so_far, F.lit(mark), F.lit(by)), marks, text)
+
+
 def _parents(parsed: DataFrame) -> DataFrame:
     """For each ``node`` that replies to another, that ``parent``."""
     dated = parsed.where(F.col("sent").isNotNull())
