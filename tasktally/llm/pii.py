@@ -116,10 +116,16 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 def mask_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``docs`` with each span in ``text`` replaced by its kind, such as ``<EMAIL>``.
 
-    Spans that overlap become one, named after the first. All else, null texts included, is kept.
+    Spans that overlap become one, named after the first. If there is a column ``n_chars``, a masked
+    text gets its new length there. All else, null texts included, is kept as it is.
     """
-    masked = over_texts(docs.sparkSession, model.masked, "string")
-    return docs.withColumn("text", F.coalesce(masked, "text"))
+    masked, types = F.col("masked"), dict(docs.dtypes)
+    row = F.col("row").withField("text", F.coalesce(masked, "row.text"))
+    if "n_chars" in types:
+        length = F.length(masked).cast(types["n_chars"])
+        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
+    changed = over_texts(docs.sparkSession, model.masked, "string").alias("masked")
+    return docs.select(F.struct("*").alias("row"), changed).select(row.alias("row")).select("row.*")
 
 
 def estimate_reliability(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -49,6 +49,18 @@ def test_held_out_texts_get_their_grade(spark):
     assert model.weights.equals(fit_severity(docs.repartition(3), known, max_rows=450).weights)
 
 
+def test_flags_are_divided_into_grades_by_how_thick_the_insults_are(spark):
+    texts = [
+        " ".join(prose(number, 60) + ["vile"] * max(number % 9 - 2, 0)) for number in range(450)
+    ]
+    docs = documents(spark, enumerate(texts))
+    flags = labels(spark, [(number, int("vile" in text)) for number, text in enumerate(texts)])
+    scored = sorted(score_severity(docs, fit_severity(docs, flags)).collect())[2:9]
+    severities = [row.expected_severity for row in scored]
+    assert severities == sorted(severities) and {row.grade for row in scored} == {0, 1, 2, 3}
+    assert [row.toxic for row in scored] == [False] + [True] * 6
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
     folder, held_out = str(data_root / "sf0.1"), F.col("doc_id") % 4 == 0
     docs, known = corpus_table(spark, folder, "documents"), severity_labels(spark, folder)
