@@ -39,11 +39,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind, and bring ``n_chars`` up to date. No document goes."""
-    masked, types = mask_personal_data(docs, fit_span_model(docs)), dict(docs.dtypes)
-    if "n_chars" not in types:
-        return masked
-    length = F.length("text").cast(types["n_chars"])
-    return masked.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    return mask_personal_data(docs, fit_span_model(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
