@@ -8,6 +8,7 @@ The rows compared are ``nodes``: each has a unique ``node`` id and stands for so
 """
 
 from collections.abc import Callable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,12 @@ from tasktally.session import scratch_table, ship_library
 
 LINKS_SCHEMA = "node bigint, partner bigint, links bigint"
 
-_BLOCK_ROWS = 768
-_BLOCK_VALUES = 1 << 19
+# Every row of a bucket is sent to as many cells as the bucket has blocks. So beyond a few blocks
+# they grow in size rather than in number, up to these limits.
+_FEW_BLOCKS = 8
+_MOST_BLOCK_ROWS = 8192
+_MOST_BLOCK_VALUES = 1 << 20
+_TILE_ROWS = 512
 _ROWS_COMPARED_TOGETHER = 96
 _MATRIX_COLUMNS = 1024
 
@@ -39,15 +44,16 @@ def links_in_buckets(nodes: DataFrame, memberships: DataFrame, similar: Similari
     ``partner`` in its group.
     """
     memberships = scratch_table(memberships)
-    block_rows = min(_BLOCK_ROWS, hot_key_rows(nodes.sparkSession))
-    blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("load") / _BLOCK_VALUES))
+    tile_rows, members = min(_TILE_ROWS, hot_key_rows(nodes.sparkSession)), F.count("*")
+    needed = F.greatest(members / _MOST_BLOCK_ROWS, F.sum("load") / _MOST_BLOCK_VALUES)
+    blocks = F.ceil(F.greatest(needed, F.least(members / tile_rows, F.lit(_FEW_BLOCKS))))
     shared = (
         memberships.groupBy("bucket")
         .agg(
             # Buckets with the same members get the same name, and so are compared as one.
             F.bit_xor(F.xxhash64("node")).alias("name"),
             blocks.alias("blocks"),
-            F.count("*").alias("members"),
+            members.alias("members"),
         )
         .where(F.col("members") > 1)
     )
@@ -75,7 +81,7 @@ def links_in_buckets(nodes: DataFrame, memberships: DataFrame, similar: Similari
             starts, sizes = runs(rows["cell"].to_numpy())
             pieces = slices(sizes, _ROWS_COMPARED_TOGETHER)
             together = (rows.slice(starts[piece.start], sizes[piece].sum()) for piece in pieces)
-            yield pa.concat_batches([_links_in_cells(some, similar) for some in together])
+            yield pa.concat_batches([_cell_links(some, similar, tile_rows) for some in together])
 
     ship_library(nodes.sparkSession)
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, LINKS_SCHEMA)
@@ -132,20 +138,25 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _links_in_cells(rows: pa.RecordBatch, similar: Similarity) -> pa.RecordBatch:
+def _cell_links(rows: pa.RecordBatch, similar: Similarity, tile_rows: int) -> pa.RecordBatch:
     node, copies, cell, on_left, on_right = (
         rows[name].to_numpy(zero_copy_only=False)
         for name in ("node", "copies", "cell", "on_left", "on_right")
     )
-    left, right = np.flatnonzero(on_left), np.flatnonzero(on_right)
-    sides = rows.take(left), rows.take(right)
-    linked = similar(*sides) & (cell[left, None] == cell[right])
-    # Where a block meets itself, each pair turns up in both orders.
-    linked &= (left[:, None] < right) | ~on_right[left, None]
-    if linked.any():
-        linked &= shared_weight(*(Ragged.of_lists(side["met_earlier"]) for side in sides)) == 0
-    at_left, at_right = np.nonzero(linked)
-    ends = np.stack([left[at_left], right[at_right]])
-    links = np.bincount(ends.ravel(), copies[ends[::-1]].ravel(), len(node)).astype(np.int64)
-    partner = node[lowest_connected(len(node), ends)]
-    return pa.record_batch({"node": node, "partner": partner, "links": links}).filter(links > 0)
+    links, lowest = np.zeros(len(node), np.int64), np.arange(len(node))
+    sides = (np.flatnonzero(on_side) for on_side in (on_left, on_right))
+    tiles = [np.split(side, range(tile_rows, len(side), tile_rows)) for side in sides]
+    for left, right in product(*tiles):
+        both = rows.take(left), rows.take(right)
+        linked = similar(*both) & (cell[left, None] == cell[right])
+        # Where a block meets itself, each pair turns up in both orders.
+        linked &= (left[:, None] < right) | ~on_right[left, None]
+        if linked.any():
+            linked &= shared_weight(*(Ragged.of_lists(side["met_earlier"]) for side in both)) == 0
+            links[left] += linked @ copies[right]
+            links[right] += copies[left] @ linked
+            at_left, at_right = np.nonzero(linked & (lowest[left, None] != lowest[right]))
+            ends = lowest[np.stack([left[at_left], right[at_right]])]
+            lowest = lowest_connected(len(node), ends)[lowest]
+    found = pa.record_batch({"node": node, "partner": node[lowest], "links": links})
+    return found.filter(links > 0)
