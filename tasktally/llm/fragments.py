@@ -34,7 +34,7 @@ _SAMPLES_PER_HOT_GRAM = 16
 _SIZE_CLASSES = 256
 _FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_SEGMENTS = "fragment bigint, nodes binary, starts binary, grams binary"
+_SEGMENTS = "fragment int, nodes binary, starts binary, grams binary"
 _OVERLAPS = "node bigint, other bigint, bucket bigint, weight bigint"
 
 
@@ -87,7 +87,10 @@ def summed_overlaps(docs: DataFrame, shingler: Shingler, sets: int, grams: int)
     def count(segments: pa.Table) -> pa.Table:
         return _partial_overlaps(segments, hot.value)
 
-    partial = texts.mapInArrow(cut, _SEGMENTS).groupBy("fragment").applyInArrow(count, _OVERLAPS)
+    # Fragments are of one size, so dealing them in turn fills tasks more evenly than hashing would.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    segments = texts.mapInArrow(cut, _SEGMENTS).repartitionById(tasks, "fragment")
+    partial = segments.groupBy("fragment").applyInArrow(count, _OVERLAPS)
     summed = partial.groupBy("node", "other", "bucket").agg(F.sum("weight").alias("weight"))
     with settings_applied(spark, _FREE_SHUFFLES_EARLY):
         return scratch_table(summed)
@@ -155,7 +158,7 @@ def _segments(node: np.ndarray, gram: np.ndarray, fragments: int, hot: pd.Series
     starts = [changes(owner) for owner in owners]
     return pa.record_batch(
         {
-            "fragment": fragment[order[firsts]].astype(np.int64),
+            "fragment": fragment[order[firsts]].astype(np.int32),
             "nodes": [owner[start].tobytes() for owner, start in zip(owners, starts)],
             "starts": [np.packbits(start).tobytes() for start in starts],
             "grams": Ragged(gram[order], counts).to_binary(),
