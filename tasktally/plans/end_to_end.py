@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tasktally.functions.rates import sums
 from tasktally.operators.activity import owner_activity
 from tasktally.operators.cleaning import USER_COLUMNS
+from tasktally.operators.joins import require_unique
 from tasktally.operators.stacking import no_rows
 from tasktally.plans.ingest.live import fetch_live, response_log, runs_to_fetch
 from tasktally.plans.ingest.raw_layer import RawLayer, ingest
@@ -64,13 +65,18 @@ def run_stages(
         if total == 0:
             return _stop(stage, saved)
 
-    todos, users = in_parallel(
+    def checked_users() -> DataFrame:
+        users = materialize(layer.users().select(*USER_COLUMNS))
+        require_unique(users, ["user_id"])
+        return users
+
+    todos, users = in_parallel(spark, lambda: materialize(layer.todos()), checked_users)
+    merged, reports = in_parallel(
         spark,
-        lambda: materialize(layer.todos()),
-        lambda: materialize(layer.users().select(*USER_COLUMNS)),
+        lambda: write_processed(todos, users, root),
+        lambda: publish_all(owner_activity(todos, users), root),
     )
-    merged = write_processed(todos, users, root)
-    return JobResult(saved, merged=merged, reports=publish_all(owner_activity(todos, users), root))
+    return JobResult(saved, merged=merged, reports=reports)
 
 
 def run_live(

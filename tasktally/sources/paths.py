@@ -57,5 +57,6 @@ def write_small_file(spark: SparkSession, location: str, content: bytes) -> None
 
 
 def _locate(spark: SparkSession, location: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    # Naming the class in one piece spares a call to the JVM for each of its packages.
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

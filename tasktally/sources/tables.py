@@ -20,9 +20,11 @@ _SOURCES = {"todos": "todo_responses", "users": "user_responses"}
 def read_table(
     spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
-    """One input table, under its declared schema. Of one that a job published, the last edition."""
+    """One input table, under its declared schema. Runs may have been published as editions."""
     path = f"{data_dir}/{name}.parquet"
-    return spark.read.schema(schema or TABLES[name]).parquet(current_edition(spark, path) or path)
+    if name == "fetch_runs":
+        path = current_edition(spark, path) or path
+    return spark.read.schema(schema or TABLES[name]).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
