@@ -3,18 +3,22 @@
 Between unit vectors, a cosine of c is a distance of sqrt(2 - 2c). Each table hashes a vector to
 the cell of a grid along some Gaussian directions. Vectors that share a cell in any table are then
 compared exactly, so no link is ever false.
+
+In a crowd of near copies, the exact check is against the crowd's centre. Vectors within half the
+allowed angle of it are all within that angle of each other, so their pairs need no comparing.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasktally.llm.batches import Ragged, ranges, slices
-from tasktally.llm.linking import linked_groups, links_in_buckets
+from tasktally.llm.linking import linked_groups, links_in_buckets, uncut_rows
 from tasktally.llm.words import mix
 from tasktally.operators.joins import salted_join
 from tasktally.session import scratch_table, ship_library
@@ -23,6 +27,8 @@ _WIDTH_IN_RADII = 5
 _FEWEST_PROJECTIONS = 8
 _NARROWEST_RADIUS = 1e-3
 _VALUES_AT_ONCE = 1 << 20
+_SAMPLES_PER_CROWD = 32
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -107,11 +113,10 @@ def near_duplicate_vectors(
         return same_space & (one @ another.T / lengths >= threshold)
 
     ship_library(vectors.sparkSession)
-    memberships = nodes.select(
-        "node", F.explode(_buckets(hashing)).alias("bucket"), F.size("vector").alias("load")
-    )
+    memberships = scratch_table(_memberships(nodes, hashing))
+    cliques = _cliques(nodes, memberships, hashing, threshold)
     compared = nodes.select("node", "copies", "space", "vector")
-    linked = linked_groups(nodes, links_in_buckets(compared, memberships, similar))
+    linked = linked_groups(nodes, links_in_buckets(compared, memberships, similar, cliques))
     groups = nodes.join(linked, "node", "left").select(
         "name",
         F.coalesce("leader", "first").alias("leader"),
@@ -128,6 +133,61 @@ def near_duplicate_vectors(
     )
 
 
+def _cliques(
+    nodes: DataFrame, memberships: DataFrame, hashing: StableHash, threshold: float
+) -> DataFrame | None:
+    """The ``clique`` of each ``node`` close to the centre of a crowd, or None without crowds.
+
+    The sample only finds where work can be saved. A node in no clique is compared as usual.
+    """
+    fewest = uncut_rows(nodes.sparkSession)
+    fraction = min(1.0, _SAMPLES_PER_CROWD / fewest)
+    # The buckets of one crowd mostly have the same lowest node, which so names the crowd.
+    crowded = scratch_table(
+        _memberships(nodes.sample(fraction, hashing.seed), hashing)
+        .groupBy("bucket")
+        .agg(F.min("node").alias("crowd"), F.count("*").alias("sampled"))
+        .where(F.col("sampled") > fewest * fraction)
+        .withColumn("weight", F.sum("sampled").over(Window.partitionBy("crowd")))
+    )
+    if crowded.isEmpty():
+        return None
+    # Each bucket votes with the whole weight of its name, or rival names would split a crowd.
+    gathered = scratch_table(
+        salted_join(memberships, crowded, ["bucket"], ["node"], "inner", nulls_match=True)
+        .groupBy("node", "crowd")
+        .agg(F.sum("weight").alias("votes"))
+        .groupBy("node")
+        .agg(F.max(F.struct("votes", "crowd"))["crowd"].alias("crowd"))
+        .join(nodes, "node")
+        .select("node", "crowd", "space", _unit_vector().alias("unit"))
+    )
+    by_axis = F.sort_array(F.collect_list(F.struct("axis", "total")))
+    centres = scratch_table(
+        gathered.select("node", "crowd", "space", F.posexplode("unit").alias("axis", "value"))
+        .groupBy("crowd", "space", "axis")
+        .agg(F.sum("value").alias("total"), F.min("node").alias("node"))
+        .groupBy("crowd", "space")
+        .agg(by_axis["total"].alias("centre"), F.min("node").alias("clique"))
+    )
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
+    return scratch_table(
+        salted_join(gathered, centres, ["crowd", "space"], ["node"], "inner", nulls_match=True)
+        .where(_dot("unit", "centre") > half_angle_cosine * F.sqrt(_dot("centre", "centre")))
+        .select("node", "clique")
+    )
+
+
+def _memberships(nodes: DataFrame, hashing: StableHash) -> DataFrame:
+    bucket = F.explode(_buckets(hashing)).alias("bucket")
+    return nodes.select("node", bucket, F.size("vector").alias("load"))
+
+
+def _dot(one: str, another: str) -> Column:
+    products = F.zip_with(one, another, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def _is_usable(vector: Column) -> Column:
     """Spark sorts NaN above infinity, so the extremes show any value that is not finite."""
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
@@ -142,15 +202,35 @@ def _scaled(vectors: Ragged, length: int) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _units(vectors: pa.Array, extra_values: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some rows of one length at a time, with the matrix of their unit vectors.
+
+    ``extra_values`` is how many numbers the caller derives from each, which bounds the matrix too.
+    """
+    lengths = Ragged.of_lists(vectors).counts
+    for piece in slices(lengths + extra_values, _VALUES_AT_ONCE):
+        for length in np.unique(lengths[piece]):
+            rows = piece.start + np.flatnonzero(lengths[piece] == length)
+            matrix = _scaled(Ragged.of_lists(vectors.take(rows)), length)
+            yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _unit_vector() -> Column:
+    def normalized(vectors: pa.Array) -> pa.Array:
+        given = Ragged.of_lists(vectors)
+        values, starts = np.zeros_like(given.values), given.offsets()
+        for rows, units in _units(vectors):
+            values[ranges(starts[rows], given.counts[rows])] = units.ravel()
+        return Ragged(values, given.counts).to_lists()
+
+    return F.arrow_udf(normalized, "array<double>")("vector")
+
+
 def _buckets(hashing: StableHash) -> Column:
     def buckets(spaces: pa.Array, vectors: pa.Array) -> pa.Array:
-        lengths = Ragged.of_lists(vectors).counts
-        cells = np.zeros((len(lengths), hashing.tables), np.uint64)
-        for piece in slices(lengths + hashing.tables * hashing.projections, _VALUES_AT_ONCE):
-            for length in np.unique(lengths[piece]):
-                rows = piece.start + np.flatnonzero(lengths[piece] == length)
-                matrix = _scaled(Ragged.of_lists(vectors.take(rows)), length)
-                cells[rows] = hashing.cells(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
+        cells = np.zeros((len(vectors), hashing.tables), np.uint64)
+        for rows, units in _units(vectors, hashing.tables * hashing.projections):
+            cells[rows] = hashing.cells(units)
         keys = cells.view(np.int64) ^ spaces.to_numpy()[:, None]
         return Ragged(keys.ravel(), np.full(len(keys), hashing.tables)).to_lists()
 

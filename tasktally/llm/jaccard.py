@@ -199,7 +199,7 @@ def _crowd_links(profiles: DataFrame, share: Fraction) -> DataFrame:
         "node", F.explode("prefix").alias("bucket"), (2 * F.size("crowds")).alias("load")
     )
     compared = twins.select("node", "copies", "size", "crowds", "weights")
-    found = scratch_table(links_in_buckets(compared, memberships, similar))
+    found = scratch_table(links_in_buckets(compared, scratch_table(memberships), similar))
 
     totals = found.groupBy("node").agg(F.sum("links").alias("outward"))
     shared = twins.join(totals, "node", "left").select(

@@ -2,7 +2,8 @@
 
 A bucket may hold a third of all rows, so it is cut into blocks, and each pair of blocks is a cell
 that one task compares as matrices. A cell returns link counts and a spanning forest, so its
-output grows with its rows and not with their pairs.
+output grows with its rows and not with their pairs. Rows that are known to be all linked, a
+*clique*, are counted rather than compared with each other.
 
 The rows compared are ``nodes``: each has a unique ``node`` id and stands for some ``copies``.
 """
@@ -12,7 +13,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasktally.llm.batches import Ragged, runs, slices
@@ -35,44 +36,44 @@ _MATRIX_COLUMNS = 1024
 Similarity = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 
 
-def links_in_buckets(nodes: DataFrame, memberships: DataFrame, similar: Similarity) -> DataFrame:
+def links_in_buckets(
+    nodes: DataFrame, memberships: DataFrame, similar: Similarity, cliques: DataFrame | None = None
+) -> DataFrame:
     """Compare every two nodes that share a bucket, once, however many buckets they share.
 
-    ``memberships`` has distinct rows of ``node``, ``bucket`` and the node's ``load``: how many
-    numbers describe it. ``similar`` says, as a matrix, which of two batches of nodes are linked.
+    ``memberships`` is a stored table with distinct rows of ``node``, ``bucket`` and the node's
+    ``load``: how many numbers describe it. ``similar`` says, as a matrix, which of two batches of
+    nodes are linked. ``cliques`` may give a ``node`` one ``clique``, all of whose nodes are linked.
     A result row adds ``links`` to linked copies of other nodes to a ``node``, and names a
     ``partner`` in its group.
     """
-    memberships = scratch_table(memberships)
-    tile_rows, members = min(_TILE_ROWS, hot_key_rows(nodes.sparkSession)), F.count("*")
-    needed = F.greatest(members / _MOST_BLOCK_ROWS, F.sum("load") / _MOST_BLOCK_VALUES)
-    blocks = F.ceil(F.greatest(needed, F.least(members / tile_rows, F.lit(_FEW_BLOCKS))))
-    shared = (
-        memberships.groupBy("bucket")
-        .agg(
-            # Buckets with the same members get the same name, and so are compared as one.
-            F.bit_xor(F.xxhash64("node")).alias("name"),
-            blocks.alias("blocks"),
-            members.alias("members"),
-        )
-        .where(F.col("members") > 1)
-    )
+    if cliques is None:
+        cliques = nodes.select("node", F.col("node").alias("clique")).limit(0)
+    tile_rows = uncut_rows(nodes.sparkSession)
+    shared = _shared_buckets(memberships, cliques, tile_rows)
+    visit = F.struct("name", "blocks", "core", "core_blocks")
     visits = (
         salted_join(memberships, shared, ["bucket"], ["node"], "inner", nulls_match=True)
         .groupBy("node")
-        .agg(F.sort_array(F.collect_set(F.struct("name", "blocks"))).alias("visits"))
+        .agg(F.sort_array(F.collect_set(visit)).alias("visits"))
     )
-    own, other = F.pmod(F.xxhash64("node", "visit.name"), F.col("visit.blocks")), F.col("other")
+    # The blocks of the core are numbered after the others, and do not meet each other.
+    blocks, core_blocks = F.col("visit.blocks"), F.col("visit.core_blocks")
+    in_core, lot = F.col("clique") == F.col("visit.core"), F.xxhash64("node", "visit.name")
+    own = F.when(in_core, blocks + F.pmod(lot, core_blocks)).otherwise(F.pmod(lot, blocks))
+    met, other = F.when(in_core, blocks).otherwise(blocks + core_blocks), F.col("other")
+    earlier = F.concat(F.array_compact(F.array("clique")), F.slice("visits.name", 1, F.col("turn")))
     cells = (
         nodes.join(visits, "node")
+        .join(cliques, "node", "left")
         .select("*", F.posexplode("visits").alias("turn", "visit"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("visit.blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .select(
             *nodes.columns,
             F.xxhash64("visit.name", F.least(own, other), F.greatest(own, other)).alias("cell"),
             (own <= other).alias("on_left"),
             (own >= other).alias("on_right"),
-            F.slice("visits.name", 1, F.col("turn")).alias("met_earlier"),
+            earlier.alias("met_earlier"),
         )
     )
 
@@ -84,7 +85,13 @@ def links_in_buckets(nodes: DataFrame, memberships: DataFrame, similar: Similari
             yield pa.concat_batches([_cell_links(some, similar, tile_rows) for some in together])
 
     ship_library(nodes.sparkSession)
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, LINKS_SCHEMA)
+    found = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, LINKS_SCHEMA)
+    return found.union(_clique_links(nodes, cliques))
+
+
+def uncut_rows(spark: SparkSession) -> int:
+    """The most rows of a bucket that are compared as one matrix."""
+    return min(_TILE_ROWS, hot_key_rows(spark))
 
 
 def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -126,6 +133,54 @@ def shared_weight(left: Ragged, right: Ragged, weights: np.ndarray | None = None
     return total
 
 
+def _shared_buckets(memberships: DataFrame, cliques: DataFrame, tile_rows: int) -> DataFrame:
+    """The buckets with something to compare, and how many blocks each is cut into.
+
+    A bucket's largest clique is its ``core``, which is cut apart from the other members.
+    """
+
+    def blocks(members: Column, load: Column) -> Column:
+        needed = F.greatest(members / _MOST_BLOCK_ROWS, load / _MOST_BLOCK_VALUES)
+        return F.ceil(F.greatest(needed, F.least(members / tile_rows, F.lit(_FEW_BLOCKS))))
+
+    sizes = F.count("*").alias("members"), F.sum("load").alias("load")
+    cores = (
+        memberships.join(cliques, "node")
+        .groupBy("bucket", "clique")
+        .agg(*sizes)
+        .groupBy("bucket")
+        .agg(F.max(F.struct("members", "load", "clique")).alias("largest"))
+    )
+    members, load = (F.coalesce(f"largest.{name}", F.lit(0)) for name in ("members", "load"))
+    return (
+        memberships.groupBy("bucket")
+        # Buckets with the same members get the same name, and so are compared as one.
+        .agg(F.bit_xor(F.xxhash64("node")).alias("name"), *sizes)
+        .where(F.col("members") > 1)
+        .join(cores, "bucket", "left")
+        .select(
+            "bucket",
+            "name",
+            blocks(F.col("members") - members, F.col("load") - load).alias("blocks"),
+            F.col("largest.clique").alias("core"),
+            blocks(members, load).alias("core_blocks"),
+        )
+        .where(F.col("blocks") > 0)
+    )
+
+
+def _clique_links(nodes: DataFrame, cliques: DataFrame) -> DataFrame:
+    members = nodes.select("node", "copies").join(cliques, "node")
+    totals = members.groupBy("clique").agg(
+        F.min("node").alias("partner"), F.sum("copies").alias("total")
+    )
+    return (
+        salted_join(members, totals, ["clique"], ["node"], "inner", nulls_match=True)
+        .select("node", "partner", (F.col("total") - F.col("copies")).alias("links"))
+        .where(F.col("links") > 0)
+    )
+
+
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by ``cell``, so that none ends in the middle of one."""
     unfinished = []

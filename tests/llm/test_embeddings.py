@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tasktally.llm.embeddings import StableHash, near_duplicate_vectors
+from tasktally.llm.linking import links_in_buckets
 from tests.llm.corpus import components, in_order, table, tuples, with_clashes
 
 
@@ -18,9 +19,8 @@ def turned(units, cosine, chance):
     """For each unit vector, another at exactly this cosine."""
     aside = chance.normal(size=units.shape)
     aside -= (aside * units).sum(axis=1, keepdims=True) * units
-    return cosine * units + math.sqrt(
-        1 - cosine**2
-    ) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return cosine * units + math.sqrt(1 - cosine**2) * aside
 
 
 def random_units(count, chance):
@@ -28,6 +28,13 @@ def random_units(count, chance):
     return vectors / np.linalg.norm(vectors, axis=1)[:, None]
 
 
+def brute_force(units, labels):
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
+    groups = components(len(units), np.argwhere(linked).tolist())
+    return [(n, linked[n].sum(), min(group), min(group) == n) for n, group in enumerate(groups)]
+
+
 @pytest.mark.parametrize("session", ["spark", "hot_spark"])
 def test_links_match_brute_force(request, session):
     chance = np.random.default_rng(1)
@@ -37,15 +44,41 @@ def test_links_match_brute_force(request, session):
     units = np.vstack([seeds, near, far, crowd, crowd[:30], np.repeat(seeds[2:3], 60, axis=0)])
     labels = np.arange(len(units)) % 2
     vectors = units * chance.choice([1, 4, 1e-3], (len(units), 1))
-    linked = (units @ units.T >= 0.98) & (
-        labels[:, None] == labels
-    ) & ~np.eye(len(units), dtype=bool)
-    groups = components(len(units), np.argwhere(linked).tolist())
-    expected = [(n, linked[n].sum(), min(group), min(group) == n) for n, group in enumerate(groups)]
-
     rows = list(zip(range(len(units)), vectors.tolist(), labels.tolist()))
     found = near_duplicate_vectors(embeddings(request.getfixturevalue(session), rows))
-    assert tuples(found) == expected
+    assert tuples(found) == brute_force(units, labels)
+
+
+def test_crowds_that_overlap_and_have_a_fringe_match_brute_force(hot_spark):
+    chance = np.random.default_rng(3)
+    centre = random_units(1, chance)
+    centres = [centre, turned(centre, 0.975, chance), random_units(1, chance)]
+    rings = [(0.999, 60), (0.9951, 20), (0.9949, 20), (0.982, 15)]
+    around = [(np.repeat(each, size, 0), cosine) for each in centres for cosine, size in rings]
+    units = np.vstack([turned(copies, cosine, chance) for copies, cosine in around])
+    units = np.vstack([units, units[::7]])
+    labels = (np.arange(len(units)) % 5 == 0).astype(int)
+    rows = list(zip(range(len(units)), (3 * units).tolist(), labels.tolist()))
+    assert tuples(near_duplicate_vectors(embeddings(hot_spark, rows))) == brute_force(units, labels)
+
+
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting_links(nodes, memberships, similar, *cliques):
+        def counted(left, right):
+            compared.add(left.num_rows * right.num_rows)
+            return similar(left, right)
+
+        return links_in_buckets(nodes, memberships, counted, *cliques)
+
+    monkeypatch.setattr("tasktally.llm.embeddings.links_in_buckets", counting_links)
+    chance, size = np.random.default_rng(4), 3000
+    units = turned(np.repeat(random_units(1, chance), size, axis=0), 0.999, chance)
+    rows = [(number, vector, 0) for number, vector in enumerate(units.tolist())]
+    found = near_duplicate_vectors(embeddings(spark, rows))
+    assert tuples(found) == [(number, size - 1, 0, number == 0) for number in range(size)]
+    assert compared.value < size**2 / 20
 
 
 @pytest.mark.parametrize("vectors", [1000, 10**10])
