@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from tasktally.functions.arrays import array_literal, evaluated_once
 from tasktally.llm.license_templates import NOTICES
+from tasktally.operators.stacking import stack
+from tasktally.operators.timeline import Timeline
+from tasktally.session import scratch_table
 
 # The width and stride of windows, in shingles. A template uses the widest that it holds two of.
 _WINDOWS = ((8, 4), (2, 1))
 _SHORTEST_TEMPLATE = 3
-_MOST_TEMPLATE_WORDS = 100_000
 _SCALE = "struct<width: int, stride: int, bands: int>"
 
 
@@ -62,14 +64,18 @@ def scan_licenses(
     templates: DataFrame | None = None,
     containment: float = 0.8,
     miss_rate: float = 1e-3,
+    block_words: int = 100_000,
 ) -> DataFrame:
     """One row per ``doc_id`` and ``license``, with its best ``containment`` and its ``word``.
 
     ``templates`` have a ``license`` and a ``text`` of three words or more, and are the standard
-    ones unless given. They are broadcast, so more than 100,000 words in all are refused. A match
-    holds at least the share ``containment`` of a template's shingles within a stretch of about the
-    template's length, which starts near ``word``, counted from 0. Case and punctuation are ignored.
-    Where a text fits two licenses in one place, only the closer counts; in a tie both do.
+    ones unless given. A match holds at least the share ``containment`` of a template's shingles
+    within a stretch of about the template's length, which starts near ``word``, counted from 0.
+    Case and punctuation are ignored. Where a text fits two licenses in one place, only the closer
+    counts; in a tie both do.
+
+    Templates are broadcast in blocks, each with one pass over ``docs``. A block has at most
+    ``block_words`` words and one template more. A single template longer than that is refused.
 
     A text that is null, empty or without a notice has no row, and a long one is searched whole.
     Rows that share an id, a null one too, count as one document. Templates with a null are passed
@@ -84,7 +90,36 @@ def scan_licenses(
         .distinct()
         .withColumns({"template": F.xxhash64("license", "words"), "length": F.size("words")})
     )
-    by_length = _scales(notices, containment, miss_rate)
+    words, lengths = notices.agg(F.sum("length"), F.collect_set("length")).first()
+    if not all(_SHORTEST_TEMPLATE <= length <= block_words for length in lengths):
+        raise ValueError(f"a template must have from {_SHORTEST_TEMPLATE} to {block_words} words")
+    by_length = _scales(lengths, containment, miss_rate)
+    if (words or 0) <= block_words:
+        matches = _matches(docs, notices, by_length, containment)
+    else:
+        blocks = _blocks(notices, words, block_words)
+        # Storing each block's matches keeps two blocks from being in memory together.
+        found = (scratch_table(_matches(docs, block, by_length, containment)) for block in blocks)
+        matches = stack(found).groupBy("doc_id", "license").agg(F.max("best").alias("best"))
+    word = (-F.col("best.earliness")).alias("word")
+    return _closest_in_each_place(matches.select("doc_id", "license", "best.*", word))
+
+
+def _blocks(notices: DataFrame, words: int, block_words: int) -> list[DataFrame]:
+    """Templates of so many ``words`` in all, laid end to end and cut by where each one ends."""
+    listed = notices.withColumn("list", F.lit(0))
+    in_order = Timeline.of(listed, ["list"], ["template"])
+    laid = scratch_table(in_order.with_running_sum(listed, end=F.col("length")))
+    return [
+        laid.where(F.col("end").between(start + 1, start + block_words)).select(*notices.columns)
+        for start in range(0, words, block_words)
+    ]
+
+
+def _matches(
+    docs: DataFrame, notices: DataFrame, by_length: dict[int, Scale], containment: float
+) -> DataFrame:
+    """The ``best`` match of each ``doc_id`` and ``license`` among one block of templates."""
     own_scale = F.map_from_arrays(array_literal(by_length, "int"), _literal(by_length.values()))
     every_word = own_scale[F.col("length")].withField("stride", F.lit(1))
     index = (
@@ -111,23 +146,16 @@ def scan_licenses(
     in_place = F.size(F.array_remove(F.zip_with("words", from_word, F.equal_null), False))
     earliness = (-F.col("word")).alias("earliness")
     match = F.struct(share.alias("containment"), "length", in_place.alias("in_place"), earliness)
-    verified = (
+    return (
         retrieved.join(F.broadcast(wanted), "template")
         .groupBy("doc_id", "license")
         .agg(F.max(match).alias("best"))
-        .select("doc_id", "license", "best.*", (-F.col("best.earliness")).alias("word"))
-        .where(F.col("containment") >= containment)
+        .where(F.col("best.containment") >= containment)
     )
-    return _closest_in_each_place(verified)
 
 
-def _scales(notices: DataFrame, containment: float, miss_rate: float) -> dict[int, Scale]:
+def _scales(lengths: list[int], containment: float, miss_rate: float) -> dict[int, Scale]:
     """The scale of the templates of each length. Those of one width get the most bands of any."""
-    words, lengths = notices.agg(F.sum("length"), F.collect_set("length")).first()
-    if lengths and min(lengths) < _SHORTEST_TEMPLATE:
-        raise ValueError(f"a template needs at least {_SHORTEST_TEMPLATE} words")
-    if lengths and words > _MOST_TEMPLATE_WORDS:
-        raise ValueError(f"the templates have more than {_MOST_TEMPLATE_WORDS} words in all")
     needed = {length: scale_for(length - 1, containment, miss_rate) for length in lengths}
     by_width = {scale.width: scale for scale in sorted(needed.values())}
     return {length: by_width[scale.width] for length, scale in needed.items()}

@@ -35,12 +35,13 @@ def test_edited_copies_are_found_exactly_when_enough_is_left(spark):
     assert not re.search("Python|Pandas|Arrow|Cartesian", found._jdf.queryExecution().toString())
 
 
-def test_each_standard_notice_gives_its_own_license_alone(spark):
+@pytest.mark.parametrize("block_words", [100_000, 250])
+def test_each_standard_notice_gives_its_own_license_alone(spark, block_words):
     listed = [(name, text) for name, texts in NOTICES.items() for text in texts]
     rows = [
         (number, f"Some words.\n# {text.upper()}\nMore.") for number, (_, text) in enumerate(listed)
     ]
-    found = scan_licenses(documents(spark, rows)).drop("word")
+    found = scan_licenses(documents(spark, rows), block_words=block_words).drop("word")
     assert tuples(found) == [(number, name, 1.0) for number, (name, _) in enumerate(listed)]
 
 
@@ -75,9 +76,8 @@ def test_odd_templates_and_empty_tables(spark):
         ("C", None),
         (None, "a b c"),
     ]
-    assert tuples(
-        scan_licenses(docs, templates(spark, tied))
-    ) == [(1, "A", 1.0, 0), (1, "B", 1.0, 0)]
+    found = scan_licenses(docs, templates(spark, tied))
+    assert tuples(found) == [(1, "A", 1.0, 0), (1, "B", 1.0, 0)]
     assert scan_licenses(docs, templates(spark, [])).count() == 0
     assert scan_licenses(documents(spark, [])).count() == 0
     for text in ("too short", "too long " * 60_000):
