@@ -46,9 +46,8 @@ def test_tiles_are_the_greedy_ones(pattern, text, min_match):
 @pytest.mark.parametrize("block_bytes", [10**6, 200])
 def test_leaks_match_brute_force_in_one_block_or_many(hot_spark, block_bytes):
     items = [prose(f"item {number}", 8 + number, vocabulary=3) for number in range(12)]
-    texts = [
-        prose(number % 50, number % 50, vocabulary=3) for number in range(60)
-    ] + [items[0]] * 30
+    texts = [prose(number % 50, number % 50, vocabulary=3) for number in range(60)]
+    texts += [items[0]] * 30
     expected = []
     for (doc_id, text), (item_id, item) in itertools.product(enumerate(texts), enumerate(items)):
         tiles = sorted(plain_tiles(item, text, 4))

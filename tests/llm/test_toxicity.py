@@ -41,9 +41,8 @@ def test_held_out_texts_get_their_grade(spark):
     known = labels(spark, [(doc_id, grade) for doc_id, _, grade in rows[:1000]])
     model = fit_severity(docs, known, max_rows=450)
     assert model.grades.tolist() == [0, 1, 3] and np.diff(model.thresholds).min() > 0
-    scored, truth = sorted(
-        score_severity(docs, model).collect()
-    )[1000:], [row[2] for row in rows[1000:]]
+    scored = sorted(score_severity(docs, model).collect())[1000:]
+    truth = [grade for *_, grade in rows[1000:]]
     assert np.mean([row.grade == grade for row, grade in zip(scored, truth)]) > 0.98
     assert np.mean([abs(row.expected_severity - grade) for row, grade in zip(scored, truth)]) < 0.1
     assert model.weights.equals(fit_severity(docs.repartition(3), known, max_rows=450).weights)
@@ -64,9 +63,8 @@ def test_flags_are_divided_into_grades_by_how_thick_the_insults_are(spark):
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
     folder, held_out = str(data_root / "sf0.1"), F.col("doc_id") % 4 == 0
     docs, known = corpus_table(spark, folder, "documents"), severity_labels(spark, folder)
-    scored = score_severity(
-        docs, fit_severity(docs, known.where(~held_out))
-    ).select("doc_id", "toxic")
+    model = fit_severity(docs, known.where(~held_out))
+    scored = score_severity(docs, model).select("doc_id", "toxic")
     judged = known.where(held_out).join(scored, "doc_id").groupBy(F.col("grade") > 0)
     flagged = dict(judged.agg(F.avg(F.col("toxic").cast("int"))).collect())
     assert flagged[True] > 0.85 and flagged[False] < 0.01
@@ -74,9 +72,8 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
 
 def test_odd_rows(spark):
     rows = list(graded_texts(400))
-    known = [
-        (doc_id, grade) for doc_id, _, grade in rows
-    ] * 2 + [(None, 1), (1, None), (2, -1), (999, 7)]
+    known = [(doc_id, grade) for doc_id, _, grade in rows] * 2
+    known += [(None, 1), (1, None), (2, -1), (999, 7)]
     docs = with_clashes(documents(spark, [row[:2] for row in rows] + [rows[0][:2], (3, None)]))
     model = fit_severity(docs, labels(spark, known))
     long = " ".join(prose("long", 200_000, vocabulary=10**6))
