@@ -4,6 +4,7 @@
 large folder is spread like any other data, and a broken folder is a row rather than an exception.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from tasktally.operators.skew import find_hot_keys
 from tasktally.plans.processed.tables import MERGED_FOLDER, TODOS_FOLDER, USERS_FOLDER
 from tasktally.plans.reports.summary import nest_leaders, summarize
 from tasktally.session import in_parallel, materialize, output_root
-from tasktally.sinks.editions import publish_csv, publish_json
+from tasktally.sinks.buckets import publish_csv_groups, publish_json_groups
 from tasktally.sources.folders import decode_files, is_todo_file, is_users_file
 from tasktally.sources.records import unnest_users, with_repeat_check
 from tasktally.sources.tables import read_table
@@ -57,7 +58,7 @@ def check_folders(decoded: DataFrame) -> DataFrame:
 def process_folders(files: DataFrame, root: str) -> DataFrame:
     """Publish the three processed tables of every sound folder, and return the merged rows.
 
-    Where a folder fails or has no rows for a table, its rows from the previous edition stay.
+    Where a folder fails or has no rows for a table, its older rows stay.
     """
     decoded = materialize(decode_files(files))
     sound = check_folders(decoded).where(~F.col("outcome").isin(*FAILURES))
@@ -77,12 +78,12 @@ def process_folders(files: DataFrame, root: str) -> DataFrame:
         (users, USERS_FOLDER, ["folder_id", F.asc_nulls_last("user_id"), "user_no"], USER_COLUMNS),
         (merged, MERGED_FOLDER, todo_order, MERGED_COLUMNS),
     ]
-    publish = partial(publish_csv, by_group="folder_id")
-    writes = [
-        partial(publish, rows, f"{root}/folders/{name}", order, ["folder_id", *columns])
-        for rows, name, order, columns in outputs
-    ]
-    in_parallel(files.sparkSession, *writes)
+
+    def publish(rows: DataFrame, name: str, order: list, columns: Sequence[str]) -> None:
+        path = f"{root}/folders/{name}"
+        publish_csv_groups(rows, path, "folder_id", order, ["folder_id", *columns])
+
+    in_parallel(files.sparkSession, *(partial(publish, *output) for output in outputs))
     return merged.select("folder_id", *MERGED_COLUMNS)
 
 
@@ -95,7 +96,7 @@ def summarize_folders(files: DataFrame, root: str) -> DataFrame:
     summaries = summarize(activity, by=["folder_id"]).join(merging, "folder_id", "left_semi")
     summaries = materialize(summaries)
     path = f"{root}/folders/reports/summary_report"
-    publish_json(nest_leaders(summaries), path, by_group="folder_id")
+    publish_json_groups(nest_leaders(summaries), path, "folder_id")
     return summaries
 
 

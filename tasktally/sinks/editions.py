@@ -12,14 +12,14 @@ import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tasktally.operators.joins import salted_join
 from tasktally.sinks import files
-from tasktally.sinks.commits import SNAPSHOT, commits, last_commit_number, new_commit_path
+from tasktally.sinks.commits import DELTA, SNAPSHOT, commits, last_commit_number, new_commit_path
 from tasktally.sources.paths import read_small_file, write_small_file
 
-_POINTER = re.compile(rf"[^/\n]+/[0-9]+-{SNAPSHOT}-[0-9a-f]+\n".encode())
+_POINTER_LINE = rf"[^/\n]+/[0-9]+-({SNAPSHOT}|{DELTA})-[0-9a-f]+(/\w+=[0-9]+)?\n"
+_POINTER = re.compile(f"({_POINTER_LINE})+".encode())
+_MOST_POINTER_BYTES = 1 << 20
 
 _log = logging.getLogger(__name__)
 
@@ -31,12 +31,26 @@ def current_edition(spark: SparkSession, path: str) -> str | None:
 
 def follow_pointer(spark: SparkSession, pointer: str) -> str | None:
     """The folder that a fixed path such as ``out/reports/summary_report.json`` leads to, if any."""
-    content = read_small_file(spark, pointer)
+    folders = pointed_folders(spark, pointer)
+    if len(folders) > 1:
+        raise ValueError(f"{pointer} leads to several folders, which pointed_folders lists")
+    return folders[0] if folders else None
+
+
+def pointed_folders(spark: SparkSession, pointer: str) -> list[str]:
+    """Every folder that a fixed path leads to. An output that is kept in buckets has several."""
+    content = read_small_file(spark, pointer, _MOST_POINTER_BYTES)
     if not content:
-        return None
+        return []
     if not _POINTER.fullmatch(content):
         raise FileExistsError(f"{pointer} holds something other than a pointer to an edition")
-    return pointer[: pointer.rfind("/") + 1] + content.decode().rstrip("\n")
+    return [pointer[: pointer.rfind("/") + 1] + line for line in content.decode().splitlines()]
+
+
+def write_pointer(spark: SparkSession, pointer: str, folders: Sequence[str], depth: int) -> None:
+    """Make a fixed path lead to ``folders``, which lie ``depth`` levels below its own folder."""
+    lines = ("/".join(folder.split("/")[-depth:]) + "\n" for folder in folders)
+    write_small_file(spark, pointer, "".join(lines).encode())
 
 
 def next_edition(spark: SparkSession, path: str) -> str:
@@ -49,31 +63,21 @@ def publish_csv(
     path: str,
     order: Sequence[Column | str] = (),
     columns: Sequence[str] = ("*",),
-    by_group: str | None = None,
 ) -> bool:
-    """Replace an output with ``columns`` of ``rows`` in ``order``. Returns whether it wrote.
-
-    With ``by_group``, only the groups that ``rows`` has are replaced and the others are carried
-    over. Unlike a folder per group, that keeps a million groups in a few large files.
-    """
+    """Replace an output with ``columns`` of ``rows`` in ``order``. Returns whether it wrote."""
     if rows.isEmpty():
         _log.warning("There are no rows for %s, so it stays as it was", path)
         return False
-    if by_group:
-        schema = rows.select(*columns).schema
-        rows = _with_other_groups(rows, path, by_group, files.load_csv, schema)
     ordered = rows.orderBy(*order) if order else rows
     _publish(ordered.select(*columns), path, "csv", files.save_csv)
     return True
 
 
-def publish_json(rows: DataFrame, path: str, by_group: str | None = None) -> bool:
+def publish_json(rows: DataFrame, path: str) -> bool:
     """Replace an output with JSON records, as ``publish_csv`` does. Returns whether it wrote."""
     if rows.isEmpty():
         _log.warning("There are no rows for %s, so it stays as it was", path)
         return False
-    if by_group:
-        rows = _with_other_groups(rows, path, by_group, files.load_json, rows.schema)
     _publish(rows, path, "json", files.save_json)
     return True
 
@@ -96,19 +100,7 @@ def _publish(
 ) -> None:
     spark, pointer = rows.sparkSession, f"{path}.{suffix}"
     # This raises if someone's own file lies there, which is then left as it is.
-    follow_pointer(spark, pointer)
+    pointed_folders(spark, pointer)
     folder = next_edition(spark, path)
     save(rows, folder)
-    write_small_file(spark, pointer, "/".join(folder.split("/")[-2:]).encode() + b"\n")
-
-
-def _with_other_groups(
-    rows: DataFrame, path: str, group: str, load: Callable[..., DataFrame], schema: StructType
-) -> DataFrame:
-    folder = current_edition(rows.sparkSession, path)
-    if folder is None:
-        return rows
-    older = load(rows.sparkSession, folder, schema)
-    replaced = rows.select(group).distinct()
-    carried = salted_join(older, replaced, [group], older.columns, "left_anti", nulls_match=True)
-    return rows.unionByName(carried, allowMissingColumns=True)
+    write_pointer(spark, pointer, [folder], depth=2)

@@ -1,6 +1,7 @@
 """File formats: CSV for spreadsheets, JSON records and plain Parquet tables.
 
 Each write makes a folder of part files. Sorted rows stay sorted if the parts are read by name.
+With ``split_by``, the parts lie in a subfolder for each value of that column, and do not hold it.
 """
 
 import logging
@@ -26,17 +27,17 @@ _CSV_DIALECT = {
 }
 
 
-def save_csv(rows: DataFrame, path: str) -> None:
+def save_csv(rows: DataFrame, path: str, split_by: str | None = None) -> None:
     """Write CSV in which every file starts with a byte order mark and the header."""
     first, *others = rows.columns
     cells = rows.select(*map(_cell, rows.schema)).toDF(BYTE_ORDER_MARK + first, *others)
-    _writer(cells).options(**_CSV_DIALECT).csv(path)
+    _writer(cells, split_by).options(**_CSV_DIALECT).csv(path)
     _log.info("Wrote %s", path)
 
 
-def save_json(rows: DataFrame, path: str) -> None:
+def save_json(rows: DataFrame, path: str, split_by: str | None = None) -> None:
     """Write one UTF-8 JSON record per line, with null fields spelled out."""
-    _writer(rows).option("ignoreNullFields", False).json(path)
+    _writer(rows, split_by).option("ignoreNullFields", False).json(path)
     _log.info("Wrote %s", path)
 
 
@@ -47,12 +48,12 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def load_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def load_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read what ``save_csv`` wrote. Empty text comes back as null."""
     return spark.read.schema(schema).options(multiLine=True, **_CSV_DIALECT).csv(path)
 
 
-def load_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def load_json(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read what ``save_json`` wrote."""
     return spark.read.schema(schema).json(path)
 
@@ -62,10 +63,11 @@ def csv_record(schema: StructType) -> Column:
     return F.array_join(F.array(*map(_quoted_cell, schema)), ",", "")
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
+def _writer(rows: DataFrame, split_by: str | None = None) -> DataFrameWriter:
     """A writer to a new folder that leaves ``_SUCCESS`` behind, whatever the cluster's default."""
     marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-    return rows.write.option(marker, True)
+    writer = rows.write.option(marker, True)
+    return writer.partitionBy(split_by) if split_by else writer
 
 
 def _cell(field: StructField) -> Column:

@@ -41,9 +41,11 @@ def assert_same_rows(result, expected):
 
 
 def parts(folder):
-    """The text of each file of an output's newest edition, in order, with line ends untouched."""
-    edition = max(Path(folder).glob("*/_SUCCESS")).parent
-    return [path.read_bytes().decode() for path in sorted(edition.glob("part-*"))]
+    """The text of each current file of an output, in order, with line ends untouched."""
+    editions = [marker.parent for marker in sorted(Path(folder).glob("*/_SUCCESS"))]
+    buckets = {bucket.name: bucket for edition in editions for bucket in edition.glob("bucket=*")}
+    current = [buckets[name] for name in sorted(buckets)] or [editions[-1]]
+    return [path.read_bytes().decode() for each in current for path in sorted(each.glob("part-*"))]
 
 
 def csv_text(folder):

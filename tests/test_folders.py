@@ -12,7 +12,8 @@ from tasktally.plans.folders.processing import (
 )
 from tasktally.plans.ingest.adoption import adopt_folder
 from tasktally.plans.ingest.raw_layer import RawLayer, raw_todo_upsert
-from tasktally.sinks.editions import published_table
+from tasktally.sinks.buckets import publish_csv_groups
+from tasktally.sinks.editions import pointed_folders, publish_csv, published_table
 from tasktally.sources.folders import MalformedFileError, read_folders
 from tasktally.statements import statement
 from tests.support.results import assert_same_rows, csv_rows, json_records, query, rows_of
@@ -77,6 +78,43 @@ def test_a_folder_that_fails_or_is_empty_keeps_its_older_output(spark, tables, o
     assert summaries[-1]["top_city_by_todo_count"] == {"city": "Arden", "todo_count": 1}
 
 
+def test_a_small_batch_neither_reads_nor_rewrites_distant_folders(spark, tables, out):
+    def load(folder_ids, title):
+        todos = [todo_body(number, title=title) for number in (10, 2, 9)]
+        files = [file for each in folder_ids for file in folder_files(each, todos, [user(1)])]
+        clean_and_merge_folders(spark, tables(raw_files=files), out)
+
+    history = [0, 1, *range(1000, 20_000, 1000)]
+    load(reversed(history), "old")
+    before = {file: file.read_bytes() for file in out.rglob("part-*")}
+    # These files are corrupted on purpose, so that reading one fails on its checksum.
+    for file, content in before.items():
+        if file.parent.name != "bucket=0000":
+            file.write_bytes(bytes(len(content)))
+    load([1], "new")
+    for file, content in before.items():
+        file.write_bytes(content)
+
+    added = set(out.rglob("part-*")) - set(before)
+    assert {file.parent.name for file in added} == {"bucket=0000"}
+    merged = out / "folders/processed/todo_user_merged"
+    assert [(int(row[0]), int(row[1]), row[3]) for row in csv_rows(merged)] == [
+        (each, number, "new" if each == 1 else "old") for each in history for number in (2, 9, 10)
+    ]
+    editions = [folder.split("/")[-2][:10] for folder in pointed_folders(spark, f"{merged}.csv")]
+    assert list(map(int, editions)) == [1] + [0] * 19
+
+
+def test_an_output_without_buckets_is_taken_over_with_its_odd_ids(spark, out):
+    def rows(*values):
+        return spark.createDataFrame(values, "id bigint, title string")
+
+    publish_csv(rows((None, "old"), (-1, "old"), (1 << 62, "old"), (700, "old")), str(out))
+    for change in ((700, "new"), (None, "new")):
+        publish_csv_groups(rows(change), str(out), "id", ["id"], ["id", "title"])
+    assert csv_rows(out) == [["", "new"], [str(1 << 62), "old"], ["700", "new"], ["-1", "old"]]
+
+
 def test_one_folder_from_the_command_line(spark, tmp_path, out, capsys):
     todos = [todo_body(number, completed=number > 1) for number in (1, 2, 3)]
     lay_out(tmp_path, folder_files("raw", todos, [user(1), user(2)]))
@@ -119,6 +157,5 @@ def test_user_ids_are_checked_only_where_there_are_todos_to_join(spark, tables,
     twins = [user(1), user(1)]
     files = [*folder_files(1, [], twins), *folder_files(2, [todo_body(1)], twins)]
     clean_and_merge_folders(spark, tables(raw_files=files), out)
-    assert [
-        row[:2] for row in csv_rows(out / "folders/processed/users_cleaned")
-    ] == [["1", "1"]] * 2
+    written = csv_rows(out / "folders/processed/users_cleaned")
+    assert [row[:2] for row in written] == [["1", "1"]] * 2
