@@ -89,9 +89,8 @@ def test_user_collection_changes_and_owners_as_of_each_run(result):
         (4, 1, 2, 1, "removed", "Arden", None, "Mill", None),
         (4, 1, 4, 1, "added", None, "Arden", None, "Mill"),
     ]
-    todos = [
-        answer(number, 1, todo_body(1)) for number in (1, 3, 4)
-    ] + [answer(5, 1, todo_body(1, 2))]
+    todos = [answer(number, 1, todo_body(1)) for number in (1, 3, 4)]
+    todos.append(answer(5, 1, todo_body(1, 2)))
     rows = {"todo_responses": todos, "user_responses": users}
     found = result("todos_with_owner_as_of_run", "run_id", "users_run_id", "city", **rows)
     assert found == [(1, None, None), (3, 2, "Arden"), (4, 4, "Brook"), (5, 4, None)]
@@ -209,9 +208,8 @@ def test_payload_verdicts_and_schema_drift(result):
         (3, "mistyped", "a"),
         (4, "ok", None),
     ]
-    assert result(
-        "payload_schema_drift", "field_name", "json_type", "listed", todo_responses=log
-    ) == [
+    drift = result("payload_schema_drift", "field_name", "json_type", "listed", todo_responses=log)
+    assert drift == [
         ("id", "null", True),
         ("id", "string", True),
         ("title", "string", True),

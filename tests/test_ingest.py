@@ -129,9 +129,8 @@ def test_vast_ranges_are_resumed_without_listing_their_ids(spark, tables, out):
         (2, 1, -(2**61), 10**12 - 1, 2**61 + 10**12),
         (2, 1, 10**12 + 1, 2**61, 2**61 - 10**12),
     ]
-    assert rows_of(
-        ingest_raw_data(spark, f"{out}/resume", out), "run_id"
-    ) == [(3,), (4,), (5,), (6,)]
+    ingested = ingest_raw_data(spark, f"{out}/resume", out)
+    assert rows_of(ingested, "run_id") == [(3,), (4,), (5,), (6,)]
 
 
 def test_unsettled_ranges_become_valid_new_runs(spark, tables, out):
