@@ -25,6 +25,10 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site costs several trips to the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run or micro-batch generates more classes than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job brings classes of its own, so compiling need not look for any on another machine.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _shipped_to = weakref.WeakSet()
