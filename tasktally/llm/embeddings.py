@@ -11,6 +11,7 @@ allowed angle of it are all within that angle of each other, so their pairs need
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,14 @@ from tasktally.session import scratch_table, ship_library
 
 _WIDTH_IN_RADII = 5
 _FEWEST_PROJECTIONS = 8
+_MOST_EXTRA_PROJECTIONS = 8
 _NARROWEST_RADIUS = 1e-3
 _VALUES_AT_ONCE = 1 << 20
 _SAMPLES_PER_CROWD = 32
 _ROUNDING_MARGIN = 1e-9
+# Rough costs, where shuffling one component of a vector costs 1.
+_BUCKET_ID_COST = 8
+_PRODUCT_COST = 1 / 500
 
 
 @dataclass(frozen=True)
@@ -41,25 +46,52 @@ class StableHash:
     seed: int = 0
 
     @classmethod
-    def tuned(cls, vectors: int, threshold: float, miss_rate: float, seed: int = 0) -> "StableHash":
+    def tuned(
+        cls, vectors: int, threshold: float, miss_rate: float, seed: int = 0, extra: int = 0
+    ) -> "StableHash":
         """Settings that miss a pair right at the ``threshold`` with at most ``miss_rate``.
 
-        Projections are added until a cell holds about one unrelated vector, so the work per vector
-        grows only with a small power of the number of ``vectors``.
+        Projections are added until a cell holds about one vector at a right angle, so the work per
+        vector grows only with a small power of the number of ``vectors``. With ``extra`` ones the
+        cells are emptier still, and more tables are needed.
         """
         radius = max(math.sqrt(2 - 2 * threshold), _NARROWEST_RADIUS)
         width = _WIDTH_IN_RADII * radius
         near, unrelated = (collision_chance(apart, width) for apart in (radius, math.sqrt(2)))
-        projections = max(_FEWEST_PROJECTIONS, math.ceil(-math.log(vectors + 1, unrelated)))
+        projections = max(_FEWEST_PROJECTIONS, math.ceil(-math.log(vectors + 1, unrelated))) + extra
         tables = math.ceil(math.log(miss_rate) / math.log1p(-(near**projections)))
         return cls(tables, projections, width, seed)
 
+    @classmethod
+    def fitted(
+        cls, sample: pa.Table, vectors: int, threshold: float, miss_rate: float, seed: int = 0
+    ) -> "StableHash":
+        """Of the ``tuned`` settings, the cheapest for so many ``vectors`` like those of ``sample``.
+
+        A vector is shuffled once for each table in which it has company. So long vectors, and those
+        that lean one way as real embeddings do, repay extra projections. The sample has a
+        ``vector`` and the ``space`` within which it is compared. It never changes the miss rate.
+        """
+        extras = range(_MOST_EXTRA_PROJECTIONS + 1)
+        options = [cls.tuned(vectors, threshold, miss_rate, seed, extra) for extra in extras]
+        cosines = np.linspace(-1, threshold, 1024, endpoint=False)
+        chances = [collision_chance(math.sqrt(2 - 2 * each), options[0].width) for each in cosines]
+        costs, spaces = np.zeros(len(options)), sample["space"].to_numpy()
+        for space in np.unique(spaces):
+            units = _unit_matrix(sample.filter(spaces == space)["vector"].combine_chunks())
+            # Linked pairs meet equally often under all settings, and are left out.
+            same_step = np.interp(units @ units.T, cosines, chances, right=0)
+            for number, option in enumerate(options):
+                strangers = (same_step**option.projections).sum(axis=1) * vectors / len(spaces)
+                shuffled, products = -np.expm1(-strangers), option.projections + strangers
+                per_table = _BUCKET_ID_COST + units.shape[1] * (shuffled + _PRODUCT_COST * products)
+                costs[number] += option.tables * per_table.sum()
+        return options[costs.argmin()]
+
     def cells(self, units: np.ndarray) -> np.ndarray:
         """For unit vectors of one length, a hash of the cell that each table puts them in."""
-        random, shape = np.random.default_rng(self.seed), (self.tables, self.projections)
-        directions = random.normal(size=(units.shape[1], math.prod(shape)))
-        shifts, factors = random.uniform(size=shape), random.integers(1 << 63, size=shape)
-        steps = np.floor((units @ directions).reshape(-1, *shape) / self.width + shifts)
+        directions, shifts, factors = _random_grids(self, units.shape[1])
+        steps = np.floor((units @ directions).reshape(-1, *shifts.shape) / self.width + shifts)
         combined = (steps.astype(np.int64) * factors).sum(axis=2) + np.arange(self.tables)
         return mix(combined.view(np.uint64))
 
@@ -72,14 +104,18 @@ def collision_chance(distance: float, width: float) -> float:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.98, miss_rate: float = 1e-4, seed: int = 0
+    vectors: DataFrame,
+    threshold: float = 0.98,
+    miss_rate: float = 1e-4,
+    seed: int = 0,
+    sample_rows: int = 1000,
 ) -> DataFrame:
     """For each row: ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Rows with equal ``label`` are linked if the cosine of their ``embedding``, in double precision,
     is at least ``threshold``. Such a pair is missed with a chance of at most ``miss_rate``, and
     equal vectors never are. ``component_id`` is the lowest id that links lead to, and a row with
-    that id is kept.
+    that id is kept. The hash is fitted to at most ``sample_rows`` vectors, and applied to all.
 
     A row has no links if its label is null, or if its vector is null, empty, all zeros, or holds
     a null or a value that is not finite. Vectors of different lengths are not compared. A repeated
@@ -87,6 +123,8 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1 or not 0 < miss_rate < 1:
         raise ValueError("the threshold and the miss rate must lie between 0 and 1")
+    if sample_rows < 1:
+        raise ValueError("the sample must hold a row or more")
     vector = F.col("embedding").cast("array<double>")
     # Two hashes make a name of 128 bits, which no two of any number of vectors share.
     halves = (F.xxhash64(F.lit(half), "label", vector).alias(half) for half in ("low", "high"))
@@ -102,7 +140,9 @@ def near_duplicate_vectors(
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    hashing = StableHash.tuned(nodes.count(), threshold, miss_rate, seed)
+    count = nodes.count()
+    sample = _sample(nodes, count, sample_rows)
+    hashing = StableHash.fitted(sample, count, threshold, miss_rate, seed)
 
     def similar(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
         sides = [Ragged.of_lists(side["vector"]) for side in (left, right)]
@@ -133,6 +173,20 @@ def near_duplicate_vectors(
     )
 
 
+@lru_cache(maxsize=1)
+def _random_grids(hashing: StableHash, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The direction and shift of each projection, and the factor of its step in a cell's hash."""
+    random, shape = np.random.default_rng(hashing.seed), (hashing.tables, hashing.projections)
+    directions = random.normal(size=(length, math.prod(shape)))
+    return directions, random.uniform(size=shape), random.integers(1 << 63, size=shape)
+
+
+def _sample(nodes: DataFrame, count: int, most: int) -> pa.Table:
+    """At ``most`` so many of the ``count`` nodes, picked by name and so the same in any layout."""
+    picked = nodes.where(F.pmod("name.high", F.lit(max(count // most, 1))) == 0)
+    return picked.orderBy("name").limit(most).select("space", "vector").toArrow()
+
+
 def _cliques(
     nodes: DataFrame, memberships: DataFrame, hashing: StableHash, threshold: float
 ) -> DataFrame | None:
@@ -202,6 +256,12 @@ def _scaled(vectors: Ragged, length: int) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _unit_matrix(vectors: pa.Array) -> np.ndarray:
+    rows = Ragged.of_lists(vectors)
+    matrix = _scaled(rows, rows.counts.max())
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def _units(vectors: pa.Array, extra_values: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Some rows of one length at a time, with the matrix of their unit vectors.
 
@@ -211,8 +271,7 @@ def _units(vectors: pa.Array, extra_values: int = 0) -> Iterator[tuple[np.ndarra
     for piece in slices(lengths + extra_values, _VALUES_AT_ONCE):
         for length in np.unique(lengths[piece]):
             rows = piece.start + np.flatnonzero(lengths[piece] == length)
-            matrix = _scaled(Ragged.of_lists(vectors.take(rows)), length)
-            yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+            yield rows, _unit_matrix(vectors.take(rows))
 
 
 def _unit_vector() -> Column:

@@ -90,6 +90,21 @@ def test_the_promised_recall_holds_at_any_size(vectors):
     assert near.mean() > 0.97 and unrelated.mean() < 0.005
 
 
+def test_fitted_settings_keep_leaning_vectors_apart_and_near_ones_together():
+    chance, size = np.random.default_rng(5), 4000
+    units = turned(np.full((size, 256), 1 / 16), 0.75, chance)
+    sample = pa.table({"space": [0] * 500, "vector": units[:500].tolist()})
+    plain, fitted = StableHash.tuned(size, 0.98, 0.01), StableHash.fitted(sample, size, 0.98, 0.01)
+
+    def in_company(hashing):
+        counts = np.unique(hashing.cells(units), return_counts=True)[1]
+        return counts[counts > 1].sum()
+
+    assert in_company(fitted) < in_company(plain) / 10
+    met = (fitted.cells(units) == fitted.cells(turned(units, 0.98, chance))).any(axis=1)
+    assert met.mean() > 0.98
+
+
 def test_odd_rows(spark):
     unusable = [
         None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]
