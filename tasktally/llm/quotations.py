@@ -2,13 +2,13 @@
 
 Mail and forum archives often lack reply headers, and repeat each message inside every answer to
 it. A line's leading ``>`` marks give its quote level. Passages are hashed without case, spacing or
-punctuation, so that quoted ones can be joined to the message that first wrote them.
+punctuation, so that quoted ones can be joined to the messages that wrote them.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasktally.functions.arrays import evaluated_once
@@ -29,9 +29,11 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     A message has a ``message_id``, a ``channel`` such as its mailing list, a time or number that
     says when it was ``sent``, a ``role`` and a ``text``. A passage is a line, a sentence or a whole
-    quote, and its original is the earliest message of the channel that wrote it. A message replies
-    to an earlier original: the one at its shallowest quote level, of those the one most quoted,
-    and in a tie the latest. If that message is missing, a deeper level leads to the one before.
+    block. A message replies to an earlier one of its channel. If its quotes repeat a message
+    verbatim, at all the levels that they show, it replies to the latest such message. Otherwise
+    every writer of a passage at its shallowest quote level competes: by the whole quoted blocks it
+    wrote, then by all passages, then likewise by how its own quotes fit the next level. In a tie
+    the latest wins, then the lowest id. If there is no writer, a deeper level is used.
 
     Each row gives one row: ``conversation_id``, which is the id of the message that began it,
     ``turn`` from 0, ``message_id``, ``parent_id``, ``reply_depth``, ``quote_levels``, ``role`` and
@@ -43,7 +45,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     or null ids stay separate messages. No rows give no rows.
     """
     parsed = scratch_table(_parsed(messages))
-    parents = scratch_table(_parents(parsed))
+    parents = _parents(parsed)
     begun = parents.select("node", F.col("parent.node").alias("target"), F.lit(1).alias("hops"))
     placed = scratch_table(
         parsed.select("node", "sent", "message_id")
@@ -131,9 +133,9 @@ def _parsed(messages: DataFrame) -> DataFrame:
 def _passages(block: Column) -> Column:
     """Sentences survive when a quote is wrapped anew, and lines when it is cut in mid-sentence."""
 
-    def hashed(plain: Column) -> Column:
+    def hashed(plain: Column, place: Column) -> Column:
         key, size = F.xxhash64("channel", plain).alias("passage"), F.length(plain).alias("size")
-        return F.struct(block["level"].alias("level"), key, size)
+        return F.struct(block["level"].alias("level"), key, size, (place == 0).alias("whole"))
 
     def pieces(plain: Column) -> Column:
         lines, sentences = _replaced(plain, ".", ""), _replaced(plain, "\n", "")
@@ -152,20 +154,137 @@ def _replaced(text: Column, marks: Iterable[str], by: str) -> Column:
 
 def _parents(parsed: DataFrame) -> DataFrame:
     """For each ``node`` that replies to another, that ``parent``."""
-    dated = parsed.where(F.col("sent").isNotNull())
-    passages = dated.select("node", "sent", "message_id", F.inline("passages"))
-    originals = (
-        passages.where(F.col("level") == 0)
-        .groupBy("passage")
-        .agg(F.min(F.struct("sent", "message_id", "node")).alias("original"))
+    writer = F.struct("sent", "message_id", "node").alias("writer")
+    dated = parsed.where(F.col("sent").isNotNull()).select("node", "sent", "passages", writer)
+    verbatim = scratch_table(_verbatim_parents(dated))
+    unsettled = verbatim.where(F.col("parent").isNull())
+    if unsettled.isEmpty():
+        return verbatim
+    closest = scratch_table(_closest_parents(dated.join(unsettled, "node", "left_semi"), dated))
+    return verbatim.where(F.col("parent").isNotNull()).unionByName(closest)
+
+
+def _verbatim_parents(dated: DataFrame) -> DataFrame:
+    """For each ``node`` with quotes, the latest ``parent`` that they repeat whole, or null."""
+
+    def key(blocks: Column, top: Column | int) -> Column:
+        return F.xxhash64(
+            F.transform(blocks, lambda each: F.xxhash64(each["passage"], each["level"] - top))
+        )
+
+    def down_to(level: Column) -> Column:
+        return key(F.filter("blocks", lambda each: each["level"] <= level), 0)
+
+    rows = dated.withColumn("blocks", F.filter("passages", lambda each: each["whole"]))
+    quotes = F.filter("blocks", lambda each: each["level"] > 0)
+    asked = rows.where(F.size(quotes) > 0).select(
+        "node", "sent", key(quotes, F.array_min(quotes["level"])).alias("key")
+    )
+    # A reply may leave out the history below any level.
+    keys = F.transform(F.array_distinct("blocks.level"), down_to)
+    written = rows.select("writer", F.explode(keys).alias("key"))
+    return _with_earlier_writers(asked, written).select("node", F.col("latest").alias("parent"))
+
+
+def _closest_parents(replies: DataFrame, dated: DataFrame) -> DataFrame:
+    """For each ``node`` of ``replies``, the ``parent`` that fits best of all earlier messages.
+
+    The latest writers of its passages are scored first. The best of them rules out most others,
+    so the writers of a common footer are listed only where one of them could still win.
+    """
+    # At depth 0 a passage is sought in what a message said, and at depth 1 in what it quoted.
+    near = F.filter("passages", lambda each: each["level"] <= 1)
+    keys = F.transform(near, lambda each: F.xxhash64(each["passage"], each["level"]))
+    written = dated.select("writer", F.explode(F.array_distinct(keys)).alias("key"))
+    level, depth = F.col("level"), F.col("depth")
+    asked = (
+        replies.select("node", "sent", F.inline("passages"))
+        .withColumn("depth", F.explode(F.lit([0, 1])))
+        .withColumns({"key": F.xxhash64("passage", depth), "level": level - depth})
+        .where(level > 0)
+        .drop("passage")
+    )
+    shallowest = F.min(F.when(depth == 0, level)).over(Window.partitionBy("node"))
+    known = scratch_table(
+        _with_earlier_writers(asked, written)
+        .where(F.col("writers") > 0)
+        .withColumn("shallowest", shallowest)
+        .where(level == F.col("shallowest"))
+    )
+    latest = known.select("node", F.col("latest").alias("writer"))
+    leaders = scratch_table(_best(latest, known, written))
+    finalists = _rivals(leaders, known, written).unionByName(leaders.select("node", "writer"))
+    return _best(finalists, known, written).select("node", F.col("writer").alias("parent"))
+
+
+def _with_earlier_writers(asked: DataFrame, written: DataFrame) -> DataFrame:
+    """Add how many ``writers`` each ``key`` had before it was asked for, and the ``latest`` one."""
+    moments = written.groupBy("key", F.col("writer.sent").alias("sent")).agg(
+        F.min("writer").alias("writer"), F.count("*").alias("added")
+    )
+    questions = asked.withColumn("added", F.lit(0))
+    events = scratch_table(questions.unionByName(moments, allowMissingColumns=True))
+    # A question sorts before the writers of its own moment, and so does not see them.
+    in_order = Timeline.of(events, ["key"], ["sent", "added", "node"])
+    counted = in_order.with_running_sum(events, writers=F.col("added"))
+    return (
+        in_order.with_running_max(counted, latest=F.col("writer"))
+        .where(F.col("added") == 0)
+        .select(*asked.columns, "writers", "latest")
+    )
+
+
+def _fit(total: Callable[[Column], Column]) -> Column:
+    """The ``total`` sizes of passages, in the order in which they decide between writers."""
+    said, whole = F.col("depth") == 0, F.col("whole")
+    kinds = dict(said_whole=said & whole, said=said, quoted_whole=~said & whole, quoted=~said)
+    sizes = {name: F.when(kind, F.col("size")).otherwise(0) for name, kind in kinds.items()}
+    return F.struct(*[total(size).alias(name) for name, size in sizes.items()])
+
+
+def _best(candidates: DataFrame, known: DataFrame, written: DataFrame) -> DataFrame:
+    """The best ``writer`` for each ``node``, with its ``fit`` over all the passages it holds."""
+    sole = known.where(F.col("writers") == 1).withColumn("writer", F.col("latest"))
+    shared = (
+        known.where(F.col("writers") > 1)
+        .join(candidates.distinct(), "node")
+        .join(written, ["key", "writer"], "left_semi")
+    )
+    ranking = Window.partitionBy("node").orderBy(F.desc("fit"), F.desc("writer.sent"), "writer")
+    return (
+        sole.unionByName(shared)
+        .groupBy("node", "writer")
+        .agg(_fit(F.sum).alias("fit"))
+        .where(F.col("fit.said") > 0)
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") == 1)
+        .drop("place")
+    )
+
+
+def _rivals(leaders: DataFrame, known: DataFrame, written: DataFrame) -> DataFrame:
+    """Every ``writer`` that might yet beat the leader of a ``node``.
+
+    A writer holds at most its rarest passage and all the commoner ones. If that only equals the
+    leader's fit it needs them all, and cannot be later than a leader that wrote one of them last.
+    """
+    commoner = (
+        Window.partitionBy("node")
+        .orderBy(F.desc("writers"), "key")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    at_most = _fit(lambda size: F.sum(size).over(commoner))
+    leader_is_last = F.max(F.col("latest.node") == F.col("writer.node")).over(commoner)
+    may_win = (at_most > F.col("fit")) | ((at_most == F.col("fit")) & ~leader_is_last)
+    contested = scratch_table(
+        known.where(F.col("writers") > 1)
+        .join(leaders, "node")
+        .withColumn("may_win", may_win)
+        .where("may_win")
+        .select("node", "sent", "key")
     )
-    quotes = passages.where(F.col("level") > 0).drop("message_id")
-    claim = F.struct(-F.col("level"), "quoted", "original")
     return (
-        salted_join(quotes, originals, ["passage"], ["node"], "inner", nulls_match=True)
-        .where(F.col("original.sent") < F.col("sent"))
-        .groupBy("node", "level", "original")
-        .agg(F.sum("size").alias("quoted"))
-        .groupBy("node")
-        .agg(F.max(claim)["original"].alias("parent"))
+        salted_join(contested, written, ["key"], ["node"], "inner", nulls_match=True)
+        .where(F.col("writer.sent") < F.col("sent"))
+        .select("node", "writer")
     )

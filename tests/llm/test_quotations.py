@@ -14,6 +14,14 @@ def messages(spark, rows):
     return table(spark, rows, message_id=number, channel=text, sent=number, role=text, text=text)
 
 
+def chat(spark, texts):
+    return messages(spark, [(at, "list", at, "user", text) for at, text in enumerate(texts)])
+
+
+def parents(rows):
+    return [parent for _, parent in tuples(link_quotations(rows).select("message_id", "parent_id"))]
+
+
 def test_a_thread_with_nested_rewrapped_and_inline_quotes(spark):
     question = "Which day suits you? I can do any day but Friday."
     rows = [
@@ -75,6 +83,65 @@ def test_a_forest_with_a_hub_and_a_long_chain_comes_back_whole(hot_spark):
     assert tuples(link_quotations(messages(hot_spark, rows))) == expected
 
 
+def test_the_next_quote_level_tells_copies_apart(spark):
+    # These chat turns are made up for the test.
+    texts = [
+        "Tell a story.",
+        "> Tell a story.\nA fox set out. It rained.",
+        ">> Tell a story.\n> A fox set out. It rained.\ncontinue",
+        ">> A fox set out. It rained.\n> continue\nIt met a crow.",
+        ">> continue\n> It met a crow.\ncontinue",
+        ">> It met a crow.\n> continue\nThe end.",
+        ">> A fox set out. It rained.\n> continue\nIt met a hare.",
+        ">> It rained.\n> continue\nIt went home.",
+        "> continue\nWith what?",
+    ]
+    assert parents(chat(spark, texts)) == [None, 0, 1, 2, 3, 4, 2, 2, 4]
+
+
+def test_a_shared_footer_counts_for_all_its_writers(spark):
+    # These mails are made up for the test.
+    footer = "This mail is private. Do not\nforward it to anyone. Thank you."
+    said = [f"{own}\n{footer}" for own in ("Hello.", "Tuesday.", "Well.\nFriday.", "Bye.")]
+    quoted = [textwrap.indent(f"{own}\n{footer}", "> ") for own in ("Tuesday.", "Friday.")]
+    through_a_lost_one = textwrap.indent(f"{quoted[0]}\nLost.", "> ")
+    assert parents(chat(spark, [*said, *quoted, through_a_lost_one])) == [*[None] * 4, 1, 2, 1]
+
+
+def test_a_parent_need_not_be_the_first_or_last_writer_of_any_passage(spark):
+    texts = ["red", "blue", "red\nblue\ngreen", "red", "blue", "> red\n> blue"]
+    assert parents(chat(spark, texts)) == [*[None] * 5, 2]
+
+
+def test_partial_quotes_of_hot_passages_agree_with_comparing_all_pairs(hot_spark):
+    chance, words = random.Random(0), ["a" * length for length in range(1, 11)]
+    sent = [chance.randrange(60) for _ in range(150)]
+    levels = [[chance.sample(words, chance.randint(1, 3)) for _ in range(3)] for _ in sent]
+
+    def text(number):
+        own, last, before = levels[number]
+        quotes = [f">> {word}" for word in before] + [f"> {word}" for word in last]
+        return "\n".join([f"{line}b." for line in quotes + own] + [f"n{number}."])
+
+    def match(quote, written):
+        size = sum(len(word) + 1 for word in quote if word in written)
+        whole = size if quote == written or len(quote) == 1 else 0
+        return whole, size + (whole if len(quote) > 1 else 0)
+
+    def parent(number):
+        quotes = [*levels[number], []]
+        claims = [
+            (-level, said, match(quotes[level + 1], last), sent[other], -other)
+            for level in (1, 2)
+            for other, (own, last, _) in enumerate(levels)
+            if sent[other] < sent[number] and any(said := match(quotes[level], [*own, other]))
+        ]
+        return -max(claims)[-1] if claims else None
+
+    rows = [(number, "list", at, "user", text(number)) for number, at in enumerate(sent)]
+    assert parents(messages(hot_spark, rows)) == [parent(number) for number in range(len(sent))]
+
+
 def test_odd_rows(spark):
     long = "\n".join(prose("long", 50_000))
     rows = [
