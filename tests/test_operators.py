@@ -9,7 +9,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tasktally.operators.graphs import connected_components, follow_pointers
-from tasktally.operators.joins import DuplicateKeyError, lookup_join, require_unique, salted_join
+from tasktally.operators.joins import (
+    DuplicateKeyError,
+    lookup_join,
+    require_unique,
+    salted_join,
+    sorted_lookup_join,
+)
 from tasktally.operators.neighbours import nearest_neighbours
 from tasktally.operators.numbering import number_rows
 from tasktally.operators.ranges import expand_ranges
@@ -55,6 +61,15 @@ def test_a_salted_join_gives_the_same_rows_in_even_tasks(lopsided, nulls_match,
     assert largest_task_share(salted) < 0.22 and largest_task_share(plain) > 0.33
 
 
+@pytest.mark.parametrize("first", ["key", "step"])
+def test_a_sorted_lookup_join_gives_the_same_order_in_even_tasks(lopsided, first):
+    lookup = lopsided.where("id < 3000").groupBy("key").count()
+    plain = lookup_join(lopsided, lookup, ["key"]).orderBy(F.asc_nulls_last(first), "id")
+    joined = sorted_lookup_join(lopsided, lookup, ["key"], [first, "id"])
+    assert joined.collect() == plain.collect()
+    assert largest_task_share(joined) < 0.22
+
+
 def test_adaptive_execution_can_split_a_join_back_to_an_aggregate(lopsided):
     settings = lopsided.sparkSession.conf
     settings.set("spark.sql.shuffle.partitions", "32")

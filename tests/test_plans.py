@@ -6,12 +6,14 @@ import pytest
 
 from tasktally.catalog import jobs
 from tasktally.plans.ingest.fetch import deciding_todo_answers
+from tasktally.plans.ingest.merge import merge_todos
 from tasktally.plans.processed.tables import clean_and_merge
 from tasktally.plans.reports.grouped import COUNT_BY_CITY
 from tasktally.plans.reports.summary import summarize
+from tasktally.session import materialize
 from tasktally.sources.records import todo_payloads
-from tasktally.sources.tables import read_activity, read_table
-from tests.support.tables import answer, run, todo_body
+from tasktally.sources.tables import read_activity, read_table, read_todos
+from tests.support.tables import answer, run, todo, todo_body, user
 
 
 @pytest.fixture
@@ -87,3 +89,23 @@ def test_the_processed_todos_are_sorted_once(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(frame, "orderBy", recording)
     assert not clean_and_merge(spark, sample_dir).inputFiles()
     assert sum("todo_id" in columns for columns in sorted_tables) == 1
+
+
+def test_the_processed_todos_cross_one_exchange(strained_spark, tables, plan_of, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("tasktally.plans.processed.tables.materialize", recording)
+    todos = [todo(number, userid=number % 3) for number in range(99)]
+    clean_and_merge(strained_spark, tables(raw_todos=todos, raw_users=[user(1), user(2)]))
+    assert len(re.findall(r"\) Exchange\nInput.*title#", "".join(plans))) == 1
+
+
+def test_a_merge_reads_only_the_stored_columns_that_are_used(spark, tables, plan_of):
+    data = tables(raw_todos=[todo(1)], todo_responses=[answer(1, 1, todo_body(1))])
+    payloads = todo_payloads(read_table(spark, data, "todo_responses"))
+    plan = plan_of(merge_todos(read_todos(spark, data), payloads).select("title"))
+    assert "ReadSchema: struct<request_id:bigint,title:string>" in plan
