@@ -41,7 +41,7 @@ def user_collection_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
         successions.select(*FETCH_ORDER, "site_id", F.inline(sides))
-        .join(known, "collection")
+        .join(_never_broadcast(known), "collection")
         .groupBy(*FETCH_ORDER, "user_id", "site_id")
         .agg(
             F.max(F.when(~F.col("is_new"), F.col("entry"))).alias("old"),
@@ -70,7 +70,8 @@ def todos_with_owner_as_of_run(spark: SparkSession, data_dir: str) -> DataFrame:
     members = collection_members(read_table(spark, data_dir, "user_responses"), *OWNER_LABELS)
     todos = distinct_payloads(responses, "site_id", "user_id", "completed")
     snapshots = _snapshot_of_each_run(responses, _collections(members))
-    owners = members.withColumnsRenamed({"run_id": "users_run_id", "attempt": "users_attempt"})
+    renamed = {"run_id": "users_run_id", "attempt": "users_attempt"}
+    owners = _never_broadcast(members.withColumnsRenamed(renamed))
     owner = ["site_id", "users_run_id", "users_attempt", "user_id"]
     # A run or an owner can be hot only within a hot site, which shows without decoding any body.
     if find_hot_keys(responses, ["site_id"]):
@@ -95,6 +96,14 @@ def _snapshot_of_each_run(responses: DataFrame, collections: DataFrame) -> DataF
     )
 
 
+def _never_broadcast(members: DataFrame) -> DataFrame:
+    """Have a join shuffle ``members``, which grow with both users and runs.
+
+    Spark sizes them as if each compressed body held one short row, and so takes them for small.
+    """
+    return members.hint("merge")
+
+
 def _collections(members: DataFrame) -> DataFrame:
     return members.where(F.col("user_no") == 1).select("site_id", *FETCH_ORDER)
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tasktally.catalog import jobs
+from tasktally.operators.skew import HOT_KEY_SETTING
 from tasktally.plans.ingest.fetch import deciding_todo_answers
 from tasktally.plans.ingest.merge import merge_todos
 from tasktally.plans.processed.tables import clean_and_merge
@@ -109,3 +110,15 @@ def test_a_merge_reads_only_the_stored_columns_that_are_used(spark, tables, plan
     payloads = todo_payloads(read_table(spark, data, "todo_responses"))
     plan = plan_of(merge_todos(read_todos(spark, data), payloads).select("title"))
     assert "ReadSchema: struct<request_id:bigint,title:string>" in plan
+
+
+@pytest.mark.parametrize("hot_key_rows", [6, 1000])
+@pytest.mark.parametrize("name", ["todos_with_owner_as_of_run", "user_collection_changes"])
+def test_collection_members_are_never_broadcast(spark, tables, plan_of, name, hot_key_rows):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_SETTING, hot_key_rows)
+    users = [answer(number, None, [user(1), user(number)]) for number in range(9)]
+    todos = [answer(number, 1, todo_body(1)) for number in range(9)]
+    plan = plan_of(jobs()[name](session, tables(user_responses=users, todo_responses=todos)))
+    moves = re.findall(r"\) (\w*Exchange)\nInput.*(?:city|entry)#", plan)
+    assert set(moves) == {"Exchange"}
