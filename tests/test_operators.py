@@ -5,9 +5,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tasktally.operators.blocks import even_blocks
 from tasktally.operators.graphs import connected_components, follow_pointers
 from tasktally.operators.joins import (
     DuplicateKeyError,
@@ -70,6 +72,15 @@ def test_a_sorted_lookup_join_gives_the_same_order_in_even_tasks(lopsided, first
     assert largest_task_share(joined) < 0.22
 
 
+def test_even_blocks_follow_the_order_and_split_hot_and_null_keys(lopsided):
+    placed, count = even_blocks(lopsided, ["key", "id"])
+    blocks = placed.orderBy(F.asc_nulls_last("key"), "id").toArrow()["_block"].to_pylist()
+    sizes = np.bincount(blocks)
+    assert blocks == sorted(blocks) and len(sizes) == count
+    partitions = int(lopsided.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    assert count > 2 * partitions and sizes.max() < 1.6 * sizes.mean()
+
+
 def test_adaptive_execution_can_split_a_join_back_to_an_aggregate(lopsided):
     settings = lopsided.sparkSession.conf
     settings.set("spark.sql.shuffle.partitions", "32")
@@ -130,6 +141,14 @@ def test_rows_are_numbered_across_partitions(lopsided):
     assert largest_task_share(numbered) < 0.22
 
 
+def test_rows_are_numbered_in_place_only_if_they_lie_where_they_claim(spark):
+    rows = spark.range(100).selectExpr("id", "int(8 - id div 25 * 2) AS part")
+    numbered = number_rows(rows.repartitionById(9, "part"), [F.desc("id")], partition_no="part")
+    assert rows_of(numbered, "row_no", "id") == [(n, 100 - n) for n in range(1, 101)]
+    with pytest.raises(SparkRuntimeException, match="not in the partition"):
+        number_rows(rows.repartition(9, "id"), [F.desc("id")], partition_no="part")
+
+
 def test_ranges_expand_up_to_the_limits_of_64_bits(spark):
     bounds = [(5, 5), (-3, 4093), (0, 4095), (2**63 - 5000, 2**63 - 1), (-(2**63), 2 - 2**63)]
     expanded = expand_ranges(spark.createDataFrame(bounds, "a long, b long"), "a", "b", "n")

@@ -8,7 +8,7 @@ from tasktally.catalog import jobs
 from tasktally.operators.skew import HOT_KEY_SETTING
 from tasktally.plans.ingest.fetch import deciding_todo_answers
 from tasktally.plans.ingest.merge import merge_todos
-from tasktally.plans.processed.tables import clean_and_merge
+from tasktally.plans.processed.tables import clean_and_merge, export_merged_csv
 from tasktally.plans.reports.grouped import COUNT_BY_CITY
 from tasktally.plans.reports.summary import summarize
 from tasktally.session import materialize
@@ -105,6 +105,21 @@ def test_the_processed_todos_cross_one_exchange(strained_spark, tables, plan_of,
     assert len(re.findall(r"\) Exchange\nInput.*title#", "".join(plans))) == 1
 
 
+def test_exported_todos_cross_one_exchange(strained_spark, tables, plan_of, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("tasktally.plans.processed.tables.materialize", recording)
+    monkeypatch.setattr("tasktally.operators.numbering.materialize", recording)
+    todos = [todo(number, userid=number % 3) for number in range(99)]
+    export_merged_csv(strained_spark, tables(raw_todos=todos, raw_users=[user(1), user(2)]))
+    assert len(re.findall(r"\) Exchange\nInput.*title#", "".join(plans))) == 1
+    assert "BroadcastExchange" not in "".join(plans)
+
+
 def test_a_merge_reads_only_the_stored_columns_that_are_used(spark, tables, plan_of):
     data = tables(raw_todos=[todo(1)], todo_responses=[answer(1, 1, todo_body(1))])
     payloads = todo_payloads(read_table(spark, data, "todo_responses"))

@@ -93,6 +93,24 @@ def test_the_export_returns_exactly_the_written_records(spark, sample_dir, out):
     assert csv_text(folder)[1] == "".join(f"{record}\n" for _, record in records)
 
 
+def test_the_export_keeps_null_and_repeated_ids_in_order_across_files(strained_spark, tables, out):
+    ids, owners, titles = (None, 7, -1), (1, 2, 99, None), (None, "", "a,b", "c", "c")
+    todos = [todo(n, owners[n % 4], None, titles[n % 5], id=ids[n % 3]) for n in range(600)]
+    data = tables(raw_todos=todos[::-1], raw_users=[user(1), {"id": 2}])
+    title_cells = {None: ",,,", "": ",,0,", "a,b": '"a,b",,3,', "c": "c,,1,"}
+    expected = [
+        f"{row['id'] or ''},{row['userid'] or ''},{title_cells[row['title']]},"
+        + ("Noor,,,,,Mill,Arden,0042,," if row["userid"] == 1 else ",,,,,,,,,")
+        for row in (*todos[2::3], *todos[1::3], *todos[::3])
+    ]
+    records = export_merged_csv(strained_spark, data, out).collect()
+    assert sorted(records) == list(enumerate(expected, 1))
+    assert export_merged_csv(strained_spark, tables(raw_todos=todos), out).isEmpty()
+    assert export_merged_csv(strained_spark, tables(raw_users=[user(1)]), out).isEmpty()
+    folder = out / "processed" / "todo_user_merged"
+    assert len(parts(folder)) > 1 and csv_text(folder)[1].splitlines() == expected
+
+
 @pytest.mark.parametrize("name", REPORT_FILES)
 def test_each_report_on_its_own(spark, data, out, name):
     getattr(grouped, name)(spark, data, out)
