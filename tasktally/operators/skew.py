completion_by_title_word: count words in bounded groups of owners

Symptom: Counting each word's distinct owners spilled to disk on large tables, because task memory grew with the rows a task read.
Evidence: Tasks on both sides of the shuffle kept a hash table of every (word, owner) pair; 2.0 million todos made 5.9 million pairs, 104 MB of shuffle and 84 MB in one task.
Fix: Shuffle the titles by owner into tasks whose number grows with the rows, and split them into words there. An owner who would fill a task is counted where the rows are read, at the cost of a second scan.
Effect: at 1 GB of input CPU 367 -> 282 s, shuffle 1.07 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.58 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 671 -> 118 MB; at 6 GB of input CPU 1767 -> 985 s, shuffle 3.96 -> 3.31 GB, spill 3.40 -> 0.00 GB, read 1.61 -> 3.45 GB, longest task 49 -> 5 s, peak JVM execution memory of a task 906 -> 302 MB; with hot keys, at 1 GB of input CPU 264 -> 289 s, shuffle 0.91 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.57 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 604 -> 118 MB.

@@ -20,6 +20,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 _MOST_HOT_KEYS = 2048
 _SAMPLES_PER_HOT_KEY = 32
 _PIECES_PER_HOT_KEY = 4
+_FEWEST_TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -72,3 +73,25 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: float = math.in
     piece = threshold / _PIECES_PER_HOT_KEY
     pieces = {key: math.ceil(count / piece) for key, count in sampled.items() if count >= threshold}
     return HotKeys(tuple(keys), pieces, piece / fraction)
+
+
+def partition_ordinary_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, partitioned by key, and those of hot keys, left where they are.
+
+    Here a key is hot if it would fill a task alone. Tasks are sized by rows, for steps that need
+    many times the shuffled bytes by which Spark would size them.
+    """
+    spark, total, key = rows.sparkSession, rows.count(), F.xxhash64(*keys)
+    fewest_tasks = _FEWEST_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    tasks = max(fewest_tasks, math.ceil(total / hot_key_rows(spark)))
+    largest = (
+        rows.select(key.alias("key"))
+        .sample(min(1.0, _SAMPLES_PER_HOT_KEY * tasks / max(total, 1)), seed=0)
+        .groupBy("key")
+        .count()
+        .where(F.col("count") >= _SAMPLES_PER_HOT_KEY)
+        .orderBy(F.desc("count"))
+        .take(_MOST_HOT_KEYS)
+    )
+    is_hot = key.isin([row.key for row in largest])
+    return rows.where(~is_hot).repartition(tasks, *keys), rows.where(is_hot)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasktally.functions.rates import sums
 from tasktally.functions.text import distinct_words, title_length
+from tasktally.operators.skew import partition_ordinary_keys
 from tasktally.sources.tables import read_todos
 
 LENGTH_STEP = 10
@@ -26,14 +28,27 @@ def completion_by_title_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completion_by_title_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every word in any title: the rows that hold it, their owners, and the share done."""
+    todos = read_todos(spark, data_dir)
+    # Pairs of word and owner outnumber the titles, so the titles are shuffled instead, and a task
+    # holds only its own owners' pairs. A hot owner's words are counted where they are read.
+    ordinary, hot = partition_ordinary_keys(todos, ["user_id"])
+    # No owner is on both sides, so even their distinct counts add up.
     return (
-        read_todos(spark, data_dir)
-        .select("user_id", "completed", F.explode(distinct_words("title")).alias("word"))
+        _count_words(ordinary)
+        .unionByName(_count_words(hot))
+        .groupBy("word")
+        .agg(*sums("todo_rows", "done_rows", "total_users"))
+        .withColumn("done_share", F.col("done_rows") / F.col("todo_rows"))
+    )
+
+
+def _count_words(todos: DataFrame) -> DataFrame:
+    return (
+        todos.select("user_id", "completed", F.explode(distinct_words("title")).alias("word"))
         .groupBy("word")
         .agg(
             F.count("*").alias("todo_rows"),
             F.count_if("completed").alias("done_rows"),
             F.count_distinct("user_id").alias("total_users"),
         )
-        .withColumn("done_share", F.col("done_rows") / F.col("todo_rows"))
     )

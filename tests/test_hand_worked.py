@@ -271,6 +271,20 @@ def test_titles(result):
     assert result("completion_by_title_length", raw_todos=todos) == by_length
 
 
+@pytest.mark.parametrize("copies", [2, 50])
+def test_title_words_of_hot_ordinary_and_missing_owners(result, copies):
+    todos = [todo(1, 1, True, "Pay rent"), todo(2, None, None, "pay tax", id=None)] * copies
+    todos += [todo(3, 2, False, "PAY, pay"), todo(4, 2, True, "pay", id=3), todo(5, 3, None, "fee")]
+    todos += [todo(6, 4, True, title) for title in (None, "", "?!")]
+    assert result("completion_by_title_word", raw_todos=todos) == [
+        ("fee", 1, 0, 1, 0.0),
+        ("pay", 2 * copies + 2, copies + 1, 2, 0.5),
+        ("rent", copies, copies, 1, 1.0),
+        ("tax", copies, 0, 0, 0.0),
+    ]
+    assert result("completion_by_title_word") == []
+
+
 def test_republish_outputs_keeps_what_a_load_leaves_empty(result):
     log = [answer(1, number, todo_body(None, 9, title="two\nlines")) for number in (1, 2)]
     found = result(

@@ -120,6 +120,23 @@ def test_exported_todos_cross_one_exchange(strained_spark, tables, plan_of, monk
     assert "BroadcastExchange" not in "".join(plans)
 
 
+def test_titles_are_split_into_words_in_tasks_of_bounded_size(spark, tables, plan_of):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_SETTING, 10)
+    tasks = 5 * spark.sparkContext.defaultParallelism
+    data = tables(raw_todos=[todo(number, userid=number) for number in range(10 * tasks)])
+    plan = plan_of(jobs()["completion_by_title_word"](session, data))
+    shuffles = re.findall(r"hashpartitioning\((.*?)\)", re.sub(r"#\w+", "", plan))
+    assert shuffles == [f"user_id, {tasks}", "word, 8"]
+    assert steps(plan)[:4] == ["Scan", "Project", "Exchange", "Generate"]
+
+
+def test_a_hot_owners_titles_are_not_shuffled(spark, tables, plan_of):
+    data = tables(raw_todos=[todo(number, userid=number % 2 * number) for number in range(99)])
+    used = " ".join(steps(plan_of(jobs()["completion_by_title_word"](spark, data))))
+    assert re.findall(r"Scan Filter Project (\w+)", used) == ["Exchange", "Generate"]
+
+
 def test_a_merge_reads_only_the_stored_columns_that_are_used(spark, tables, plan_of):
     data = tables(raw_todos=[todo(1)], todo_responses=[answer(1, 1, todo_body(1))])
     payloads = todo_payloads(read_table(spark, data, "todo_responses"))
