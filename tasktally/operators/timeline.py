todo_version_history: find versions in one shuffle and one sort

Symptom: A response log of 29 MB (0.94 million rows) wrote and read 102 MB of shuffle.
Evidence: Dropping copied rows shuffled 41 MB by all columns; the windows then shuffled 61 MB by request id, carrying each record twice, and grouping by version cost two more sorts.
Fix: Shuffle the decoded payloads once by request id, drop copies in that sorted order, and read each version off its last sighting. Hot ids are still spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 300 -> 255 s, shuffle 1.04 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 377 -> 117 MB; at 6 GB of input CPU 974 -> 884 s, shuffle 6.29 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 386 -> 168 MB; with hot keys, at 1 GB of input CPU 262 -> 255 s, shuffle 1.04 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 377 -> 117 MB.

@@ -75,6 +75,23 @@ class Timeline:
         """The same order and cuts, with each group divided further by ``keys``."""
         return replace(self, keys=(*self.keys, *keys))
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Each row once. Hot groups stay spread over all tasks.
+
+        Ordinary groups come out partitioned and sorted, so that their windows need do neither.
+        """
+        others = [name for name in rows.columns if name not in (*self.keys, *self.order)]
+        copies = Window.partitionBy(*self.keys, *self.order, *others).orderBy(F.lit(0))
+        is_hot = self.hot.holds_row()
+        ordinary = (
+            rows.where(~is_hot)
+            .repartition(*self.keys)
+            .withColumn("_copy_no", F.row_number().over(copies))
+            .where(F.col("_copy_no") == 1)
+            .drop("_copy_no")
+        )
+        return ordinary.unionByName(rows.distinct().where(is_hot)) if self.hot else ordinary
+
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add the struct ``previous``: the order and ``columns`` of the row before, or null."""
         return self._add(rows, _PREVIOUS, {"previous": F.struct(*self.order, *columns)})

@@ -24,23 +24,32 @@ def todo_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     responses = read_table(spark, data_dir, "todo_responses")
     fetches = Timeline.of(responses, ["request_id"], FETCH_ORDER)
-    sightings = distinct_payloads(responses, "sent_at", *TODO_FIELDS)
+    sightings = distinct_payloads(responses, "sent_at", *TODO_FIELDS, along=fetches)
     sightings = sightings.withColumn("record", F.struct(*TODO_FIELDS)).drop(*TODO_FIELDS)
-    changed = ~F.col("record").eqNullSafe(F.col("previous.record"))
-    numbered = fetches.with_running_sum(
-        fetches.with_previous(sightings, "record"), version_no=one_if(changed)
+    is_last, seen, version_no = F.col("is_last"), F.col("seen"), F.col("version_no")
+    compared = fetches.with_next(sightings, "record", "sent_at").select(
+        *sightings.columns,
+        (~F.col("record").eqNullSafe(F.col("next.record"))).alias("is_last"),
+        F.col("next.sent_at").alias("valid_to"),
     )
-    versions = numbered.groupBy("request_id", "version_no").agg(
-        F.count("*").alias("sightings"),
-        F.min(F.struct(*FETCH_ORDER, "sent_at", "record")).alias("opening"),
+    counted = fetches.with_running_sum(compared, seen=F.lit(1), version_no=one_if(is_last))
+    # A version's last sighting stands for it. It began where the version before ended, or else at
+    # the id's first sighting. Unlike grouping by version, this keeps the rows in their one order.
+    bounds = counted.where(is_last | (seen == 1))
+    versions = fetches.with_previous(bounds, "seen", "sent_at", "valid_to").where(is_last)
+    seen_before = F.when(version_no > 1, F.col("previous.seen")).otherwise(0)
+    valid_from = (
+        F.when(version_no > 1, F.col("previous.valid_to"))
+        .when(seen > 1, F.col("previous.sent_at"))
+        .otherwise(F.col("sent_at"))
     )
-    return fetches.with_next(versions.select("*", "opening.*").drop("opening"), "sent_at").select(
+    return versions.select(
         "request_id",
-        F.col("version_no").cast("int"),
+        version_no.cast("int"),
         "record.*",
-        "sightings",
-        F.col("sent_at").alias("valid_from"),
-        F.col("next.sent_at").alias("valid_to"),
+        (seen - seen_before).alias("sightings"),
+        valid_from.alias("valid_from"),
+        "valid_to",
     )
 
 

@@ -7,6 +7,7 @@ from tasktally.functions import json_fields
 from tasktally.functions.answers import succeeded
 from tasktally.functions.arrays import evaluated_once, has_repeats
 from tasktally.operators.latest import TODO_ATTEMPT
+from tasktally.operators.timeline import Timeline
 from tasktally.schemas import TODO, TODO_FIELDS, USER, USER_FIELDS
 
 
@@ -30,9 +31,15 @@ def todo_payloads(responses: DataFrame) -> DataFrame:
     return json_fields.with_json(responses, "body").where(is_payload()).withColumns(todo_columns())
 
 
-def distinct_payloads(responses: DataFrame, *columns: str) -> DataFrame:
-    """Each payload once, as its key and ``columns``. Bodies are decoded before the shuffle."""
-    return todo_payloads(responses).select(*TODO_ATTEMPT, *columns).distinct()
+def distinct_payloads(
+    responses: DataFrame, *columns: str, along: Timeline | None = None
+) -> DataFrame:
+    """Each payload once, as its key and ``columns``. Bodies are decoded before the shuffle.
+
+    The windows of the timeline ``along`` can then follow without another shuffle.
+    """
+    payloads = todo_payloads(responses).select(*TODO_ATTEMPT, *columns)
+    return along.distinct(payloads) if along else payloads.distinct()
 
 
 def user_collections(responses: DataFrame) -> DataFrame:

@@ -81,6 +81,24 @@ def test_todo_version_history(result):
     ]
 
 
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_versions_with_null_fields_copied_rows_and_a_backward_clock(request, tables, session):
+    untitled, blank = todo_body(1, title=None), '{"id": "1"}'
+    bodies = [untitled] + [blank] * 20 + [todo_body(1, title="")] * 3
+    log = [answer(number, 1, body, second=-number) for number, body in enumerate(bodies)] * 3
+    log += [answer(1, 2, untitled), answer(1, 3, untitled, 404), answer(2, 3, None)]
+    log += [answer(1, None, blank, attempt=number, second=number) for number in (2, 1, 2)]
+    job, spark = jobs()["todo_version_history"], request.getfixturevalue(session)
+    assert rows_of(job(spark, tables(todo_responses=log))) == [
+        (1, 1, 1, 1, None, False, 1, micros(0), micros(-1)),
+        (1, 2, None, None, None, None, 20, micros(-1), micros(-21)),
+        (1, 3, 1, 1, "", False, 3, micros(-21), None),
+        (2, 1, 1, 1, None, False, 1, micros(0), None),
+        (None, 1, None, None, None, None, 2, micros(1), None),
+    ]
+    assert job(spark, tables()).isEmpty()
+
+
 def test_user_collection_changes_and_owners_as_of_each_run(result):
     users = [answer(2, None, [user(1), user(2), user(3)]), answer(3, None, [])]
     users += [answer(4, None, [user(1, city="Brook"), user(1), user(3, "Ida"), user(4)])]

@@ -111,6 +111,14 @@ def test_a_timeline_equals_plain_windows_in_even_tasks(lopsided):
     assert largest_task_share(found) < 0.25
 
 
+def test_a_timeline_drops_only_exact_copies_in_even_tasks(lopsided):
+    rows = lopsided.drop("id").union(lopsided.drop("id"))
+    rows = rows.union(rows.withColumn("amount", F.lit(None)))
+    found = Timeline.of(rows, ["key"], ["step"]).distinct(rows)
+    assert rows_of(found) == rows_of(rows.distinct())
+    assert largest_task_share(found) < 0.22
+
+
 def test_a_hot_group_is_cut_on_its_whole_order_and_only_it_is_stored(lopsided, monkeypatch):
     stored = []
 

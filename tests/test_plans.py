@@ -137,6 +137,12 @@ def test_a_hot_owners_titles_are_not_shuffled(spark, tables, plan_of):
     assert re.findall(r"Scan Filter Project (\w+)", used) == ["Exchange", "Generate"]
 
 
+def test_the_version_history_takes_one_shuffle_and_one_sort(spark, sample_dir, plan_of):
+    plan = plan_of(jobs()["todo_version_history"](spark, sample_dir))
+    assert re.findall("Exchange|Sort", " ".join(steps(plan))) == ["Exchange", "Sort"]
+    assert not re.search(r"\) Exchange\nInput.*body#", plan)
+
+
 def test_a_merge_reads_only_the_stored_columns_that_are_used(spark, tables, plan_of):
     data = tables(raw_todos=[todo(1)], todo_responses=[answer(1, 1, todo_body(1))])
     payloads = todo_payloads(read_table(spark, data, "todo_responses"))
